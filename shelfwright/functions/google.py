@@ -13,19 +13,25 @@ PATH = (
 )
 
 # The identifiers stay raw JSON here, so that present but oddly shaped ones differ from absent ones.
-RECORD_SCHEMA = """
+RECORD_SCHEMA = """struct<
     title string, subtitle string, authors array<string>, publisher string, publishedDate string,
     language string, pageCount string, previewLink string, description string, categories array<string>,
-    imageLinks struct<thumbnail: string>, industryIdentifiers string
-"""
+    imageLinks struct<thumbnail string>, industryIdentifiers string
+>"""
+BODY_SCHEMA = f"struct<items array<struct<volumeInfo {RECORD_SCHEMA}>>>"
 IDENTIFIERS_MEMBER = "industryIdentifiers"
 
 # The identifier columns of a book and the schemes that fill them.
 SCHEMES = {"isbn_10": "isbn_10", "isbn_13": "isbn_13"}
 
 
-def find_record() -> Column:
-    """The JSON text of the first volume in the column `body`."""
+def record_in(parsed_body: str) -> Column:
+    """The first volume of a body that was parsed with `BODY_SCHEMA`."""
+    return F.expr(f"get({parsed_body}.items, 0).volumeInfo")
+
+
+def record_text() -> Column:
+    """The same as JSON text, from the unparsed column `body`."""
     return F.get_json_object("body", "$.items[0].volumeInfo")
 
 

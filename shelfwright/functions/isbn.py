@@ -1,17 +1,12 @@
 """Cleaning, validation and conversion of ISBNs by the rules of ISO 2108.
 
-The check sums are written out digit by digit so that they stay in generated code. Expressions of that size
-are much quicker to build as SQL text than call by call, so these functions take column names.
+The functions take column names. They use their argument several times, so give them a computed column and
+not a costly expression.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EAN_WEIGHTS = (1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1)
-_EAN_SUM_OF_978 = 9 * 1 + 7 * 3 + 8 * 1
-
 
 def clean(raw: str) -> Column:
     """Only the digits and X of a raw ISBN; '' unless that has the shape of an ISBN-10 or ISBN-13."""
@@ -61,18 +56,29 @@ def _clean_sql(raw: str) -> str:
     return f"regexp_extract({kept}, '^(?:[0-9]{{13}}|[0-9]{{9}}[0-9X])$', 0)"
 
 
-def _weighted_digits_sql(code: str, weights: Iterable[int]) -> str:
-    terms = (f"{weight} * (ascii(substr({code}, {at}, 1)) - 48)" for at, weight in enumerate(weights, 1))
-    return " + ".join(terms)
-
-
 def _isbn13_sql(code: str) -> str:
-    ean_sum = _weighted_digits_sql(code, _EAN_WEIGHTS)
-    check_value = f"instr('0123456789X', substr({code}, 10)) - 1"
-    isbn10_sum = f"{_weighted_digits_sql(code, range(10, 1, -1))} + {check_value}"
-    converted_sum = f"{_EAN_SUM_OF_978} + {_weighted_digits_sql(code, _EAN_WEIGHTS[3:12])}"
+    stem = f"concat('978', left({code}, 9))"
+    check_digit = f"pmod(-{_ean_sum_sql(f'concat({stem}, 0)')}, 10)"
     return f"""CASE length({code})
-        WHEN 13 THEN if(substr({code}, 1, 3) IN ('978', '979') AND ({ean_sum}) % 10 = 0, {code}, NULL)
-        WHEN 10 THEN if({code} <> '0000000000' AND ({isbn10_sum}) % 11 = 0,
-                        concat('978', substr({code}, 1, 9), string(pmod(-({converted_sum}), 10))), NULL)
+        WHEN 13 THEN if(left({code}, 3) IN ('978', '979') AND {_ean_sum_sql(code)} % 10 = 0, {code}, NULL)
+        WHEN 10 THEN if({code} <> '0000000000' AND {_is_isbn10_sql(code)}, concat({stem}, {check_digit}), NULL)
     END"""
+
+
+# Reading the digits as a number in base b weights the k-th from the right by b^k. Two such readings give each
+# check sum, several times faster than taking the text apart digit by digit.
+
+
+def _ean_sum_sql(digits: str) -> str:
+    """Modulo 10, 2 * 11^k - 19^k is 1, 3, 1, 3 and so on."""
+    return f"(2 * {_in_base_sql(digits, 11)} - {_in_base_sql(digits, 19)})"
+
+
+def _is_isbn10_sql(code: str) -> str:
+    """Modulo 11 * 11, 10 * 12^k + 23^k is 11 times 1, 2, 3 and so on. The digit for ten is A."""
+    digits = f"replace({code}, 'X', 'A')"
+    return f"(10 * {_in_base_sql(digits, 12)} + {_in_base_sql(digits, 23)}) % 121 = 0"
+
+
+def _in_base_sql(digits: str, base: int) -> str:
+    return f"bigint(conv({digits}, {base}, 10))"

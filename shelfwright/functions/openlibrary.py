@@ -10,12 +10,13 @@ KEY_TYPES = ("ISBN", "LCCN", "OCLC", "OLID")
 PATH = "/api/books?bibkeys=%s:%s&format=json&jscmd=data"
 
 # The identifiers stay raw JSON here, so that present but oddly shaped ones differ from absent ones.
-RECORD_SCHEMA = """
-    title string, subtitle string, authors array<struct<name: string>>,
-    publishers array<struct<name: string>>, publish_date string, language string,
-    cover struct<medium: string>, number_of_pages string, description string,
-    subjects array<struct<name: string>>, ebooks array<struct<preview_url: string>>, identifiers string
-"""
+RECORD_SCHEMA = """struct<
+    title string, subtitle string, authors array<struct<name string>>, publishers array<struct<name string>>,
+    publish_date string, language string, cover struct<medium string>, number_of_pages string,
+    description string, subjects array<struct<name string>>, ebooks array<struct<preview_url string>>,
+    identifiers string
+>"""
+BODY_SCHEMA = f"map<string, {RECORD_SCHEMA}>"
 IDENTIFIERS_MEMBER = "identifiers"
 
 # The identifier columns of a book and the schemes that fill them.
@@ -29,9 +30,14 @@ SCHEMES = {
 }
 
 
-def find_record() -> Column:
-    """The JSON text that the column `body` holds under the name made of `key_type` and `lookup_key`."""
-    return F.expr("from_json(body, 'map<string, string>')[concat(key_type, ':', lookup_key)]")
+def record_in(parsed_body: str) -> Column:
+    """What a parsed body holds under the name made of the columns `key_type` and `lookup_key`."""
+    return F.expr(f"{parsed_body}[concat(key_type, ':', lookup_key)]")
+
+
+def record_text() -> Column:
+    """The same as JSON text, from the unparsed column `body`."""
+    return record_in("from_json(body, 'map<string, string>')")
 
 
 def list_identifiers() -> Column:

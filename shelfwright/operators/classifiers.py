@@ -1,7 +1,5 @@
 """Learn regions and shelves from the books that have them, and suggest them for those that do not."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
@@ -18,8 +16,9 @@ from shelfwright.primitives.scratch import materialize
 TEST_EVERY = 5
 # The model has one number per label and feature, so this bounds its size whatever the data.
 MAX_FEATURES = 65_536
-MIN_FEATURE_ROWS = 4
-# Place names tell their region by their ending, so the last letters of title words are features too.
+MIN_FEATURE_ROWS = 2
+# The long words of a title are mostly place names, and those tell their region by their ending.
+MIN_PLACE_NAME_LENGTH = 9
 ENDING_LENGTHS = (3, 4, 5)
 
 
@@ -33,13 +32,14 @@ def predict_missing_regions(titles: DataFrame, codes: CodeLists = STANDARD_CODES
     """A `predicted` region with its `confidence` for every guide, beside its `split` and known `label`."""
     guides = titles.where(F.col("beskrivelse") == codes.guide_category)
     region = F.when(F.col("land").isin(*codes.regions), F.col("land"))
-    return _classify(guides, "title_key", region, _features("titel", ["sprog"]))
+    return _classify(guides, "title_key", region, _place_endings("titel"))
 
 
 def suggest_book_shelves(books: DataFrame, shelves: DataFrame, codes: CodeLists = STANDARD_CODES) -> DataFrame:
     """A `predicted` shelf label with its `confidence` for every book, beside its `split` and known `label`."""
     shelf = F.nullif("label_name", F.lit(codes.no_region_label))
-    return _classify(name_locations(books, shelves), "id", shelf, _features("title", ["subjects"]))
+    features = F.concat(_place_endings("title"), _words("title"), _words("subjects"))
+    return _classify(name_locations(books, shelves), "id", shelf, features)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
@@ -57,26 +57,22 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _features(title: str, others: Sequence[str]) -> Column:
-    """The words of each column and the endings of the title's words, tagged with where they come from."""
-
-    def tagged(column: str) -> Column:
-        return F.transform(text.words(text.search_form(column)), lambda word: F.concat(F.lit(f"{column}:"), word))
+def _words(column: str) -> Column:
+    """The words of a column, tagged with its name."""
+    return F.transform(text.words(text.search_form(column)), lambda word: F.concat(F.lit(f"{column}:"), word))
 
-    def endings(word: Column) -> Column:
-        return F.array(*(F.right(word, F.lit(length)) for length in ENDING_LENGTHS))
 
-    title_endings = F.flatten(F.transform(text.words(text.search_form(title)), endings))
-    return F.array_distinct(F.concat(F.array(F.lit("")), title_endings, *map(tagged, [title, *others])))
+def _place_endings(title: str) -> Column:
+    names = F.filter(text.words(text.search_form(title)), lambda word: F.length(word) >= MIN_PLACE_NAME_LENGTH)
+    return F.flatten(F.transform(names, lambda name: F.array(*(F.right(name, F.lit(n)) for n in ENDING_LENGTHS))))
 
 
 def _classify(rows: DataFrame, key: str, label: Column, features: Column) -> DataFrame:
     """Fit naive Bayes, which takes one pass over the training rows, and apply it to all rows."""
-    examples = materialize(
-        rows.select(key, label.alias("label"), features.alias("tokens")).withColumn(
-            "split", split_by(key, F.isnotnull("label"))
-        )
-    )
+    # Every row gets the empty token, so that the vocabulary is never empty.
+    tokens = F.array_union(features, F.array(F.lit("")))
+    labelled = rows.select(key, label.alias("label"), tokens.alias("tokens"))
+    examples = materialize(labelled.withColumn("split", split_by(key, F.isnotnull("label"))))
     training = examples.where("split = 'train'")
     training_rows = training.count()
     if not training_rows:
@@ -85,11 +81,10 @@ def _classify(rows: DataFrame, key: str, label: Column, features: Column) -> Dat
         )
 
     classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
-    # Every row has the empty token, so the vocabulary is never empty.
     vectorizer = CountVectorizer(
         inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES, minDF=min(MIN_FEATURE_ROWS, training_rows)
     )
-    model = Pipeline(stages=[vectorizer, NaiveBayes(labelCol="class", smoothing=0.1)]).fit(classes.transform(training))
+    model = Pipeline(stages=[vectorizer, NaiveBayes(labelCol="class", smoothing=0.2)]).fit(classes.transform(training))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0])
     confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
     return decoder.transform(model.transform(examples)).select(

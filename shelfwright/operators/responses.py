@@ -4,6 +4,7 @@ A lookup may have been tried many times. Only its current response, the newest w
 """
 
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ PROVIDERS = tuple(LAYOUTS)
 
 UNUSABLE_OUTCOMES = ("malformed", "no_title", "no_identifiers")
 
-# Spark's JSON readers ignore whatever follows the first value. Inside an envelope, the closing member is
-# reached only if the body is one complete value; the body itself is skipped, not built.
-_BODY_IS_JSON = """from_json(concat('{"body":', body, ',"closed":true}'), 'closed boolean',
-                             map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')).closed"""
+# Spark's JSON readers ignore whatever follows the first value. Inside this envelope, the closing member is
+# reached only if the body is one complete value.
+_ENVELOPE = """concat('{"body":', body, ',"closed":true}')"""
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 _LAST_ENTRY_PER_SCHEME = """map_from_entries(filter(entries, (entry, i) ->
     NOT array_contains(slice(entries.scheme, i + 2, size(entries)), entry.scheme)))"""
@@ -60,10 +61,6 @@ def parse_answers(current: DataFrame, providers: Sequence[str] = PROVIDERS) -> D
 
 def _parse(current: DataFrame, provider: str) -> DataFrame:
     layout = LAYOUTS[provider]
-    located = evaluate_once(
-        current.where(f"provider = '{provider}'"), is_json=F.expr(_BODY_IS_JSON), found=layout.find_record()
-    )
-    record = f"if(is_json AND startswith(found, '{{'), from_json(found, '{layout.RECORD_SCHEMA}'), NULL)"
     outcome = f"""CASE
         WHEN is_json IS NOT TRUE THEN 'malformed'
         WHEN record IS NULL THEN 'miss'
@@ -78,7 +75,7 @@ def _parse(current: DataFrame, provider: str) -> DataFrame:
         | {field: f"concat_ws('; ', identifiers['{scheme}'])" for field, scheme in layout.SCHEMES.items()}
     )
     return (
-        evaluate_once(located, record=F.expr(record))
+        _with_record(current.where(f"provider = '{provider}'"), layout)
         .withColumns({"outcome": F.expr(outcome), "entries": layout.list_identifiers(), **described})
         .selectExpr("*", f"{_LAST_ENTRY_PER_SCHEME} AS identifiers")
         .selectExpr(
@@ -91,6 +88,23 @@ def _parse(current: DataFrame, provider: str) -> DataFrame:
     )
 
 
+def _with_record(responses: DataFrame, layout: ModuleType) -> DataFrame:
+    """Add `is_json`, and the typed `record` that the body holds, if any.
+
+    A body of the expected shape is parsed once. Any other is checked for syntax alone, and its record is cut
+    out as text first, so that a member of the wrong type does not take the rest with it.
+    """
+    typed = f"from_json({_ENVELOPE}, 'body {layout.BODY_SCHEMA}, closed boolean, flaw string', {_STRICT})"
+    as_expected = F.expr("typed.closed AND typed.flaw IS NULL")
+    is_json = F.expr(f"from_json({_ENVELOPE}, 'closed boolean', {_STRICT}).closed")
+    found = layout.record_text()
+    record = F.when(as_expected, layout.record_in("typed.body")).when(
+        F.startswith(found, F.lit("{")), F.from_json(found, layout.RECORD_SCHEMA)
+    )
+    parsed = evaluate_once(responses, typed=F.expr(typed))
+    return evaluate_once(parsed, is_json=as_expected | is_json, record=record).drop("typed")
+
+
 def hits(answers: DataFrame, provider: str, key_type: str | None = None) -> DataFrame:
     """A provider's answers that hold a usable record, for one key type or for all."""
     usable = answers.where(f"provider = '{provider}' AND outcome = 'hit'")

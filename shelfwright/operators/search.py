@@ -11,6 +11,8 @@ from shelfwright.primitives.similarity import similar_between
 
 # What a word of an author's name counts for, beside an equally rare word of the title.
 AUTHOR_WEIGHT = 0.7
+# Works that score less have little more than a stock phrase in common with the query.
+MIN_SCORE = 0.5
 
 
 def fuzzy_match_works(titles: DataFrame, works: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -34,7 +36,7 @@ def closest_titles(titles: DataFrame, works: DataFrame, threshold: float) -> Dat
     return lookup(titles, asked.join(best, "id").drop("id"), "title_form", "inner")
 
 
-def rank_search_results(titles: DataFrame, works: DataFrame, top: int = 5, min_score: float = 0.5) -> DataFrame:
+def rank_search_results(titles: DataFrame, works: DataFrame, top: int = 5, min_score: float = MIN_SCORE) -> DataFrame:
     """`(title_key, rank, work_olid, score)`: the `top` works for each title and its primary author.
 
     The score is the cosine between the words of both sides, each weighted by its rarity among the works.

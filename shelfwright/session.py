@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a Python call site for every column makes building a wide plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
