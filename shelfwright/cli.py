@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwright.jobs import catalog, cycle, exports, fetch, imports, models, stocktake
+from shelfwright.jobs import catalog, cycle, exports, fetch, imports, loading, models, stocktake
 from shelfwright.plans.directory import named_queries
 from shelfwright.session import build_session
 from shelfwright.streaming import catalog as live_catalog
@@ -19,6 +19,8 @@ from shelfwright.streaming import stocktake as live_stocktake
 from shelfwright.streaming.runner import Pace
 
 JOBS = {
+    "load-legacy": loading.load_legacy_exports,
+    "load-lists": loading.load_manual_lists,
     "adopt": catalog.adopt_catalog,
     "init": catalog.init_catalog,
     "fetch": fetch.fetch_responses,
@@ -58,6 +60,7 @@ JOBS = {
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwright", description="Build and maintain a library catalogue.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -73,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
-    spark = spark or build_session(f"shelfwright {command}")
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    spark = spark or build_session(f"shelfwright {command}", settings)
     if command == "query":
         _run_query(spark, **arguments)
         return

@@ -22,10 +22,10 @@ def adopt_catalog(spark: SparkSession, input_dir: str, catalog_dir: str) -> Cata
     The tables are referred to, not copied, so they must stay in place until the catalogue is compacted.
     """
     tables, catalog = Tables(spark, input_dir), Catalog(spark, catalog_dir)
-    if catalog.version:
-        return catalog
     found = [table for table in (BOOKS, SHELVES, UNKNOWN_ISBNS) if tables.has(table.name)]
-    return catalog.commit(replace={table: tables.path(table.name) for table in found})
+    if catalog.version or not found:
+        return catalog
+    return catalog.commit(replace={table: tables.paths(table.name) for table in found})
 
 
 def init_catalog(
@@ -46,7 +46,7 @@ def store_snapshot(spark: SparkSession, catalog_dir: str, books: DataFrame, shel
 
 def compact_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
     """Rewrite books, shelves and register whole, so that they read fast and depend on no older folder."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     others = {SHELVES: catalog.shelves(), REGISTER: catalog.register(), UNKNOWN_ISBNS: None}
     return catalog.commit(replace=rewritten(catalog.books()) | others)
 
@@ -57,7 +57,7 @@ def backfill_isbns(
     """Fill missing ISBN-10s, then ISBN-13s, and list the values that are no ISBN in `invalid_isbns`."""
     if not (isbn10 or isbn13):
         raise ValueError("Choose at least one of the two passes.")
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     books = catalog.books()
     report = {INVALID_ISBNS: isbns.invalid_backfill_values(books, isbn10, isbn13)}
     return catalog.commit(replace=rewritten(isbns.backfill_isbns(books, isbn10, isbn13)) | report, step=step)
@@ -65,22 +65,22 @@ def backfill_isbns(
 
 def apply_updates(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
     """Apply the folder's `book_edits` to the catalogue, the last edit of each column winning."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     updated = edits.apply_updates(catalog.books(), Tables(spark, input_dir).book_edits)
     return catalog.commit(replace=rewritten(updated))
 
 
 def refresh_catalog(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
     """Fill the empty fields of stored books from the folder's `provider_responses`."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     answers = read_answers(Tables(spark, input_dir).provider_responses)
     return catalog.commit(replace=rewritten(refresh.refresh_catalog(catalog.books(), answers)))
 
 
-def append_books(spark: SparkSession, books_path: str, catalog_dir: str) -> Catalog:
-    """Add the books of another book table whose title and authors are new, noting each one's `source_id`."""
-    catalog = Catalog(spark, catalog_dir)
-    candidates = spark.read.schema(BOOKS.schema).parquet(books_path).withColumnRenamed("id", "source_id")
+def append_books(spark: SparkSession, input_dir: str, catalog_dir: str, *, table: str = "books") -> Catalog:
+    """Add the books of another folder's `table` whose title and authors are new, noting each `source_id`."""
+    catalog = Catalog.existing(spark, catalog_dir)
+    candidates = Tables(spark, input_dir).read(table).withColumnRenamed("id", "source_id")
     with scratch_scope(spark):
         added = book_ops.append_books(candidates, ["source_id"], catalog.books())
         return catalog.commit(append={BOOKS: added.selectExpr(*BOOK_COLUMNS, "source_id")})

@@ -24,7 +24,7 @@ def diff_versions(
 
 def export_shelf_lists(spark: SparkSession, catalog_dir: str, output_dir: str) -> VersionedFolder:
     """Write the `shelf_lists`: a subfolder per shelf, whose files and rows are in list order."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     with scratch_scope(spark):
         # The label also stays inside the files, as folder names do not keep every text apart.
         lines = catalog_reports.shelf_lists(catalog.books(), catalog.shelves())
@@ -38,7 +38,7 @@ def export_shelf_lists(spark: SparkSession, catalog_dir: str, output_dir: str) -
 
 def propose_merges(spark: SparkSession, catalog_dir: str, output_dir: str) -> VersionedFolder:
     """Write `merged_books`, one per cluster of duplicates, and `survivors`, the id each member would get."""
-    books = Catalog(spark, catalog_dir).books()
+    books = Catalog.existing(spark, catalog_dir).books()
     with scratch_scope(spark):
         members = materialize(duplicates.duplicate_members(books))
         return VersionedFolder(spark, output_dir).commit(

@@ -3,38 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.requests import build_lookup_requests, unanswered_requests
+from shelfwright.jobs.imports import routed_records
+from shelfwright.operators.admission import skip_known_books
+from shelfwright.operators.requests import build_edition_requests, build_lookup_requests, unanswered_requests
+from shelfwright.operators.works import expand_work_editions, match_works
 from shelfwright.primitives.ordering import number_rows
 from shelfwright.primitives.scratch import scratch_scope
-from shelfwright.schemas import PROVIDER_RESPONSES, REQUEST_KEY
+from shelfwright.schemas import INPUT_TABLES, REQUEST_KEY
 from shelfwright.sources.providers import Service, call_providers, http_service
-from shelfwright.sources.tables import Tables
+from shelfwright.sources.tables import Tables, input_table
 from shelfwright.sources.versions import Table, VersionedFolder
 
-RESPONSES = Table("provider_responses", PROVIDER_RESPONSES)
+RESPONSES = input_table("provider_responses")
 REQUESTS = Table("requests")
 
 
 def fetch_responses(
     spark: SparkSession,
     input_dir: str,
-    responses_dir: str,
+    output_dir: str,
     *,
     service: Service | None = None,
+    work_editions: bool = False,
     max_concurrent: int = 4,
     calls_per_commit: int = 100_000,
 ) -> VersionedFolder:
     """Ask the providers for the legacy ISBNs and stored identifiers that have no answer yet.
 
-    The response table in `responses_dir` starts from the input folder's, which is left as it is.
+    With `work_editions`, also ask for the editions of the works found for books without an ISBN. The output
+    folder starts as a copy of the input folder that shares its files and grows by the new responses, so it can
+    be the input of an import. The input folder is left as it is.
     """
-    tables, store = Tables(spark, input_dir), VersionedFolder(spark, responses_dir)
-    if not store.has(RESPONSES) and tables.has(RESPONSES.name):
-        store.commit(replace={RESPONSES: tables.path(RESPONSES.name)})
+    tables, store = Tables(spark, input_dir), VersionedFolder(spark, output_dir)
+    if not store.version:
+        store.commit(replace={input_table(name): tables.paths(name) for name in INPUT_TABLES if tables.has(name)})
     requests = build_lookup_requests(tables.legacy_editions, tables.books)
+    if work_editions:
+        requests = requests.unionByName(edition_requests(tables)).distinct()
     return fetch_into(store, requests, service or http_service(), max_concurrent, calls_per_commit)
 
 
+def edition_requests(tables: Tables) -> DataFrame:
+    """The edition lookups that the folder's new legacy records without an ISBN depend on."""
+    return build_edition_requests(
+        skip_known_books(routed_records(tables), tables.books),
+        match_works(tables.legacy_titles, tables.works),
+        expand_work_editions(tables.works, tables.work_editions),
+    )
+
+
 def fetch_into(
     store: VersionedFolder, requests: DataFrame, service: Service, max_concurrent: int, calls_per_commit: int
 ) -> VersionedFolder:

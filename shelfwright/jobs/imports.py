@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.codes import STANDARD_CODES, CodeLists
+from shelfwright.jobs.catalog import adopt_catalog
 from shelfwright.operators import admission, legacy, manual, merging, quarantine, responses, upstream
 from shelfwright.operators.books import append_books, to_book_rows
 from shelfwright.operators.merging import ProviderData
@@ -59,9 +60,11 @@ def import_catalog(
     """Import the legacy tables: clean, skip stored books, enrich, merge, drop duplicates, shelve and store.
 
     Only stored responses are used; nothing is fetched. Stored books are neither changed nor rewritten, and
-    whatever cannot be mapped goes to the catalogue's `rejects`.
+    whatever cannot be mapped goes to the catalogue's `rejects`. A new catalogue folder starts from the books
+    and shelves of the input folder.
     """
-    tables, catalog = Tables(spark, input_dir), Catalog(spark, catalog_dir)
+    adopt_catalog(spark, input_dir, catalog_dir)
+    tables, catalog = Tables(spark, input_dir), Catalog.existing(spark, catalog_dir)
     with scratch_scope(spark):
         answers = stored_answers(tables)
         unmapped = quarantine.legacy_rejects(tables.legacy_editions, tables.legacy_titles, catalog.shelves(), codes)
@@ -72,7 +75,7 @@ def import_catalog(
 
 def import_manual_entries(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
     """Add the new books of the folder's `manual_lists` and quarantine each faulty entry on its own."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     place = ["list_id", "entry_no"]
     with scratch_scope(spark):
         lists = Tables(spark, input_dir).manual_lists

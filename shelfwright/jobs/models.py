@@ -23,7 +23,7 @@ def predict_regions(spark: SparkSession, input_dir: str, output_dir: str) -> Ver
 
 def suggest_shelves(spark: SparkSession, catalog_dir: str, output_dir: str) -> VersionedFolder:
     """Suggest a shelf for every stored book, and report the accuracy beside the baseline."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     with scratch_scope(spark):
         predictions = classifiers.suggest_book_shelves(catalog.books(), catalog.shelves())
         return _publish(output_dir, predictions, classifiers.accuracy_report(predictions))

@@ -24,7 +24,7 @@ def replay_scans(
     step: Step | None = None,
 ) -> Catalog:
     """Replay the folder's `scan_events`: keep, remove and move books, and register uncatalogued ISBNs."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     labelled = scans.label_events(Tables(spark, input_dir).scan_events)
     books, shelves = catalog.books(), catalog.shelves()
     replace: dict[Table, DataFrame | None] = {}
@@ -43,7 +43,7 @@ def catalog_unknown_isbns(spark: SparkSession, input_dir: str, catalog_dir: str)
 
     What became of each entry is written to `register_outcomes`.
     """
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     answers = read_answers(Tables(spark, input_dir).provider_responses)
     with scratch_scope(spark):
         entries = register.catalog_unknown_isbns(catalog.register(), answers, catalog.books(), catalog.shelves())

@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, StructField
 
 from shelfwright import schemas
 from shelfwright.functions import text
@@ -14,6 +14,12 @@ from shelfwright.primitives.ordering import number_rows
 from shelfwright.schemas import BOOK_COLUMNS, RECORD_FIELDS
 
 
+def flatten_lists(rows: DataFrame) -> DataFrame:
+    """Turn every list column into the text in which the catalogue stores and compares lists."""
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    return rows.withColumns({name: text.join_list(name) for name in lists})
+
+
 def to_book_rows(records: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
     """The columns of the book table, then `notes`. Fields that a record lacks are '', anything else null."""
     given = set(records.columns)

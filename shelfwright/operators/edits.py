@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.ordering import look_back, number_rows
+from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import EDITABLE_COLUMNS
 
 
@@ -42,7 +43,7 @@ def book_shelf_history(books: DataFrame, edits: DataFrame) -> DataFrame:
     placings = edits.where("location IS NOT NULL").selectExpr(
         "book_id", "location", "edit_id", "edited_at AS valid_from"
     )
-    followed = look_back(placings.distinct(), "book_id", "edit_id", latest={"previous": "location"})
+    followed = look_back(materialize(placings.distinct()), "book_id", "edit_id", latest={"previous": "location"})
     moves = (
         lookup(followed, origins.withColumnRenamed("location", "origin"), "book_id", "inner")
         .where("NOT location <=> coalesce(previous, origin)")

@@ -21,6 +21,7 @@ LEGACY_FIELDS = (
     "subjects",
     "language",
 )
+DEFAULTED_COLUMNS = ("forfatter", "sideantal", "isbn_nr")
 
 
 def join_editions_titles(editions: DataFrame, titles: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def join_editions_titles(editions: DataFrame, titles: DataFrame) -> DataFrame:
 
 def fill_legacy_defaults(pairs: DataFrame) -> DataFrame:
     """Missing authors, pages and ISBNs become ''. A missing region stays null: it marks a misplaced book."""
-    return pairs.fillna("", ["forfatter", "sideantal", "isbn_nr"])
+    return pairs.fillna("", DEFAULTED_COLUMNS)
 
 
 def normalize_authors(titles: DataFrame) -> DataFrame:

@@ -68,14 +68,22 @@ def _parse_entries(entries: DataFrame) -> DataFrame:
     def read_mapping(raw: str) -> dict[str, str | None] | None:
         """The entry's values, never converted from text; None unless it is one flat mapping."""
         try:
-            (entry,) = yaml.compose(raw, Loader=getattr(yaml, "CBaseLoader", yaml.BaseLoader)).value
-        except (yaml.YAMLError, ValueError, RecursionError):
+            events = list(yaml.parse(raw, getattr(yaml, "CBaseLoader", yaml.BaseLoader)))
+        except yaml.YAMLError:
             return None
-        if entry.id != "mapping" or any(node.id != "scalar" for pair in entry.value for node in pair):
+        # The stream, the document, the list and the mapping each open and close with an event.
+        if not isinstance(events[3], yaml.MappingStartEvent):
             return None
+        scalars, anchored = [], {}
+        for event in events[4:-4]:
+            scalar = anchored.get(event.anchor) if isinstance(event, yaml.AliasEvent) else event
+            if not isinstance(scalar, yaml.ScalarEvent):
+                return None
+            anchored[scalar.anchor] = scalar
+            scalars.append(scalar)
         return {
             key.value: None if not value.style and value.value in ("", "~") else value.value
-            for key, value in entry.value
+            for key, value in zip(scalars[::2], scalars[1::2])
         }
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,18 +6,11 @@ from pyspark.sql import functions as F
 from shelfwright.functions import google, openlibrary, text
 from shelfwright.operators.isbns import with_isbn13
 from shelfwright.operators.legacy import normalize_authors
-from shelfwright.operators.responses import normalize_key_types
+from shelfwright.operators.responses import PROVIDERS, normalize_key_types
 from shelfwright.primitives.frames import lookup
 from shelfwright.schemas import EXTERNAL_ID_COLUMNS, REQUEST_KEY
 
 
-def isbn_requests(isbns: DataFrame, column: str) -> DataFrame:
-    """A request to each provider for every ISBN in `column`."""
-    return isbns.selectExpr(
-        "explode(array('openlibrary', 'google')) AS provider", "'ISBN' AS key_type", f"{column} AS lookup_key"
-    )
-
-
 def with_paths(requests: DataFrame) -> DataFrame:
     """Add the `path` to ask the provider for, or an `error` if it does not take the key type."""
     allowed = F.col("key_type").isin(*openlibrary.KEY_TYPES)
@@ -36,6 +29,7 @@ def build_lookup_requests(editions: DataFrame, books: DataFrame) -> DataFrame:
         .groupBy("isbn")
         .agg(F.expr("any(stored) AS stored"))
         .where("NOT stored")
+        .selectExpr(f"explode(array{PROVIDERS}) AS provider", "'ISBN' AS key_type", "isbn AS lookup_key")
     )
     identifiers = (
         books.unpivot([], list(EXTERNAL_ID_COLUMNS), "column", "stored")
@@ -46,7 +40,17 @@ def build_lookup_requests(editions: DataFrame, books: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return with_paths(isbn_requests(new_isbns, "isbn").unionByName(identifiers))
+    return with_paths(new_isbns.unionByName(identifiers))
+
+
+def build_edition_requests(records: DataFrame, matches: DataFrame, editions: DataFrame) -> DataFrame:
+    """Distinct requests for the expanded `editions` of the works matched to routed records without an ISBN."""
+    searched = records.where("route = 'search'").select("title_key").distinct()
+    works = matches.join(searched, "title_key", "left_semi").select("work_olid").distinct()
+    needed = lookup(editions.where("edition_olid IS NOT NULL"), works, "work_olid", "left_semi")
+    return with_paths(
+        needed.selectExpr("'openlibrary' AS provider", "'OLID' AS key_type", "edition_olid AS lookup_key").distinct()
+    )
 
 
 def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ IS_COMMAND = "kind IN ('loc', 'batch', 'c')"
 IS_UNKNOWN_SCAN = "(kind = 'isbn' AND book_id IS NULL)"
 
 # What an event does to its session: the shelf that it makes current, and the ISBN that a later 'c' corrects.
+# The ISBN is carried as a number, because Spark has to sort its input to aggregate text.
 _NEW_SHELF = f"if(kind = 'loc' OR {IS_UNKNOWN_SCAN}, answered_shelf, NULL)"
-_NEW_TARGET = f"if({IS_UNKNOWN_SCAN}, isbn13, NULL)"
+_NEW_TARGET = f"if({IS_UNKNOWN_SCAN}, bigint(isbn13), NULL)"
 
 
 def label_events(events: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def follow_sessions(events: DataFrame) -> DataFrame:
         "answered_shelf",
         "opening_batch_mode <> (toggles % 2 = 1) AS batch_mode",
         f"coalesce({_NEW_SHELF}, earlier_shelf, opening_shelf) AS current_shelf",
-        "coalesce(earlier_target, opening_target) AS target_isbn13",
+        "coalesce(string(earlier_target), opening_target) AS target_isbn13",
         "target_seq",
     )
 
@@ -151,15 +152,15 @@ def follow_sessions(events: DataFrame) -> DataFrame:
 def close_sessions(events: DataFrame) -> DataFrame:
     """The state of each session after the resolved `events`, with the `last_seq` that it has seen."""
 
-    def latest(value: str, opening: str) -> str:
-        return f"coalesce(max_by({value}, seq) FILTER (WHERE {value} IS NOT NULL), {opening})"
+    def latest(value: str) -> str:
+        return f"max_by({value}, seq) FILTER (WHERE {value} IS NOT NULL)"
 
     return (
         events.groupBy("session_id", "opening_batch_mode", "opening_shelf", "opening_target")
         .agg(
             F.expr("opening_batch_mode <> (count_if(kind = 'batch') % 2 = 1) AS batch_mode"),
-            F.expr(f"{latest(_NEW_SHELF, 'opening_shelf')} AS current_shelf"),
-            F.expr(f"{latest(_NEW_TARGET, 'opening_target')} AS target_isbn13"),
+            F.expr(f"coalesce({latest(_NEW_SHELF)}, opening_shelf) AS current_shelf"),
+            F.expr(f"coalesce(string({latest(_NEW_TARGET)}), opening_target) AS target_isbn13"),
             F.expr("max(seq) AS last_seq"),
         )
         .drop("opening_batch_mode", "opening_shelf", "opening_target")

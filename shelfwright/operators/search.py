@@ -40,9 +40,9 @@ def rank_search_results(titles: DataFrame, works: DataFrame, top: int = 5, min_s
     """`(title_key, rank, work_olid, score)`: the `top` works for each title and its primary author.
 
     The score is the cosine between the words of both sides, each weighted by its rarity among the works.
-    The result is exact for scores of at least `min_score`. A work that shares only a query's commonest
-    words cannot reach that score, so those words, whose lists of works are the long ones, are never
-    followed (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", WWW 2007).
+    The result is exact for scores of at least `min_score`. Two texts score at most the product of their
+    `reach` at the rarest word that they share, so a word is followed only between texts where that product is
+    high enough, which it is not for stock phrases (Anastasiu and Karypis, "L2AP", ICDE 2014).
     """
     forms = title_forms(titles).where("title_form <> ''")
     queries = forms.groupBy("title_form", "author_form").agg(F.expr("min(title_key) AS query"))
@@ -54,9 +54,14 @@ def rank_search_results(titles: DataFrame, works: DataFrame, top: int = 5, min_s
     )
     vectors = materialize(_word_vectors(union_all([queries, documents.drop("rank")]), min_score))
 
-    probes = vectors.where("query IS NOT NULL").selectExpr("query", "explode(decisive) AS word")
-    postings = vectors.where("work_olid IS NOT NULL").selectExpr("work_olid", "explode(map_keys(weights)) word")
-    pairs = probes.join(postings, "word").select("query", "work_olid").distinct()
+    # Reach is raised to whole tenths, which turns the test on the product into part of the join key.
+    leads = vectors.selectExpr("query", "work_olid", "inline(leads)")
+    needed = f"sequence(least(int(ceil(10 * {min_score} / reach)), 10), 10)"
+    probes = leads.where("query IS NOT NULL").selectExpr("query", "word", f"explode({needed}) AS tenths")
+    postings = leads.where("work_olid IS NOT NULL").selectExpr(
+        "work_olid", "word", "least(int(ceil(10 * reach)), 10) AS tenths"
+    )
+    pairs = probes.join(postings, ["word", "tenths"]).select("query", "work_olid").distinct()
     pairs = lookup(pairs, vectors.selectExpr("query", "weights AS asked"), "query")
     pairs = lookup(pairs, vectors.selectExpr("work_olid", "weights AS offered"), "work_olid")
     products = "map_values(map_zip_with(asked, offered, (word, a, b) -> coalesce(a * b, 0D)))"
@@ -77,7 +82,10 @@ def _top_rows(rows: DataFrame, window: str, top: int) -> DataFrame:
 
 
 def _word_vectors(texts: DataFrame, min_score: float) -> DataFrame:
-    """Per query and work: unit-length word `weights`, and the `decisive` words of which a hit needs one."""
+    """Per query and work: word `weights` of unit length, and as `leads` the words that can lead to a result.
+
+    The `reach` of a word is the length of the part of the vector made of it and all commoner words.
+    """
     fields = texts.selectExpr(
         "query", "work_olid", "stack(2, 'title', title_form, 'author', author_form) AS (field, form)"
     )
@@ -93,19 +101,18 @@ def _word_vectors(texts: DataFrame, min_score: float) -> DataFrame:
         .agg(F.expr("count(work_olid) AS works"))
         .withColumn("weight", rarity * F.expr(f"if(startswith(word, 'author:'), {AUTHOR_WEIGHT}D, 1D)"))
     )
-    one_text = "PARTITION BY query, work_olid"
+    squares = "sum(weight * weight) OVER (PARTITION BY query, work_olid ORDER BY works DESC, word ROWS BETWEEN {})"
     return (
         lookup(words, vocabulary, "word")
         .selectExpr(
             "*",
-            f"sum(weight * weight) OVER ({one_text}) AS mass",
-            f"sum(weight * weight) OVER ({one_text} ORDER BY works DESC, word) AS mass_so_far",
+            f"sqrt({squares.format('UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}) AS norm",
+            f"sqrt({squares.format('UNBOUNDED PRECEDING AND CURRENT ROW')}) AS norm_so_far",
         )
+        .selectExpr("*", "norm_so_far / norm + 1e-6 AS reach")
         .groupBy("query", "work_olid")
         .agg(
-            F.expr("map_from_entries(sort_array(collect_list((word, weight / sqrt(mass))))) AS weights"),
-            F.expr(
-                f"collect_list(word) FILTER (WHERE sqrt(mass_so_far / mass) >= {min_score} - 1e-6) AS decisive"
-            ),
+            F.expr("map_from_entries(sort_array(collect_list((word, weight / norm)))) AS weights"),
+            F.expr(f"collect_list((word, reach)) FILTER (WHERE reach >= {min_score} AND works > 0) AS leads"),
         )
     )

@@ -13,7 +13,7 @@ from shelfwright.operators.works import title_forms, work_forms
 from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.scratch import materialize
 
-# Candidates must be this similar in spelling, unless the word search finds them.
+# Where the word search finds nothing, a title this similar in spelling is proposed.
 MIN_TITLE_SIMILARITY = 0.7
 # The model abstains below this probability.
 MIN_PROBABILITY = 0.5
@@ -46,8 +46,8 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
 def learn_work_matching(titles: DataFrame, works: DataFrame, links: DataFrame) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
-    The word search and the spelling search each propose a few works per title. A logistic regression,
-    fitted on the proposals for the training titles, then scores them all.
+    The results of the word search, or failing that of the spelling search, are the proposals for a title. A
+    logistic regression, fitted on the proposals for the training titles, then scores them all.
     """
     linked_titles = links.selectExpr("titel", "true AS is_linked").distinct()
     splits = lookup(titles, linked_titles, "titel").select(
@@ -88,8 +88,9 @@ def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFra
 
 def _candidates(titles: DataFrame, works: DataFrame) -> DataFrame:
     asked, offered = title_forms(titles), work_forms(works)
-    by_words = rank_search_results(titles, works).select("title_key", "work_olid", "score")
-    by_spelling = closest_titles(asked, offered, MIN_TITLE_SIMILARITY).select("title_key", "work_olid")
+    by_words = materialize(rank_search_results(titles, works).drop("rank"))
+    not_found = asked.join(by_words, "title_key", "left_anti")
+    by_spelling = closest_titles(not_found, offered, MIN_TITLE_SIMILARITY).select("title_key", "work_olid")
     proposals = union_all([by_words, by_spelling]).groupBy("title_key", "work_olid").agg(F.expr("max(score) score"))
     described = lookup(
         lookup(proposals, asked, "title_key"), offered.withColumnRenamed("title_form", "work_title"), "work_olid"

@@ -97,6 +97,20 @@ def summarize_editions(work_editions: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def compose_titles(work_editions: DataFrame) -> DataFrame:
+    """The distinct titles and subtitles of the editions, with the `full_title` that they make."""
+    parts = work_editions.select("edition.title", "edition.subtitle").where("title IS NOT NULL").distinct()
+    return parts.withColumn("full_title", text.compose_title("title", "subtitle"))
+
+
+def extract_years(work_editions: DataFrame) -> DataFrame:
+    """The distinct dates of the editions, how many `editions` have each, and its year by both rules."""
+    dates = work_editions.groupBy("edition.publish_date").agg(F.expr("count(DISTINCT edition_olid) AS editions"))
+    return dates.withColumns(
+        {"openlibrary_year": text.embedded_year("publish_date"), "google_year": text.leading_year("publish_date")}
+    )
+
+
 def group_books_by_work(books: DataFrame, work_editions: DataFrame, works: DataFrame) -> DataFrame:
     """For each work that the library holds: its editions, those held, and the books holding them.
 

@@ -37,7 +37,7 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, deletes and updates that turn the backup into the current books."""
     tables, catalog = Tables(spark, data_dir), Catalog(spark, trial_folder(spark))
-    old, new = (catalog.commit(replace={BOOKS: tables.path(name)}).version for name in ("books_backup", "books"))
+    old, new = (catalog.commit(replace={BOOKS: tables.paths(name)}).version for name in ("books_backup", "books"))
     return exports.diff_versions(spark, catalog.root, trial_folder(spark), old, new).read(exports.CHANGES)
 
 
@@ -58,9 +58,8 @@ def backfill_isbn13(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books of the backup that are added to the catalogue, because their title and authors are new."""
-    backup = Tables(spark, data_dir).path("books_backup")
-    added = jobs.append_books(spark, backup, trial_catalog(spark, data_dir)).last_written(BOOKS)
-    return added.selectExpr("source_id", *BOOK_COLUMNS)
+    catalog = jobs.append_books(spark, data_dir, trial_catalog(spark, data_dir), table="books_backup")
+    return catalog.last_written(BOOKS).selectExpr("source_id", *BOOK_COLUMNS)
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfwright.sources.tables import Tables
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after importing the legacy tables into it."""
-    return imports.import_catalog(spark, data_dir, trial_catalog(spark, data_dir)).books()
+    return imports.import_catalog(spark, data_dir, trial_folder(spark)).books()
 
 
 def maintain_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,11 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.selectExpr(*RECORD_KEY, "route", "source", "isbn", *RECORD_FIELDS, "shelf_label")
 
 
+def label_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each legacy record was looked up, and the best source that has a record of it."""
+    return _enriched(Tables(spark, data_dir)).select(*RECORD_KEY, "route", "source")
+
+
 def to_book_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merged record laid out as a row of the book table, before any is admitted or given an id."""
     tables = Tables(spark, data_dir)

@@ -7,7 +7,8 @@ WITH RECURSIVE records AS MATERIALIZED (
            m.shelf_label IN (SELECT label_name FROM shelves) AS shelved
     FROM merge_sources m JOIN map_legacy_records l USING (edition_key, title_key)
 ), walk(turn, outcome, held) AS (
-    SELECT 0::bigint, '', flatten(coalesce(list([hash([isbn]), hash([coalesce(title, ''), coalesce(authors, '')])]), []))
+    SELECT 0::bigint, '',
+           flatten(coalesce(list([hash([isbn]), hash([coalesce(title, ''), coalesce(authors, '')])]), []))
     FROM books
     UNION ALL
     SELECT r.turn,

@@ -31,6 +31,14 @@ def join_editions_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.fill_legacy_defaults(pairs).selectExpr(*RECORD_KEY, "* EXCEPT (edition_key, title_key)")
 
 
+def fill_legacy_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of each legacy pair that have a default, and how many of them needed it."""
+    tables = Tables(spark, data_dir)
+    gaps = " + ".join(f"int({column} IS NULL)" for column in legacy.DEFAULTED_COLUMNS)
+    pairs = legacy.join_editions_titles(tables.legacy_editions, tables.legacy_titles)
+    return legacy.fill_legacy_defaults(pairs.selectExpr(*RECORD_KEY, *legacy.DEFAULTED_COLUMNS, f"{gaps} AS filled"))
+
+
 def audit_title_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles whose rows the title join would lose or multiply."""
     tables = Tables(spark, data_dir)

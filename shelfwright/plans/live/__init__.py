@@ -45,7 +45,7 @@ def stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_book_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edited books, as a stream of late and repeated edits leaves them."""
-    edits, catalog_dir = Tables(spark, data_dir).path("book_edits"), trial_catalog(spark, data_dir)
+    edits, catalog_dir = Tables(spark, data_dir).paths("book_edits"), trial_catalog(spark, data_dir)
     follow_edits(spark, edits, catalog_dir, trial_folder(spark)).awaitTermination()
     catalog = Catalog(spark, catalog_dir)
     return catalog.books().join(catalog.read(LAST_EDITS), "id").select("id", *EDITABLE_COLUMNS, "last_edit_id")
@@ -54,13 +54,13 @@ def stream_book_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the scanner and console feeds once, decoded and labelled."""
     state = trial_folder(spark)
-    monitors.label_feed(spark, Tables(spark, data_dir).path("scan_events"), state).awaitTermination()
+    monitors.label_feed(spark, Tables(spark, data_dir).paths("scan_events"), state).awaitTermination()
     return monitors.labelled_events(spark, state)
 
 
 def stream_response_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest good answer to each lookup, and how its last attempt went."""
-    attempts, state = Tables(spark, data_dir).path("provider_responses"), trial_folder(spark)
+    attempts, state = Tables(spark, data_dir).paths("provider_responses"), trial_folder(spark)
     responses.cache_responses(spark, attempts, state).awaitTermination()
     return VersionedFolder(spark, state).read(responses.RESPONSE_CACHE)
 
@@ -68,14 +68,14 @@ def stream_response_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_identify_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uncatalogued scanned ISBN with the title and authors that a provider gives it."""
     tables, catalog_dir, state = Tables(spark, data_dir), trial_catalog(spark, data_dir), trial_folder(spark)
-    scans, answers = tables.path("scan_events"), tables.path("provider_responses")
+    scans, answers = tables.paths("scan_events"), tables.paths("provider_responses")
     monitors.identify_unknown_scans(spark, scans, answers, catalog_dir, state).awaitTermination()
     return VersionedFolder(spark, state).read(monitors.IDENTIFIED)
 
 
 def stream_shelf_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each shelf the stock-take has covered."""
-    scans, state = Tables(spark, data_dir).path("scan_events"), trial_folder(spark)
+    scans, state = Tables(spark, data_dir).paths("scan_events"), trial_folder(spark)
     monitors.monitor_shelf_progress(spark, scans, trial_catalog(spark, data_dir), state).awaitTermination()
     return VersionedFolder(spark, state).read(monitors.SHELF_PROGRESS).drop("location")
 
@@ -83,5 +83,5 @@ def stream_shelf_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scan_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and misreads per hour and feed."""
     state = trial_folder(spark)
-    monitors.monitor_scan_rates(spark, Tables(spark, data_dir).path("scan_events"), state).awaitTermination()
+    monitors.monitor_scan_rates(spark, Tables(spark, data_dir).paths("scan_events"), state).awaitTermination()
     return VersionedFolder(spark, state).read(monitors.SCAN_RATES)

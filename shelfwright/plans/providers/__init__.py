@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.jobs import imports
+from shelfwright.jobs import fetch, imports
 from shelfwright.operators import admission, refresh, requests, responses
 from shelfwright.plans.trial import trial_folder
 from shelfwright.schemas import EXTERNAL_ID_COLUMNS
@@ -24,6 +24,11 @@ def build_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.build_search_requests(new_records, tables.legacy_titles)
 
 
+def build_edition_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups of the editions of each work that was found for a new legacy record without an ISBN."""
+    return fetch.edition_requests(Tables(spark, data_dir)).drop("error")
+
+
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup's current response, and whether it is a hit, a miss, a failure or unusable."""
     return responses.classify_responses(Tables(spark, data_dir).provider_responses)

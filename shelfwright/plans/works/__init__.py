@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.jobs import models
-from shelfwright.operators import search, works
+from shelfwright.operators import books, search, works
 from shelfwright.operators.responses import read_answers
 from shelfwright.plans.trial import trial_folder
 from shelfwright.sources.tables import Tables
@@ -49,6 +49,21 @@ def summarize_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     return works.summarize_editions(Tables(spark, data_dir).work_editions)
 
 
+def compose_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title and subtitle among the listed editions, with the one title that the catalogue makes of them."""
+    return works.compose_titles(Tables(spark, data_dir).work_editions)
+
+
+def extract_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each way in which the listed editions are dated, with the year that either provider's rule reads from it."""
+    return works.extract_years(Tables(spark, data_dir).work_editions)
+
+
+def flatten_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edition summaries with their lists in stored form, as the catalogue and CSV files need them."""
+    return books.flatten_lists(summarize_editions(spark, data_dir))
+
+
 def group_books_by_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works that the library holds, and how many of their editions."""
     tables = Tables(spark, data_dir)

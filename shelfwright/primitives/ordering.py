@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.primitives.scratch import materialize
 
+KEYS_PER_SHARE = 50
+
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `name`, counting from 1 without gaps in `order`, afresh for each non-null `within` group."""
@@ -28,6 +30,9 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot"))
         .select(*piece, (rows_so_far - F.col("_last_slot")).alias("_shift"))
     )
+    if not within:
+        # Without groups there is just one shift per partition.
+        shifts = F.broadcast(shifts)
     return sliced.join(shifts, piece).selectExpr(*df.columns, f"_slot + _shift AS {name}")
 
 
@@ -42,8 +47,8 @@ def look_back(
 
     `latest` maps a new column to a SQL expression and gives its last non-null value among the earlier
     events. `counts` maps a new column to a SQL condition and gives the number of earlier events that meet
-    it. `by` is never null and `order` is a unique number. `events` is read three times, so pass a stored or
-    cheap frame.
+    it. `by` is never null and `order` is a unique number. `events` is read several times, so pass a stored
+    frame.
     """
     counts = counts or {}
     sliced = _with_quantile_slices(events, order)
@@ -74,7 +79,11 @@ def _with_quantile_slices(df: DataFrame, order: str) -> DataFrame:
 
 
 def quantile_cuts(df: DataFrame, column: str, shares: int) -> list[int]:
-    """Up to `shares - 1` rising values that cut a numeric column into shares of similar size."""
-    fractions = ", ".join(f"{share} / {shares}" for share in range(1, shares))
-    cuts = df.selectExpr(f"percentile_approx({column}, array({fractions}), {20 * shares})").first()[0]
-    return sorted(set(cuts or ()))
+    """Up to `shares - 1` rising values that cut a numeric column into shares of similar size.
+
+    They are picked from about `KEYS_PER_SHARE` keys per share, however large the table. Which keys those are
+    affects only how even the shares turn out.
+    """
+    fraction = min(1.0, KEYS_PER_SHARE * shares / max(df.count(), 1))
+    keys = sorted(key for (key,) in df.select(column).sample(fraction, seed=0).collect())
+    return sorted({keys[len(keys) * share // shares] for share in range(1, shares)}) if keys else []

@@ -67,7 +67,7 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
         .agg(F.expr("least(count(id_a), count(id_b)) AS smaller_side"), F.expr("count(*) AS texts"))
         .where("smaller_side > 0 AND texts > 1")
     )
-    cells = lookup(postings, shared_buckets, "bucket", "inner").selectExpr(
+    cells = materialize(lookup(postings, shared_buckets, "bucket", "inner")).selectExpr(
         "*", f"explode(if(smaller_side > {CROWDED_BUCKET}, rare, array(0))) AS cell"
     )
     left, right = (

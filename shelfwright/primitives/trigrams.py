@@ -13,9 +13,10 @@ def trigram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     within_one_text = owner[:-2] == owner[2:]
     rows = owner[:-2][within_one_text]
     grams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[within_one_text]
-    grams = grams[np.lexsort((grams, rows))]
-    is_new = (np.diff(rows, prepend=-1) != 0) | (np.diff(grams, prepend=-1) != 0)
-    return rows[is_new], grams[is_new]
+    vocabulary, codes = np.unique(grams, return_inverse=True)
+    entries = np.sort(rows << 32 | codes)
+    entries = entries[np.diff(entries, prepend=-1) != 0]
+    return entries >> 32, vocabulary[entries & 0xFFFFFFFF]
 
 
 def sketch(
@@ -34,10 +35,11 @@ def sketch(
     hashes = _mix(grams.view(np.uint64))
 
     buckets = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
-    multipliers = _mix(np.arange(1, bands * band_size + 1, dtype=np.uint64)) | np.uint64(1)
+    short_hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    multipliers = _mix(np.arange(1, bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for number, multiplier in enumerate(multipliers):
         band = number // band_size
-        buckets[:, band] = _mix(buckets[:, band] ^ np.minimum.reduceat(hashes * multiplier, starts))
+        buckets[:, band] = _mix(buckets[:, band] ^ np.minimum.reduceat(short_hashes * multiplier, starts))
 
     nearest = np.minimum(np.searchsorted(common, grams), len(common) - 1)
     by_rarity = np.lexsort((np.where(common[nearest] == grams, counts[nearest], 0), rows))

@@ -1,6 +1,8 @@
 """The stored catalogue: books, shelves, the register of uncatalogued ISBNs and quarantined input."""
 
-from pyspark.sql import DataFrame
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright import schemas
 from shelfwright.operators.edits import apply_changes
@@ -33,6 +35,14 @@ REGISTER = Table(
 class Catalog(VersionedFolder):
     """One version of a catalogue folder."""
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """The latest version of a catalogue that must have been set up, so that a mistyped path is noticed."""
+        catalog = cls(spark, root)
+        if not catalog.has(SHELVES):
+            raise FileNotFoundError(f"{root} holds no catalogue; initialise one or adopt existing tables first.")
+        return catalog
+
     def books(self) -> DataFrame:
         stored = self.read(BOOKS)
         return apply_changes(stored, self.read(BOOK_CHANGES)) if self.has(BOOK_CHANGES) else stored

@@ -1,11 +1,13 @@
 """A folder of input tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.primitives import files
 from shelfwright.schemas import INPUT_TABLES
+from shelfwright.sources.versions import Table, VersionedFolder
 
 
 def _table(name: str) -> property:
@@ -14,7 +16,11 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads `<folder>/<name>.parquet`, a file or a folder of files, with the table's declared schema."""
+    """Reads each table with its declared schema.
+
+    A table is what a job last committed to the folder under its name or else `<folder>/<name>.parquet`, a file
+    or a folder of files.
+    """
 
     spark: SparkSession
     folder: str
@@ -32,11 +38,20 @@ class Tables:
     unknown_isbns = _table("unknown_isbns")
     manual_lists = _table("manual_lists")
 
-    def path(self, name: str) -> str:
-        return files.join(self.folder, f"{name}.parquet")
-
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
+        return files.exists(self.spark, self.paths(name)[0])
+
+    def paths(self, name: str) -> list[str]:
+        return self._versions.paths(input_table(name)) or [files.join(self.folder, f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(*self.paths(name))
+
+    @cached_property
+    def _versions(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.folder)
+
+
+def input_table(name: str) -> Table:
+    """An input table as a job commits it to a folder."""
+    return Table(name, INPUT_TABLES[name])

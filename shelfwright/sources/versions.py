@@ -89,13 +89,13 @@ class VersionedFolder:
 
     def commit(
         self,
-        replace: Mapping[Table, DataFrame | str | None] | None = None,
+        replace: Mapping[Table, DataFrame | list[str] | None] | None = None,
         append: Mapping[Table, DataFrame] | None = None,
         step: Step | None = None,
     ) -> Self:
         """Write the next version, all of it or nothing, and move on to it. Other tables carry over.
 
-        A table is replaced by a frame, by the path of existing data that stays where it is, or by None to
+        A table is replaced by a frame, by the paths of existing data that stays where it is, or by None to
         leave it out. Raises FileExistsError if someone else has committed since this version.
         """
         version = self.version + 1
@@ -104,8 +104,8 @@ class VersionedFolder:
         parts, schemas, steps = (dict(self._manifest[name]) for name in ("parts", "schemas", "steps"))
         for table, content in replace.items():
             parts.pop(table.name, None)
-            if isinstance(content, str):
-                parts[table.name] = [files.qualify(self.spark, content)]
+            if isinstance(content, list):
+                parts[table.name] = [files.qualify(self.spark, path) for path in content]
         for table in append:
             if len(self.paths(table)) >= MAX_PARTS:
                 parts[table.name] = self._merge_small_parts(table, f"{folder}/{table.name}-merged")

@@ -23,7 +23,7 @@ def follow_edits(
     spark: SparkSession, feeds: Feeds, catalog_dir: str, state_dir: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Merge edits into the catalogue as they arrive. A late edit only sets what no newer one has set."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:
         changes = materialize(batch, reader=spark).join(catalog.read(BOOKS).select("id"), "id")
@@ -42,7 +42,7 @@ def follow_editions(
     The other tables of `input_dir` stand still, so what the providers know is worked out once per state
     folder. Batches of rising `edition_key` give the same books and ids as a single import.
     """
-    tables, catalog = Tables(spark, input_dir), Catalog(spark, catalog_dir)
+    tables, catalog = Tables(spark, input_dir), Catalog.existing(spark, catalog_dir)
     state = VersionedFolder(spark, state_dir)
     if not state.has(PROVIDER_RECORDS):
         with scratch_scope(spark):

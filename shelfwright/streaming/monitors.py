@@ -82,7 +82,7 @@ def monitor_shelf_progress(
     """Keep `shelf_progress`: how many of the books that each shelf had at the first start have been seen."""
     state = VersionedFolder(spark, state_dir)
     if not state.has(SHELF_PROGRESS):
-        catalog = Catalog(spark, catalog_dir)
+        catalog = Catalog.existing(spark, catalog_dir)
         places = catalog.books().selectExpr("id AS book_id", "location")
         shelves = catalog.shelves().selectExpr("id AS location", "label_name", "0L AS scans", "0L AS seen")
         state.commit(
@@ -116,7 +116,7 @@ def identify_unknown_scans(
     and a much-scanned, much-requested ISBN costs no more state than any other.
     """
     state = VersionedFolder(spark, state_dir)
-    state.commit(replace={ISBN_INDEX: build_isbn_index(Catalog(spark, catalog_dir).books())})
+    state.commit(replace={ISBN_INDEX: build_isbn_index(Catalog.existing(spark, catalog_dir).books())})
     sightings = _distinct_events(spark, feeds, pace, "seq", "isbn13")
     responses = normalize_key_types(runner.read_feeds(spark, response_feeds, PROVIDER_RESPONSES, pace))
     answers = with_isbn13(parse_answers(responses.where("status = 200 AND key_type = 'ISBN'")), "lookup_key")

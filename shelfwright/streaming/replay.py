@@ -18,7 +18,7 @@ def replay_in_order(
     they are. The job is not running while a share lands, so it never sees half of one.
     """
     shares, rest = [], log
-    for cut in quantile_cuts(log, order, batches) if batches > 1 else []:
+    for cut in quantile_cuts(log, order, batches):
         shares.append(rest.where(F.col(order) <= cut))
         rest = log.where(F.col(order) > cut)
     for share in [*shares, rest]:

@@ -45,7 +45,7 @@ def run_stocktake(
     A batch writes only the books and register entries that it touches. The catalogue is committed before
     the sessions, so a stop between the two replays the batch from the same session state.
     """
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     if not catalog.has(REGISTER):
         catalog.commit(replace={REGISTER: catalog.register()})
     state = _open_state(catalog, state_dir)
@@ -67,7 +67,7 @@ def track_unknown_scans(
     spark: SparkSession, feeds: Feeds, catalog_dir: str, state_dir: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Append to `register_changes` what each unknown scan and correction proposes. The catalogue is only read."""
-    catalog = Catalog(spark, catalog_dir)
+    catalog = Catalog.existing(spark, catalog_dir)
     state = _open_state(catalog, state_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:

@@ -134,7 +134,7 @@ class _Draw(random.Random):
 
     def event(self, seq):
         line = self.choice(["loc", "batch", "c", " c", "LOC", *(self.isbn(range(40)) or "" for _ in range(9))])
-        ending = self.choice(["", "\n", "\r\n", "  \x85\n"])
+        ending = self.choice(["", "\n", "\r\n", " \u2003\x85\n"])
         return {
             "seq": seq,
             "session_id": self.choice([1, self.randrange(12)]),

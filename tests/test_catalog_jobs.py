@@ -1,5 +1,6 @@
 """What the catalogue's batch jobs leave on disk, and that running one twice is harmless."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -40,16 +41,16 @@ def test_applying_the_diff_to_the_old_books_gives_the_new_ones(spark, awkward_di
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "changed"),
+    ("job", "changed"),
     [
-        (jobs.append_books, "/books_backup.parquet", ()),
-        (jobs.apply_updates, "", schemas.EDITABLE_COLUMNS),
-        (stocktake.replay_scans, "", ("location", "in_lib")),
+        (partial(jobs.append_books, table="books_backup"), ()),
+        (jobs.apply_updates, schemas.EDITABLE_COLUMNS),
+        (stocktake.replay_scans, ("location", "in_lib")),
     ],
 )
-def test_a_job_touches_only_its_columns_and_a_rerun_changes_nothing(spark, awkward_dir, folder, job, source, changed):
+def test_a_job_touches_only_its_columns_and_a_rerun_changes_nothing(spark, awkward_dir, folder, job, changed):
     before = jobs.adopt_catalog(spark, awkward_dir, folder("catalog")).books()
-    once, twice = (job(spark, awkward_dir + source, folder("catalog")) for _ in range(2))
+    once, twice = (job(spark, awkward_dir, folder("catalog")) for _ in range(2))
     assert bag(before) != bag(once.books()) == bag(twice.books())
     assert bag(before.drop(*changed)) <= bag(once.books().drop(*changed))
     assert bag(once.register()) == bag(twice.register())
@@ -82,7 +83,7 @@ def test_found_books_move_from_the_register_to_the_catalogue(spark, tables, fold
 
 def test_each_shelf_gets_a_folder_with_its_rows_in_list_order(spark, tables, folder):
     places = [SHELF_IDS["2.1"], SHELF_IDS["2.10"], SHELF_IDS["2.10"]]
-    books = [{"id": number, "authors": str(number * 7919 % 300), "location": places[number % 3]} for number in range(300)]
+    books = [{"id": n, "authors": str(n * 7919 % 300), "location": places[n % 3]} for n in range(300)]
     jobs.adopt_catalog(spark, tables(books=books, shelves=SHELVES), folder("catalog"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         written = exports.export_shelf_lists(spark, folder("catalog"), folder("lists"))

@@ -1,15 +1,17 @@
 """Fetching, against made-up services that never touch the network."""
 
 import io
+import json
+import re
 import urllib.error
 from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 
-from shelfwright.jobs import fetch
+from shelfwright.jobs import fetch, imports
 from shelfwright.sources.providers import http_service
-from tests.support import edition, isbn10, response, rows
+from tests.support import SHELVES, edition, isbn10, response, rows, title_row
 
 
 def logging_service(log):
@@ -67,6 +69,23 @@ def test_a_stopped_run_keeps_its_answers_and_respects_the_limit(spark, tables, f
     assert set(tasks) == {"0", "1"}
 
 
+def test_an_import_can_read_what_was_fetched_for_both_routes(spark, tables, folder):
+    def knows_everything(provider, path):
+        key = re.search("bibkeys=([^&]*)", path)
+        return 200, json.dumps({key[1]: {"title": key[1], "identifiers": {}}} if key else {}), None
+
+    data = tables(
+        shelves=SHELVES,
+        legacy_editions=[edition(1, "Is", isbn10(1)), edition(2, "Sne")],
+        legacy_titles=[title_row(1, "Is"), title_row(2, "Sne", author=None)],
+        works=[{"work_olid": "OL1W", "title": "Sne"}],
+        work_editions=[{"work_olid": "OL1W", "pos": 0, "edition_olid": "OL5M"}],
+    )
+    fetch.fetch_responses(spark, data, folder("fetched"), service=knows_everything, work_editions=True)
+    catalog = imports.import_catalog(spark, folder("fetched"), folder("catalog"))
+    assert rows(catalog.books(), "id", "title") == [(1, f"ISBN:{isbn10(1)}"), (2, "OLID:OL5M")]
+
+
 def test_the_web_service_escapes_keys_and_turns_refusals_into_rows():
     class Reply(io.BytesIO):
         status = 200

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 import yaml
 
-from shelfwright.jobs import imports
+from shelfwright.jobs import imports, loading
 from shelfwright.jobs.catalog import adopt_catalog
 from shelfwright.plans import imports as import_queries
 from shelfwright.plans import legacy as legacy_queries
@@ -62,7 +62,7 @@ def test_upserts_and_appends_survive_the_merging_of_parts(spark, folder, monkeyp
 
 def test_csv_round_trip_changes_no_value(spark, tables, folder):
     # Made-up text built from every character that a CSV dialect might treat specially.
-    pieces = ['"', '""', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "'", "\0", "﻿", "0", "å", "𝔸", "null"]
+    pieces = ['"', '""', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "'", "\0", "\ufeff", "0", "å", "𝔸", "null"]
     draw = random.Random(4)
     values = [None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 5))) for _ in range(1500))]
     editions = [
@@ -76,6 +76,19 @@ def test_csv_round_trip_changes_no_value(spark, tables, folder):
     assert header == "edition_key,Titel,ISBN-nr,Forlag,Årstal,Sideantal"
 
 
+def test_exports_and_list_files_are_loaded_as_input_tables(spark, tmp_path, folder):
+    (tmp_path / "e.csv").write_bytes('edition_key,Titel,ISBN-nr,Forlag,Årstal,Sideantal\r\n1,Is,007,,"",9\r\n'.encode())
+    (tmp_path / "t.csv").write_bytes(b'title_key,Titel,Forfatter,Sprog,Beskrivelse,Land\r\n2,Is,"Berg, Ida",,,\r\n')
+    (tmp_path / "b.yaml").write_text("- title: B\n")
+    (tmp_path / "a.yml").write_text("- title: A\n")
+    loading.load_legacy_exports(spark, folder("e.csv"), folder("t.csv"), folder("input"), crlf=True)
+    loading.load_manual_lists(spark, str(tmp_path), folder("input"))
+    loaded = Tables(spark, folder("input"))
+    assert rows(loaded.legacy_editions) == [(1, "Is", "007", None, "", "9")]
+    assert rows(loaded.legacy_titles) == [(2, "Is", "Berg, Ida", None, None, None)]
+    assert rows(loaded.manual_lists) == [(1, "a.yml", "- title: A\n"), (2, "b.yaml", "- title: B\n")]
+
+
 def test_an_export_with_other_headers_is_refused(spark, tmp_path):
     (tmp_path / "titles.csv").write_text("title_key,Forfatter,Titel,Sprog,Beskrivelse,Land\n1,a,b,c,d,e\n")
     with pytest.raises(Exception, match="header"):
