@@ -5,6 +5,7 @@ A command's arguments are its job's parameters, so the two cannot drift apart.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,9 @@ JOBS = {
     "live-identify": monitors.identify_unknown_scans,
 }
 
+# Parameters of any other type, such as a service or code lists, can only be passed from Python.
+_OPTION_TYPES = {str: str, int: int, int | None: int}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwright", description="Build and maintain a library catalogue.")
@@ -76,6 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfwright").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     spark = spark or build_session(f"shelfwright {command}", settings)
     if command == "query":
@@ -102,8 +108,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument("--files-per-batch", type=int)
         elif parameter.annotation is bool:
             parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
-        elif parameter.annotation in (int, str):
-            parser.add_argument(option, type=parameter.annotation, default=default, help="default: %(default)r")
+        elif parameter.annotation in _OPTION_TYPES:
+            parser.add_argument(option, type=_OPTION_TYPES[parameter.annotation], default=default)
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:

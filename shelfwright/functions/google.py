@@ -35,25 +35,25 @@ def record_text() -> Column:
     return F.get_json_object("body", "$.items[0].volumeInfo")
 
 
-def list_identifiers() -> Column:
-    """The complete identifiers of the column `record` as `(scheme, listed)` entries, in body order."""
-    return F.expr("""transform(
-        filter(from_json(record.industryIdentifiers, 'array<struct<type: string, identifier: string>>'),
+def list_identifiers(record: str) -> Column:
+    """A record's complete identifiers as `(scheme, listed)` entries, in body order."""
+    return F.expr(f"""transform(
+        filter(from_json({record}.industryIdentifiers, 'array<struct<type string, identifier string>>'),
                given -> given.type IS NOT NULL AND given.identifier IS NOT NULL),
         given -> named_struct('scheme', lower(given.type), 'listed', array(given.identifier)))""")
 
 
-def map_fields() -> dict[str, Column]:
-    """The descriptive fields of a book, from the column `record`."""
-    return {
-        "title": text.compose_title("record.title", "record.subtitle"),
-        "authors": text.join_list("record.authors"),
-        "publisher": F.btrim("record.publisher", F.lit('"')),
-        "publish_date": text.leading_year("record.publishedDate"),
-        "number_of_pages": F.col("record.pageCount"),
-        "subjects": text.join_list("record.categories"),
-        "openlibrary_medcover_url": F.col("record.imageLinks.thumbnail"),
-        "openlibrary_preview_url": F.col("record.previewLink"),
-        "language": F.col("record.language"),
-        "description": F.col("record.description"),
-    }
+def describe(record: str) -> Column:
+    """A struct of the descriptive fields of a book, from a record."""
+    return F.struct(
+        text.compose_title(f"{record}.title", f"{record}.subtitle").alias("title"),
+        text.join_list(f"{record}.authors").alias("authors"),
+        F.btrim(f"{record}.publisher", F.lit('"')).alias("publisher"),
+        text.leading_year(f"{record}.publishedDate").alias("publish_date"),
+        F.expr(f"{record}.pageCount AS number_of_pages"),
+        text.join_list(f"{record}.categories").alias("subjects"),
+        F.expr(f"{record}.imageLinks.thumbnail AS openlibrary_medcover_url"),
+        F.expr(f"{record}.previewLink AS openlibrary_preview_url"),
+        f"{record}.language",
+        f"{record}.description",
+    )

@@ -40,24 +40,30 @@ def record_text() -> Column:
     return record_in("from_json(body, 'map<string, string>')")
 
 
-def list_identifiers() -> Column:
-    """The identifiers of the column `record` as `(scheme, listed)` entries, in body order."""
-    return F.expr("""transform(
-        map_entries(from_json(record.identifiers, 'map<string, array<string>>')),
+def list_identifiers(record: str) -> Column:
+    """A record's identifiers as `(scheme, listed)` entries, in body order.
+
+    One member that is not a list fails the whole map, which is then read again member by member.
+    """
+    return F.expr(f"""transform(
+        coalesce(
+            map_entries(from_json({record}.identifiers, 'map<string, array<string>>')),
+            transform(map_entries(from_json({record}.identifiers, 'map<string, string>')),
+                      raw -> named_struct('key', raw.key, 'value', from_json(raw.value, 'array<string>')))),
         given -> named_struct('scheme', lower(given.key), 'listed', array_compact(given.value)))""")
 
 
-def map_fields() -> dict[str, Column]:
-    """The descriptive fields of a book, from the column `record`."""
-    return {
-        "title": text.compose_title("record.title", "record.subtitle"),
-        "authors": text.join_list("record.authors.name"),
-        "publisher": F.expr("get(record.publishers, 0).name"),
-        "publish_date": text.embedded_year("record.publish_date"),
-        "number_of_pages": F.col("record.number_of_pages"),
-        "subjects": F.expr("get(record.subjects, 0).name"),
-        "openlibrary_medcover_url": F.col("record.cover.medium"),
-        "openlibrary_preview_url": F.expr("get(record.ebooks, 0).preview_url"),
-        "language": F.col("record.language"),
-        "description": F.col("record.description"),
-    }
+def describe(record: str) -> Column:
+    """A struct of the descriptive fields of a book, from a record."""
+    return F.struct(
+        text.compose_title(f"{record}.title", f"{record}.subtitle").alias("title"),
+        text.join_list(f"{record}.authors.name").alias("authors"),
+        F.expr(f"get({record}.publishers, 0).name AS publisher"),
+        text.embedded_year(f"{record}.publish_date").alias("publish_date"),
+        f"{record}.number_of_pages",
+        F.expr(f"get({record}.subjects, 0).name AS subjects"),
+        F.expr(f"{record}.cover.medium AS openlibrary_medcover_url"),
+        F.expr(f"get({record}.ebooks, 0).preview_url AS openlibrary_preview_url"),
+        f"{record}.language",
+        f"{record}.description",
+    )

@@ -14,12 +14,22 @@ MERGED_BOOKS = Table("merged_books")
 SURVIVORS = Table("survivors")
 
 
-def diff_versions(
-    spark: SparkSession, catalog_dir: str, output_dir: str, old_version: int, new_version: int
+def diff_catalogs(
+    spark: SparkSession,
+    old_dir: str,
+    new_dir: str,
+    output_dir: str,
+    *,
+    old_version: int | None = None,
+    new_version: int | None = None,
 ) -> VersionedFolder:
-    """Write the `changes` that turn one version of the catalogue's books into another."""
-    old, new = (Catalog(spark, catalog_dir, version).books() for version in (old_version, new_version))
-    return VersionedFolder(spark, output_dir).commit(replace={CHANGES: catalog_reports.diff_catalogs(old, new)})
+    """Write the `changes` that turn the books of one catalogue version into those of another.
+
+    The two folders may be the same. A version that is not given is the folder's latest.
+    """
+    old, new = Catalog.existing(spark, old_dir, old_version), Catalog.existing(spark, new_dir, new_version)
+    changes = catalog_reports.diff_catalogs(old.books(), new.books())
+    return VersionedFolder(spark, output_dir).commit(replace={CHANGES: changes})
 
 
 def export_shelf_lists(spark: SparkSession, catalog_dir: str, output_dir: str) -> VersionedFolder:

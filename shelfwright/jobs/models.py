@@ -1,5 +1,7 @@
 """Jobs that fit a model, and write its `predictions` with a `report` of how it did on held-out rows."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import classifiers, work_matcher
@@ -10,6 +12,8 @@ from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Table, VersionedFolder
 
+log = logging.getLogger(__name__)
+
 PREDICTIONS = Table("predictions")
 REPORT = Table("report")
 
@@ -44,4 +48,8 @@ def learn_work_matching(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 def _publish(output_dir: str, predictions: DataFrame, report: DataFrame) -> VersionedFolder:
     folder = VersionedFolder(predictions.sparkSession, output_dir)
-    return folder.commit(replace={PREDICTIONS: predictions, REPORT: report})
+    folder.commit(replace={PREDICTIONS: predictions, REPORT: report})
+    # A report has one row per method compared.
+    for row in folder.read(REPORT).collect():
+        log.info("On held-out rows: %s", row.asDict())
+    return folder

@@ -10,10 +10,9 @@ from shelfwright.operators.shelves import resolve_locations
 from shelfwright.primitives import first_wins
 from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.scratch import materialize
-from shelfwright.schemas import RECORD_FIELDS, RECORD_KEY
+from shelfwright.schemas import RECORD_KEY
 
 _ELIGIBLE = "location IS NOT NULL AND NOT key_stored"
-_CLAIM = ("turn", "probe", "key", "holds_probe", "location", "key_stored")
 
 
 def mark_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
@@ -31,19 +30,19 @@ def skip_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def new_books(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The merged records that an import adds, with their `source`, their `location` and their new `id`."""
-    candidates = materialize(_candidates(records, providers, books, shelves).where(_ELIGIBLE))
-    turns = first_wins.admit(candidates).select("turn.*")
-    admitted = candidates.join(turns, list(RECORD_KEY), "left_semi")
-    columns = [*RECORD_KEY, "source", "isbn", *RECORD_FIELDS, "location"]
-    return assign_ids(admitted.selectExpr(*columns), RECORD_KEY, books)
+    """The merged records that an import adds, with their `source`, their `location` and their new `id`.
+
+    Admission and numbering work on keys alone; the whole records are joined back once at the end.
+    """
+    candidates = materialize(_candidates(records, providers, books, shelves))
+    claims = _claims(candidates, books).where(_ELIGIBLE)
+    ids = assign_ids(first_wins.admit(claims).select("turn.*"), RECORD_KEY, books)
+    return candidates.join(ids, list(RECORD_KEY))
 
 
-def dedupe_first_wins(
-    records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame
-) -> DataFrame:
+def dedupe_first_wins(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
     """The `outcome` of each record in an import: known, unknown_shelf, duplicate or inserted."""
-    claims = materialize(_candidates(records, providers, books, shelves).select(*_CLAIM))
+    claims = materialize(_claims(_candidates(records, providers, books, shelves), books))
     outcome = """CASE
         WHEN probe_taken THEN 'known'
         WHEN location IS NULL THEN 'unknown_shelf'
@@ -56,10 +55,15 @@ def dedupe_first_wins(
 
 
 def _candidates(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The records not stored yet, merged, shelved, and with the claim that each makes on the catalogue."""
-    merged = enrich(skip_known_books(records, books), providers).drop(*SOURCES)
-    claims = resolve_locations(merged, shelves).withColumns(
-        {"turn": F.struct(*RECORD_KEY), "key": text.book_key(), "holds_probe": F.expr("route = 'isbn'")}
+    """The records that are not stored yet, merged and shelved."""
+    merged = enrich(skip_known_books(records, books), providers)
+    return resolve_locations(merged, shelves).drop(*SOURCES, "work_olid", "shelf_label")
+
+
+def _claims(candidates: DataFrame, books: DataFrame) -> DataFrame:
+    """The claim that each candidate makes on the catalogue, and whether a stored book has its merged `key`."""
+    claims = candidates.withColumn("key", text.book_key()).selectExpr(
+        f"struct({', '.join(RECORD_KEY)}) AS turn", "probe", "key", "route = 'isbn' AS holds_probe", "location"
     )
     return _mark_stored(claims, books, "key", "key_stored")
 

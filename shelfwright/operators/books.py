@@ -39,10 +39,14 @@ def assign_ids(records: DataFrame, order: Sequence[str], books: DataFrame) -> Da
 
 
 def append_books(candidates: DataFrame, order: Sequence[str], books: DataFrame) -> DataFrame:
-    """The candidates whose title and authors no stored book or earlier candidate has, with their new `id`."""
-    firsts = first_per_group(candidates.withColumn("_key", text.book_key()), ["_key"], order)
-    stored = books.select(text.book_key().alias("_key")).distinct()
-    return assign_ids(firsts.join(stored, "_key", "left_anti").drop("_key"), order, books)
+    """The candidates whose title and authors no stored book or earlier candidate has, with their new `id`.
+
+    `order` must name each candidate uniquely.
+    """
+    key = text.book_key().alias("key")
+    firsts = first_per_group(candidates.select(key, *order), ["key"], order)
+    new = firsts.join(books.select(key).distinct(), "key", "left_anti").drop("key")
+    return candidates.join(assign_ids(new, order, books), list(order))
 
 
 def books_exist(

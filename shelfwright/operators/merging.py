@@ -15,7 +15,7 @@ from shelfwright.operators.legacy import LEGACY_FIELDS
 from shelfwright.operators.responses import PROVIDERS, records_by_isbn
 from shelfwright.operators.works import expand_work_editions, fold_editions, match_works
 from shelfwright.primitives.frames import lookup, union_all
-from shelfwright.schemas import RECORD_FIELDS, RECORD_KEY
+from shelfwright.schemas import RECORD_FIELDS, RECORD_KEY, RECORD_STRUCT
 
 SOURCES = (*PROVIDERS, "legacy")
 COMPARED_FIELDS = ("title", "authors", "publisher", "publish_date", "number_of_pages")
@@ -40,7 +40,7 @@ class ProviderData:
         by_work = fold_editions(expand_work_editions(works, editions), answers).selectExpr(
             "'search' AS route",
             "work_olid AS provider_key",
-            f"struct({', '.join(RECORD_FIELDS)}) AS openlibrary",
+            f"{RECORD_STRUCT} AS openlibrary",
         )
         matches = match_works(titles, works).where("work_olid IS NOT NULL").select("title_key", "work_olid")
         return cls(matches, union_all([by_isbn, by_work]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions import text
 from shelfwright.operators.responses import hits, records_by_key
 from shelfwright.primitives.frames import first_per_group, lookup
-from shelfwright.schemas import BOOK_COLUMNS, RECORD_FIELDS
+from shelfwright.schemas import BOOK_COLUMNS, RECORD_FIELDS, RECORD_STRUCT
 
 # The columns by which a book is looked up at Open Library, best first. Each is also the name of a key type.
 KEY_COLUMNS = ("olid", "isbn", "lccn", "oclc")
@@ -19,7 +19,7 @@ def enrich_openlibrary(books: DataFrame, answers: DataFrame) -> DataFrame:
         "id", "rank", "key_type", F.posexplode(text.list_values("stored")).alias("pos", "lookup_key")
     )
     records = hits(answers, "openlibrary").selectExpr(
-        "key_type", "lookup_key", f"struct({', '.join(RECORD_FIELDS)}) AS openlibrary"
+        "key_type", "lookup_key", f"{RECORD_STRUCT} AS openlibrary"
     )
     best = first_per_group(lookup(keys, records, ["key_type", "lookup_key"], "inner"), ["id"], ["rank", "pos"])
     return books.join(best.drop("rank", "pos"), "id", "left")

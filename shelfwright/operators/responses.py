@@ -3,16 +3,17 @@
 A lookup may have been tried many times. Only its current response, the newest with status 200, is parsed.
 """
 
+import operator
 from collections.abc import Sequence
-from types import ModuleType
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions import clock, google, openlibrary
+from shelfwright.functions import clock, google, openlibrary, strict_json, text
 from shelfwright.operators.isbns import with_isbn13
-from shelfwright.primitives.frames import evaluate_once, lookup, union_all
-from shelfwright.schemas import RECORD_FIELDS, REQUEST_KEY
+from shelfwright.primitives.frames import evaluate_once, lookup
+from shelfwright.schemas import IDENTIFIER_FIELDS, RECORD_FIELDS, RECORD_STRUCT, REQUEST_KEY
 
 # Each provider, best first, with the module that knows the layout of its answers.
 LAYOUTS = {"openlibrary": openlibrary, "google": google}
@@ -20,11 +21,6 @@ PROVIDERS = tuple(LAYOUTS)
 
 UNUSABLE_OUTCOMES = ("malformed", "no_title", "no_identifiers")
 
-# Spark's JSON readers ignore whatever follows the first value. Inside this envelope, the closing member is
-# reached only if the body is one complete value.
-_ENVELOPE = """concat('{"body":', body, ',"closed":true}')"""
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
-
 _LAST_ENTRY_PER_SCHEME = """map_from_entries(filter(entries, (entry, i) ->
     NOT array_contains(slice(entries.scheme, i + 2, size(entries)), entry.scheme)))"""
 
@@ -56,53 +52,56 @@ def parse_answers(current: DataFrame, providers: Sequence[str] = PROVIDERS) -> D
     A hit has its `identifiers`, a map from scheme to values, and every record field, '' where the provider
     has none. An unusable answer keeps its `rejected_body`.
     """
-    return union_all(_parse(current, provider) for provider in providers)
-
-
-def _parse(current: DataFrame, provider: str) -> DataFrame:
-    layout = LAYOUTS[provider]
-    outcome = f"""CASE
-        WHEN is_json IS NOT TRUE THEN 'malformed'
-        WHEN record IS NULL THEN 'miss'
-        WHEN record.title IS NULL THEN 'no_title'
-        WHEN record.{layout.IDENTIFIERS_MEMBER} IS NULL THEN 'no_identifiers'
-        ELSE 'hit'
-    END"""
-    described = layout.map_fields()
-    values = (
-        dict.fromkeys(RECORD_FIELDS, "''")
-        | {field: f"coalesce({field}, '')" for field in described}
-        | {field: f"concat_ws('; ', identifiers['{scheme}'])" for field, scheme in layout.SCHEMES.items()}
+    records = _with_records(current.where(F.col("provider").isin(*providers)), providers)
+    verdicts = " ".join(
+        f"""WHEN {name} IS NOT NULL THEN CASE
+            WHEN {name}.title IS NULL THEN 'no_title'
+            WHEN {name}.{LAYOUTS[name].IDENTIFIERS_MEMBER} IS NULL THEN 'no_identifiers'
+            ELSE 'hit'
+        END"""
+        for name in providers
     )
-    return (
-        _with_record(current.where(f"provider = '{provider}'"), layout)
-        .withColumns({"outcome": F.expr(outcome), "entries": layout.list_identifiers(), **described})
-        .selectExpr("*", f"{_LAST_ENTRY_PER_SCHEME} AS identifiers")
-        .selectExpr(
-            *(name for name in current.columns if name != "body"),
-            "outcome",
-            f"if(outcome IN {UNUSABLE_OUTCOMES}, body, NULL) AS rejected_body",
-            "identifiers",
-            *(f"{value} AS {field}" for field, value in values.items()),
-        )
+    uniform = records.withColumns(
+        {
+            "outcome": F.expr(f"CASE WHEN is_json IS NOT TRUE THEN 'malformed' {verdicts} ELSE 'miss' END"),
+            "entries": F.coalesce(*(LAYOUTS[name].list_identifiers(name) for name in providers)),
+            "described": F.coalesce(*(F.when(F.isnotnull(name), LAYOUTS[name].describe(name)) for name in providers)),
+        }
+    )
+    return uniform.selectExpr("*", f"{_LAST_ENTRY_PER_SCHEME} AS identifiers").selectExpr(
+        *(name for name in current.columns if name != "body"),
+        "outcome",
+        f"if(outcome IN {UNUSABLE_OUTCOMES}, body, NULL) AS rejected_body",
+        "identifiers",
+        *map(_record_field, RECORD_FIELDS),
     )
 
 
-def _with_record(responses: DataFrame, layout: ModuleType) -> DataFrame:
-    """Add `is_json`, and the typed `record` that the body holds, if any.
+def _with_records(responses: DataFrame, providers: Sequence[str]) -> DataFrame:
+    """Add `is_json` and, in a column named after the row's provider, the typed record that the body holds.
 
     A body of the expected shape is parsed once. Any other is checked for syntax alone, and its record is cut
     out as text first, so that a member of the wrong type does not take the rest with it.
     """
-    typed = f"from_json({_ENVELOPE}, 'body {layout.BODY_SCHEMA}, closed boolean, flaw string', {_STRICT})"
-    as_expected = F.expr("typed.closed AND typed.flaw IS NULL")
-    is_json = F.expr(f"from_json({_ENVELOPE}, 'closed boolean', {_STRICT}).closed")
-    found = layout.record_text()
-    record = F.when(as_expected, layout.record_in("typed.body")).when(
-        F.startswith(found, F.lit("{")), F.from_json(found, layout.RECORD_SCHEMA)
+    typed_bodies, records = {}, {}
+    for name in providers:
+        layout, typed, is_theirs = LAYOUTS[name], f"{name}_body", F.col("provider") == name
+        typed_bodies[typed] = F.when(is_theirs, strict_json.parse("body", layout.BODY_SCHEMA))
+        found = layout.record_text()
+        records[name] = F.when(F.isnotnull(typed), layout.record_in(f"{typed}[0]")).when(
+            is_theirs & found.startswith("{"), F.from_json(found, layout.RECORD_SCHEMA)
+        )
+    is_json = reduce(operator.or_, map(F.isnotnull, [*typed_bodies, strict_json.parse("body", "string")]))
+    return evaluate_once(evaluate_once(responses, **typed_bodies), is_json=is_json, **records)
+
+
+def _record_field(field: str) -> str:
+    if field not in IDENTIFIER_FIELDS:
+        return f"coalesce(described.{field}, '') AS {field}"
+    schemes = " ".join(
+        f"WHEN '{name}' THEN '{layout.SCHEMES[field]}'" for name, layout in LAYOUTS.items() if field in layout.SCHEMES
     )
-    parsed = evaluate_once(responses, typed=F.expr(typed))
-    return evaluate_once(parsed, is_json=as_expected | is_json, record=record).drop("typed")
+    return f"concat_ws('{text.LIST_SEPARATOR}', identifiers[CASE provider {schemes} END]) AS {field}"
 
 
 def hits(answers: DataFrame, provider: str, key_type: str | None = None) -> DataFrame:
@@ -113,21 +112,26 @@ def hits(answers: DataFrame, provider: str, key_type: str | None = None) -> Data
 
 def records_by_key(answers: DataFrame, provider: str, key_type: str, key: str) -> DataFrame:
     """The records of one key type as two columns: `key`, and a struct named after the provider."""
-    record = f"struct({', '.join(RECORD_FIELDS)})"
-    return hits(answers, provider, key_type).selectExpr(f"lookup_key AS {key}", f"{record} AS {provider}")
+    return hits(answers, provider, key_type).selectExpr(f"lookup_key AS {key}", f"{RECORD_STRUCT} AS {provider}")
 
 
 def records_by_isbn(answers: DataFrame) -> DataFrame:
     """`(isbn, openlibrary, google)` for each ISBN, exactly as asked for, that either provider knows."""
-    first, second = (records_by_key(answers, provider, "ISBN", "isbn") for provider in PROVIDERS)
-    return first.join(second, "isbn", "full")
+    return _record_per_provider(_isbn_hits(answers), "isbn")
 
 
 def records_by_isbn13(answers: DataFrame) -> DataFrame:
     """`(isbn13, openlibrary, google)`. Of several spellings of a number, a provider's lowest key counts."""
-    either = union_all(records_by_key(answers, provider, "ISBN", "isbn") for provider in PROVIDERS)
-    lowest = [f"min_by({name}, isbn) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in PROVIDERS]
-    return with_isbn13(either, "isbn").where("isbn13 IS NOT NULL").groupBy("isbn13").agg(*map(F.expr, lowest))
+    return _record_per_provider(with_isbn13(_isbn_hits(answers), "isbn").where("isbn13 IS NOT NULL"), "isbn13")
+
+
+def _isbn_hits(answers: DataFrame) -> DataFrame:
+    return answers.where("key_type = 'ISBN' AND outcome = 'hit'").withColumnRenamed("lookup_key", "isbn")
+
+
+def _record_per_provider(isbn_hits: DataFrame, key: str) -> DataFrame:
+    lowest = [f"min_by({RECORD_STRUCT}, isbn) FILTER (WHERE provider = '{name}') AS {name}" for name in PROVIDERS]
+    return isbn_hits.groupBy(key).agg(*map(F.expr, lowest))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfwright.functions import text
 from shelfwright.primitives.frames import first_per_group, lookup
-from shelfwright.schemas import RECORD_FIELDS, RECORD_KEY
+from shelfwright.schemas import RECORD_KEY, RECORD_STRUCT
 
 # Each audit output with the version of the record that it shows and the records that it holds.
 AUDIT_BUCKETS = {
@@ -22,7 +22,7 @@ def import_audit(enriched: DataFrame) -> DataFrame:
     """Each enriched record once for every audit `bucket` that it falls in, with all its fields."""
     cells = ", ".join(f"'{name}', if({holds}, {shown}, NULL)" for name, (shown, holds) in AUDIT_BUCKETS.items())
     return (
-        enriched.selectExpr("*", f"struct({', '.join(RECORD_FIELDS)}) AS merged")
+        enriched.selectExpr("*", f"{RECORD_STRUCT} AS merged")
         .selectExpr("*", f"explode(map({cells})) AS (bucket, shown)")
         .where("shown IS NOT NULL")
         .selectExpr(*RECORD_KEY, "route", "source", "isbn", "shown.*", "shelf_label", "bucket")

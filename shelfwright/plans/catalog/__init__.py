@@ -36,9 +36,9 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, deletes and updates that turn the backup into the current books."""
-    tables, catalog = Tables(spark, data_dir), Catalog(spark, trial_folder(spark))
-    old, new = (catalog.commit(replace={BOOKS: tables.paths(name)}).version for name in ("books_backup", "books"))
-    return exports.diff_versions(spark, catalog.root, trial_folder(spark), old, new).read(exports.CHANGES)
+    backup = Catalog(spark, trial_folder(spark)).commit(replace={BOOKS: Tables(spark, data_dir).paths("books_backup")})
+    written = exports.diff_catalogs(spark, backup.root, trial_catalog(spark, data_dir), trial_folder(spark))
+    return written.read(exports.CHANGES)
 
 
 def backfill_isbns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ EDITABLE_COLUMNS = ("isbn_10", "isbn_13", "location", "in_lib")
 
 # What a source, be it a provider or the legacy database, can say about a book. Missing values are ''.
 RECORD_FIELDS = tuple(name for name in BOOK_TEXT_COLUMNS if name not in ("isbn", "dewey_decimal_class"))
+RECORD_STRUCT = f"struct({', '.join(RECORD_FIELDS)})"
 IDENTIFIER_FIELDS = ("isbn_10", "isbn_13", *EXTERNAL_ID_COLUMNS)
 
 # The columns that name a legacy record, in import order, and those that name a provider lookup.

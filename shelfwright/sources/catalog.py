@@ -36,10 +36,10 @@ class Catalog(VersionedFolder):
     """One version of a catalogue folder."""
 
     @classmethod
-    def existing(cls, spark: SparkSession, root: str) -> Self:
-        """The latest version of a catalogue that must have been set up, so that a mistyped path is noticed."""
-        catalog = cls(spark, root)
-        if not catalog.has(SHELVES):
+    def existing(cls, spark: SparkSession, root: str, version: int | None = None) -> Self:
+        """Open a catalogue that must have been set up, so that a mistyped path is noticed."""
+        catalog = cls(spark, root, version)
+        if not catalog.version:
             raise FileNotFoundError(f"{root} holds no catalogue; initialise one or adopt existing tables first.")
         return catalog
 

@@ -9,6 +9,7 @@ no job ever overwrites or deletes data. A folder takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from shelfwright.primitives.frames import empty_frame
 from shelfwright.primitives.scratch import side_by_side
 from shelfwright.schemas import LONG
 
+log = logging.getLogger(__name__)
+
 # A table that has been appended to this often gets its small parts merged, so that reading it stays cheap.
 MAX_PARTS = 24
 
@@ -120,6 +123,7 @@ class VersionedFolder:
         side_by_side(self.spark, *writes)
         manifest = {"parts": parts, "schemas": schemas, "steps": steps}
         files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+        log.info("Committed version %d of %s, writing %s", version, self.root, [table.name for table in frames])
         self.version, self._manifest = version, manifest
         return self
 

@@ -115,7 +115,7 @@ def test_the_command_line_runs_jobs_streams_and_queries(spark, tables, folder, c
     cli.main(["backfill", folder("catalog"), "--no-isbn13"], spark)
     assert capsys.readouterr().out.endswith("is at version 2\n")
     cli.main(["live-edits", f"{data}/book_edits.parquet", folder("catalog"), folder("state")], spark)
-    cli.main(["diff", folder("catalog"), folder("diff"), "1", "3"], spark)
+    cli.main(["diff", folder("catalog"), folder("catalog"), folder("diff"), "--old-version", "1"], spark)
     changes = Catalog(spark, folder("diff")).read(exports.CHANGES)
     assert rows(changes, "field", "new_value") == [("in_lib", "0"), ("isbn_10", isbn10(1))]
     cli.main(["query", "build_isbn_index", data, "--output", folder("index")], spark)
