@@ -41,7 +41,7 @@ JOBS = {
     "quarantine": imports.quarantine_records,
     "audit": imports.write_import_audit,
     "submissions": imports.write_submissions,
-    "diff": exports.diff_versions,
+    "diff": exports.diff_catalogs,
     "shelf-lists": exports.export_shelf_lists,
     "propose-merges": exports.propose_merges,
     "predict-regions": models.predict_regions,

@@ -33,6 +33,12 @@ def list_values(stored: ColumnOrName) -> Column:
     return F.array_remove(F.split(or_empty(stored), LIST_SEPARATOR), "")
 
 
+def decode_line(payload: ColumnOrName) -> Column:
+    """Bytes as text without trailing Unicode white space; null if they are not UTF-8."""
+    # The look-behind keeps the search linear in a line with long runs of inner white space.
+    return F.regexp_replace(F.try_validate_utf8(payload), r"(?U)\s(?<!\s\s)\s*+\z", "")
+
+
 def search_form(text: ColumnOrName) -> Column:
     """Lower-cased words of letters and digits, one space apart, so that punctuation does not matter."""
     return F.trim(F.regexp_replace(F.lower(or_empty(text)), r"[^\p{L}\p{Nd}]+", " "))

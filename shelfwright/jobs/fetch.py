@@ -7,9 +7,10 @@ from shelfwright.jobs.imports import routed_records
 from shelfwright.operators.admission import skip_known_books
 from shelfwright.operators.requests import build_edition_requests, build_lookup_requests, unanswered_requests
 from shelfwright.operators.works import expand_work_editions, match_works
+from shelfwright.primitives.frames import highest_id
 from shelfwright.primitives.ordering import number_rows
 from shelfwright.primitives.scratch import scratch_scope
-from shelfwright.schemas import INPUT_TABLES, REQUEST_KEY
+from shelfwright.schemas import INPUT_TABLES
 from shelfwright.sources.providers import Service, call_providers, http_service
 from shelfwright.sources.tables import Tables, input_table
 from shelfwright.sources.versions import Table, VersionedFolder
@@ -60,14 +61,14 @@ def fetch_into(
     Responses are committed every `calls_per_commit` calls, so a stop loses no more than that.
     """
     responses = store.read(RESPONSES)
-    highest_id = responses.selectExpr("coalesce(max(response_id), 0)").scalar()
+    last_id = highest_id(responses, "response_id")
     with scratch_scope(store.spark):
         # Ordering by key first spreads each provider's calls over the whole run.
-        queue = number_rows(unanswered_requests(requests, responses), REQUEST_KEY[::-1], "place")
-        store.commit(replace={REQUESTS: queue.withColumn("response_id", highest_id + F.col("place"))})
-    queue = store.read(REQUESTS)
-    for done in range(0, queue.count(), calls_per_commit):
-        wave = queue.where(f"place > {done} AND place <= {done + calls_per_commit}")
+        order = ["lookup_key", "key_type", "provider"]
+        numbered = number_rows(unanswered_requests(requests, responses), order, "response_id", after=last_id)
+        queue = store.commit(replace={REQUESTS: numbered}).read(REQUESTS)
+    for done in range(last_id, last_id + queue.count(), calls_per_commit):
+        wave = queue.where(F.col("response_id").between(done + 1, done + calls_per_commit))
         store.commit(append={RESPONSES: call_providers(wave, service, max_concurrent)})
     return store
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructField
 
 from shelfwright import schemas
 from shelfwright.functions import text
-from shelfwright.primitives.frames import first_per_group, lookup
+from shelfwright.primitives.frames import first_per_group, highest_id, lookup
 from shelfwright.primitives.ordering import number_rows
 from shelfwright.schemas import BOOK_COLUMNS, RECORD_FIELDS
 
@@ -34,8 +34,7 @@ def to_book_rows(records: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
 
 def assign_ids(records: DataFrame, order: Sequence[str], books: DataFrame) -> DataFrame:
     """Add `id`, counting on from the highest stored id without gaps, in `order`."""
-    highest_id = books.selectExpr("coalesce(max(id), 0)").scalar()
-    return number_rows(records, order, "id").withColumn("id", highest_id + F.col("id"))
+    return number_rows(records, order, "id", after=highest_id(books))
 
 
 def append_books(candidates: DataFrame, order: Sequence[str], books: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfwright.functions import text
 from shelfwright.operators.shelves import name_locations
 from shelfwright.operators.stocktake_reports import SKETCH_BITS
 from shelfwright.primitives.frames import lookup, union_all
-from shelfwright.primitives.ordering import number_rows
+from shelfwright.primitives.ordering import number_rows_within
 from shelfwright.schemas import BOOK_COLUMNS, BOOK_TEXT_COLUMNS, BOOK_WIDTHS
 
 _HELD = "NOT in_lib <=> 0"
@@ -111,7 +111,7 @@ def shelf_lists(books: DataFrame, shelves: DataFrame) -> DataFrame:
     """The books expected on each shelf, with a `line_no` by authors, title and id."""
     shelved = name_locations(books.where(_HELD), shelves).where("label_name IS NOT NULL")
     lines = shelved.select("label_name", "id", "authors", "title", "isbn").fillna("")
-    return number_rows(lines, ["authors", "title", "id"], "line_no", within=["label_name"])
+    return number_rows_within(lines, ["label_name"], ["authors", "title", "id"], "line_no")
 
 
 def list_misplaced_books(

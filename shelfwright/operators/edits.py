@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.primitives.frames import lookup, union_all
-from shelfwright.primitives.ordering import look_back, number_rows
+from shelfwright.primitives.ordering import look_back, number_rows_within
 from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import EDITABLE_COLUMNS
 
@@ -49,7 +49,7 @@ def book_shelf_history(books: DataFrame, edits: DataFrame) -> DataFrame:
         .where("NOT location <=> coalesce(previous, origin)")
         .drop("previous", "origin")
     )
-    later_stays = number_rows(moves, ["edit_id"], "stay", within=["book_id"])
+    later_stays = number_rows_within(moves, ["book_id"], ["edit_id"], "stay")
     stays = union_all([origins.selectExpr("*", "bigint(0) AS stay"), later_stays])
     endings = later_stays.selectExpr("book_id", "stay - 1 AS stay", "valid_from AS valid_to")
     return stays.join(endings, ["book_id", "stay"], "left").selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions import text
 from shelfwright.operators.edits import apply_changes
 from shelfwright.operators.isbns import build_isbn_index, with_isbn13
 from shelfwright.operators.shelves import resolve_locations
@@ -10,12 +11,6 @@ from shelfwright.primitives.frames import evaluate_once, lookup
 from shelfwright.primitives.ordering import look_back
 from shelfwright.primitives.scratch import materialize
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 IS_COMMAND = "kind IN ('loc', 'batch', 'c')"
 IS_UNKNOWN_SCAN = "(kind = 'isbn' AND book_id IS NULL)"
 
@@ -31,9 +26,8 @@ def label_events(events: DataFrame) -> DataFrame:
     The kinds are the commands 'loc', 'batch' and 'c', 'isbn', and 'invalid' for all else. Bytes that are
     not UTF-8 give a null line. Works on a stream as well.
     """
-    line = F.rtrim(F.expr("try_validate_utf8(string(payload))"), F.lit(WHITE_SPACE))
     kind = "if(line IN ('loc', 'batch', 'c'), line, if(isbn13 IS NULL, 'invalid', 'isbn')) AS kind"
-    return with_isbn13(evaluate_once(events, line=line), "line").selectExpr("*", kind)
+    return with_isbn13(evaluate_once(events, line=text.decode_line("payload")), "line").selectExpr("*", kind)
 
 
 def isbn_scans(labelled: DataFrame, *columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.codes import STANDARD_CODES, CodeLists
-from shelfwright.primitives.frames import lookup
+from shelfwright.primitives.frames import highest_id, lookup
 
 
 def build_locations(spark: SparkSession, codes: CodeLists = STANDARD_CODES) -> DataFrame:
@@ -20,9 +20,8 @@ def build_locations(spark: SparkSession, codes: CodeLists = STANDARD_CODES) -> D
 def complete_shelves(shelves: DataFrame, codes: CodeLists = STANDARD_CODES) -> DataFrame:
     """The stored shelves and, marked `added` and numbered on from them, the standard ones they lack."""
     missing = build_locations(shelves.sparkSession, codes).join(shelves, "label_name", "left_anti")
-    highest_id = shelves.selectExpr("coalesce(max(id), 0)").scalar()
     # The window is over the code list, not over data.
-    added = missing.withColumn("id", highest_id + F.expr("row_number() OVER (ORDER BY id)"))
+    added = missing.withColumn("id", highest_id(shelves) + F.expr("row_number() OVER (ORDER BY id)"))
     return shelves.selectExpr("*", "false AS added").unionByName(added.selectExpr("*", "true AS added"))
 
 

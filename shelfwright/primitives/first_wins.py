@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.primitives.components import connected_components
 from shelfwright.primitives.frames import lookup, union_all
-from shelfwright.primitives.ordering import number_rows
+from shelfwright.primitives.ordering import number_rows_within
 from shelfwright.primitives.scratch import materialize
 
 TASK_CLAIMS = 250_000
@@ -40,7 +40,7 @@ def admit(claims: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
         pending = _still_open(queued.where(f"NOT ({_FREE})"), admitted[-1])
         waiting_before, waiting = waiting, pending.count()
         if waiting > max(task_claims, waiting_before / 2):
-            chained = number_rows(_with_chains(pending, task_claims), ["turn"], "place", within=["chain"])
+            chained = number_rows_within(_with_chains(pending, task_claims), ["chain"], ["turn"], "place")
             heads = chained.where(f"place <= {task_claims}").repartition("chain")
             admitted.append(materialize(_walk(heads)))
             pending = _still_open(chained.where(f"place > {task_claims}"), admitted[-1])

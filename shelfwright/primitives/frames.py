@@ -46,6 +46,11 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
 
 
+def highest_id(df: DataFrame, column: str = "id") -> int:
+    """The id from which new rows count on: the highest in use, or 0 in an empty table."""
+    return df.selectExpr(f"coalesce(max({column}), 0)").first()[0]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,6 +4,7 @@ A window sends each group to one task. Here the ordered rows are cut into slices
 is worked on alone, and only one summary row per group and slice passes through a window over the group.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -16,24 +17,24 @@ from shelfwright.primitives.scratch import materialize
 KEYS_PER_SHARE = 50
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `name`, counting from 1 without gaps in `order`, afresh for each non-null `within` group."""
-    sliced = materialize(
-        df.repartitionByRange(*within, *order)
-        .sortWithinPartitions(*within, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _slot")
-    )
-    piece = [*within, "_slice"]
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
-    shifts = (
-        sliced.groupBy(*piece)
-        .agg(F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot"))
-        .select(*piece, (rows_so_far - F.col("_last_slot")).alias("_shift"))
-    )
-    if not within:
-        # Without groups there is just one shift per partition.
-        shifts = F.broadcast(shifts)
-    return sliced.join(shifts, piece).selectExpr(*df.columns, f"_slot + _shift AS {name}")
+def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Add `name`, counting on from `after` without gaps, in `order`."""
+    sliced = _sorted_slices(df, order)
+    shifts = {}
+    # One row per partition, whatever the size of the table.
+    for piece, rows, last_slot in sorted(_slice_sizes(sliced, []).collect()):
+        after += rows
+        shifts[piece] = after - last_slot
+    by_slice = json.dumps([shifts.get(piece) for piece in range(max(shifts, default=0) + 1)])
+    return sliced.selectExpr(*df.columns, f"_slot + from_json('{by_slice}', 'array<bigint>')[_slice] AS {name}")
+
+
+def number_rows_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add `name`, counting from 1 without gaps in `order`, afresh in each group. No group may be null."""
+    sliced = _sorted_slices(df, [*groups, *order])
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
+    shifts = _slice_sizes(sliced, groups).withColumn("_shift", rows_so_far - F.col("_last_slot"))
+    return sliced.join(shifts, [*groups, "_slice"]).selectExpr(*df.columns, f"_slot + _shift AS {name}")
 
 
 def look_back(
@@ -70,6 +71,19 @@ def look_back(
     return sliced.join(carry, [by, "_slice"]).selectExpr(*events.columns, *results)
 
 
+def _sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted across the cluster and stored, with their `_slice` and a `_slot` that counts up in it."""
+    return materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _slot")
+    )
+
+
+def _slice_sizes(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return sliced.groupBy(*groups, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot"))
+
+
 def _with_quantile_slices(df: DataFrame, order: str) -> DataFrame:
     """Add `_slice`, which rises with `order` and cuts the rows into one share per shuffle partition."""
     slices = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

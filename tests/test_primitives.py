@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.primitives import first_wins, similarity
 from shelfwright.primitives.components import connected_components
 from shelfwright.primitives.frames import lookup
-from shelfwright.primitives.ordering import look_back, number_rows
+from shelfwright.primitives.ordering import look_back, number_rows, number_rows_within
 from shelfwright.primitives.scratch import materialize, scratch_path, scratch_scope
 from tests.support import bag, jaccard, rows, settings, trigram_set
 
@@ -43,10 +43,10 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
 def test_number_rows_equals_a_window(spark):
     data = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 7) AS shelf", "md5(string(id % 50)) AS name")
     with settings(spark, MANY_PARTITIONS):
-        per_shelf = number_rows(data, ["name", "id"], "n", within=["shelf"])
-        overall = number_rows(data, ["name", "id"], "n")
+        per_shelf = number_rows_within(data, ["shelf"], ["name", "id"], "n")
+        overall = number_rows(data, ["name", "id"], "n", after=-7)
     assert bag(per_shelf) == bag(data.selectExpr("*", "row_number() OVER (PARTITION BY shelf ORDER BY name, id)"))
-    assert bag(overall) == bag(data.selectExpr("*", "row_number() OVER (ORDER BY name, id)"))
+    assert bag(overall) == bag(data.selectExpr("*", "row_number() OVER (ORDER BY name, id) - 7"))
 
 
 @pytest.mark.parametrize("order", ["id * id - 1000", "9000000000000000000 + id"])
