@@ -1,29 +1,29 @@
 """The whole maintenance cycle as one resumable job."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from shelfwright.jobs.catalog import adopt_catalog, backfill_isbns, init_catalog
 from shelfwright.jobs.imports import import_catalog
 from shelfwright.jobs.stocktake import replay_scans
 from shelfwright.sources.catalog import Catalog
-from shelfwright.sources.versions import Step
 
 
-def maintain_catalog(spark: SparkSession, input_dir: str, catalog_dir: str, *, cycle: int = 1) -> Catalog:
+def maintain_catalog(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
     """Set up the shelves, import, backfill ISBNs and replay the stock-take, with a version after each.
 
-    Every version records which job of which `cycle` made it. Running the same cycle again resumes at its
-    first unfinished job; pass a higher number to start over with new input.
+    Every version records which job made it. If the last cycle was stopped, this resumes it at its first
+    unfinished job; otherwise it runs a new one.
     """
     jobs = [
-        lambda step: init_catalog(spark, catalog_dir, step=step),
-        lambda step: import_catalog(spark, input_dir, catalog_dir, step=step),
-        lambda step: backfill_isbns(spark, catalog_dir, step=step),
-        lambda step: replay_scans(spark, input_dir, catalog_dir, step=step),
+        partial(init_catalog, spark, catalog_dir),
+        partial(import_catalog, spark, input_dir, catalog_dir),
+        partial(backfill_isbns, spark, catalog_dir),
+        partial(replay_scans, spark, input_dir, catalog_dir),
     ]
     catalog = adopt_catalog(spark, input_dir, catalog_dir)
-    for position, job in enumerate(jobs):
-        step = Step("maintenance", cycle * len(jobs) + position)
-        if not catalog.has_done(step):
-            catalog = job(step)
+    finished = catalog.next_step("maintenance").number % len(jobs)
+    for job in jobs[finished:]:
+        catalog = job(step=catalog.next_step("maintenance"))
     return catalog

@@ -7,12 +7,13 @@ from shelfwright.functions import text
 from shelfwright.operators.edits import apply_changes
 from shelfwright.operators.isbns import build_isbn_index, with_isbn13
 from shelfwright.operators.shelves import resolve_locations
-from shelfwright.primitives.frames import evaluate_once, lookup
+from shelfwright.primitives.frames import evaluate_once, lookup, union_all
 from shelfwright.primitives.ordering import look_back
 from shelfwright.primitives.scratch import materialize
 
 IS_COMMAND = "kind IN ('loc', 'batch', 'c')"
 IS_UNKNOWN_SCAN = "(kind = 'isbn' AND book_id IS NULL)"
+AFFECTS_SESSION = f"({IS_COMMAND} OR {IS_UNKNOWN_SCAN})"
 
 # What an event does to its session: the shelf that it makes current, and the ISBN that a later 'c' corrects.
 # The ISBN is carried as a number, because Spark has to sort its input to aggregate text.
@@ -53,9 +54,12 @@ def with_answered_shelf(events: DataFrame, shelves: DataFrame) -> DataFrame:
     return resolve_locations(events, shelves, "shelf", "answered_shelf").drop("shelf")
 
 
-def decide_books(scans: DataFrame) -> DataFrame:
-    """Per book `id` among matched scans: the last `in_lib` and `location` that an answer set."""
-    return _last_decisions(_decisions(scans), "book_id").selectExpr("book_id AS id", "in_lib", "location")
+def decide_books(scans: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per `book_id` among matched scans: the last `in_lib` and `location` set, and the `_seq` that set each.
+
+    `earlier` holds results of this function for other scans of the same books, which may lie before or after.
+    """
+    return _last_decisions(union_all([_decisions(scans), earlier]), "book_id").drop("scans")
 
 
 def apply_scan_decisions(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def follow_sessions(events: DataFrame) -> DataFrame:
     it. The `opening_` columns of the resolved `events` hold the state that the session had before them all.
     """
     earlier = look_back(
-        events.where(f"{IS_COMMAND} OR {IS_UNKNOWN_SCAN}"),
+        events.where(AFFECTS_SESSION),
         by="session_id",
         order="seq",
         latest={
@@ -144,13 +148,14 @@ def follow_sessions(events: DataFrame) -> DataFrame:
 
 
 def close_sessions(events: DataFrame) -> DataFrame:
-    """The state of each session after the resolved `events`, with the `last_seq` that it has seen."""
+    """The state of each session after the resolved `events`, with the `last_seq` that affected it."""
 
     def latest(value: str) -> str:
         return f"max_by({value}, seq) FILTER (WHERE {value} IS NOT NULL)"
 
     return (
-        events.groupBy("session_id", "opening_batch_mode", "opening_shelf", "opening_target")
+        events.where(AFFECTS_SESSION)
+        .groupBy("session_id", "opening_batch_mode", "opening_shelf", "opening_target")
         .agg(
             F.expr("opening_batch_mode <> (count_if(kind = 'batch') % 2 = 1) AS batch_mode"),
             F.expr(f"coalesce({latest(_NEW_SHELF)}, opening_shelf) AS current_shelf"),

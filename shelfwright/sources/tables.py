@@ -45,6 +45,8 @@ class Tables:
         return self._versions.paths(input_table(name)) or [files.join(self.folder, f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:
+        if self._versions.has(input_table(name)):
+            return self._versions.read(input_table(name))
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(*self.paths(name))
 
     @cached_property

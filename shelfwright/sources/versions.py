@@ -12,7 +12,8 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfwright.primitives import files
-from shelfwright.primitives.frames import empty_frame
+from shelfwright.primitives.frames import empty_frame, union_all
 from shelfwright.primitives.scratch import side_by_side
 from shelfwright.schemas import LONG
 
@@ -55,6 +56,15 @@ class Step(NamedTuple):
     number: int
 
 
+@dataclass
+class _Manifest:
+    """Per table its parts, oldest first, and the schema of the last one; per job its last committed step."""
+
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    steps: dict[str, int] = field(default_factory=dict)
+
+
 class VersionedFolder:
     """One version of a folder's tables: the given one, or the latest. Version 0 is the empty folder."""
 
@@ -62,33 +72,35 @@ class VersionedFolder:
         self.spark = spark
         self.root = str(root)
         self.version = self._latest_version() if version is None else version
-        self._manifest = {"parts": {}, "schemas": {}, "steps": {}}
+        self._manifest = _Manifest()
         if self.version:
-            self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
+            self._manifest = _Manifest(**json.loads(files.read_text(spark, self._manifest_path(self.version))))
 
     def has(self, table: Table) -> bool:
-        return table.name in self._manifest["parts"]
+        return table.name in self._manifest.parts
+
+    def next_step(self, job: str) -> Step:
+        """The step after the last one that the job committed. Steps count from 0."""
+        return Step(job, self._manifest.steps.get(job, -1) + 1)
 
     def has_done(self, step: Step) -> bool:
-        return self._manifest["steps"].get(step.job, -1) >= step.number
+        return step < self.next_step(step.job)
 
     def paths(self, table: Table) -> list[str]:
         """The files or folders that hold the table in this version."""
-        parts = self._manifest["parts"].get(table.name, [])
-        return [part if ":" in part else files.join(self.root, part) for part in parts]
+        return [self._path(part) for part in self._parts(table)]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A declared table that was never written is empty."""
-        if not self.has(table):
-            if table.schema is None:
-                raise LookupError(f"Version {self.version} of {self.root} has no table {table.name}.")
-            return empty_frame(self.spark, table.schema)
-        return self._rows(table, self.paths(table))
+        if self.has(table):
+            return self._rows(table, self._parts(table))
+        if table.schema is None:
+            raise LookupError(f"Version {self.version} of {self.root} has no table {table.name}.")
+        return empty_frame(self.spark, table.schema)
 
     def last_written(self, table: Table) -> DataFrame:
         """Just the rows last written to the table, with any columns in which their job noted what it did."""
-        schema = StructType.fromJson(self._manifest["schemas"][table.name])
-        return self.spark.read.load(self.paths(table)[-1], format=table.format, schema=schema)
+        return self._scan(table, self._parts(table)[-1:], self._written_schema(table))
 
     def commit(
         self,
@@ -101,52 +113,66 @@ class VersionedFolder:
         A table is replaced by a frame, by the paths of existing data that stays where it is, or by None to
         leave it out. Raises FileExistsError if someone else has committed since this version.
         """
-        version = self.version + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         replace, append = dict(replace or {}), dict(append or {})
-        parts, schemas, steps = (dict(self._manifest[name]) for name in ("parts", "schemas", "steps"))
+        version, manifest = self.version + 1, deepcopy(self._manifest)
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         for table, content in replace.items():
-            parts.pop(table.name, None)
+            manifest.parts.pop(table.name, None)
             if isinstance(content, list):
-                parts[table.name] = [files.qualify(self.spark, path) for path in content]
+                manifest.parts[table.name] = [files.qualify(self.spark, path) for path in content]
         for table in append:
-            if len(self.paths(table)) >= MAX_PARTS:
-                parts[table.name] = self._merge_small_parts(table, f"{folder}/{table.name}-merged")
-        frames = {table: rows for table, rows in (replace | append).items() if isinstance(rows, DataFrame)}
-        for table, rows in frames.items():
-            parts[table.name] = [*parts.get(table.name, []), f"{folder}/{table.name}"]
-            schemas[table.name] = rows.schema.jsonValue()
+            if len(self._parts(table)) >= MAX_PARTS:
+                manifest.parts[table.name] = self._merge_small_parts(table, f"{folder}/{table.name}-merged")
         if step:
-            steps[step.job] = step.number
-
-        writes = [partial(self._write, table, frames[table], parts[table.name][-1], version) for table in frames]
+            manifest.steps[step.job] = step.number
+
+        writes = []
+        for table, rows in (replace | append).items():
+            if isinstance(rows, DataFrame):
+                manifest.parts.setdefault(table.name, []).append(f"{folder}/{table.name}")
+                manifest.schemas[table.name] = rows.schema.jsonValue()
+                writes.append(partial(self._write, table, rows, f"{folder}/{table.name}", version))
         side_by_side(self.spark, *writes)
-        manifest = {"parts": parts, "schemas": schemas, "steps": steps}
-        files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
-        log.info("Committed version %d of %s, writing %s", version, self.root, [table.name for table in frames])
+
+        files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
+        log.info("Version %d of %s changes %s", version, self.root, [table.name for table in replace | append])
         self.version, self._manifest = version, manifest
         return self
 
-    def _rows(self, table: Table, paths: list[str]) -> DataFrame:
-        schema = table.schema or StructType.fromJson(self._manifest["schemas"][table.name])
-        if not table.key or len(paths) == 1:
-            return self.spark.read.load(paths, format=table.format, schema=schema)
-        stamped = StructType([*schema, StructField("_version", LONG)])
-        return _latest_rows(self.spark.read.load(paths, format=table.format, schema=stamped), table)
+    def _parts(self, table: Table) -> list[str]:
+        return self._manifest.parts.get(table.name, [])
+
+    def _path(self, part: str) -> str:
+        return part if _is_adopted(part) else files.join(self.root, part)
+
+    def _written_schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._manifest.schemas[table.name])
+
+    def _rows(self, table: Table, parts: list[str]) -> DataFrame:
+        schema = table.schema or self._written_schema(table)
+        if not table.key or len(parts) == 1:
+            return self._scan(table, parts, schema)
+        return _latest_rows(self._scan(table, parts, StructType([*schema, StructField("_version", LONG)])), table)
+
+    def _scan(self, table: Table, parts: list[str], schema: StructType) -> DataFrame:
+        """Adopted data is read on its own: it may be partitioned, and Spark would then skip the files that are not."""
+        groups = [[part] for part in parts if _is_adopted(part)]
+        groups.append([self._path(part) for part in parts if not _is_adopted(part)])
+        return union_all(self.spark.read.load(paths, table.format, schema) for paths in groups if paths)
 
     def _write(self, table: Table, rows: DataFrame, part: str, version: int) -> None:
         rows = rows.selectExpr("*", f"bigint({version}) AS _version") if table.key else rows
-        rows.write.save(files.join(self.root, part), table.format, partitionBy=list(table.partition_by) or None)
+        rows.write.save(self._path(part), table.format, partitionBy=list(table.partition_by) or None)
 
     def _merge_small_parts(self, table: Table, merged: str) -> list[str]:
         """Merge the newer half of the parts, and older ones only if no larger, so big parts are rarely redone."""
-        paths = self.paths(table)
-        sizes = [files.size_in_bytes(self.spark, path) for path in paths]
-        kept = len(paths) // 2
+        parts = self._parts(table)
+        sizes = [files.size_in_bytes(self.spark, path) for path in self.paths(table)]
+        kept = len(parts) // 2
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
-        self._write(table, self._rows(table, paths[kept:]), merged, self.version)
-        return [*self._manifest["parts"][table.name][:kept], merged]
+        self._write(table, self._rows(table, parts[kept:]), merged, self.version)
+        return [*parts[:kept], merged]
 
     def _manifest_path(self, version: int) -> str:
         return files.join(self.root, "_versions", f"{version:06d}.json")
@@ -162,6 +188,11 @@ class VersionedFolder:
         return latest
 
 
+def _is_adopted(part: str) -> bool:
+    """Own parts are named relative to the folder, so that it can be moved; others by their full URI."""
+    return ":" in part
+
+
 def _latest_rows(stamped: DataFrame, table: Table) -> DataFrame:
     columns = [name for name in stamped.columns if name != "_version"]
     values = [name for name in columns if name not in table.key]

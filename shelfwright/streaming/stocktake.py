@@ -3,8 +3,9 @@
 Session state lives in a table of one row per session, and each batch runs the same sliced windows as a
 replay of a stored log. A stateful function per session would put all of a busy session in one task.
 
-A session's events may come in any order within a batch but must not go backwards between batches. An event
-at or below the last `seq` of its session is a repeat or came too late, and is set aside.
+Answers about stored books count by their `seq`, however late or often they arrive. Commands and unknown scans
+depend on their session's state, so they may come in any order within a batch but must not go backwards between
+batches: one that is not after the last such event of its session is a repeat or came too late, and is set aside.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from shelfwright.operators import register, scans
 from shelfwright.operators.isbns import build_isbn_index
 from shelfwright.primitives.frames import narrow
 from shelfwright.primitives.scratch import materialize
-from shelfwright.schemas import FLAG, LONG, SCAN_EVENTS, TEXT, struct_of
+from shelfwright.schemas import FLAG, INT, LONG, SCAN_EVENTS, TEXT, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, REGISTER, Catalog
 from shelfwright.sources.versions import Step, Table, VersionedFolder
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace, commit_batches, read_feeds
@@ -26,9 +27,15 @@ SESSIONS = Table(
     struct_of(session_id=LONG, batch_mode=FLAG, current_shelf=LONG, target_isbn13=TEXT, last_seq=LONG),
     key=("session_id",),
 )
+DECISIONS = Table(
+    "decisions",
+    struct_of(book_id=LONG, in_lib=INT, location=LONG, in_lib_seq=LONG, location_seq=LONG),
+    key=("book_id",),
+)
 SET_ASIDE = Table(
     "set_aside",
     struct_of(seq=LONG, session_id=LONG, reason=TEXT, payload=BinaryType(), answer=TEXT, answered_shelf=LONG),
+    key=("seq",),
 )
 REGISTER_CHANGES = Table(
     "register_changes", struct_of(seq=LONG, session_id=LONG, isbn13=TEXT, location=LONG, cause=TEXT)
@@ -52,13 +59,14 @@ def run_stocktake(
 
     def commit(batch: DataFrame, step: Step) -> None:
         events = _resolve(batch, catalog, state)
+        matched = events.where("book_id IS NOT NULL")
+        decisions = scans.decide_books(matched, narrow(state.read(DECISIONS), matched, "book_id"))
         if not catalog.has_done(step):
-            accepted = events.where(_IN_ORDER)
-            changes = register.propose_changes(scans.follow_sessions(accepted))
-            entries = register.settle_changes(changes, narrow(catalog.register(), accepted, "isbn13"))
-            decisions = scans.decide_books(accepted.where("book_id IS NOT NULL"))
-            catalog.commit(append={BOOK_CHANGES: decisions, REGISTER: entries}, step=step)
-        state.commit(append=_session_updates(events), step=step)
+            changes = register.propose_changes(scans.follow_sessions(events.where(_IN_ORDER)))
+            entries = register.settle_changes(changes, narrow(catalog.register(), events, "isbn13"))
+            books = decisions.selectExpr("book_id AS id", "in_lib", "location")
+            catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
+        state.commit(append={DECISIONS: decisions, **_session_updates(events)}, step=step)
 
     return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, state, commit, pace)
 
@@ -94,7 +102,11 @@ def _resolve(batch: DataFrame, catalog: Catalog, state: VersionedFolder) -> Data
 
 
 def _session_updates(events: DataFrame) -> dict[Table, DataFrame]:
-    set_aside = events.where(f"kind = 'invalid' OR NOT {_IN_ORDER}").selectExpr(
-        "*", f"if({_IN_ORDER}, 'invalid_line', 'repeated_or_late') AS reason"
-    )
-    return {SESSIONS: scans.close_sessions(events.where(_IN_ORDER)), SET_ASIDE: set_aside.to(SET_ASIDE.schema)}
+    reason = f"""CASE
+        WHEN kind = 'invalid' THEN 'invalid_line'
+        WHEN {scans.AFFECTS_SESSION} AND NOT {_IN_ORDER} THEN 'repeated_or_late'
+    END AS reason"""
+    return {
+        SESSIONS: scans.close_sessions(events.where(_IN_ORDER)),
+        SET_ASIDE: events.selectExpr("*", reason).where("reason IS NOT NULL").to(SET_ASIDE.schema),
+    }

@@ -157,11 +157,14 @@ def test_the_cycle_resumes_at_its_first_unfinished_job(spark, library, folder, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cycle, "backfill_isbns", stop)
         cycle.maintain_catalog(spark, library, folder("catalog"))
-    monkeypatch.setattr(cycle, "import_catalog", stop)
-    catalog = cycle.maintain_catalog(spark, library, folder("catalog"))
+    with monkeypatch.context() as patch:
+        patch.setattr(cycle, "import_catalog", stop)
+        catalog = cycle.maintain_catalog(spark, library, folder("catalog"))
+    again = cycle.maintain_catalog(spark, library, folder("catalog"))
 
     added_shelf = len(SHELVES) + 1
-    assert catalog.version == cycle.maintain_catalog(spark, library, folder("catalog")).version == 5
+    assert (catalog.version, again.version) == (5, 9)
+    assert (bag(again.books()), bag(again.register())) == (bag(catalog.books()), bag(catalog.register()))
     assert rows(catalog.books().where("id IN (11, 12, 15)"), "id", "isbn_13", "location", "in_lib") == [
         (11, isbn13(1), SHELF_IDS["3"], 0),
         (12, isbn13(2), added_shelf, None),

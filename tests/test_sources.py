@@ -46,6 +46,14 @@ def test_a_stale_writer_cannot_overwrite_a_newer_version(spark, folder):
     assert VersionedFolder(spark, folder("store")).read(NUMBERS).count() == 1
 
 
+def test_rows_appended_to_a_partitioned_table_are_read(spark, folder):
+    table = Table("parted", struct_of(id=LONG, day=LONG))
+    spark.range(2).selectExpr("id", "id AS day").write.partitionBy("day").parquet(folder("existing"))
+    store = VersionedFolder(spark, folder("store")).commit(replace={table: [folder("existing")]})
+    store.commit(append={table: spark.range(2, 3).selectExpr("id", "id AS day")})
+    assert rows(store.read(table)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_upserts_and_appends_survive_the_merging_of_parts(spark, folder, monkeypatch):
     monkeypatch.setattr(versions, "MAX_PARTS", 4)
     whole, sparse, log = Table("whole", key=("id",)), Table("sparse", key=("id",), sparse=True), Table("log")

@@ -124,6 +124,16 @@ def test_stocktake(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash, s
     assert bag(catalog.register()) == bag(specified("update_unknown_register", awkward_dir).drop_columns("is_new"))
 
 
+def test_answers_about_stored_books_count_however_late(spark, awkward_dir, catalog_dir, folder, scans_in_any_order):
+    landing = Landing(folder("feed"), "scan_events")
+    for batch in scans_in_any_order:
+        landing.land(batch)
+    one_by_one = Pace(files_per_batch=1)
+    stocktake.run_stocktake(spark, landing.path, catalog_dir, folder("state"), one_by_one).awaitTermination()
+    decided = specified("apply_scan_decisions", awkward_dir).drop_columns("scans")
+    assert bag(Catalog(spark, catalog_dir).books().select("id", "in_lib", "location")) == bag(decided)
+
+
 def test_unknown_scan_tracking(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash, scans_in_order):
     state = folder("state")
     feed_with_a_crash(
