@@ -63,6 +63,7 @@ _OPTION_TYPES = {str: str, int: int, int | None: int}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="shelfwright", description="Build and maintain a library catalogue.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -78,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in `spark` or else in a new session. A live job runs until it stops."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(message)s")

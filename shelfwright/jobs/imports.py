@@ -33,10 +33,12 @@ def stored_answers(tables: Tables, providers: tuple[str, ...] = responses.PROVID
 
 
 def provider_data(tables: Tables, answers: DataFrame) -> ProviderData:
+    """What the `answers` and the folder's works say about its legacy titles."""
     return ProviderData.prepare(answers, tables.legacy_titles, tables.works, tables.work_editions)
 
 
 def provider_rejects(tables: Tables, answers: DataFrame) -> DataFrame:
+    """The unusable ones among the `answers` and the folder's works."""
     return quarantine.response_rejects(answers).unionByName(quarantine.work_rejects(tables.works))
 
 

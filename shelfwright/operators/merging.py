@@ -34,6 +34,7 @@ class ProviderData:
 
     @classmethod
     def prepare(cls, answers: DataFrame, titles: DataFrame, works: DataFrame, editions: DataFrame) -> Self:
+        """Match the legacy titles to works, fold the editions of each work, and index the ISBN answers."""
         by_isbn = records_by_isbn(answers).selectExpr(
             "'isbn' AS route", "isbn AS provider_key", "openlibrary", "google"
         )

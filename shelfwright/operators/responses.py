@@ -35,7 +35,8 @@ def current_responses(responses: DataFrame) -> DataFrame:
     newest = "max_by(struct(response_id, body), struct(fetched_at, response_id)) AS newest"
     return (
         normalize_key_types(responses.where("status = 200"))
-        .groupBy(*REQUEST_KEY)
+        # Aggregating text sorts by the keys, which is quicker with the most varied key first.
+        .groupBy(*reversed(REQUEST_KEY))
         .agg(F.expr(newest))
         .selectExpr(*REQUEST_KEY, "newest.*")
     )

@@ -10,6 +10,7 @@ _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql
 
 
 def specified_names() -> list[str]:
+    """The names of all SQL files, those that only serve other files included."""
     return list(_FILES)
 
 

@@ -53,6 +53,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its contents. Only for folders that the caller has just made itself."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 

@@ -44,6 +44,7 @@ class Catalog(VersionedFolder):
         return catalog
 
     def books(self) -> DataFrame:
+        """The books, with the changes of live jobs applied."""
         stored = self.read(BOOKS)
         return apply_changes(stored, self.read(BOOK_CHANGES)) if self.has(BOOK_CHANGES) else stored
 
@@ -55,6 +56,7 @@ class Catalog(VersionedFolder):
         return self.read(REGISTER) if self.has(REGISTER) else load_register(self.read(UNKNOWN_ISBNS))
 
     def rejects(self) -> DataFrame:
+        """Every item that a job ever quarantined, with the latest reason."""
         return self.read(REJECTS)
 
 

@@ -42,6 +42,7 @@ class Tables:
         return files.exists(self.spark, self.paths(name)[0])
 
     def paths(self, name: str) -> list[str]:
+        """The files or folders that hold a table."""
         return self._versions.paths(input_table(name)) or [files.join(self.folder, f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ def cache_responses(spark: SparkSession, feeds: Feeds, state_dir: str, pace: Pac
     moment = "struct(fetched_at, response_id)"
     cache = (
         normalize_key_types(read_feeds(spark, feeds, PROVIDER_RESPONSES, pace))
-        .groupBy(*REQUEST_KEY)
+        .groupBy(*reversed(REQUEST_KEY))
         .agg(
             F.expr(f"max_by(struct(response_id, fetched_at, body), if(status = 200, {moment}, NULL)) AS good"),
             F.expr(f"max_by(struct(status AS last_status, error AS last_error), {moment}) AS last_attempt"),
