@@ -4,10 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators import classifiers, work_matcher
+from shelfwright.operators import classifiers, work_matcher, works
 from shelfwright.operators.responses import read_answers
-from shelfwright.operators.works import expand_work_editions, match_works
-from shelfwright.primitives.scratch import materialize, scratch_scope
+from shelfwright.primitives.scratch import materialize_all, scratch_scope
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Table, VersionedFolder
@@ -36,13 +35,16 @@ def suggest_shelves(spark: SparkSession, catalog_dir: str, output_dir: str) -> V
 def learn_work_matching(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
     """Choose a work for every legacy title, and report precision and recall beside the exact search."""
     tables = Tables(spark, input_dir)
-    titles, works = tables.legacy_titles, tables.works
     answers = read_answers(tables.provider_responses, ["openlibrary"])
+    editions = works.expand_work_editions(tables.works, tables.work_editions)
     with scratch_scope(spark):
-        editions = expand_work_editions(works, tables.work_editions)
-        links = materialize(work_matcher.confirmed_links(tables.legacy_editions, answers, editions))
-        choices = work_matcher.learn_work_matching(titles, works, links)
-        report = work_matcher.matching_report(choices, match_works(titles, works), links)
+        asked, offered, links = materialize_all(
+            works.title_forms(tables.legacy_titles),
+            works.work_forms(tables.works),
+            work_matcher.confirmed_links(tables.legacy_editions, answers, editions),
+        )
+        choices = work_matcher.learn_work_matching(tables.legacy_titles, asked, offered, links)
+        report = work_matcher.matching_report(choices, works.match_forms(asked, offered), links)
         return _publish(output_dir, choices.drop("titel"), report)
 
 

@@ -1,10 +1,13 @@
-"""Forgiving searches of the works, for the legacy titles that the exact match does not place."""
+"""Forgiving searches of the works, for the legacy titles that the exact match does not place.
+
+`asked` is always the `title_forms` of the legacy titles and `offered` the `work_forms` of the works.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import text
-from shelfwright.operators.works import match_works, title_forms, work_forms
+from shelfwright.operators.works import match_forms
 from shelfwright.primitives.frames import evaluate_once, lookup, union_all
 from shelfwright.primitives.scratch import materialize
 from shelfwright.primitives.similarity import similar_between
@@ -15,65 +18,71 @@ AUTHOR_WEIGHT = 0.7
 MIN_SCORE = 0.5
 
 
-def fuzzy_match_works(titles: DataFrame, works: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """For each title without an exact match, the work whose title shares most trigrams, if enough."""
-    unmatched = materialize(match_works(titles, works).where("work_olid IS NULL").select("title_key", "title_form"))
-    return closest_titles(unmatched, work_forms(works), threshold).select("title_key", "work_olid", "similarity")
+def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """`closest_titles` for the titles that have no exact match."""
+    unmatched = match_forms(asked, offered).where("work_olid IS NULL").select("title_key", "title_form")
+    return closest_titles(materialize(unmatched), offered, threshold)
 
 
-def closest_titles(titles: DataFrame, works: DataFrame, threshold: float) -> DataFrame:
-    """The `titles` that have a similar `title_form` among `works`, with that `work_olid` and `similarity`.
+def closest_titles(asked: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """`(title_key, work_olid, similarity)`: the work whose title shares most trigrams with each title, if enough.
 
-    Each distinct form is searched for once. Ties go to the lowest work id.
+    Each distinct title is searched for once. Ties go to the lowest work id.
     """
-    asked = titles.groupBy("title_form").agg(F.expr("min(title_key) AS id"))
-    offered = works.groupBy("title_form").agg(F.expr("min(work_olid) AS id"))
+    titles = asked.groupBy(F.expr("title_form AS text")).agg(F.expr("min(title_key) AS id"))
+    works = offered.groupBy(F.expr("title_form AS text")).agg(F.expr("min(work_olid) AS id"))
     best = (
-        similar_between(*(side.withColumnRenamed("title_form", "text") for side in (asked, offered)), threshold)
+        similar_between(titles, works, threshold)
         .groupBy(F.expr("id_a AS id"))
         .agg(F.expr("min_by(id_b, (-similarity, id_b)) AS work_olid"), F.expr("max(similarity) AS similarity"))
     )
-    return lookup(titles, asked.join(best, "id").drop("id"), "title_form", "inner")
+    per_form = titles.join(best, "id").withColumnRenamed("text", "title_form")
+    return lookup(asked, per_form, "title_form", "inner").select("title_key", "work_olid", "similarity")
 
 
-def rank_search_results(titles: DataFrame, works: DataFrame, top: int = 5, min_score: float = MIN_SCORE) -> DataFrame:
+def rank_search_results(asked: DataFrame, offered: DataFrame, top: int = 5, min_score: float = MIN_SCORE) -> DataFrame:
     """`(title_key, rank, work_olid, score)`: the `top` works for each title and its primary author.
 
     The score is the cosine between the words of both sides, each weighted by its rarity among the works.
-    The result is exact for scores of at least `min_score`. Two texts score at most the product of their
-    `reach` at the rarest word that they share, so a word is followed only between texts where that product is
-    high enough, which it is not for stock phrases (Anastasiu and Karypis, "L2AP", ICDE 2014).
+    The result is the same as scoring every work and keeping those that reach `min_score`.
     """
-    forms = title_forms(titles).where("title_form <> ''")
-    queries = forms.groupBy("title_form", "author_form").agg(F.expr("min(title_key) AS query"))
+    wording = ["title_form", "author_form"]
+    queries = asked.where("title_form <> ''").groupBy(*wording).agg(F.expr("min(title_key) AS query"))
+    works = offered.selectExpr("work_olid", "title_form", "array_join(author_forms, ' ') AS author_form")
     # Works with the same wording tie, so only the lowest ids among them can be ranked.
-    documents = _top_rows(
-        work_forms(works).selectExpr("work_olid", "title_form", "array_join(author_forms, ' ') AS author_form"),
-        "PARTITION BY title_form, author_form ORDER BY work_olid",
-        top,
+    contenders = _top_rows(works, "PARTITION BY title_form, author_form ORDER BY work_olid", top).drop("rank")
+    vectors = materialize(_word_vectors(union_all([queries, contenders]), min_score))
+    scored = _cosines(_promising_pairs(vectors, min_score), vectors).where(F.col("score") >= min_score)
+    results = (
+        _top_rows(scored, "PARTITION BY query ORDER BY score DESC, work_olid", top)
+        .groupBy("query")
+        .agg(F.expr("collect_list(struct(rank, work_olid, score)) AS results"))
     )
-    vectors = materialize(_word_vectors(union_all([queries, documents.drop("rank")]), min_score))
+    return lookup(asked, queries.join(results, "query"), wording, "inner").selectExpr("title_key", "inline(results)")
 
-    # Reach is raised to whole tenths, which turns the test on the product into part of the join key.
+
+def _promising_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
+    """Every `(query, work_olid)` that can reach `min_score`, and few others.
+
+    Two texts score at most the product of their `reach` at the rarest word that they share, so a word is followed
+    only between texts where that product is high enough, which it is not for stock phrases (Anastasiu and Karypis,
+    "L2AP", ICDE 2014). Raising a work's reach to whole tenths makes that test part of the join key.
+    """
     leads = vectors.selectExpr("query", "work_olid", "inline(leads)")
     needed = f"sequence(least(int(ceil(10 * {min_score} / reach)), 10), 10)"
     probes = leads.where("query IS NOT NULL").selectExpr("query", "word", f"explode({needed}) AS tenths")
     postings = leads.where("work_olid IS NOT NULL").selectExpr(
         "work_olid", "word", "least(int(ceil(10 * reach)), 10) AS tenths"
     )
-    pairs = probes.join(postings, ["word", "tenths"]).select("query", "work_olid").distinct()
-    pairs = lookup(pairs, vectors.selectExpr("query", "weights AS asked"), "query")
-    pairs = lookup(pairs, vectors.selectExpr("work_olid", "weights AS offered"), "work_olid")
-    products = "map_values(map_zip_with(asked, offered, (word, a, b) -> coalesce(a * b, 0D)))"
-    scored = evaluate_once(pairs, score=F.expr(f"round(aggregate({products}, 0D, (sum, x) -> sum + x), 6)"))
-    results = (
-        _top_rows(scored.where(F.col("score") >= min_score), "PARTITION BY query ORDER BY score DESC, work_olid", top)
-        .groupBy("query")
-        .agg(F.expr("collect_list(struct(rank, work_olid, score)) AS results"))
-    )
-    return lookup(forms, queries.join(results, "query"), ["title_form", "author_form"], "inner").selectExpr(
-        "title_key", "inline(results)"
-    )
+    return probes.join(postings, ["word", "tenths"]).select("query", "work_olid").distinct()
+
+
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add each pair's `score`, to six places so that equal wordings tie."""
+    pairs = lookup(pairs, vectors.selectExpr("query", "weights AS query_weights"), "query")
+    pairs = lookup(pairs, vectors.selectExpr("work_olid", "weights AS work_weights"), "work_olid")
+    products = "map_values(map_zip_with(query_weights, work_weights, (word, a, b) -> coalesce(a * b, 0D)))"
+    return evaluate_once(pairs, score=F.expr(f"round(aggregate({products}, 0D, (sum, x) -> sum + x), 6)"))
 
 
 def _top_rows(rows: DataFrame, window: str, top: int) -> DataFrame:

@@ -9,7 +9,6 @@ from shelfwright.operators.classifiers import split_by
 from shelfwright.operators.isbns import with_isbn13
 from shelfwright.operators.responses import hits
 from shelfwright.operators.search import closest_titles, rank_search_results
-from shelfwright.operators.works import title_forms, work_forms
 from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.scratch import materialize
 
@@ -43,17 +42,18 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
     return proven.join(listed, "edition_olid").select("titel", "work_olid").distinct()
 
 
-def learn_work_matching(titles: DataFrame, works: DataFrame, links: DataFrame) -> DataFrame:
+def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
     The results of the word search, or failing that of the spelling search, are the proposals for a title. A
-    logistic regression, fitted on the proposals for the training titles, then scores them all.
+    logistic regression, fitted on the proposals for the training titles, then scores them all. `asked` and
+    `offered` are the `title_forms` of the titles and the `work_forms` of the works.
     """
     linked_titles = links.selectExpr("titel", "true AS is_linked").distinct()
     splits = lookup(titles, linked_titles, "titel").select(
         "title_key", "titel", split_by("title_key", F.col("is_linked")).alias("split")
     )
-    pairs = materialize(_mark_links(lookup(_candidates(titles, works), splits, "title_key"), links))
+    pairs = materialize(_mark_links(lookup(_candidates(asked, offered), splits, "title_key"), links))
     examples = pairs.withColumns({"features": array_to_vector("evidence"), "label": F.expr("int(is_linked)")})
     training = examples.where("split = 'train'")
     if training.where("is_linked").isEmpty():
@@ -86,9 +86,8 @@ def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFra
     )
 
 
-def _candidates(titles: DataFrame, works: DataFrame) -> DataFrame:
-    asked, offered = title_forms(titles), work_forms(works)
-    by_words = materialize(rank_search_results(titles, works).drop("rank"))
+def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    by_words = materialize(rank_search_results(asked, offered).drop("rank"))
     not_found = asked.join(by_words, "title_key", "left_anti")
     by_spelling = closest_titles(not_found, offered, MIN_TITLE_SIMILARITY).select("title_key", "work_olid")
     proposals = union_all([by_words, by_spelling]).groupBy("title_key", "work_olid").agg(F.expr("max(score) score"))

@@ -28,19 +28,23 @@ def work_forms(works: DataFrame) -> DataFrame:
 
 
 def match_works(titles: DataFrame, works: DataFrame) -> DataFrame:
-    """`title_forms` with the lowest `work_olid` among the `candidates` of the same title and author.
+    """`match_forms` for the legacy titles and the works as they are stored."""
+    return match_forms(title_forms(titles), work_forms(works))
+
+
+def match_forms(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Give `title_forms` the lowest `work_olid` among the `candidates` in `work_forms` with their title and author.
 
     A title without an author matches by title alone. Works are reduced to one row per title and author
     before the join, so a title shared by many rows on both sides never multiplies.
     """
     index = (
-        work_forms(works)
-        .where("title_form <> ''")
+        offered.where("title_form <> ''")
         .selectExpr("work_olid", "title_form", "explode(array_append(author_forms, '')) AS author_form")
         .groupBy("title_form", "author_form")
         .agg(F.expr("min(work_olid) AS work_olid"), F.expr("count(*) AS candidates"))
     )
-    return lookup(title_forms(titles), index, ["title_form", "author_form"]).fillna(0, ["candidates"])
+    return lookup(asked, index, ["title_form", "author_form"]).fillna(0, ["candidates"])
 
 
 def expand_work_editions(works: DataFrame, work_editions: DataFrame) -> DataFrame:

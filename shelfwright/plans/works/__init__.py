@@ -18,13 +18,13 @@ def match_works(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most relevant works for each legacy title and its author."""
     tables = Tables(spark, data_dir)
-    return search.rank_search_results(tables.legacy_titles, tables.works)
+    return search.rank_search_results(works.title_forms(tables.legacy_titles), works.work_forms(tables.works))
 
 
 def fuzzy_match_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work with a similar title for the legacy titles that the exact match misses."""
     tables = Tables(spark, data_dir)
-    return search.fuzzy_match_works(tables.legacy_titles, tables.works)
+    return search.fuzzy_match_works(works.title_forms(tables.legacy_titles), works.work_forms(tables.works))
 
 
 def learn_work_matching(spark: SparkSession, data_dir: str) -> DataFrame:

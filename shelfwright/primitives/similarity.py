@@ -61,18 +61,21 @@ def _similar_pairs(texts: DataFrame, threshold: float, wanted: str) -> DataFrame
 
 
 def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
-    postings = sketches.selectExpr("id_a", "id_b", "size", *_BITS, "rare", "explode(buckets) AS bucket")
+    """The pairs that share a bucket, or a `cell` of a crowded one, and pass the test on sizes and bitmaps."""
+    postings = sketches.selectExpr("id_a", "id_b", "explode(buckets) AS bucket")
     shared_buckets = (
         postings.groupBy("bucket")
         .agg(F.expr("least(count(id_a), count(id_b)) AS smaller_side"), F.expr("count(*) AS texts"))
         .where("smaller_side > 0 AND texts > 1")
     )
-    cells = materialize(lookup(postings, shared_buckets, "bucket", "inner")).selectExpr(
-        "*", f"explode(if(smaller_side > {CROWDED_BUCKET}, rare, array(0))) AS cell"
-    )
+    # Most buckets hold a single text, so the sketches are attached only to the postings that remain.
+    shared = materialize(lookup(postings, shared_buckets, "bucket", "inner"))
     left, right = (
-        cells.where(f"id_{side} IS NOT NULL").selectExpr(
-            "bucket", "cell", f"id_{side}", *(f"{name} AS {name}_{side}" for name in ("size", *_BITS))
+        shared.join(sketches, f"id_{side}").selectExpr(
+            "bucket",
+            f"explode(if(smaller_side > {CROWDED_BUCKET}, rare, array(0))) AS cell",
+            f"id_{side}",
+            *(f"{name} AS {name}_{side}" for name in ("size", *_BITS)),
         )
         for side in ("a", "b")
     )
