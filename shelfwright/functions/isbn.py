@@ -7,6 +7,8 @@ not a costly expression.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SHAPE = r"r'\A(?:[0-9]{13}|[0-9]{9}[0-9X])\z'"
+
 
 def clean(raw: str) -> Column:
     """Only the digits and X of a raw ISBN; '' unless that has the shape of an ISBN-10 or ISBN-13."""
@@ -52,8 +54,9 @@ def one_slip_away(cleaned: str) -> Column:
 
 
 def _clean_sql(raw: str) -> str:
+    """Most values, and all that a scanner reads, are clean already and skip the rewriting."""
     kept = f"replace(regexp_replace(coalesce({raw}, ''), '[^0-9Xx]+', ''), 'x', 'X')"
-    return f"regexp_extract({kept}, '^(?:[0-9]{{13}}|[0-9]{{9}}[0-9X])$', 0)"
+    return f"if({raw} RLIKE {_SHAPE}, {raw}, regexp_extract({kept}, {_SHAPE}, 0))"
 
 
 def _isbn13_sql(code: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators import register, scans
+from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.books import to_book_rows
 from shelfwright.operators.responses import read_answers
 from shelfwright.primitives.scratch import scratch_scope
@@ -32,7 +32,7 @@ def replay_scans(
         if update_books:
             replace |= rewritten(scans.apply_scan_decisions(labelled, books, shelves))
         if update_register:
-            followed = scans.follow_sessions(scans.session_events(labelled, books, shelves))
+            followed = sessions.follow_sessions(sessions.session_events(labelled, books, shelves))
             changes = register.propose_changes(followed)
             replace[REGISTER] = register.update_unknown_register(changes, catalog.register())
         return catalog.commit(replace=replace, step=step)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.codes import STANDARD_CODES, CodeLists
-from shelfwright.functions import text
+from shelfwright.functions import sketches, text
 from shelfwright.operators.shelves import name_locations
-from shelfwright.operators.stocktake_reports import SKETCH_BITS
 from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.ordering import number_rows_within
 from shelfwright.schemas import BOOK_COLUMNS, BOOK_TEXT_COLUMNS, BOOK_WIDTHS
@@ -70,7 +69,7 @@ def profile_catalog(books: DataFrame) -> DataFrame:
             F.expr("count_if(value = '') AS empty_count"),
             F.expr("count(size) AS filled_count"),
             F.expr("max(size) AS max_length"),
-            F.expr(f"hll_sketch_agg(nvl2(size, xxhash64(value), NULL), {SKETCH_BITS}) AS sketch"),
+            sketches.distinct_sketch(F.expr("nullif(value, '')")).alias("sketch"),
             F.expr("percentile_approx(size, array(0.5, 0.95), 10000) AS quantiles"),
         )
     )

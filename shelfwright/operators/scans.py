@@ -8,17 +8,8 @@ from shelfwright.operators.edits import apply_changes
 from shelfwright.operators.isbns import build_isbn_index, with_isbn13
 from shelfwright.operators.shelves import resolve_locations
 from shelfwright.primitives.frames import evaluate_once, lookup, union_all
-from shelfwright.primitives.ordering import look_back
-from shelfwright.primitives.scratch import materialize
 
 IS_COMMAND = "kind IN ('loc', 'batch', 'c')"
-IS_UNKNOWN_SCAN = "(kind = 'isbn' AND book_id IS NULL)"
-AFFECTS_SESSION = f"({IS_COMMAND} OR {IS_UNKNOWN_SCAN})"
-
-# What an event does to its session: the shelf that it makes current, and the ISBN that a later 'c' corrects.
-# The ISBN is carried as a number, because Spark has to sort its input to aggregate text.
-_NEW_SHELF = f"if(kind = 'loc' OR {IS_UNKNOWN_SCAN}, answered_shelf, NULL)"
-_NEW_TARGET = f"if({IS_UNKNOWN_SCAN}, bigint(isbn13), NULL)"
 
 
 def label_events(events: DataFrame) -> DataFrame:
@@ -99,80 +90,3 @@ def _last_decisions(decisions: DataFrame, key: str) -> DataFrame:
 def resolve_events(labelled: DataFrame, index: DataFrame, shelves: DataFrame) -> DataFrame:
     """Add the `book_id` that a scan leads to and the `answered_shelf`."""
     return with_answered_shelf(lookup(labelled, index, "isbn13"), shelves)
-
-
-def session_events(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The commands and unknown scans of a whole log, once each, ready for `follow_sessions`."""
-    resolved = resolve_events(labelled.where("kind <> 'invalid'"), build_isbn_index(books), shelves)
-    return materialize(
-        resolved.where("book_id IS NULL")
-        .select("seq", "session_id", "kind", "isbn13", "book_id", "answered_shelf")
-        .distinct()
-    ).selectExpr(
-        "*",
-        "false AS opening_batch_mode",
-        "CAST(NULL AS bigint) AS opening_shelf",
-        "CAST(NULL AS string) AS opening_target",
-    )
-
-
-def follow_sessions(events: DataFrame) -> DataFrame:
-    """Give each command and unknown scan the state of its session at that point.
-
-    `batch_mode` is toggled by 'batch'. `current_shelf` is the last shelf answered to 'loc' or for an
-    unknown scan, this event included. `target_isbn13` and `target_seq` name the last unknown scan before
-    it. The `opening_` columns of the resolved `events` hold the state that the session had before them all.
-    """
-    earlier = look_back(
-        events.where(AFFECTS_SESSION),
-        by="session_id",
-        order="seq",
-        latest={
-            "earlier_shelf": _NEW_SHELF,
-            "earlier_target": _NEW_TARGET,
-            "target_seq": f"if({IS_UNKNOWN_SCAN}, seq, NULL)",
-        },
-        counts={"toggles": "kind = 'batch'"},
-    )
-    return earlier.selectExpr(
-        "seq",
-        "session_id",
-        "kind",
-        "isbn13",
-        "answered_shelf",
-        "opening_batch_mode <> (toggles % 2 = 1) AS batch_mode",
-        f"coalesce({_NEW_SHELF}, earlier_shelf, opening_shelf) AS current_shelf",
-        "coalesce(string(earlier_target), opening_target) AS target_isbn13",
-        "target_seq",
-    )
-
-
-def close_sessions(events: DataFrame) -> DataFrame:
-    """The state of each session after the resolved `events`, with the `last_seq` that affected it."""
-
-    def latest(value: str) -> str:
-        return f"max_by({value}, seq) FILTER (WHERE {value} IS NOT NULL)"
-
-    return (
-        events.where(AFFECTS_SESSION)
-        .groupBy("session_id", "opening_batch_mode", "opening_shelf", "opening_target")
-        .agg(
-            F.expr("opening_batch_mode <> (count_if(kind = 'batch') % 2 = 1) AS batch_mode"),
-            F.expr(f"coalesce({latest(_NEW_SHELF)}, opening_shelf) AS current_shelf"),
-            F.expr(f"coalesce(string({latest(_NEW_TARGET)}), opening_target) AS target_isbn13"),
-            F.expr("max(seq) AS last_seq"),
-        )
-        .drop("opening_batch_mode", "opening_shelf", "opening_target")
-    )
-
-
-def open_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the state in which `close_sessions` left each event's session, as `opening_` columns."""
-    openings = sessions.selectExpr(
-        "session_id",
-        "batch_mode AS opening_batch_mode",
-        "current_shelf AS opening_shelf",
-        "target_isbn13 AS opening_target",
-        "last_seq AS opening_seq",
-    )
-    return lookup(events, openings, "session_id").fillna(False, ["opening_batch_mode"])

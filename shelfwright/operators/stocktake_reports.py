@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions import clock
+from shelfwright.functions import clock, sketches
 from shelfwright.operators.isbns import build_isbn_index, listed_isbns
 from shelfwright.operators.scans import IS_COMMAND, apply_scan_decisions, count_scans, isbn_scans
 from shelfwright.operators.shelves import name_locations
@@ -11,9 +11,6 @@ from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.ordering import look_back
 from shelfwright.primitives.scratch import materialize
 
-# HyperLogLog sketches of 2^14 registers have a standard error of 0.8 percent.
-SKETCH_BITS = 14
-
 
 def list_unscanned_books(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
     """Books not marked removed that no scan led to: without an ISBN, shadowed by an older book, or not seen."""
@@ -35,8 +32,7 @@ def shelf_stocktake_report(
     labelled: DataFrame, books: DataFrame, shelves: DataFrame, register: DataFrame
 ) -> DataFrame:
     """Books before and after the stock-take per shelf. One row with a null label stands for "no shelf"."""
-    counts = ["books_before", "books_after", "moved_in", "moved_out", "kept", "removed", "unchecked"]
-    counts.append("uncatalogued")
+    counts = ["books_before", "books_after", "moved_in", "moved_out", "kept", "removed", "unchecked", "uncatalogued"]
 
     def existing(rows: DataFrame, column: str) -> DataFrame:
         known = lookup(rows, shelves.selectExpr(f"id AS {column}", "id AS _shelf"), column)
@@ -104,7 +100,7 @@ def approx_scan_coverage(labelled: DataFrame) -> DataFrame:
     daily = (
         isbn_scans(labelled.where("scanned_at IS NOT NULL"), "scanned_at")
         .groupBy(clock.utc_day("scanned_at").alias("day"))
-        .agg(F.expr("count(*) AS scans"), F.expr(f"hll_sketch_agg(bigint(isbn13), {SKETCH_BITS}) AS sketch"))
+        .agg(F.expr("count(*) AS scans"), sketches.distinct_sketch("isbn13").alias("sketch"))
     )
     # The window holds one sketch of fixed size per day, whatever the number of scans.
     return daily.selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.jobs import stocktake as jobs
-from shelfwright.operators import isbns, register, scans, stocktake_reports
+from shelfwright.operators import isbns, register, scans, sessions, stocktake_reports
 from shelfwright.plans.trial import trial_catalog
 from shelfwright.sources.catalog import BOOKS, REGISTER
 from shelfwright.sources.tables import Tables
@@ -88,4 +88,4 @@ def _labelled(tables: Tables) -> DataFrame:
 
 
 def _followed(tables: Tables) -> DataFrame:
-    return scans.follow_sessions(scans.session_events(_labelled(tables), tables.books, tables.shelves))
+    return sessions.follow_sessions(sessions.session_events(_labelled(tables), tables.books, tables.shelves))

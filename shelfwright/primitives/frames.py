@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very common, to a `table` with one row per key.
 
-    Null keys match nothing. Nothing is broadcast on trust: adaptive execution broadcasts `table` if it
-    measures small, and otherwise splits the hot partitions of `rows` over many tasks.
+    Null keys match nothing. No broadcast is forced: Spark broadcasts `table` if it is under the size threshold,
+    and otherwise adaptive execution splits the hot partitions of `rows` over many tasks.
 
     Spark splits a skewed partition only if the join reads both sides straight from a shuffle. A table that
     was just aggregated on the key is not shuffled again, so a plain join to it leaves the hot key in one

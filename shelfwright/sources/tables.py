@@ -1,14 +1,21 @@
 """A folder of input tables."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.primitives import files
+from shelfwright.primitives.frames import empty_frame
 from shelfwright.schemas import INPUT_TABLES
 from shelfwright.sources.versions import Table, VersionedFolder
 
+log = logging.getLogger(__name__)
+
+# The tables that a library may simply not have yet.
+OPTIONAL_TABLES = ("books", "provider_responses", "works", "work_editions", "scan_events", "unknown_isbns")
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables.read(name), doc=f"The `{name}` table.")
@@ -46,8 +53,12 @@ class Tables:
         return self._versions.paths(input_table(name)) or [files.join(self.folder, f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:
+        """The named table. One of the `OPTIONAL_TABLES` that the folder lacks is empty."""
         if self._versions.has(input_table(name)):
             return self._versions.read(input_table(name))
+        if name in OPTIONAL_TABLES and not self.has(name) and files.exists(self.spark, self.folder):
+            log.warning("%s has no table %s; taking it as empty", self.folder, name)
+            return empty_frame(self.spark, INPUT_TABLES[name])
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(*self.paths(name))
 
     @cached_property

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
 
-from shelfwright.operators import register, scans
+from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.isbns import build_isbn_index
 from shelfwright.primitives.frames import narrow
 from shelfwright.primitives.scratch import materialize
@@ -62,7 +62,7 @@ def run_stocktake(
         matched = events.where("book_id IS NOT NULL")
         decisions = scans.decide_books(matched, narrow(state.read(DECISIONS), matched, "book_id"))
         if not catalog.has_done(step):
-            changes = register.propose_changes(scans.follow_sessions(events.where(_IN_ORDER)))
+            changes = register.propose_changes(sessions.follow_sessions(events.where(_IN_ORDER)))
             entries = register.settle_changes(changes, narrow(catalog.register(), events, "isbn13"))
             books = decisions.selectExpr("book_id AS id", "in_lib", "location")
             catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
@@ -80,7 +80,7 @@ def track_unknown_scans(
 
     def commit(batch: DataFrame, step: Step) -> None:
         events = _resolve(batch, catalog, state)
-        changes = register.propose_changes(scans.follow_sessions(events.where(_IN_ORDER)))
+        changes = register.propose_changes(sessions.follow_sessions(events.where(_IN_ORDER)))
         state.commit(append={REGISTER_CHANGES: changes, **_session_updates(events)}, step=step)
 
     return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, state, commit, pace)
@@ -97,16 +97,16 @@ def _resolve(batch: DataFrame, catalog: Catalog, state: VersionedFolder) -> Data
     columns = ["seq", "session_id", "payload", "kind", "isbn13", "answer", "shelf"]
     labelled = materialize(scans.label_events(batch).select(*columns).distinct(), reader=state.spark)
     index = narrow(state.read(ISBN_INDEX), labelled, "isbn13")
-    sessions = narrow(state.read(SESSIONS), labelled, "session_id")
-    return materialize(scans.open_sessions(scans.resolve_events(labelled, index, catalog.shelves()), sessions))
+    openings = narrow(state.read(SESSIONS), labelled, "session_id")
+    return materialize(sessions.open_sessions(scans.resolve_events(labelled, index, catalog.shelves()), openings))
 
 
 def _session_updates(events: DataFrame) -> dict[Table, DataFrame]:
     reason = f"""CASE
         WHEN kind = 'invalid' THEN 'invalid_line'
-        WHEN {scans.AFFECTS_SESSION} AND NOT {_IN_ORDER} THEN 'repeated_or_late'
+        WHEN {sessions.AFFECTS_SESSION} AND NOT {_IN_ORDER} THEN 'repeated_or_late'
     END AS reason"""
     return {
-        SESSIONS: scans.close_sessions(events.where(_IN_ORDER)),
+        SESSIONS: sessions.close_sessions(events.where(_IN_ORDER)),
         SET_ASIDE: events.selectExpr("*", reason).where("reason IS NOT NULL").to(SET_ASIDE.schema),
     }

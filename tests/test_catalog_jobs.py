@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelfwright import cli, schemas
 from shelfwright.jobs import catalog as jobs
@@ -24,6 +25,13 @@ def test_a_new_catalogue_has_typed_tables_and_the_standard_shelves(spark, folder
     assert stored.isEmpty()
 
 
+def test_mistyped_folders_are_not_taken_for_empty_ones(spark, folder):
+    with pytest.raises(FileNotFoundError, match="no catalogue"):
+        jobs.backfill_isbns(spark, folder("nowhere"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.build_isbn_index(spark, folder("nowhere"))
+
+
 def test_applying_the_diff_to_the_old_books_gives_the_new_ones(spark, awkward_dir):
     def as_text(table):
         books = read_table(awkward_dir, table)

@@ -7,7 +7,7 @@ import pytest
 
 from shelfwright.codes import CodeLists
 from shelfwright.jobs import catalog as catalog_jobs
-from shelfwright.jobs import cycle, imports
+from shelfwright.jobs import cycle, imports, loading
 from shelfwright.plans import imports as queries
 from shelfwright.schemas import INPUT_TABLES
 from shelfwright.sources.catalog import ORIGINS, Catalog
@@ -173,6 +173,16 @@ def test_the_cycle_resumes_at_its_first_unfinished_job(spark, library, folder, m
     assert rows(catalog.register()) == [(isbn13(77), SHELF_IDS["5"], 3)]
 
 
+def test_two_csv_exports_are_enough_for_a_first_catalogue(spark, tmp_path, folder):
+    editions = f"edition_key,Titel,ISBN-nr,Forlag,Årstal,Sideantal\n1,Is,{isbn10(1)},,1975,\n"
+    titles = 'title_key,Titel,Forfatter,Sprog,Beskrivelse,Land\n1,Is,"Berg, Ida",Dansk,Fiktion,\n'
+    (tmp_path / "editions.csv").write_text(editions, encoding="utf-8")
+    (tmp_path / "titles.csv").write_text(titles, encoding="utf-8")
+    loading.load_legacy_exports(spark, folder("editions.csv"), folder("titles.csv"), folder("input"))
+    catalog = cycle.maintain_catalog(spark, folder("input"), folder("catalog"))
+    assert rows(catalog.books(), "id", "isbn_13", "authors", "location") == [(1, isbn13(1), "Ida Berg", SHELF_IDS["3"])]
+
+
 def test_the_cycle_equals_the_sql_of_its_jobs_run_in_turn(spark, sample_dirs, tables):
     state = {name: read_table(sample_dirs["small"], name) for name in INPUT_TABLES}
     state["shelves"] = specified("init_catalog", tables(**state)).to_pylist()

@@ -33,6 +33,7 @@ def test_known_examples(spark):
         "0-306-40615-2": ("0306406152", "isbn_10", "9780306406157"),
         "ISBN 080442957x\n": ("080442957X", "isbn_10", "9780804429573"),
         "978-0-306-40615-7": ("9780306406157", "isbn_13", "9780306406157"),
+        "9780306406157\n": ("9780306406157", "isbn_13", "9780306406157"),
         "9791090636071": ("9791090636071", "isbn_13", "9791090636071"),
         "9999999999": ("9999999999", "isbn_10", "9789999999991"),
         "0306406153": ("0306406153", "invalid", None),
