@@ -8,7 +8,7 @@ from shelfwright import schemas
 from shelfwright.operators.edits import apply_changes
 from shelfwright.operators.register import load_register
 from shelfwright.schemas import INT, LONG, TEXT, struct_of
-from shelfwright.sources.versions import Table, VersionedFolder
+from shelfwright.sources.versions import Additions, Manifest, Replacements, Step, Table, VersionedFolder
 
 BOOKS = Table("books", schemas.BOOKS)
 SHELVES = Table("shelves", schemas.SHELVES)
@@ -43,6 +43,19 @@ class Catalog(VersionedFolder):
             raise FileNotFoundError(f"{root} holds no catalogue; initialise one or adopt existing tables first.")
         return catalog
 
+    @property
+    def isbn_revision(self) -> int:
+        """A number that rises with every version in which a book's ISBNs may have changed."""
+        return self.next_step("isbns").number
+
+    def stage(self, replace: Replacements = None, append: Additions = None, step: Step | None = None) -> Manifest:
+        manifest = super().stage(replace, append, step)
+        written = {**(replace or {}), **(append or {})}
+        changes = written.get(BOOK_CHANGES)
+        if BOOKS in written or (changes is not None and set(changes.columns) & set(schemas.ISBN_COLUMNS)):
+            manifest.steps["isbns"] = self.isbn_revision
+        return manifest
+
     def books(self) -> DataFrame:
         """The books, with the changes of live jobs applied."""
         stored = self.read(BOOKS)

@@ -49,6 +49,11 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
+# A table is replaced by a frame, by the paths of existing data that stays where it is, or by None to leave it out.
+Replacements = Mapping[Table, DataFrame | list[str] | None] | None
+Additions = Mapping[Table, DataFrame] | None
+
+
 class Step(NamedTuple):
     """A numbered unit of a job, such as a micro-batch, that must be committed only once."""
 
@@ -57,7 +62,7 @@ class Step(NamedTuple):
 
 
 @dataclass
-class _Manifest:
+class Manifest:
     """Per table its parts, oldest first, and the schema of the last one; per job its last committed step."""
 
     parts: dict[str, list[str]] = field(default_factory=dict)
@@ -72,9 +77,9 @@ class VersionedFolder:
         self.spark = spark
         self.root = str(root)
         self.version = self._latest_version() if version is None else version
-        self._manifest = _Manifest()
+        self._manifest = Manifest()
         if self.version:
-            self._manifest = _Manifest(**json.loads(files.read_text(spark, self._manifest_path(self.version))))
+            self._manifest = Manifest(**json.loads(files.read_text(spark, self._manifest_path(self.version))))
 
     def has(self, table: Table) -> bool:
         return table.name in self._manifest.parts
@@ -102,17 +107,12 @@ class VersionedFolder:
         """Just the rows last written to the table, with any columns in which their job noted what it did."""
         return self._scan(table, self._parts(table)[-1:], self._written_schema(table))
 
-    def commit(
-        self,
-        replace: Mapping[Table, DataFrame | list[str] | None] | None = None,
-        append: Mapping[Table, DataFrame] | None = None,
-        step: Step | None = None,
-    ) -> Self:
-        """Write the next version, all of it or nothing, and move on to it. Other tables carry over.
-
-        A table is replaced by a frame, by the paths of existing data that stays where it is, or by None to
-        leave it out. Raises FileExistsError if someone else has committed since this version.
-        """
+    def commit(self, replace: Replacements = None, append: Additions = None, step: Step | None = None) -> Self:
+        """Write the next version, all of it or nothing, and move on to it. Other tables carry over."""
+        return self.publish(self.stage(replace, append, step))
+
+    def stage(self, replace: Replacements = None, append: Additions = None, step: Step | None = None) -> Manifest:
+        """Write the data of the next version. Readers see none of it until the manifest is published."""
         replace, append = dict(replace or {}), dict(append or {})
         version, manifest = self.version + 1, deepcopy(self._manifest)
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -133,10 +133,14 @@ class VersionedFolder:
                 manifest.schemas[table.name] = rows.schema.jsonValue()
                 writes.append(partial(self._write, table, rows, f"{folder}/{table.name}", version))
         side_by_side(self.spark, *writes)
-
-        files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
-        log.info("Version %d of %s changes %s", version, self.root, [table.name for table in replace | append])
-        self.version, self._manifest = version, manifest
+        return manifest
+
+    def publish(self, manifest: Manifest) -> Self:
+        """Make a staged version current. Raises FileExistsError if someone else has committed in the meantime."""
+        files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(asdict(manifest)))
+        written = [name for name, parts in manifest.parts.items() if parts != self._manifest.parts.get(name)]
+        self.version, self._manifest = self.version + 1, manifest
+        log.info("Version %d of %s has new %s", self.version, self.root, ", ".join(written))
         return self
 
     def _parts(self, table: Table) -> list[str]:

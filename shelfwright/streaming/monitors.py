@@ -20,7 +20,7 @@ from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.versions import Step, Table, VersionedFolder
 from shelfwright.streaming import runner
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace
-from shelfwright.streaming.stocktake import ISBN_INDEX
+from shelfwright.streaming.stocktake import ISBN_INDEX, indexed_state
 
 LABELLED_EVENTS = struct_of(seq=LONG, session_id=LONG, feed=TEXT, line=TEXT, kind=TEXT, isbn13=TEXT)
 SCAN_RATES = Table(
@@ -115,8 +115,7 @@ def identify_unknown_scans(
     The two streams are aggregated per ISBN, not joined row by row, so either may come first by any margin
     and a much-scanned, much-requested ISBN costs no more state than any other.
     """
-    state = VersionedFolder(spark, state_dir)
-    state.commit(replace={ISBN_INDEX: build_isbn_index(Catalog.existing(spark, catalog_dir).books())})
+    state = indexed_state(Catalog.existing(spark, catalog_dir), state_dir)
     sightings = _distinct_events(spark, feeds, pace, "seq", "isbn13")
     responses = normalize_key_types(runner.read_feeds(spark, response_feeds, PROVIDER_RESPONSES, pace))
     answers = with_isbn13(parse_answers(responses.where("status = 200 AND key_type = 'ISBN'")), "lookup_key")

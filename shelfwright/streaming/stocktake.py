@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType
 from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.isbns import build_isbn_index
 from shelfwright.primitives.frames import narrow
-from shelfwright.primitives.scratch import materialize
+from shelfwright.primitives.scratch import materialize, side_by_side
 from shelfwright.schemas import FLAG, INT, LONG, SCAN_EVENTS, TEXT, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, REGISTER, Catalog
 from shelfwright.sources.versions import Step, Table, VersionedFolder
@@ -55,18 +55,18 @@ def run_stocktake(
     catalog = Catalog.existing(spark, catalog_dir)
     if not catalog.has(REGISTER):
         catalog.commit(replace={REGISTER: catalog.register()})
-    state = _open_state(catalog, state_dir)
+    state = indexed_state(catalog, state_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:
         events = _resolve(batch, catalog, state)
         matched = events.where("book_id IS NOT NULL")
         decisions = scans.decide_books(matched, narrow(state.read(DECISIONS), matched, "book_id"))
-        if not catalog.has_done(step):
-            changes = register.propose_changes(sessions.follow_sessions(events.where(_IN_ORDER)))
-            entries = register.settle_changes(changes, narrow(catalog.register(), events, "isbn13"))
-            books = decisions.selectExpr("book_id AS id", "in_lib", "location")
-            catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
-        state.commit(append={DECISIONS: decisions, **_session_updates(events)}, step=step)
+        _, next_state = side_by_side(
+            spark,
+            lambda: _update_catalog(catalog, events, decisions, step),
+            lambda: state.stage(append={DECISIONS: decisions, **_session_updates(events)}, step=step),
+        )
+        state.publish(next_state)
 
     return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, state, commit, pace)
 
@@ -76,7 +76,7 @@ def track_unknown_scans(
 ) -> StreamingQuery:
     """Append to `register_changes` what each unknown scan and correction proposes. The catalogue is only read."""
     catalog = Catalog.existing(spark, catalog_dir)
-    state = _open_state(catalog, state_dir)
+    state = indexed_state(catalog, state_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:
         events = _resolve(batch, catalog, state)
@@ -86,10 +86,22 @@ def track_unknown_scans(
     return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, state, commit, pace)
 
 
-def _open_state(catalog: Catalog, state_dir: str) -> VersionedFolder:
-    """The state folder, with an index of the catalogue as it is now. Scans never change a book's ISBNs."""
+def indexed_state(catalog: Catalog, state_dir: str) -> VersionedFolder:
+    """The state folder with an `isbn_index` of the catalogue, built again only if its ISBNs may have changed."""
     state = VersionedFolder(catalog.spark, state_dir)
-    return state.commit(replace={ISBN_INDEX: build_isbn_index(catalog.books())})
+    step = Step(f"index of {catalog.root}", catalog.isbn_revision)
+    if not state.has_done(step):
+        state.commit(replace={ISBN_INDEX: build_isbn_index(catalog.books())}, step=step)
+    return state
+
+
+def _update_catalog(catalog: Catalog, events: DataFrame, decisions: DataFrame, step: Step) -> None:
+    if catalog.has_done(step):
+        return
+    changes = register.propose_changes(sessions.follow_sessions(events.where(_IN_ORDER)))
+    entries = register.settle_changes(changes, narrow(catalog.register(), events, "isbn13"))
+    books = decisions.selectExpr("book_id AS id", "in_lib", "location")
+    catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
 
 
 def _resolve(batch: DataFrame, catalog: Catalog, state: VersionedFolder) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwright.jobs.catalog import adopt_catalog
-from shelfwright.sources.catalog import BOOKS, Catalog
+from shelfwright.sources.catalog import BOOK_CHANGES, BOOKS, Catalog
 from shelfwright.sources.versions import VersionedFolder
 from shelfwright.streaming import monitors, responses, stocktake
 from shelfwright.streaming.catalog import follow_editions, follow_edits
@@ -114,6 +114,16 @@ def test_a_session_on_two_feeds_keeps_its_state_between_runs(spark, tables, fold
     assert rows(set_aside, "seq", "reason") == [(4, "repeated_or_late"), (10, "invalid_line")]
 
 
+def test_the_index_is_built_again_only_after_isbns_change(spark, tables, folder):
+    catalog = adopt_catalog(spark, tables(books=[{"id": 1, "isbn": isbn10(1)}]), folder("catalog"))
+    first = stocktake.indexed_state(catalog, folder("state"))
+    catalog.commit(append={BOOK_CHANGES: spark.sql("SELECT 1L AS id, 0 AS in_lib")})
+    assert stocktake.indexed_state(catalog, folder("state")).version == first.version
+    catalog.commit(append={BOOK_CHANGES: spark.sql(f"SELECT 1L AS id, '{isbn13(2)}' AS isbn_13")})
+    index = stocktake.indexed_state(catalog, folder("state")).read(stocktake.ISBN_INDEX)
+    assert rows(index) == [(isbn13(1), 1), (isbn13(2), 1)]
+
+
 def test_stocktake(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash, scans_in_order):
     feed_with_a_crash(
         "scan_events", scans_in_order, lambda feed: stocktake.run_stocktake(spark, feed, catalog_dir, folder("state"))
