@@ -18,26 +18,21 @@ AUTHOR_WEIGHT = 0.7
 MIN_SCORE = 0.5
 
 
-def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """`closest_titles` for the titles that have no exact match."""
-    unmatched = match_forms(asked, offered).where("work_olid IS NULL").select("title_key", "title_form")
-    return closest_titles(materialize(unmatched), offered, threshold)
+def fuzzy_match_works(asked: DataFrame, offered: DataFrame, top: int = 1, threshold: float = 0.7) -> DataFrame:
+    """`(title_key, work_olid, similarity)`: for titles without an exact match, the `top` works by shared trigrams.
 
-
-def closest_titles(asked: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
-    """`(title_key, work_olid, similarity)`: the work whose title shares most trigrams with each title, if enough.
-
-    Each distinct title is searched for once. Ties go to the lowest work id.
+    Each distinct title is searched for once, and of works with the same title the lowest id stands for all.
     """
-    titles = asked.groupBy(F.expr("title_form AS text")).agg(F.expr("min(title_key) AS id"))
+    unmatched = materialize(match_forms(asked, offered).where("work_olid IS NULL").select("title_key", "title_form"))
+    titles = unmatched.groupBy(F.expr("title_form AS text")).agg(F.expr("min(title_key) AS id"))
     works = offered.groupBy(F.expr("title_form AS text")).agg(F.expr("min(work_olid) AS id"))
-    best = (
-        similar_between(titles, works, threshold)
+    closest = (
+        _top_rows(similar_between(titles, works, threshold), "PARTITION BY id_a ORDER BY similarity DESC, id_b", top)
         .groupBy(F.expr("id_a AS id"))
-        .agg(F.expr("min_by(id_b, (-similarity, id_b)) AS work_olid"), F.expr("max(similarity) AS similarity"))
+        .agg(F.expr("collect_list(struct(id_b AS work_olid, similarity)) AS closest"))
     )
-    per_form = titles.join(best, "id").withColumnRenamed("text", "title_form")
-    return lookup(asked, per_form, "title_form", "inner").select("title_key", "work_olid", "similarity")
+    per_form = titles.join(closest, "id").withColumnRenamed("text", "title_form")
+    return lookup(unmatched, per_form, "title_form", "inner").selectExpr("title_key", "inline(closest)")
 
 
 def rank_search_results(asked: DataFrame, offered: DataFrame, top: int = 5, min_score: float = MIN_SCORE) -> DataFrame:

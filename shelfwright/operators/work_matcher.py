@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelfwright.operators.classifiers import split_by
 from shelfwright.operators.isbns import with_isbn13
 from shelfwright.operators.responses import hits
-from shelfwright.operators.search import closest_titles, rank_search_results
+from shelfwright.operators.search import fuzzy_match_works, rank_search_results
+from shelfwright.operators.works import match_forms
 from shelfwright.primitives.frames import lookup, union_all
-from shelfwright.primitives.scratch import materialize
+from shelfwright.primitives.scratch import materialize, side_by_side
 
-# Where the word search finds nothing, a title this similar in spelling is proposed.
-MIN_TITLE_SIMILARITY = 0.7
+# The model chooses among this many of the best results of each search, and the exact match.
+PROPOSALS_PER_SEARCH = 5
 # The model abstains below this probability.
 MIN_PROBABILITY = 0.5
 
@@ -45,9 +46,9 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
 def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
-    The results of the word search, or failing that of the spelling search, are the proposals for a title. A
-    logistic regression, fitted on the proposals for the training titles, then scores them all. `asked` and
-    `offered` are the `title_forms` of the titles and the `work_forms` of the works.
+    The exact match, the word search and the spelling search propose works for a title. A logistic regression,
+    fitted on the proposals for the training titles, then scores them all. `asked` and `offered` are the
+    `title_forms` of the titles and the `work_forms` of the works.
     """
     linked_titles = links.selectExpr("titel", "true AS is_linked").distinct()
     splits = lookup(titles, linked_titles, "titel").select(
@@ -87,10 +88,15 @@ def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFra
 
 
 def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    by_words = materialize(rank_search_results(asked, offered).drop("rank"))
-    not_found = asked.join(by_words, "title_key", "left_anti")
-    by_spelling = closest_titles(not_found, offered, MIN_TITLE_SIMILARITY).select("title_key", "work_olid")
-    proposals = union_all([by_words, by_spelling]).groupBy("title_key", "work_olid").agg(F.expr("max(score) score"))
+    by_words, by_spelling = side_by_side(
+        asked.sparkSession,
+        lambda: rank_search_results(asked, offered, top=PROPOSALS_PER_SEARCH),
+        lambda: fuzzy_match_works(asked, offered, top=PROPOSALS_PER_SEARCH),
+    )
+    exact = match_forms(asked, offered).where("work_olid IS NOT NULL")
+    proposals = (
+        union_all([exact, by_words, by_spelling]).groupBy("title_key", "work_olid").agg(F.expr("max(score) AS score"))
+    )
     described = lookup(
         lookup(proposals, asked, "title_key"), offered.withColumnRenamed("title_form", "work_title"), "work_olid"
     )

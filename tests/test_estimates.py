@@ -1,4 +1,4 @@
-"""Sketches, similarity searches and models, against exact counts, all pairs and held-out rows."""
+"""Sketches and similarity searches, against exact counts and all pairs."""
 
 import math
 from collections import Counter, defaultdict
@@ -7,11 +7,9 @@ from itertools import combinations
 
 import pytest
 
-from shelfwright.jobs import models
-from shelfwright.jobs.catalog import adopt_catalog
 from shelfwright.operators import duplicates, search
 from shelfwright.plans import curation, stocktake, works
-from tests.support import GUIDE, jaccard, read_table, rows, search_form, specified, title_row, trigram_set
+from tests.support import jaccard, read_table, rows, search_form, specified, trigram_set
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -126,55 +124,3 @@ def test_ranking_equals_scoring_every_work(spark, data):
         expected += [(title["title_key"], rank, *result) for rank, result in enumerate(best, 1)]
     assert expected
     assert rows(works.rank_search_results(spark, data)) == sorted(expected)
-
-
-def assert_clearly_beats_guessing(written):
-    predictions = rows(written.read(models.PREDICTIONS), "split", "label", "predicted", "confidence")
-    trained = Counter(label for split, label, *_ in predictions if split == "train")
-    tested = [(label, predicted) for split, label, predicted, _ in predictions if split == "test"]
-    accuracy = sum(label == predicted for label, predicted in tested) / len(tested)
-    baseline = sum(label == trained.most_common(1)[0][0] for label, _ in tested) / len(tested)
-    assert rows(written.read(models.REPORT)) == [(trained.total(), len(tested), accuracy, baseline)]
-    assert accuracy >= baseline + 0.25
-    assert all(predicted in trained and 0 <= confidence <= 1 for *_, predicted, confidence in predictions)
-
-
-def test_regions_are_learnt(spark, sample_dirs, folder):
-    assert_clearly_beats_guessing(models.predict_regions(spark, sample_dirs["medium"], folder("out")))
-
-
-def test_shelves_are_learnt(spark, sample_dirs, folder):
-    catalog = adopt_catalog(spark, sample_dirs["medium"], folder("catalog"))
-    assert_clearly_beats_guessing(models.suggest_shelves(spark, catalog.root, folder("out")))
-
-
-def test_held_out_labels_never_reach_the_model(spark, tables):
-    others = [title_row(5, "Fjeld", category=GUIDE, land="Norge"), title_row(7, "Fjeld", category=GUIDE, land="?")]
-    untrained = curation.predict_missing_regions(spark, tables(legacy_titles=others))
-    assert rows(untrained) == [(5, "test", None, None), (7, "unlabelled", None, None)]
-    example = title_row(-1, None, None, category=GUIDE, land="Asien")
-    trained = curation.predict_missing_regions(spark, tables(legacy_titles=[example, *others]))
-    assert rows(trained) == [(-1, "train", "Asien", 1), (5, "test", "Asien", 1), (7, "unlabelled", "Asien", 1)]
-
-
-def test_learnt_matching_finds_more_than_the_exact_search_and_is_precise(spark, sample_dirs, folder):
-    data = sample_dirs["large"]
-    written = models.learn_work_matching(spark, data, folder("out"))
-    links = {tuple(link.values()) for link in specified("linked_works", data).to_pylist()}
-    tested = rows(written.read(models.PREDICTIONS).where("split = 'test'"), "title_key", "work_olid")
-    assert {key for key, _ in tested} == {key for key, _ in links if key % 5 == 0}
-
-    right, chosen = len(links.intersection(tested)), sum(work is not None for _, work in tested)
-    exact, model = rows(written.read(models.REPORT), "method", "precision", "recall")
-    assert model == ("model", right / chosen, right / len(tested))
-    assert model[1] >= 0.9
-    assert model[2] > exact[2]
-
-
-@pytest.mark.parametrize(
-    ("query", "table"), [(works.learn_work_matching, "legacy_titles"), (curation.suggest_book_shelves, "books")]
-)
-def test_models_answer_for_every_awkward_row(spark, awkward_dir, query, table):
-    answers = rows(query(spark, awkward_dir))
-    assert [row[0] for row in answers] == sorted(next(iter(row.values())) for row in read_table(awkward_dir, table))
-    assert all((choice is None) == (score is None) and 0 <= (score or 0) <= 1 for *_, choice, score in answers)

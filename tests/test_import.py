@@ -183,12 +183,14 @@ def test_two_csv_exports_are_enough_for_a_first_catalogue(spark, tmp_path, folde
     assert rows(catalog.books(), "id", "isbn_13", "authors", "location") == [(1, isbn13(1), "Ida Berg", SHELF_IDS["3"])]
 
 
-def test_the_cycle_equals_the_sql_of_its_jobs_run_in_turn(spark, sample_dirs, tables):
-    state = {name: read_table(sample_dirs["small"], name) for name in INPUT_TABLES}
+@pytest.mark.parametrize("is_awkward", [False, True])
+def test_the_cycle_equals_the_sql_of_its_jobs_run_in_turn(spark, sample_dirs, awkward_dir, tables, is_awkward):
+    data = awkward_dir if is_awkward else sample_dirs["small"]
+    state = {name: read_table(data, name) for name in INPUT_TABLES}
     state["shelves"] = specified("init_catalog", tables(**state)).to_pylist()
     state["books"] = specified("import_catalog", tables(**state)).to_pylist()
     for job in ("backfill_isbns", "apply_scan_decisions"):
         changed = {row["id"]: row for row in specified(job, tables(**state)).to_pylist()}
         state["books"] = [{name: (book | changed[book["id"]])[name] for name in book} for book in state["books"]]
-    actual = queries.maintain_catalog(spark, sample_dirs["small"])
+    actual = queries.maintain_catalog(spark, data)
     assert rows(actual) == sorted(tuple(book.values()) for book in state["books"])
