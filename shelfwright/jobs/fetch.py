@@ -31,13 +31,14 @@ def fetch_responses(
 ) -> VersionedFolder:
     """Ask the providers for the legacy ISBNs and stored identifiers that have no answer yet.
 
-    With `work_editions`, also ask for the editions of the works found for books without an ISBN. The output
-    folder starts as a copy of the input folder that shares its files and grows by the new responses, so it can
-    be the input of an import. The input folder is left as it is.
+    With `work_editions`, also ask for the editions of the works found for books without an ISBN. The response
+    table in the output folder starts as a copy of the input's that shares its files, and grows with each run. The
+    other tables are passed through, so the output can be the input of an import. The input is left as it is.
     """
     tables, store = Tables(spark, input_dir), VersionedFolder(spark, output_dir)
-    if not store.version:
-        store.commit(replace={input_table(name): tables.paths(name) for name in INPUT_TABLES if tables.has(name)})
+    own = {RESPONSES.name} if store.has(RESPONSES) else set()
+    shared = [name for name in INPUT_TABLES if name not in own and tables.has(name)]
+    store.commit(replace={input_table(name): tables.paths(name) for name in shared})
     requests = build_lookup_requests(tables.legacy_editions, tables.books)
     if work_editions:
         requests = requests.unionByName(edition_requests(tables)).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.primitives.scratch import materialize
 
+# This many keys per share put the size of a share within about 15 percent of the mean.
 KEYS_PER_SHARE = 50
 
 

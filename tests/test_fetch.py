@@ -81,7 +81,8 @@ def test_an_import_can_read_what_was_fetched_for_both_routes(spark, tables, fold
         works=[{"work_olid": "OL1W", "title": "Sne"}],
         work_editions=[{"work_olid": "OL1W", "pos": 0, "edition_olid": "OL5M"}],
     )
-    fetch.fetch_responses(spark, data, folder("fetched"), service=knows_everything, work_editions=True)
+    for export in (tables(legacy_editions=[edition(1, "Is", isbn10(1))]), data):
+        fetch.fetch_responses(spark, export, folder("fetched"), service=knows_everything, work_editions=True)
     catalog = imports.import_catalog(spark, folder("fetched"), folder("catalog"))
     assert rows(catalog.books(), "id", "title") == [(1, f"ISBN:{isbn10(1)}"), (2, "OLID:OL5M")]
 
