@@ -6,7 +6,6 @@ included, by a constant factor, and needs only aggregations and lookups (Bögeho
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,14 +35,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     edges = materialize(edges)
     merges = []
-    for seed in count():
-        merged_into = materialize(_pick_neighbours(edges, seed))
-        merges.append(merged_into)
-        edges = materialize(_contract(edges, merged_into))
-        if edges.count() <= task_edges:
-            break
-
-    components = _union_find(edges)
+    while edges.count() > task_edges:
+        merges.append(materialize(_pick_neighbours(edges, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
+
+    components = materialize(_union_find(edges))
     for merged_into in reversed(merges):
         later = components.withColumnRenamed("node", "target")
         components = materialize(
