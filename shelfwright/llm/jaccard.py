@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import KeyTable, flat, lists, offsets_of, run_offsets, tally
-from shelfwright.llm.prefixes import link_tile, prefix_signatures, shingle_sets
+from shelfwright.llm.prefixes import Tile, prefix_signatures, shingle_sets
 from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts
-from shelfwright.llm.tasks import ID, Columns, map_blocks, map_groups, packets
+from shelfwright.llm.tasks import ID, Columns, annotate, map_blocks, map_groups, packets
 from shelfwright.primitives.components import connected_components
-from shelfwright.primitives.frames import lookup
+from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.scratch import scratch_scope
 
 SHINGLE_WORDS = 5
@@ -41,6 +41,8 @@ _HOT_IN_BLOCK = 4
 _TIER_BITS = 6
 # A text weighs this many tokens more than it has, which also bounds the number of texts in a block.
 _TEXT_WEIGHT = 1 << 10
+# A bucket asks for up to this many of a block's texts by name, and otherwise for the whole block.
+_NAMED_TEXTS = 8
 
 
 def group_similar(
@@ -75,51 +77,88 @@ def drop_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold:
     return rows.groupBy("component").agg(first).select("row.*").union(docs.where(~has_words))
 
 
+def count_links(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_tokens: int = BLOCK_TOKENS,
+    keep: Sequence[str] = ID,
+) -> DataFrame:
+    """Add `n_links`, the number of other rows that the row links to by the rules of `group_similar`.
+
+    Exact copies are counted, not compared. But every link between different texts must be verified, so a group of near
+    copies takes time quadratic in its size, spread over tiles.
+    """
+    exact = _exact(threshold)
+    with Workspace(docs.sparkSession) as workspace:
+        texts, sets = _signed_sets(docs, shingle_words, exact, workspace)
+        postings = workspace.store(_shared_postings(sets))
+        placed = _deal_blocks(_homes(postings), ["home"], block_tokens).join(texts, "node")
+        blocks = workspace.store(placed.selectExpr("node", "block", "copies", "node component", "node first_block"))
+        members = _meeting_blocks(postings.withColumnRenamed("pivot", "pivot_component"), blocks).distinct()
+
+        def count(rows: pa.Table) -> Columns:
+            return [rows["node"].to_numpy(), Tile(rows, exact).link_counts(rows["copies"].to_numpy())]
+
+        counted = map_groups(lookup(members, sets, "node", "inner"), "tile", count, "node bigint, links bigint")
+        totals = texts.join(counted.groupBy("node").agg(F.expr("sum(links) AS links")), "node", "left")
+        n_links = "coalesce(links, 0) + if(n_shingles = 0, 0, copies - 1) AS n_links"
+        return attach_by_text(docs, workspace.publish(totals.selectExpr("digest", n_links)), keep)
+
+
 def _label_texts(docs: DataFrame, shingle_words: int, threshold: float, block_tokens: int) -> DataFrame:
     """`(digest, n_shingles, component, component_id)` for each distinct text."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must lie above 0 and be at most 1.")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    exact = _exact(threshold)
     with Workspace(docs.sparkSession) as workspace, scratch_scope(docs.sparkSession):
-        texts = workspace.store(distinct_texts(docs, lowest=["doc_id"]))
-        profiles = workspace.store(_profile(texts, shingle_words))
-        buckets = math.ceil((profiles.selectExpr("sum(size)").first()[0] or 1) / BUCKET_TOKENS)
-        shared = _shared_tokens(texts, profiles, shingle_words, buckets).join(profiles, "node")
-        enough = F.size("tiered").cast("bigint") * exact.denominator >= F.col("size") * exact.numerator
-        candidates = workspace.store(shared.where(enough).select("node", "tiered"))
-        sets = workspace.store(_sign(candidates.join(texts, "node"), shingle_words, buckets, exact))
-        components = _connect(sets, exact, block_tokens, workspace)
-
-        labelled = workspace.store(
-            texts.join(profiles, "node")
-            .join(components, "node", "left")
-            .selectExpr("digest", "size AS n_shingles", "doc_id", "coalesce(component, node) AS component")
+        texts, sets = _signed_sets(docs, shingle_words, exact, workspace)
+        labelled = texts.join(_connect(sets, exact, block_tokens, workspace), "node", "left").selectExpr(
+            "digest", "n_shingles", "doc_id", "coalesce(component, node) AS component"
         )
         names = labelled.groupBy("component").agg(F.expr("min(doc_id) AS component_id"))
         return workspace.publish(lookup(labelled, names, "component").drop("doc_id"))
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie above 0 and be at most 1.")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _signed_sets(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts with their `n_shingles`, and the signed sets of those that may be similar to another."""
+    if shingle_words < 1:
+        raise ValueError("A shingle must have at least one word.")
+    texts = workspace.store(_profile(distinct_texts(docs, lowest=["doc_id"]), shingle_words))
+    buckets = math.ceil((texts.selectExpr("sum(n_shingles)").first()[0] or 1) / BUCKET_TOKENS)
+    shared = workspace.store(_shared_tokens(texts, shingle_words, buckets))
+    enough = F.size("tiered").cast("bigint") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    return texts, workspace.store(_sign(shared.join(texts, "node").where(enough), shingle_words, buckets, threshold))
+
+
 def _profile(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """`(node, size, hot, counts)`. The first row of a block lists the tokens that many of the block's texts have."""
+    """Add `n_shingles`. The first row of a block also lists the `hot` tokens, with the `counts` of its texts."""
 
-    def scan(nodes: pa.Array, column: pa.Array) -> Columns:
-        tokens, offsets = shingle_sets(column, shingle_words)
+    def scan(*block: pa.Array) -> Columns:
+        tokens, offsets = shingle_sets(block[-1], shingle_words)
         distinct, counts = tally(_hot_key(tokens))
         hot = np.flatnonzero(counts >= _HOT_IN_BLOCK)
-        in_first_row = np.append(0, np.full(len(column), len(hot)))
-        return [nodes, np.diff(offsets), lists(distinct[hot], in_first_row), lists(counts[hot], in_first_row)]
+        in_first_row = np.append(0, np.full(len(offsets) - 1, len(hot)))
+        return [*block, np.diff(offsets), lists(distinct[hot], in_first_row), lists(counts[hot], in_first_row)]
 
-    schema = "node bigint, size bigint, hot array<bigint>, counts array<bigint>"
-    return map_blocks(texts.select("node", "text"), scan, schema, _SCAN_BYTES)
+    rows = texts.select("digest", "node", "doc_id", "copies", "text")
+    schema = f"{rows.schema.toDDL()}, n_shingles bigint, hot array<bigint>, counts array<bigint>"
+    return map_blocks(rows, scan, schema, _SCAN_BYTES)
 
 
-def _shared_tokens(texts: DataFrame, profiles: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
+def _shared_tokens(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
     """`(node, tiered)`, which lists the name and the tier of each token of a text that another text has too.
 
     Tokens travel under shortened names. Two that get the same name only seem more frequent, which loses no pair.
     """
     hottest = (
-        profiles.selectExpr("inline(arrays_zip(hot, counts))")
+        texts.selectExpr("inline(arrays_zip(hot, counts))")
         .groupBy("hot")
         .agg(F.expr("sum(counts) AS count"))
         .orderBy(F.desc("count"))
@@ -197,26 +236,35 @@ def _sign(candidates: DataFrame, shingle_words: int, buckets: int, threshold: Fr
 def _connect(sets: DataFrame, threshold: Fraction, block_tokens: int, workspace: Workspace) -> DataFrame:
     """`(node, component)` for the texts that have a link."""
 
-    def verify(members: DataFrame) -> DataFrame:
-        tiles = lookup(members.select("tile", "block", "node", "component"), sets, "node", "inner")
-        return workspace.store(map_groups(tiles, "tile", lambda tile: link_tile(tile, threshold), "a bigint, b bigint"))
+    def merge(members: DataFrame, *carried: str) -> DataFrame:
+        def run(rows: pa.Table) -> Columns:
+            before = rows["component"].to_numpy()
+            return [before, Tile(rows, threshold).merged(before), *(rows[name].combine_chunks() for name in carried)]
+
+        schema = ", ".join(f"{name} bigint" for name in ("a", "b", *carried))
+        return map_groups(lookup(members, sets, "node", "inner"), "tile", run, schema)
 
     postings = workspace.store(_shared_postings(sets))
-    homes = postings.groupBy("node", "size").agg(F.expr("max(struct(members, pivot)).pivot AS home"))
-    placed = workspace.store(_deal_blocks(homes, ["home"], block_tokens))
-    with_homes = placed.selectExpr("block", "explode(array(node, home)) AS node").distinct()
-    links = verify(with_homes.selectExpr("*", "block AS tile", "node AS component"))
+    homes = _homes(postings)
+    visiting_homes = _parts(homes, ["home"], block_tokens).selectExpr(
+        "home AS node", "explode(transform(sequence(0L, parts - 1), part -> xxhash64(home, part))) AS block"
+    )
+    members = union_all([_deal_blocks(homes, ["home"], block_tokens).drop("size"), visiting_homes])
+    gathered = members.selectExpr("*", "block AS tile", "node AS component")
+    first = workspace.store(merge(gathered, "size", "home", "block"))
+    links = first.where("a <> b").select("a", "b")
     components = connected_components(links)
 
-    labelled = placed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = workspace.store(_unsettled_postings(postings.join(labelled.drop("size"), "node")))
-    if unsettled.isEmpty():
-        return components
+    def with_component(rows: DataFrame, node: str, name: str) -> DataFrame:
+        return lookup(rows, components.toDF(node, name), node).withColumn(name, F.coalesce(name, node))
+
     # The texts that have joined their home's component get blocks of their own, which need not meet each other.
-    waiting = unsettled.select("node", "size", "home", "component").distinct()
-    sided = lookup(waiting, components.toDF("home", "main"), "home").selectExpr("*", "component <=> main AS joined")
-    blocks = _deal_blocks(sided, ["home", "joined"], block_tokens).select("node", "block")
-    further = verify(_meeting_blocks(workspace.store(_cells(unsettled.join(blocks, "node")))))
+    placed = first.where("home IS NOT NULL").selectExpr("a AS node", "size", "home", "block AS first_block")
+    sided = with_component(with_component(placed, "node", "component"), "home", "main")
+    blocks = _deal_blocks(sided.selectExpr("*", "component = main AS joined"), ["home", "joined"], block_tokens)
+    blocks = workspace.store(blocks.select("node", "block", "component", "first_block"))
+    meetings = _meeting_blocks(with_component(postings, "pivot", "pivot_component"), blocks)
+    further = workspace.store(merge(meetings).where("a <> b"))
     return components if further.isEmpty() else connected_components(links.union(further))
 
 
@@ -234,48 +282,42 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     return shared.agg(F.expr("max(pivot) AS pivot"), F.expr("max(reach) AS reach"))
 
 
+def _homes(postings: DataFrame) -> DataFrame:
+    """`(node, size, home)`, where a text's home is the pivot of its largest bucket."""
+    return postings.groupBy("node", "size").agg(F.expr("max(struct(members, pivot)).pivot AS home"))
+
+
+def _parts(texts: DataFrame, keys: list[str], block_tokens: int) -> DataFrame:
+    return texts.groupBy(*keys).agg(F.expr(f"ceil(sum(size + {_TEXT_WEIGHT}) / {block_tokens}) AS parts"))
+
+
 def _deal_blocks(texts: DataFrame, keys: list[str], block_tokens: int) -> DataFrame:
     """Add `block`, which splits the texts with equal `keys` into parts of about `block_tokens`."""
-    parts = texts.groupBy(*keys).agg(F.expr(f"ceil(sum(size + {_TEXT_WEIGHT}) / {block_tokens}) AS parts"))
     block = F.xxhash64(*keys, F.expr("pmod(xxhash64(node), parts)"))
-    return lookup(texts, parts, keys).withColumn("block", block).drop("parts")
+    return lookup(texts, _parts(texts, keys, block_tokens), keys).withColumn("block", block).drop("parts")
 
 
-def _unsettled_postings(postings: DataFrame) -> DataFrame:
-    """The postings, within reach of another, of the buckets that span several blocks and several components."""
-    summaries = [
-        "min(block) < max(block) AND min(component) < max(component) AS open",
-        "min(size) AS smallest",
-        "max(reach) AS furthest",
-        "max(component) FILTER (WHERE node = pivot) AS pivot_component",
-    ]
-    buckets = postings.groupBy("bucket").agg(*map(F.expr, summaries)).where("open")
-    in_reach = lookup(postings, buckets, "bucket", "inner").where("reach >= smallest AND size <= furthest")
-    return in_reach.select("bucket", "node", "size", "reach", "home", "component", "pivot_component")
+def _meeting_blocks(postings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rows of `blocks` with a `tile` for each two blocks that may hold a new link, as far as it concerns them.
 
-
-def _cells(postings: DataFrame) -> DataFrame:
-    """A summary of the members that each bucket has in each block."""
+    A new link joins two components whose texts have not met in their `first_block`. One of them lies outside the
+    component of the bucket's pivot, so the blocks of a connected group never pair up.
+    """
     summaries = [
-        "collect_list(struct(block, node, component)) AS members",
+        f"if(count(*) <= {_NAMED_TEXTS}, collect_list(node), array(block)) AS wanted",
         "if(min(component) = max(component), min(component), NULL) AS sole_component",
+        "if(min(first_block) = max(first_block), min(first_block), NULL) AS sole_first_block",
         "bool_and(component = pivot_component) AS with_pivot",
         "min(size) AS smallest",
         "max(reach) AS furthest",
     ]
-    return postings.groupBy("bucket", "block").agg(*map(F.expr, summaries))
-
-
-def _meeting_blocks(cells: DataFrame) -> DataFrame:
-    """`(tile, block, node, component)`: a tile for each two blocks that may hold a new link, with the texts concerned.
-
-    One side must lie outside the component of the bucket's pivot, so the blocks of a connected group never pair up.
-    """
+    cells = postings.join(blocks, "node").groupBy("bucket", "block").agg(*map(F.expr, summaries))
     may_link = F.expr(
         "x.bucket = y.bucket AND (y.with_pivot OR x.block <= y.block)"
-        " AND coalesce(x.sole_component <> y.sole_component, true)"
+        " AND (x.sole_component = y.sole_component OR x.sole_first_block = y.sole_first_block) IS NOT TRUE"
         " AND x.smallest <= y.furthest AND y.smallest <= x.furthest"
     )
     meetings = cells.where("NOT with_pivot").alias("x").join(cells.alias("y"), may_link)
     tile = "xxhash64(least(x.block, y.block), greatest(x.block, y.block)) AS tile"
-    return meetings.selectExpr(tile, "inline(concat(x.members, y.members))").distinct()
+    wanted = meetings.selectExpr(tile, "explode(array_union(x.wanted, y.wanted)) AS name").distinct()
+    return wanted.join(blocks.selectExpr("*", "explode(array(node, block)) AS name"), "name").drop("name")

@@ -84,44 +84,57 @@ def _sign_cells(
     return *map(np.concatenate, zip(*done)), len(completing)
 
 
-def link_tile(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the sets of a tile, enough to connect every two of them that are similar.
-
-    A tile has the sets of one `block`, or of two, of which only pairs across are examined. Sets that are already in
-    one `component`, or that come to be, are not compared, so a group of copies costs one comparison per member.
-    """
-    nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
-    components = tile["component"].to_numpy().copy()
-    (tokens, offsets), (signatures, signed) = flat(tile["tokens"]), flat(tile["signatures"])
-    reach, sizes = flat(tile["reach"])[0], np.diff(offsets)
-    vocabulary, tokens = np.unique(tokens, return_inverse=True)
-    present = np.zeros(len(vocabulary), np.int32)
-
-    owners = owners_of(signed)
-    index = np.flatnonzero(blocks[owners] == blocks.max())
-    index = index[np.argsort(signatures[index])]
-    firsts = np.searchsorted(signatures[index], signatures)
-    sharers = np.searchsorted(signatures[index], signatures, "right") - firsts
-
-    links = []
-    for probe in np.flatnonzero(blocks == blocks.min()):
-        if (components == components[probe]).all():
-            break
-        own = slice(signed[probe], signed[probe + 1])
-        postings = index[ranges(firsts[own], sharers[own])]
-        others = owners[postings]
-        in_reach = (sizes[probe] <= reach[postings]) & (sizes[others] <= np.repeat(reach[own], sharers[own]))
-        met = np.bincount(others[in_reach], minlength=len(nodes)) > 0
-        candidates = np.flatnonzero(met & (components != components[probe]))
-
-        present[tokens[offsets[probe] : offsets[probe + 1]]] = 1
-        theirs = present[tokens[ranges(offsets[candidates], sizes[candidates])]]
-        present[tokens[offsets[probe] : offsets[probe + 1]]] = 0
+class Tile:
+    """The sets of one `block`, or of two, of which only pairs across are examined, indexed by their signatures."""
+
+    def __init__(self, rows: pa.Table, threshold: Fraction):
+        self._threshold, blocks = threshold, rows["block"].to_numpy()
+        (tokens, self._offsets), (signatures, self._signed) = flat(rows["tokens"]), flat(rows["signatures"])
+        self._reach, self._sizes, self._owners = flat(rows["reach"])[0], np.diff(self._offsets), owners_of(self._signed)
+        vocabulary, self._tokens = np.unique(tokens, return_inverse=True)
+        self._present = np.zeros(len(vocabulary), np.int32)
+
+        self._probes = np.flatnonzero(blocks == blocks.min())
+        indexed = np.flatnonzero(blocks[self._owners] == blocks.max())
+        self._index = indexed[np.argsort(signatures[indexed])]
+        self._firsts = np.searchsorted(signatures[self._index], signatures)
+        self._sharers = np.searchsorted(signatures[self._index], signatures, "right") - self._firsts
+
+    def merged(self, components: np.ndarray) -> np.ndarray:
+        """Each set's component after merging those of similar sets.
+
+        Sets that are in one component, or come to be, are not compared, so near copies cost one comparison each.
+        """
+        components = components.copy()
+        for probe in self._probes:
+            elsewhere = components != components[probe]
+            if not elsewhere.any():
+                break
+            components[np.isin(components, components[self._partners(probe, elsewhere)])] = components[probe]
+        return components
+
+    def link_counts(self, weights: np.ndarray) -> np.ndarray:
+        """For each set, the total weight of those that are similar to it."""
+        counts, waiting = np.zeros(len(weights), np.int64), np.ones(len(weights), bool)
+        for probe in self._probes:
+            waiting[probe] = False
+            partners = self._partners(probe, waiting)
+            counts[partners] += weights[probe]
+            counts[probe] += weights[partners].sum()
+        return counts
+
+    def _partners(self, probe: int, wanted: np.ndarray) -> np.ndarray:
+        """The wanted sets that share a signature within reach with the probe and prove similar to it."""
+        own, sizes = slice(self._signed[probe], self._signed[probe + 1]), self._sizes
+        postings = self._index[ranges(self._firsts[own], self._sharers[own])]
+        others, own_reach = self._owners[postings], np.repeat(self._reach[own], self._sharers[own])
+        in_reach = (sizes[probe] <= self._reach[postings]) & (sizes[others] <= own_reach)
+        candidates = np.flatnonzero(wanted & (np.bincount(others[in_reach], minlength=len(sizes)) > 0))
+
+        tokens = self._tokens[self._offsets[probe] : self._offsets[probe + 1]]
+        self._present[tokens] = 1
+        theirs = self._present[self._tokens[ranges(self._offsets[candidates], sizes[candidates])]]
+        self._present[tokens] = 0
         shared = np.add.reduceat(theirs, offsets_of(sizes[candidates])[:-1], dtype=np.int64)
         union = sizes[probe] + sizes[candidates] - shared
-        similar = candidates[shared * threshold.denominator >= union * threshold.numerator]
-
-        joined, one_each = np.unique(components[similar], return_index=True)
-        components[np.isin(components, joined)] = components[probe]
-        links += [(nodes[probe], node) for node in nodes[similar[one_each]]]
-    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
+        return candidates[shared * self._threshold.denominator >= union * self._threshold.numerator]

@@ -6,27 +6,48 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfwright.llm.jaccard import drop_similar, group_similar
+from shelfwright.llm.jaccard import count_links, drop_similar, group_similar
 from shelfwright.llm.prefixes import prefix_signatures
 from shelfwright.llm.queries import similar_documents
 from tests.llm.support import blank_separated, edited, odd_rows, prose, read_rows, same_rows, with_clashing_columns
 
 
-def by_all_pairs(rows, size, threshold):
-    """`(doc_id, n_shingles, component_id)` from comparing every two rows."""
+def similar_pairs(rows, size, threshold):
+    """The set of each row, and the linked pairs of rows from comparing every two."""
     words = [blank_separated(text) for _, text in rows]
-    sets = [{tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, 1))} if w else set() for w in words]
-    label = list(range(len(rows)))
+    sets = [{" ".join(w[at : at + size]) for at in range(max(len(w) - size + 1, 1))} if w else set() for w in words]
+    pairs = []
     for a, b in combinations(range(len(rows)), 2):
         small, large = sorted((len(sets[a]), len(sets[b])))
-        if small and small >= 0.5 * large and label[a] != label[b]:
-            shared = len(sets[a] & sets[b])
-            if Fraction(shared, small + large - shared) >= Fraction(str(threshold)):
-                label = [label[a] if each == label[b] else each for each in label]
+        shared = len(sets[a] & sets[b]) if small >= 0.99 * threshold * large else 0
+        if shared and Fraction(shared, small + large - shared) >= Fraction(str(threshold)):
+            pairs.append((a, b))
+    return sets, pairs
+
+
+def by_all_pairs(rows, size, threshold):
+    """`(doc_id, n_shingles, component_id)` for each row."""
+    sets, pairs = similar_pairs(rows, size, threshold)
+    label = list(range(len(rows)))
+    for a, b in pairs:
+        label = [label[a] if each == label[b] else each for each in label]
     ids = [[key for (key, _), own in zip(rows, label) if own == each and key is not None] for each in label]
     return [(key, len(own), min(group, default=None)) for (key, _), own, group in zip(rows, sets, ids)]
 
 
+def rows_around_the_threshold():
+    rng, base, passage = random.Random(5), prose(1, 150), prose(2, 120)
+    loose_group = [edited(base, seed, rng.randint(1, 3)) for seed in range(150)]
+    chain = [prose(3, 200)]
+    for seed in range(25):
+        chain.append(edited(chain[-1], seed, 3))
+    sharing_a_passage = [f"{passage} {prose(seed, rng.randint(5, 40))}" for seed in range(100, 160)]
+    short = ["a b", "A  b", "a b c", "a b c d e", "a b c d e f", "a b\tc d e"]
+    texts = [*loose_group, *chain, *sharing_a_passage, *short, *[prose(4, 50)] * 80, chain[3]]
+    rng.shuffle(texts)
+    return [*enumerate(texts), *odd_rows()]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20), Fraction(1)], ids=str)
 def test_similar_sets_share_a_signature_that_reaches_both_ways(threshold):
     rng, similar = np.random.default_rng(3), 0
@@ -52,23 +73,20 @@ def test_rare_tokens_sign_alone_and_frequent_ones_in_few_combinations():
     assert 1_001 < len(frequent) < 20_000
 
 
-@pytest.mark.parametrize("block_tokens", [1 << 20, 8_000])
+@pytest.mark.parametrize("block_tokens", [30_000, 8_000])
 def test_groups_around_the_threshold_equal_all_pairs(corpus, block_tokens):
-    rng, base, passage = random.Random(5), prose(1, 150), prose(2, 120)
-    loose_group = [edited(base, seed, rng.randint(1, 3)) for seed in range(150)]
-    chain = [prose(3, 200)]
-    for seed in range(25):
-        chain.append(edited(chain[-1], seed, 3))
-    sharing_a_passage = [f"{passage} {prose(seed, rng.randint(5, 40))}" for seed in range(100, 160)]
-    short = ["a b", "A  b", "a b c", "a b c d e", "a b c d e f", "a b\tc d e"]
-    texts = [*loose_group, *chain, *sharing_a_passage, *short, *[prose(4, 50)] * 80]
-    rng.shuffle(texts)
-    rows = [*enumerate(texts), *odd_rows()]
+    rows = rows_around_the_threshold()
     expected = by_all_pairs(rows, 5, 0.8)
     assert len([size for size in Counter(group for *_, group in expected).values() if size > 10]) >= 4
     same_rows(group_similar(with_clashing_columns(corpus(rows)), block_tokens=block_tokens), expected)
 
 
+def test_every_link_is_counted_once_across_blocks(corpus):
+    rows = rows_around_the_threshold()
+    links = Counter(row for pair in similar_pairs(rows, 5, 0.8)[1] for row in pair)
+    same_rows(count_links(corpus(rows), block_tokens=30_000), [(key, links[at]) for at, (key, _) in enumerate(rows)])
+
+
 def test_a_pair_exactly_at_the_threshold_links(corpus):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
