@@ -27,6 +27,8 @@ TRAINING_BYTES = 24 << 20
 STEM_BYTES = (3, 4, 5, 6)
 # The G statistic from which a feature counts as more common in toxic documents (p < 0.001).
 SIGNIFICANT = 10.83
+# The log-odds of a sentence without evidence. Fitting them would let the model dodge the penalty on its weights.
+RESTING_LOGIT = -5.0
 
 _ROW_BITS = 20
 _BLOCK_BYTES = 1 << 18
@@ -34,11 +36,10 @@ _BLOCK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are `bias` plus the `weights` of the `features` in it. `leak` is in log-odds too."""
+    """The `weights` of the `features` in a sentence add to its log-odds. `leak` is in log-odds too."""
 
     features: KeyTable
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -59,7 +60,7 @@ def train_toxicity(
     sample = labelled_sample(docs, "toxic", max_rows, max_bytes, labels)
     toxic = sample.labels == 1
     if not toxic.any():
-        return ToxicityModel(KeyTable(np.empty(0)), np.empty(0), bias=-30.0, leak=-10.0)
+        return ToxicityModel(KeyTable(np.empty(0)), np.empty(0), leak=-10.0)
 
     features = _telling_features(sample.texts.filter(toxic), sample.texts.filter(~toxic))
     documents, sentences, found, seen = [], [], [], 0
@@ -71,8 +72,8 @@ def train_toxicity(
         seen += len(block.rows)
     bags = _Bags(*map(np.concatenate, (documents, sentences, found)), toxic, sample.weights / sample.weights.min())
     fitted = _descend(bags, len(features), penalty, steps)
-    used = fitted[:-2] > 0
-    return ToxicityModel(KeyTable(features.keys[:-1][used]), fitted[:-2][used], *fitted[-2:].tolist())
+    used = np.flatnonzero(fitted[:-1])
+    return ToxicityModel(KeyTable(features.keys[used]), fitted[used], leak=float(fitted[-1]))
 
 
 def score_toxicity(
@@ -88,7 +89,7 @@ def score_toxicity(
         block = _Sentences(column)
         sentence, feature = block.occurrences(model.features)
         evidence = np.bincount(sentence, model.weights[feature], len(block.rows))
-        hazards = _softplus(model.bias + evidence) - _softplus(model.bias)
+        hazards = _softplus(RESTING_LOGIT + evidence) - _softplus(RESTING_LOGIT)
         scores = -np.expm1(-hazards)
         bad = np.flatnonzero(scores >= sentence_threshold)
         start, end = block.spans(bad)
@@ -151,30 +152,28 @@ class _Bags:
     weights: np.ndarray
 
     def gradient(self, parameters: np.ndarray) -> np.ndarray:
-        """Of the negative log-likelihood, by the feature weights, then the bias and the leak."""
-        bias, leak = parameters[-2:]
-        hazards = _softplus(bias + np.bincount(self.sentence, parameters[self.feature], len(self.document)))
-        totals = _softplus(leak) + np.bincount(self.document, hazards - _softplus(bias), len(self.toxic))
+        """Of the negative log-likelihood, by the feature weights and then by the leak."""
+        hazards = _softplus(RESTING_LOGIT + np.bincount(self.sentence, parameters[self.feature], len(self.document)))
+        leak = _softplus(parameters[-1])
+        totals = leak + np.bincount(self.document, hazards - _softplus(RESTING_LOGIT), len(self.toxic))
         by_total = self.weights * np.where(self.toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_logit = by_total[self.document] * -np.expm1(-hazards)
-        by_weight = np.bincount(self.feature, by_logit[self.sentence], len(parameters) - 2)
-        resting, leaking = -np.expm1(-_softplus(parameters[-2:]))
-        by_bias = by_logit.sum() - by_total[self.document].sum() * resting
-        return np.append(by_weight, [by_bias, by_total.sum() * leaking])
+        by_weight = np.bincount(self.feature, by_logit[self.sentence], len(parameters) - 1)
+        return np.append(by_weight, by_total.sum() * -np.expm1(-leak))
 
 
 def _descend(bags: _Bags, features: int, penalty: float, steps: int) -> np.ndarray:
     """Adam with a falling rate. Weights stay at 0 or above, so that padding a sentence cannot hide an insult."""
-    parameters = np.append(np.ones(features), [-7.0, -4.0])
+    parameters = np.append(np.ones(features), -4.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         gradient = bags.gradient(parameters)
-        gradient[:-2] += penalty
+        gradient[:-1] += penalty
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-3)
         parameters -= 0.3 * (1 - step / (steps + 1)) * direction
-        parameters[:-2] = parameters[:-2].clip(min=0)
+        parameters[:-1] = parameters[:-1].clip(min=0)
     return parameters
 
 
