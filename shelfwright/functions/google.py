@@ -19,6 +19,7 @@ RECORD_SCHEMA = """struct<
     imageLinks struct<thumbnail string>, industryIdentifiers string
 >"""
 BODY_SCHEMA = f"struct<items array<struct<volumeInfo {RECORD_SCHEMA}>>>"
+BODY_EXAMPLE = '{"items":[{"volumeInfo":{"title":"%s"}}]}'
 IDENTIFIERS_MEMBER = "industryIdentifiers"
 
 # The identifier columns of a book and the schemes that fill them.

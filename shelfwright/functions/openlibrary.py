@@ -9,6 +9,15 @@ from shelfwright.functions import text
 KEY_TYPES = ("ISBN", "LCCN", "OCLC", "OLID")
 PATH = "/api/books?bibkeys=%s:%s&format=json&jscmd=data"
 
+# The search for the best work by title and author, and the first page of a work's editions, with their answers.
+SEARCH_PATH = "/search.json?title=%s&author=%s&fields=key,title,author_name&limit=1"
+SEARCH_SCHEMA = "struct<docs array<struct<key string, title string, author_name array<string>>>>"
+EDITIONS_PATH = "/works/%s/editions.json?limit=1000"
+EDITIONS_SCHEMA = """struct<
+    entries array<struct<key string, title string, subtitle string, publish_date string, publishers array<string>>>,
+    links struct<next string>
+>"""
+
 # The identifiers stay raw JSON here, so that present but oddly shaped ones differ from absent ones.
 RECORD_SCHEMA = """struct<
     title string, subtitle string, authors array<struct<name string>>, publishers array<struct<name string>>,
@@ -17,6 +26,7 @@ RECORD_SCHEMA = """struct<
     identifiers string
 >"""
 BODY_SCHEMA = f"map<string, {RECORD_SCHEMA}>"
+BODY_EXAMPLE = '{"%s":null}'
 IDENTIFIERS_MEMBER = "identifiers"
 
 # The identifier columns of a book and the schemes that fill them.

@@ -1,18 +1,26 @@
 """JSON parsing that refuses what the standard refuses."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+_TOKEN = f"t{secrets.token_hex(8)}"
 
 
-def parse(column: str, schema: str) -> Column:
+def parse(column: str, schema: str = "string", example: str = '"%s"') -> Column:
     """A one-element array with the parsed text, or null unless it is exactly one JSON value that fits `schema`.
 
-    Any value fits the schema `string`. Spark on its own ignores whatever follows the first value, so the text is
-    parsed inside an envelope whose last member is reached only if nothing else is there.
+    Any value fits the schema `string`. `example` is a value that fits, with `%s` for some text in it.
+
+    Spark on its own ignores whatever follows the first value. So the text is parsed as the first of two items in a
+    list, and the second, the example, must arrive in its place. The list's name and the example hold a random token,
+    so a text that closes the list itself can neither supply that item nor open the list again.
     """
-    envelope = f"""concat('{{"items":[', {column}, '],"closed":true}}')"""
+    envelope = f"""concat('{{"{_TOKEN}":[', {column}, ',{example % _TOKEN}]}}')"""
+    items = f"parsed.{_TOKEN}"
+    is_whole = f"parsed.flaw IS NULL AND size({items}) = 2 AND contains(string(get({items}, 1)), '{_TOKEN}')"
     return F.expr(f"""transform(
-        array(from_json({envelope}, 'items array<{schema}>, closed boolean, flaw string', {_OPTIONS})),
-        parsed -> if(parsed.closed AND parsed.flaw IS NULL AND size(parsed.items) = 1, parsed.items, NULL))[0]""")
+        array(from_json({envelope}, '{_TOKEN} array<{schema}>, flaw string', {_OPTIONS})),
+        parsed -> if({is_whole}, slice({items}, 1, 1), NULL))[0]""")

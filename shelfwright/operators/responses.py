@@ -87,12 +87,12 @@ def _with_records(responses: DataFrame, providers: Sequence[str]) -> DataFrame:
     typed_bodies, records = {}, {}
     for name in providers:
         layout, typed, is_theirs = LAYOUTS[name], f"{name}_body", F.col("provider") == name
-        typed_bodies[typed] = F.when(is_theirs, strict_json.parse("body", layout.BODY_SCHEMA))
+        typed_bodies[typed] = F.when(is_theirs, strict_json.parse("body", layout.BODY_SCHEMA, layout.BODY_EXAMPLE))
         found = layout.record_text()
         records[name] = F.when(F.isnotnull(typed), layout.record_in(f"{typed}[0]")).when(
             is_theirs & found.startswith("{"), F.from_json(found, layout.RECORD_SCHEMA)
         )
-    is_json = reduce(operator.or_, map(F.isnotnull, [*typed_bodies, strict_json.parse("body", "string")]))
+    is_json = reduce(operator.or_, map(F.isnotnull, [*typed_bodies, strict_json.parse("body")]))
     return evaluate_once(evaluate_once(responses, **typed_bodies), is_json=is_json, **records)
 
 

@@ -1,8 +1,24 @@
 """Provider bodies that are broken or oddly shaped. All of them are made up."""
 
-from shelfwright.operators.responses import read_answers
+import json
+import random
+
+import pytest
+
+from shelfwright.operators.responses import PROVIDERS, read_answers
+from shelfwright.plans import imports
 from shelfwright.sources.tables import Tables
-from tests.support import openlibrary_hit, response, rows
+from tests.support import SHELVES, edition, isbn10, openlibrary_hit, read_table, response, rows, title_row
+
+# Bodies that close a list or an object which they did not open.
+UNBALANCED = [
+    '{"name":"A"}],"publishers":[{"name":"B"}',
+    '{}],"closed":true} <html>',
+    '{"KEY": {"title": "T", "identifiers": {}}}],"x":[',
+    '{"items": [{"volumeInfo": {"title": "T", "industryIdentifiers": []}}]}],"x":[1',
+    '1],"items":[{}',
+    "{}, {}]}",
+]
 
 
 def answers_to(spark, tables, provider, bodies, *columns):
@@ -14,7 +30,7 @@ def answers_to(spark, tables, provider, bodies, *columns):
 def test_only_one_complete_json_value_is_well_formed(spark, tables):
     malformed = ["", " ", "{} {}", "{},", "{}}", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\n"}']
     malformed += ['{"KEY": {"title": "T", "identifiers": {},}}', '{"items": [{"volumeInfo": {"title": tru}}]}']
-    malformed += ['"cut at the front", "a": 1', '{}, "closed": true}']
+    malformed += ['"cut at the front", "a": 1', '{}, "closed": true}', *UNBALANCED]
     misses = ["{}", " {}\n", "[]", "null", "7", '"text"', '{"a": 1, "a": 2}', '{"KEY": null, "items": []}']
     misses += ['{"KEY": "gone", "items": {"volumeInfo": {}}}', '[{"KEY": {}, "items": [{"volumeInfo": {}}]}]']
     expected = dict.fromkeys(malformed, ("malformed",)) | dict.fromkeys(misses, ("miss",))
@@ -22,6 +38,33 @@ def test_only_one_complete_json_value_is_well_formed(spark, tables):
         assert answers_to(spark, tables, provider, expected) == expected
 
 
+def test_unbalanced_bodies_are_quarantined_and_prove_no_gap(spark, tables):
+    log = [response(n, name, isbn10(n // 2), UNBALANCED[n // 2]) for n, name in enumerate(PROVIDERS * len(UNBALANCED))]
+    editions = [edition(number, "Is", isbn10(number)) for number in range(len(UNBALANCED))]
+    data = tables(provider_responses=log, legacy_editions=editions, legacy_titles=[title_row(1, "Is")], shelves=SHELVES)
+    assert rows(imports.quarantine_records(spark, data), "stage", "reason") == [("response", "malformed")] * len(log)
+    assert rows(imports.build_submissions(spark, data)) == []
+
+
+@pytest.mark.parametrize("provider", PROVIDERS)
+def test_sample_bodies_cut_at_either_end_are_judged_as_by_a_strict_parser(spark, tables, sample_dirs, provider):
+    def is_json(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    draw, cuts = random.Random(1), set()
+    for row in read_table(sample_dirs["small"], "provider_responses"):
+        body = row["body"] or ""
+        seams = [0, len(body), *(at + (mark in "]}") for at, mark in enumerate(body) if mark in '[]{}"')]
+        for start, end in (sorted(draw.sample(seams, 2)) for _ in range(10)):
+            cuts |= {body[start:end], body[start:], body[:end]}
+    found = answers_to(spark, tables, provider, sorted(cuts))
+    assert {cut for cut, (outcome,) in found.items() if outcome != "malformed"} == set(filter(is_json, cuts))
+
+
 def test_an_oddly_typed_member_costs_an_openlibrary_record_only_that_member(spark, tables):
     members = ['"authors": "Ida"', '"authors": ["Ida", {"name": "Bo"}]', '"cover": [{"title": "x"}]', '"subjects": {}']
     members += ['"publishers": [["a"], {"title": "x"}]', '"description": {"value": "x"}', '"ebooks": ""']
