@@ -1,25 +1,20 @@
 """Learn regions and shelves from the books that have them, and suggest them for those that do not."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.codes import STANDARD_CODES, CodeLists
 from shelfwright.functions import text
 from shelfwright.operators.shelves import name_locations
+from shelfwright.primitives.frames import evaluate_once, lookup
 from shelfwright.primitives.scratch import materialize
 
 # One labelled row in this many is held out for testing.
 TEST_EVERY = 5
-# The model has one number per label and feature, so this bounds its size whatever the data.
-MAX_FEATURES = 65_536
-MIN_FEATURE_ROWS = 2
-# The long words of a title are mostly place names, and those tell their region by their ending.
-MIN_PLACE_NAME_LENGTH = 9
+# A place name tells its region by its ending, even if the name itself is new.
 ENDING_LENGTHS = (3, 4, 5)
+# A token's labels are smoothed with this many rows that are spread like all training rows.
+SMOOTHING_ROWS = 1.0
 
 
 def split_by(key: str, is_labelled: Column) -> Column:
@@ -32,14 +27,14 @@ def predict_missing_regions(titles: DataFrame, codes: CodeLists = STANDARD_CODES
     """A `predicted` region with its `confidence` for every guide, beside its `split` and known `label`."""
     guides = titles.where(F.col("beskrivelse") == codes.guide_category)
     region = F.when(F.col("land").isin(*codes.regions), F.col("land"))
-    return _classify(guides, "title_key", region, _place_endings("titel"))
+    return _classify(guides, "title_key", region, _tokens("titel", "forfatter", "sprog"))
 
 
 def suggest_book_shelves(books: DataFrame, shelves: DataFrame, codes: CodeLists = STANDARD_CODES) -> DataFrame:
     """A `predicted` shelf label with its `confidence` for every book, beside its `split` and known `label`."""
     shelf = F.nullif("label_name", F.lit(codes.no_region_label))
-    features = F.concat(_place_endings("title"), _words("title"), _words("subjects"))
-    return _classify(name_locations(books, shelves), "id", shelf, features)
+    tokens = _tokens("title", "authors", "publisher", "subjects", "description")
+    return _classify(name_locations(books, shelves), "id", shelf, tokens)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
@@ -57,36 +52,63 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _words(column: str) -> Column:
-    """The words of a column, tagged with its name."""
-    return F.transform(text.words(text.search_form(column)), lambda word: F.concat(F.lit(f"{column}:"), word))
+def _tokens(title: str, *others: str) -> Column:
+    """Every word of the columns, tagged with its column, and the endings of every word of the title."""
 
+    def tagged(column: str) -> Column:
+        return F.transform(text.words(text.search_form(column)), lambda word: F.concat(F.lit(f"{column}:"), word))
 
-def _place_endings(title: str) -> Column:
-    names = F.filter(text.words(text.search_form(title)), lambda word: F.length(word) >= MIN_PLACE_NAME_LENGTH)
-    return F.flatten(F.transform(names, lambda name: F.array(*(F.right(name, F.lit(n)) for n in ENDING_LENGTHS))))
+    def endings(word: Column) -> Column:
+        return F.array(*(F.when(F.length(word) > size, F.right(word, F.lit(size))) for size in ENDING_LENGTHS))
 
+    of_title = F.array_compact(F.flatten(F.transform(text.words(text.search_form(title)), endings)))
+    return F.concat(of_title, *map(tagged, (title, *others)))
 
-def _classify(rows: DataFrame, key: str, label: Column, features: Column) -> DataFrame:
-    """Fit naive Bayes, which takes one pass over the training rows, and apply it to all rows."""
-    # Every row gets the empty token, so that the vocabulary is never empty.
-    tokens = F.array_union(features, F.array(F.lit("")))
-    labelled = rows.select(key, label.alias("label"), tokens.alias("tokens"))
+
+def _classify(rows: DataFrame, key: str, label: Column, tokens: Column) -> DataFrame:
+    """Fit naive Bayes to the training rows and apply it to all rows.
+
+    The model is a table with a row per token that is joined to the rows, so the vocabulary can be of any size.
+    """
+    # Every row gets the empty token, so that none is lost for having no words.
+    labelled = rows.select(key, label.alias("label"), F.array_union(tokens, F.array(F.lit(""))).alias("tokens"))
     examples = materialize(labelled.withColumn("split", split_by(key, F.isnotnull("label"))))
-    training = examples.where("split = 'train'")
-    training_rows = training.count()
-    if not training_rows:
+    # One row per region or shelf.
+    sizes = dict(sorted(examples.where("split = 'train'").groupBy("label").count().collect()))
+    if not sizes:
         return examples.selectExpr(
             key, "split", "label", "CAST(NULL AS string) AS predicted", "CAST(NULL AS double) AS confidence"
         )
 
-    classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES, minDF=min(MIN_FEATURE_ROWS, training_rows)
-    )
-    model = Pipeline(stages=[vectorizer, NaiveBayes(labelCol="class", smoothing=0.2)]).fit(classes.transform(training))
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0])
-    confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
-    return decoder.transform(model.transform(examples)).select(
-        key, "split", "label", "predicted", confidence.alias("confidence")
+    priors = {name: size / sum(sizes.values()) for name, size in sizes.items()}
+    occurrences = examples.selectExpr(key, "split", "label", "explode(tokens) AS token")
+    model = _token_weights(occurrences.where("split = 'train'"), priors)
+    totals = (f"ln({prior}D) + coalesce(sum(weights[{at}]), 0)" for at, prior in enumerate(priors.values()))
+    return materialize(
+        lookup(occurrences, model, "token")
+        .groupBy(key, "split", "label")
+        .agg(F.array(*map(F.expr, totals)).alias("scores"))
+        .select(
+            key,
+            "split",
+            "label",
+            F.get(F.lit(list(priors)), F.expr("int(array_position(scores, array_max(scores))) - 1")).alias("predicted"),
+            F.expr("1 / aggregate(scores, 0D, (sum, score) -> sum + exp(score - array_max(scores))) AS confidence"),
+        )
     )
+
+
+def _token_weights(occurrences: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """Per `token`, the `weights` by which it raises the log-probability of each label, in the order of `priors`.
+
+    Most words say nothing about the label, and their noise would drown the few that do. So a token is believed only
+    as far as its rows predict each other's labels better than the priors do, leaving one row out at a time.
+    """
+    counts = F.array(*(F.count_if(F.col("label") == name) for name in priors))
+    spread = f"array({', '.join(f'{prior}D' for prior in priors.values())})"
+    left_out = f"if(n = 0, 0, n * ln((n - 1 + {SMOOTHING_ROWS}D * prior) / (total - 1 + {SMOOTHING_ROWS}D) / prior))"
+    evidence = f"aggregate(zip_with(counts, {spread}, (n, prior) -> {left_out}), 0D, (sum, each) -> sum + each)"
+    lift = f"ln(1 + trust * n / prior / ({SMOOTHING_ROWS}D + (1 - trust) * total))"
+    counted = occurrences.groupBy("token").agg(counts.alias("counts"), F.expr("count(*) AS total"))
+    trusted = evaluate_once(counted, trust=F.expr(f"1 / (1 + exp(-{evidence}))"))
+    return evaluate_once(trusted, weights=F.expr(f"zip_with(counts, {spread}, (n, prior) -> {lift})"))
