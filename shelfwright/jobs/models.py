@@ -4,9 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.codes import STANDARD_CODES, CodeLists
 from shelfwright.operators import classifiers, work_matcher, works
 from shelfwright.operators.responses import read_answers
-from shelfwright.primitives.scratch import materialize_all, scratch_scope
+from shelfwright.primitives.scratch import materialize, materialize_all, scratch_scope
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Table, VersionedFolder
@@ -17,18 +18,22 @@ PREDICTIONS = Table("predictions")
 REPORT = Table("report")
 
 
-def predict_regions(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
+def predict_regions(
+    spark: SparkSession, input_dir: str, output_dir: str, *, codes: CodeLists = STANDARD_CODES
+) -> VersionedFolder:
     """Suggest a region for every legacy guide, and report the accuracy beside the baseline."""
     with scratch_scope(spark):
-        predictions = classifiers.predict_missing_regions(Tables(spark, input_dir).legacy_titles)
+        predictions = classifiers.predict_missing_regions(Tables(spark, input_dir).legacy_titles, codes)
         return _publish(output_dir, predictions, classifiers.accuracy_report(predictions))
 
 
-def suggest_shelves(spark: SparkSession, catalog_dir: str, output_dir: str) -> VersionedFolder:
+def suggest_shelves(
+    spark: SparkSession, catalog_dir: str, output_dir: str, *, codes: CodeLists = STANDARD_CODES
+) -> VersionedFolder:
     """Suggest a shelf for every stored book, and report the accuracy beside the baseline."""
     catalog = Catalog.existing(spark, catalog_dir)
     with scratch_scope(spark):
-        predictions = classifiers.suggest_book_shelves(catalog.books(), catalog.shelves())
+        predictions = classifiers.suggest_book_shelves(catalog.books(), catalog.shelves(), codes)
         return _publish(output_dir, predictions, classifiers.accuracy_report(predictions))
 
 
@@ -43,7 +48,7 @@ def learn_work_matching(spark: SparkSession, input_dir: str, output_dir: str) ->
             works.work_forms(tables.works),
             work_matcher.confirmed_links(tables.legacy_editions, answers, editions),
         )
-        choices = work_matcher.learn_work_matching(tables.legacy_titles, asked, offered, links)
+        choices = materialize(work_matcher.learn_work_matching(tables.legacy_titles, asked, offered, links))
         report = work_matcher.matching_report(choices, works.match_forms(asked, offered), links)
         return _publish(output_dir, choices.drop("titel"), report)
 

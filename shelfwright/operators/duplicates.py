@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import text
-from shelfwright.operators.isbns import listed_isbns
+from shelfwright.operators.isbns import with_isbn13
 from shelfwright.primitives.components import connected_components, star_edges
-from shelfwright.primitives.frames import lookup, union_all
+from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.scratch import materialize
-from shelfwright.primitives.similarity import similar_within
-from shelfwright.schemas import BOOK_COLUMNS, BOOK_TEXT_COLUMNS, EXTERNAL_ID_COLUMNS
+from shelfwright.primitives.similarity import linked_within, similar_within
+from shelfwright.schemas import BOOK_COLUMNS, BOOK_TEXT_COLUMNS, EXTERNAL_ID_COLUMNS, ISBN_COLUMNS
 
 # Books with the same text are paired in tiles of about this many by this many.
 TILE_SIDE = 256
@@ -25,14 +25,19 @@ def cluster_duplicate_books(books: DataFrame) -> DataFrame:
 
 def duplicate_members(books: DataFrame) -> DataFrame:
     """The rows of `cluster_duplicate_books` for clusters of at least two books."""
-    isbns = listed_isbns(books).selectExpr("id", "'isbn' AS scheme", "isbn13 AS value")
-    external_ids = books.unpivot("id", list(EXTERNAL_ID_COLUMNS), "scheme", "stored").select(
-        "id", "scheme", F.explode(text.list_values("stored")).alias("value")
+    listed = {
+        "isbn": text.list_values(F.concat_ws(text.LIST_SEPARATOR, *ISBN_COLUMNS)),
+        **{name: text.list_values(name) for name in EXTERNAL_ID_COLUMNS},
+        "title": F.when(F.col("title") != "", F.array(text.book_key())),
+    }
+    by_scheme = F.map_from_arrays(F.lit(list(listed)), F.array(*listed.values()))
+    entries = books.select("id", F.explode(by_scheme).alias("scheme", "entries")).selectExpr(
+        "id", "scheme", "explode(array_distinct(entries)) AS entry"
     )
-    titles = books.where("title <> ''").select(
-        "id", F.lit("title").alias("scheme"), text.book_key().alias("value")
+    keys = with_isbn13(entries.withColumn("isbn", F.expr("if(scheme = 'isbn', entry, NULL)")), "isbn").selectExpr(
+        "id", "scheme", "if(scheme = 'isbn', isbn13, entry) AS value"
     )
-    return _clusters(star_edges(union_all([isbns, external_ids, titles]), "id", ["scheme", "value"]))
+    return _clusters(star_edges(materialize(keys.where("value IS NOT NULL")), "id", ["scheme", "value"]))
 
 
 def consolidate_duplicates(books: DataFrame, members: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def near_duplicate_groups(books: DataFrame, threshold: float = 0.8) -> DataFrame
     """`(id, cluster_id, cluster_size)` for books linked, in any number of steps, by nearly equal wording."""
     worded = _worded_books(books)
     texts = worded.groupBy("text").agg(F.expr("min(id) AS id"))
-    similar = similar_within(texts, threshold).selectExpr("id_a AS a", "id_b AS b")
+    similar = linked_within(texts, threshold).selectExpr("id_a AS a", "id_b AS b")
     return _all_books(books, _clusters(star_edges(worded, "id", ["text"]).unionByName(similar)))
 
 

@@ -10,65 +10,94 @@ from shelfwright.functions import text
 from shelfwright.operators.works import match_forms
 from shelfwright.primitives.frames import evaluate_once, lookup, union_all
 from shelfwright.primitives.scratch import materialize
-from shelfwright.primitives.similarity import similar_between
+from shelfwright.primitives.similarity import closest_between, similar_between
 
 # What a word of an author's name counts for, beside an equally rare word of the title.
 AUTHOR_WEIGHT = 0.7
 # Works that score less have little more than a stock phrase in common with the query.
 MIN_SCORE = 0.5
+# The share of trigrams from which two titles count as spellings of each other.
+MIN_SIMILARITY = 0.7
 
+_WORDING = ["title_form", "author_form"]
 
-def fuzzy_match_works(asked: DataFrame, offered: DataFrame, top: int = 1, threshold: float = 0.7) -> DataFrame:
-    """`(title_key, work_olid, similarity)`: for titles without an exact match, the `top` works by shared trigrams.
 
-    Each distinct title is searched for once, and of works with the same title the lowest id stands for all.
+def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """`(title_key, work_olid, similarity)`: for titles without an exact match, the closest work by shared trigrams.
+
+    Each distinct title is searched for once, and ties go to the lowest id.
     """
+    unmatched, titles, works = _spellings(asked, offered)
+    closest = closest_between(titles, works, threshold).toDF("id", "work_olid", "similarity")
+    per_form = titles.join(closest, "id").withColumnRenamed("text", "title_form")
+    return lookup(unmatched, per_form, "title_form", "inner").select("title_key", "work_olid", "similarity")
+
+
+def similarly_spelt_works(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """`(title_key, work_olid)` for all works that `fuzzy_match_works` chooses among. Pass each wording once."""
+    unmatched, titles, works = _spellings(asked, offered)
+    return (
+        similar_between(titles, works, threshold)
+        .join(lookup(unmatched, titles.toDF("title_form", "id_a"), "title_form"), "id_a")
+        .join(lookup(offered, works.toDF("title_form", "id_b"), "title_form"), "id_b")
+        .select("title_key", "work_olid")
+    )
+
+
+def _spellings(asked: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The titles without an exact match, and `(text, id)` for each distinct title among them and among the works."""
     unmatched = materialize(match_forms(asked, offered).where("work_olid IS NULL").select("title_key", "title_form"))
     titles = unmatched.groupBy(F.expr("title_form AS text")).agg(F.expr("min(title_key) AS id"))
     works = offered.groupBy(F.expr("title_form AS text")).agg(F.expr("min(work_olid) AS id"))
-    closest = (
-        _top_rows(similar_between(titles, works, threshold), "PARTITION BY id_a ORDER BY similarity DESC, id_b", top)
-        .groupBy(F.expr("id_a AS id"))
-        .agg(F.expr("collect_list(struct(id_b AS work_olid, similarity)) AS closest"))
-    )
-    per_form = titles.join(closest, "id").withColumnRenamed("text", "title_form")
-    return lookup(unmatched, per_form, "title_form", "inner").selectExpr("title_key", "inline(closest)")
+    return unmatched, titles, works
 
 
 def rank_search_results(asked: DataFrame, offered: DataFrame, top: int = 5, min_score: float = MIN_SCORE) -> DataFrame:
-    """`(title_key, rank, work_olid, score)`: the `top` works for each title and its primary author.
+    """`(title_key, rank, work_olid, score)`: the `top` works that reach `min_score` for each title and its author.
 
-    The score is the cosine between the words of both sides, each weighted by its rarity among the works.
-    The result is the same as scoring every work and keeping those that reach `min_score`.
+    The score is the cosine between the words of both sides, each weighted by its rarity among the works. The result is
+    the same as scoring every work. With a `min_score` of 0 any shared word is enough, at a higher cost. A title without
+    a result has one row of nulls.
     """
-    wording = ["title_form", "author_form"]
-    queries = asked.where("title_form <> ''").groupBy(*wording).agg(F.expr("min(title_key) AS query"))
-    works = offered.selectExpr("work_olid", "title_form", "array_join(author_forms, ' ') AS author_form")
-    # Works with the same wording tie, so only the lowest ids among them can be ranked.
-    contenders = _top_rows(works, "PARTITION BY title_form, author_form ORDER BY work_olid", top).drop("rank")
-    vectors = materialize(_word_vectors(union_all([queries, contenders]), min_score))
-    scored = _cosines(_promising_pairs(vectors, min_score), vectors).where(F.col("score") >= min_score)
+    queries = asked.where("title_form <> ''").groupBy(*_WORDING).agg(F.expr("min(title_key) AS query"))
+    scored = _score_works(queries, offered, min_score, top)
     results = (
         _top_rows(scored, "PARTITION BY query ORDER BY score DESC, work_olid", top)
         .groupBy("query")
         .agg(F.expr("collect_list(struct(rank, work_olid, score)) AS results"))
     )
-    return lookup(asked, queries.join(results, "query"), wording, "inner").selectExpr("title_key", "inline(results)")
+    return lookup(asked, queries.join(results, "query"), _WORDING).selectExpr("title_key", "inline_outer(results)")
+
 
+def similarly_worded_works(asked: DataFrame, offered: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """`(title_key, work_olid, score)` for all works that `rank_search_results` ranks. Pass each wording once."""
+    queries = asked.where("title_form <> ''").withColumnRenamed("title_key", "query")
+    return _score_works(queries, offered, min_score).selectExpr("query AS title_key", "work_olid", "score")
 
-def _promising_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
-    """Every `(query, work_olid)` that can reach `min_score`, and few others.
+
+def _score_works(queries: DataFrame, offered: DataFrame, min_score: float, top: int | None = None) -> DataFrame:
+    works = offered.selectExpr("work_olid", "title_form", "array_join(author_forms, ' ') AS author_form")
+    vectors = materialize(_word_vectors(union_all([queries, works]), min_score))
+    return _cosines(_promising_pairs(vectors, min_score, top), vectors).where(F.col("score") >= min_score)
+
+
+def _promising_pairs(vectors: DataFrame, min_score: float, top: int | None) -> DataFrame:
+    """Every `(query, work_olid)` that can reach `min_score` and be among the `top`, and few others.
 
     Two texts score at most the product of their `reach` at the rarest word that they share, so a word is followed
     only between texts where that product is high enough, which it is not for stock phrases (Anastasiu and Karypis,
     "L2AP", ICDE 2014). Raising a work's reach to whole tenths makes that test part of the join key.
+
+    All that they share lies in the `rest` from that word on. Works with the same rest, such as the volumes of a series
+    or of a yearbook, thus rank by their `norm` alone, and only the first few of them need to be listed under the word.
     """
-    leads = vectors.selectExpr("query", "work_olid", "inline(leads)")
+    leads = vectors.selectExpr("query", "work_olid", "norm", "inline(leads)")
     needed = f"sequence(least(int(ceil(10 * {min_score} / reach)), 10), 10)"
     probes = leads.where("query IS NOT NULL").selectExpr("query", "word", f"explode({needed}) AS tenths")
-    postings = leads.where("work_olid IS NOT NULL").selectExpr(
-        "work_olid", "word", "least(int(ceil(10 * reach)), 10) AS tenths"
-    )
+    listed = leads.where("work_olid IS NOT NULL")
+    if top is not None:
+        listed = _top_rows(listed, "PARTITION BY word, rest ORDER BY norm, work_olid", top)
+    postings = listed.selectExpr("work_olid", "word", "least(int(ceil(10 * reach)), 10) AS tenths")
     return probes.join(postings, ["word", "tenths"]).select("query", "work_olid").distinct()
 
 
@@ -88,7 +117,7 @@ def _top_rows(rows: DataFrame, window: str, top: int) -> DataFrame:
 def _word_vectors(texts: DataFrame, min_score: float) -> DataFrame:
     """Per query and work: word `weights` of unit length, and as `leads` the words that can lead to a result.
 
-    The `reach` of a word is the length of the part of the vector made of it and all commoner words.
+    A word's `rest` stands for the set of it and all commoner words, and its `reach` is their part of the length.
     """
     fields = texts.selectExpr(
         "query", "work_olid", "stack(2, 'title', title_form, 'author', author_form) AS (field, form)"
@@ -105,18 +134,20 @@ def _word_vectors(texts: DataFrame, min_score: float) -> DataFrame:
         .agg(F.expr("count(work_olid) AS works"))
         .withColumn("weight", rarity * F.expr(f"if(startswith(word, 'author:'), {AUTHOR_WEIGHT}D, 1D)"))
     )
-    squares = "sum(weight * weight) OVER (PARTITION BY query, work_olid ORDER BY works DESC, word ROWS BETWEEN {})"
+    up_to = "OVER (PARTITION BY query, work_olid ORDER BY works DESC, word ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
     return (
         lookup(words, vocabulary, "word")
         .selectExpr(
             "*",
-            f"sqrt({squares.format('UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}) AS norm",
-            f"sqrt({squares.format('UNBOUNDED PRECEDING AND CURRENT ROW')}) AS norm_so_far",
+            f"sqrt(sum(weight * weight) {up_to.format('UNBOUNDED FOLLOWING')}) AS norm",
+            f"sqrt(sum(weight * weight) {up_to.format('CURRENT ROW')}) AS norm_so_far",
+            f"bit_xor(xxhash64(word)) {up_to.format('CURRENT ROW')} AS rest",
         )
         .selectExpr("*", "norm_so_far / norm + 1e-6 AS reach")
         .groupBy("query", "work_olid")
         .agg(
             F.expr("map_from_entries(sort_array(collect_list((word, weight / norm)))) AS weights"),
-            F.expr(f"collect_list((word, reach)) FILTER (WHERE reach >= {min_score} AND works > 0) AS leads"),
+            F.expr("max(norm) AS norm"),
+            F.expr(f"collect_list((word, reach, rest)) FILTER (WHERE reach >= {min_score} AND works > 0) AS leads"),
         )
     )

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from shelfwright.operators.classifiers import split_by
 from shelfwright.operators.isbns import with_isbn13
 from shelfwright.operators.responses import hits
-from shelfwright.operators.search import fuzzy_match_works, rank_search_results
+from shelfwright.operators.search import similarly_spelt_works, similarly_worded_works
 from shelfwright.operators.works import match_forms
 from shelfwright.primitives.frames import lookup, union_all
-from shelfwright.primitives.scratch import materialize, side_by_side
+from shelfwright.primitives.scratch import materialize, materialize_all, side_by_side
 
-# The model chooses among this many of the best results of each search, and the exact match.
-PROPOSALS_PER_SEARCH = 5
 # The model abstains below this probability.
 MIN_PROBABILITY = 0.5
 
@@ -46,28 +44,38 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
 def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
-    The exact match, the word search and the spelling search propose works for a title. A logistic regression,
-    fitted on the proposals for the training titles, then scores them all. `asked` and `offered` are the
-    `title_forms` of the titles and the `work_forms` of the works.
+    The candidates for a title are its exact match and every work that passes the threshold of the word search or of
+    the spelling search. A logistic regression, fitted on the candidates of the training titles, scores them all. Titles
+    with the same wording are scored once, and of works with the same wording the lowest id stands for all. `asked` and
+    `offered` are the `title_forms` of the titles and the `work_forms` of the works.
     """
+    wording = ["title_form", "author_form"]
+    queries, contenders = materialize_all(
+        asked.groupBy(*wording).agg(F.expr("min(title_key) AS title_key")),
+        offered.groupBy("title_form", "author_forms").agg(F.expr("min(work_olid) AS work_olid")),
+    )
     linked_titles = links.selectExpr("titel", "true AS is_linked").distinct()
-    splits = lookup(titles, linked_titles, "titel").select(
-        "title_key", "titel", split_by("title_key", F.col("is_linked")).alias("split")
+    splits = (
+        lookup(titles, linked_titles, "titel")
+        .join(lookup(asked, queries.withColumnRenamed("title_key", "query"), wording), "title_key")
+        .select("title_key", "titel", split_by("title_key", F.col("is_linked")).alias("split"), "query")
     )
-    pairs = materialize(_mark_links(lookup(_candidates(asked, offered), splits, "title_key"), links))
+    taught = splits.where("split = 'train'").select("query", "titel").distinct()
+    pairs = lookup(_candidates(queries, contenders), taught.selectExpr("query", "true AS trains").distinct(), "query")
+    pairs = materialize(_mark_links(pairs, taught.join(links, "titel").select("query", "work_olid").distinct()))
     examples = pairs.withColumns({"features": array_to_vector("evidence"), "label": F.expr("int(is_linked)")})
-    training = examples.where("split = 'train'")
+    training = examples.where("trains")
     if training.where("is_linked").isEmpty():
         scored = pairs.withColumn("score", F.lit(0.0))
     else:
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
         scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
     choices = (
-        scored.groupBy("title_key")
+        scored.groupBy("query")
         .agg(F.expr("min_by(work_olid, (-score, -evidence[0], work_olid)) AS work_olid"), F.expr("max(score) AS score"))
         .where(F.col("score") >= MIN_PROBABILITY)
     )
-    return splits.join(choices, "title_key", "left")
+    return lookup(splits, choices, "query").drop("query")
 
 
 def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFrame) -> DataFrame:
@@ -90,8 +98,8 @@ def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFra
 def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
     by_words, by_spelling = side_by_side(
         asked.sparkSession,
-        lambda: rank_search_results(asked, offered, top=PROPOSALS_PER_SEARCH),
-        lambda: fuzzy_match_works(asked, offered, top=PROPOSALS_PER_SEARCH),
+        lambda: similarly_worded_works(asked, offered),
+        lambda: similarly_spelt_works(asked, offered),
     )
     exact = match_forms(asked, offered).where("work_olid IS NOT NULL")
     proposals = (
@@ -101,9 +109,9 @@ def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
         lookup(proposals, asked, "title_key"), offered.withColumnRenamed("title_form", "work_title"), "work_olid"
     )
     evidence = ", ".join(f"coalesce(double({feature}), 0D)" for feature in FEATURES.values())
-    return described.selectExpr("title_key", "work_olid", f"array({evidence}) AS evidence")
+    return described.selectExpr("title_key AS query", "work_olid", f"array({evidence}) AS evidence")
 
 
 def _mark_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    marked = lookup(pairs, links.selectExpr("*", "true AS is_linked"), ["titel", "work_olid"])
+    marked = lookup(pairs, links.selectExpr("*", "true AS is_linked"), links.columns)
     return marked.fillna(False, ["is_linked"])

@@ -15,10 +15,16 @@ def match_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return works.match_works(tables.legacy_titles, tables.works).select("title_key", "work_olid", "candidates")
 
 
-def rank_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most relevant works for each legacy title and its author."""
+def rank_search_results(
+    spark: SparkSession, data_dir: str, top: int = 5, min_score: float = search.MIN_SCORE
+) -> DataFrame:
+    """Up to `top` works for each legacy title and its author, best first, of those that score at least `min_score`.
+
+    The score runs from 0 to 1. Every title appears; one for which no work scores enough has a null work.
+    """
     tables = Tables(spark, data_dir)
-    return search.rank_search_results(works.title_forms(tables.legacy_titles), works.work_forms(tables.works))
+    asked, offered = works.title_forms(tables.legacy_titles), works.work_forms(tables.works)
+    return search.rank_search_results(asked, offered, top, min_score)
 
 
 def fuzzy_match_works(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ MinHash banding puts likely pairs in one bucket (Broder, 1997). Stock phrases cr
 are split further by each text's rarest trigrams, which loses no pair (Chaudhuri, Ganti and Kaushik, 2006).
 Sizes and bitmaps reject nearly all remaining candidates inside the join (Sandes, Teodoro and Melo, 2017).
 The survivors are compared exactly.
+
+The volumes of a series are all similar to each other, so listing their pairs takes quadratic time. Finding the closest
+text, or groups, does not. All that two texts share lies in their rests: the rarest trigram they have in common and the
+commoner ones. Of the texts with one rest, the shortest is therefore at least as similar to any partner as the others,
+and it can stand in for them.
 """
 
 import math
@@ -16,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.primitives import trigrams
-from shelfwright.primitives.frames import evaluate_once, lookup, union_all
+from shelfwright.primitives.frames import evaluate_once, first_per_group, lookup, union_all
 from shelfwright.primitives.scratch import materialize
 
 # The helpers travel with the tasks, so executors do not need this package installed.
@@ -25,7 +30,7 @@ cloudpickle.register_pickle_by_value(trigrams)
 # The chance of missing a pair right at the threshold. It falls quickly above it and is 0 for equal sets.
 MISS_RATE = 0.002
 # A bucket with more texts than this on both sides is split.
-CROWDED_BUCKET = 128
+CROWDED_BUCKET = 32
 # How many of the most frequent trigrams are ranked. The others all count as rare.
 RANKED_TRIGRAMS = 32_768
 
@@ -40,17 +45,34 @@ def similar_within(texts: DataFrame, threshold: float) -> DataFrame:
     return _similar_pairs(texts.selectExpr("id AS id_a", "id AS id_b", "text"), threshold, "id_a < id_b")
 
 
+def linked_within(texts: DataFrame, threshold: float) -> DataFrame:
+    """Some of the pairs of `similar_within`, in either order: enough to connect the same groups."""
+    both_sides = texts.selectExpr("id AS id_a", "id AS id_b", "text")
+    return _similar_pairs(both_sides, threshold, "id_a <> id_b", stand_ins=True)
+
+
 def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Like `similar_within`, for pairs of a `left` row, `id_a`, and a `right` row, `id_b`."""
-    sides = [left.selectExpr("id AS id_a", "text"), right.selectExpr("id AS id_b", "text")]
-    return _similar_pairs(union_all(sides), threshold, "true")
+    return _similar_pairs(_two_sides(left, right), threshold, "true")
 
 
-def _similar_pairs(texts: DataFrame, threshold: float, wanted: str) -> DataFrame:
+def closest_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The most similar of each `left` row's pairs in `similar_between`, ties going to the lowest `id_b`."""
+    pairs = _similar_pairs(_two_sides(left, right), threshold, "true", stand_ins=True)
+    return pairs.groupBy("id_a").agg(
+        F.expr("min_by(id_b, (-similarity, id_b)) AS id_b"), F.expr("max(similarity) AS similarity")
+    )
+
+
+def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    return union_all([left.selectExpr("id AS id_a", "text"), right.selectExpr("id AS id_b", "text")])
+
+
+def _similar_pairs(texts: DataFrame, threshold: float, wanted: str, stand_ins: bool = False) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("The similarity threshold must lie between 0 and 1.")
     sketches = materialize(_sketch(materialize(texts.where("length(text) >= 3")), threshold))
-    pairs = _candidates(sketches, threshold).where(wanted).distinct()
+    pairs = _candidates(sketches, threshold, stand_ins).where(wanted).distinct()
     for side in ("a", "b"):
         pairs = lookup(pairs, sketches.selectExpr(f"id_{side}", f"grams AS grams_{side}"), f"id_{side}")
     return (
@@ -60,7 +82,7 @@ def _similar_pairs(texts: DataFrame, threshold: float, wanted: str) -> DataFrame
     )
 
 
-def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
+def _candidates(sketches: DataFrame, threshold: float, stand_ins: bool) -> DataFrame:
     """The pairs that share a bucket, or a `cell` of a crowded one, and pass the test on sizes and bitmaps."""
     postings = sketches.selectExpr("id_a", "id_b", "explode(buckets) AS bucket")
     shared_buckets = (
@@ -70,15 +92,18 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     )
     # Most buckets hold a single text, so the sketches are attached only to the postings that remain.
     shared = materialize(lookup(postings, shared_buckets, "bucket", "inner"))
+    cells = f"if(smaller_side > {CROWDED_BUCKET}, arrays_zip(rare, rests), array((0 AS rare, rests[0] AS rests)))"
     left, right = (
         shared.join(sketches, f"id_{side}").selectExpr(
             "bucket",
-            f"explode(if(smaller_side > {CROWDED_BUCKET}, rare, array(0))) AS cell",
+            f"inline({cells}) AS (cell, rest_{side})",
             f"id_{side}",
             *(f"{name} AS {name}_{side}" for name in ("size", *_BITS)),
         )
         for side in ("a", "b")
     )
+    if stand_ins:
+        right = first_per_group(right, ["bucket", "cell", "rest_b"], ["size_b", "id_b"])
     differing_bits = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _BITS)
     allowed = F.expr("size_a + size_b") * ((1 - threshold) / (1 + threshold) + 1e-9)
     may_be_similar = F.expr(f"greatest(abs(size_a - size_b), {differing_bits})") <= allowed
@@ -97,9 +122,8 @@ def _sketch(texts: DataFrame, threshold: float) -> DataFrame:
 
     ids = texts.select("id_a", "id_b").schema.toDDL()
     bits = ", ".join(f"{name} bigint" for name in _BITS)
-    return texts.mapInArrow(
-        summarize, f"{ids}, size bigint, grams array<bigint>, buckets array<bigint>, rare array<int>, {bits}"
-    )
+    lists = "grams array<bigint>, buckets array<bigint>, rare array<int>, rests array<bigint>"
+    return texts.mapInArrow(summarize, f"{ids}, size bigint, {lists}, {bits}")
 
 
 def _frequent_trigrams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:

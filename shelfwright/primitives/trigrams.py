@@ -26,8 +26,8 @@ def sketch(
 
     `grams` is the exact set. `buckets` has one MinHash key per band. `rare` stands for a text's rarest
     trigrams, judged by the `counts` of the sorted `common` ones, and has so many that texts at least
-    `threshold` similar must share one. The `bits` words hold the parity of the set's hashes, so two texts
-    differ in at least as many trigrams as bits.
+    `threshold` similar must share one. For each of them, `rests` hashes the set of it and all commoner ones.
+    The `bits` words hold the parity of the set's hashes, so two texts differ in at least as many trigrams as bits.
     """
     rows, grams = trigram_sets(texts)
     sizes = np.bincount(rows)
@@ -44,7 +44,9 @@ def sketch(
     nearest = np.minimum(np.searchsorted(common, grams), len(common) - 1)
     by_rarity = np.lexsort((np.where(common[nearest] == grams, counts[nearest], 0), rows))
     rare_sizes = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-    rare = hashes[by_rarity][np.arange(len(rows)) - starts[rows] < rare_sizes[rows]]
+    is_rare = np.arange(len(rows)) - starts[rows] < rare_sizes[rows]
+    rare, running = hashes[by_rarity][is_rare], np.cumsum(hashes[by_rarity])
+    rests = (running[(starts + sizes - 1)[rows]] - running)[is_rare] + rare
 
     bit = np.uint64(1) << (hashes & np.uint64(63))
     word = (hashes >> np.uint64(6)) % np.uint64(BITMAP_WORDS)
@@ -54,6 +56,7 @@ def sketch(
         "grams": _lists(grams, sizes),
         "buckets": _lists(buckets.ravel().view(np.int64), np.full(len(texts), bands)),
         "rare": _lists(rare.astype(np.int32), rare_sizes),
+        "rests": _lists(rests.view(np.int64), rare_sizes),
         **{f"bits{at}": pa.array(bits.view(np.int64)) for at, bits in enumerate(bitmap)},
     }
 

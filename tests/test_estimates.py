@@ -1,6 +1,8 @@
 """Sketches and similarity searches, against exact counts and all pairs."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 from datetime import UTC
 from itertools import combinations
@@ -9,11 +11,32 @@ import pytest
 
 from shelfwright.operators import duplicates, search
 from shelfwright.plans import curation, stocktake, works
-from tests.support import jaccard, read_table, rows, search_form, specified, trigram_set
+from shelfwright.primitives import similarity
+from tests.support import jaccard, read_table, rows, search_form, specified, title_row, trigram_set
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data(request, sample_dirs, awkward_dir):
+def crowded_tables(size):
+    """A numbered series by one author, and a yearbook by many made-up ones, among enough other works to stand out."""
+    draw = random.Random(size)
+
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=7))
+
+    names = [f"{draw.choice(['Ida', 'Bo', 'Liv'])} {word()}" for _ in range(size)]
+    listed = [(f"Journal of the Northern Mountaineering Society, volume {n}", "Ida Berg") for n in range(size)]
+    listed += [("Annual book of the alpine walking and climbing club", name) for name in names]
+    others = [(f"{word()} {word()}", word()) for _ in range(6 * size)]
+    return {
+        "works": [{"work_olid": f"OL{n}W", "title": t, "authors": [a]} for n, (t, a) in enumerate(listed + others)],
+        "legacy_titles": [title_row(n, t.replace("volume", "vol."), a) for n, (t, a) in enumerate(listed)],
+        "books": [{"id": n, "title": t, "authors": a} for n, (t, a) in enumerate(listed)],
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "crowded"])
+def data(request, sample_dirs, awkward_dir, tables):
+    if request.param == "crowded":
+        return tables(**crowded_tables(120))
     return sample_dirs["medium"] if request.param == "sample" else awkward_dir
 
 
@@ -121,6 +144,29 @@ def test_ranking_equals_scoring_every_work(spark, data):
             for work, weights in vectors.items()
         )
         best = [(work, -score) for score, work in scores[:5] if -score >= search.MIN_SCORE]
-        expected += [(title["title_key"], rank, *result) for rank, result in enumerate(best, 1)]
+        ranked = [(title["title_key"], rank, *result) for rank, result in enumerate(best, 1)]
+        expected += ranked or [(title["title_key"], None, None, None)]
     assert expected
     assert rows(works.rank_search_results(spark, data)) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "module", "step"),
+    [
+        (works.rank_search_results, search, "_promising_pairs"),
+        (works.fuzzy_match_works, similarity, "_candidates"),
+        (curation.near_duplicate_groups, similarity, "_candidates"),
+    ],
+)
+def test_twice_the_series_and_yearbook_take_about_twice_the_pairs(spark, tables, monkeypatch, query, module, step):
+    find_pairs, compared = getattr(module, step), []
+
+    def counted(*arguments):
+        pairs = find_pairs(*arguments)
+        compared.append(pairs.distinct().count())
+        return pairs.limit(0)
+
+    monkeypatch.setattr(module, step, counted)
+    for size in (500, 1_000):
+        query(spark, tables(**crowded_tables(size)))
+    assert 0 < compared[1] <= 2.5 * compared[0] and compared[1] < 100_000

@@ -8,7 +8,10 @@ import pytest
 
 from shelfwright.jobs import models
 from shelfwright.jobs.catalog import adopt_catalog
+from shelfwright.operators import search
+from shelfwright.operators.works import title_forms, work_forms
 from shelfwright.plans import curation, works
+from shelfwright.sources.tables import Tables
 from tests.support import (
     GUIDE,
     SHELF_IDS,
@@ -60,6 +63,23 @@ def test_a_place_name_ending_gives_the_region(spark, tables):
     assert rows(predictions, "title_key", "predicted_region")[:60] == list(enumerate(region for _, region in places))
 
 
+def test_short_place_names_authors_and_languages_tell_the_region_too(spark, tables):
+    kinds = [
+        ("Ruter i Norge", None, None, "Norge"),
+        ("Ruter i Nepal", None, None, "Asien"),
+        ("Ruter i Wallis", None, None, "Schweiz"),
+        ("Ruter i Tirol", None, None, "Østrig"),
+        ("Ruter", "Dal, Bo", None, "Sverige"),
+        ("Ruter", None, "Fransk", "Frankrig"),
+    ] * 20
+    titles = [
+        title_row(key, title, author, category=GUIDE, sprog=language, land=region)
+        for key, (title, author, language, region) in enumerate(kinds)
+    ]
+    predictions = curation.predict_missing_regions(spark, tables(legacy_titles=titles))
+    assert rows(predictions, "title_key", "predicted_region") == list(enumerate(region for *_, region in kinds))
+
+
 def test_subjects_give_the_shelf_of_books_that_have_none(spark, tables):
     kinds = [("Mystery stories", "3"), ("First aid", "4")] * 20
     unshelved = {1: None, 2: 999, 3: SHELF_IDS["2.21"]}
@@ -88,6 +108,16 @@ def test_matching_learns_to_forgive_typos_and_to_tell_namesakes_apart(spark, tab
     assert rows(works.learn_work_matching(spark, data), "title_key", "work_olid") == expected
 
 
+def test_the_matcher_sees_every_work_that_passes_a_threshold(spark, tables):
+    namesakes = [{"work_olid": f"OL{n:02}W", "title": "Vandringen", "authors": [invented_word(n)]} for n in range(12)]
+    titles = [title_row(1, "Vandring"), title_row(2, "Vandringen", None)]
+    given = Tables(spark, tables(legacy_titles=titles, works=namesakes))
+    asked, offered = title_forms(given.legacy_titles), work_forms(given.works)
+    assert rows(search.similarly_spelt_works(asked, offered)) == [(1, work["work_olid"]) for work in namesakes]
+    by_words = search.similarly_worded_works(asked, offered, min_score=0.01)
+    assert rows(by_words, "title_key", "work_olid") == [(2, work["work_olid"]) for work in namesakes]
+
+
 def test_held_out_labels_never_reach_the_model(spark, tables):
     others = [title_row(5, "Fjeld", category=GUIDE, land="Norge"), title_row(7, "Fjeld", category=GUIDE, land="?")]
     untrained = curation.predict_missing_regions(spark, tables(legacy_titles=others))
