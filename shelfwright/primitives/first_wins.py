@@ -40,13 +40,9 @@ def admit(claims: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
         pending = _still_open(queued.where(f"NOT ({_FREE})"), admitted[-1])
         waiting_before, waiting = waiting, pending.count()
         if waiting > max(task_claims, waiting_before / 2):
-            chained = number_rows_within(_with_chains(pending, task_claims), ["chain"], ["turn"], "place")
-            heads = chained.where(f"place <= {task_claims}").repartition("chain")
-            admitted.append(materialize(_walk(heads)))
-            pending = _still_open(chained.where(f"place > {task_claims}"), admitted[-1])
-            waiting = pending.count()
+            return union_all([*admitted, *_walk_slices(_sliced_chains(pending, task_claims))])
     if waiting:
-        admitted.append(materialize(_walk(pending.selectExpr("*", "0 AS chain").coalesce(1))))
+        admitted.append(materialize(_walk(pending.selectExpr("*", "0 AS chain").coalesce(1)).drop("chain")))
     return union_all(admitted)
 
 
@@ -79,6 +75,28 @@ def _with_chains(claims: DataFrame, task_edges: int) -> DataFrame:
     return lookup(claims.selectExpr("*", "xxhash64(key) AS node"), chains, "node").drop("node")
 
 
+def _sliced_chains(claims: DataFrame, task_claims: int) -> DataFrame:
+    """Add each claim's `chain`, its `slice` of that chain, and the last slice in which either of its keys `matters`."""
+    numbered = number_rows_within(_with_chains(claims, task_claims), ["chain"], ["turn"], "place")
+    sliced = materialize(numbered.selectExpr(*_CLAIM, "chain", f"(place - 1) div {task_claims} AS slice"))
+    last_use = sliced.selectExpr("explode(array(probe, key)) AS used", "slice").groupBy("used").agg(F.max("slice"))
+    for name in ("probe", "key"):
+        sliced = lookup(sliced, last_use.toDF(name, f"last_{name}"), name)
+    marked = sliced.selectExpr(*_CLAIM, "chain", "slice", "greatest(last_probe, last_key) AS matters")
+    # Stored in order, so that reading one slice skips the others.
+    return materialize(marked.sortWithinPartitions("slice"))
+
+
+def _walk_slices(sliced: DataFrame) -> Iterator[DataFrame]:
+    """The admitted claims of each slice in turn. Of the earlier ones, only those that still matter are carried on."""
+    carried = sliced.where("false")
+    for number in range(sliced.selectExpr("max(slice)").first()[0] + 1):
+        unblocked = mark_taken(sliced.where(f"slice = {number}"), carried).where(_FREE).select(*sliced.columns)
+        settled = materialize(_walk(unblocked.repartition("chain")).union(carried))
+        yield settled.where(f"slice = {number}").select(*_CLAIM)
+        carried = settled.where(f"matters > {number}")
+
+
 def _walk(claims: DataFrame) -> DataFrame:
     """Settle claims one by one within each `chain`, whose claims must all lie in the same partition."""
 
@@ -95,4 +113,4 @@ def _walk(claims: DataFrame) -> DataFrame:
                     held.update((key, probe) if holds_probe else (key,))
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    return claims.sortWithinPartitions("chain", "turn").mapInArrow(settle, claims.schema).select(*_CLAIM)
+    return claims.sortWithinPartitions("chain", "turn").mapInArrow(settle, claims.schema)
