@@ -4,21 +4,24 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from shelfwright.codes import STANDARD_CODES, CodeLists
 from shelfwright.jobs.catalog import adopt_catalog, backfill_isbns, init_catalog
 from shelfwright.jobs.imports import import_catalog
 from shelfwright.jobs.stocktake import replay_scans
 from shelfwright.sources.catalog import Catalog
 
 
-def maintain_catalog(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
+def maintain_catalog(
+    spark: SparkSession, input_dir: str, catalog_dir: str, *, codes: CodeLists = STANDARD_CODES
+) -> Catalog:
     """Set up the shelves, import, backfill ISBNs and replay the stock-take, with a version after each.
 
     Every version records which job made it. If the last cycle was stopped, this resumes it at its first
     unfinished job; otherwise it runs a new one.
     """
     jobs = [
-        partial(init_catalog, spark, catalog_dir),
-        partial(import_catalog, spark, input_dir, catalog_dir),
+        partial(init_catalog, spark, catalog_dir, codes=codes),
+        partial(import_catalog, spark, input_dir, catalog_dir, codes=codes),
         partial(backfill_isbns, spark, catalog_dir),
         partial(replay_scans, spark, input_dir, catalog_dir),
     ]

@@ -8,7 +8,7 @@ from shelfwright.operators import admission, legacy, manual, merging, quarantine
 from shelfwright.operators.books import append_books, to_book_rows
 from shelfwright.operators.merging import ProviderData
 from shelfwright.primitives.frames import union_all
-from shelfwright.primitives.scratch import materialize, scratch_scope
+from shelfwright.primitives.scratch import materialize, scratch_scope, side_by_side
 from shelfwright.schemas import RECORD_FIELDS
 from shelfwright.sources.catalog import BOOKS, ORIGINS, REJECTS, Catalog
 from shelfwright.sources.tables import Tables
@@ -19,12 +19,9 @@ AUDIT = Table("audit", partition_by=("bucket",))
 SUBMISSIONS = Table("submissions", format="json")
 
 
-def routed_records(
-    tables: Tables, editions: DataFrame | None = None, codes: CodeLists = STANDARD_CODES
-) -> DataFrame:
-    """The cleaned and routed legacy records of a folder, or just those of some `editions`."""
-    editions = tables.legacy_editions if editions is None else editions
-    return legacy.route_by_isbn(legacy.map_legacy_records(editions, tables.legacy_titles, codes))
+def routed_records(tables: Tables, codes: CodeLists = STANDARD_CODES) -> DataFrame:
+    """The cleaned and routed legacy records of a folder."""
+    return legacy.route_by_isbn(legacy.map_legacy_records(tables.legacy_editions, tables.legacy_titles, codes))
 
 
 def stored_answers(tables: Tables, providers: tuple[str, ...] = responses.PROVIDERS) -> DataFrame:
@@ -32,9 +29,17 @@ def stored_answers(tables: Tables, providers: tuple[str, ...] = responses.PROVID
     return materialize(responses.read_answers(tables.provider_responses, providers).drop("identifiers"))
 
 
-def provider_data(tables: Tables, answers: DataFrame) -> ProviderData:
-    """What the `answers` and the folder's works say about its legacy titles."""
-    return ProviderData.prepare(answers, tables.legacy_titles, tables.works, tables.work_editions)
+def provider_data(tables: Tables, answers: DataFrame, needed_by: DataFrame | None = None) -> ProviderData:
+    """What the `answers` and the folder's works say about its legacy titles, or about some stored records."""
+    return ProviderData.prepare(answers, tables.legacy_titles, tables.works, tables.work_editions, needed_by)
+
+
+def _unknown_records_and_answers(tables: Tables, books: DataFrame, codes: CodeLists) -> list[DataFrame]:
+    return side_by_side(
+        tables.spark,
+        lambda: materialize(admission.skip_known_books(routed_records(tables, codes), books)),
+        lambda: stored_answers(tables),
+    )
 
 
 def provider_rejects(tables: Tables, answers: DataFrame) -> DataFrame:
@@ -43,10 +48,10 @@ def provider_rejects(tables: Tables, answers: DataFrame) -> DataFrame:
 
 
 def commit_import(
-    catalog: Catalog, records: DataFrame, providers: ProviderData, rejects: DataFrame, step: Step | None
+    catalog: Catalog, unknown: DataFrame, providers: ProviderData, rejects: DataFrame, step: Step | None
 ) -> Catalog:
-    """Add the new books among `records`, with their `origins`, together with the `rejects`."""
-    added = admission.new_books(records, providers, catalog.books(), catalog.shelves())
+    """Add the new books among the `unknown` records, with their `origins`, together with the `rejects`."""
+    added = admission.new_books(unknown, providers, catalog.books(), catalog.shelves())
     tables = {BOOKS: to_book_rows(added), ORIGINS: added.to(ORIGINS.schema), REJECTS: rejects}
     return catalog.commit(append=tables, step=step)
 
@@ -68,11 +73,10 @@ def import_catalog(
     adopt_catalog(spark, input_dir, catalog_dir)
     tables, catalog = Tables(spark, input_dir), Catalog.existing(spark, catalog_dir)
     with scratch_scope(spark):
-        answers = stored_answers(tables)
+        unknown, answers = _unknown_records_and_answers(tables, catalog.books(), codes)
         unmapped = quarantine.legacy_rejects(tables.legacy_editions, tables.legacy_titles, catalog.shelves(), codes)
         rejects = unmapped.unionByName(provider_rejects(tables, answers))
-        records = routed_records(tables, codes=codes)
-        return commit_import(catalog, records, provider_data(tables, answers), rejects, step)
+        return commit_import(catalog, unknown, provider_data(tables, answers, unknown), rejects, step)
 
 
 def import_manual_entries(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
@@ -119,30 +123,36 @@ def map_provider_records(spark: SparkSession, input_dir: str, output_dir: str, p
         )
 
 
-def quarantine_records(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
+def quarantine_records(
+    spark: SparkSession, input_dir: str, output_dir: str, *, codes: CodeLists = STANDARD_CODES
+) -> VersionedFolder:
     """Write as `rejects` everything that an import of the folder could not map, without importing."""
     tables = Tables(spark, input_dir)
     rejects = [
-        quarantine.legacy_rejects(tables.legacy_editions, tables.legacy_titles, tables.shelves),
+        quarantine.legacy_rejects(tables.legacy_editions, tables.legacy_titles, tables.shelves, codes),
         provider_rejects(tables, responses.read_answers(tables.provider_responses)),
     ]
     return VersionedFolder(spark, output_dir).commit(replace={REJECTS: union_all(rejects)})
 
 
-def write_import_audit(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
+def write_import_audit(
+    spark: SparkSession, input_dir: str, output_dir: str, *, codes: CodeLists = STANDARD_CODES
+) -> VersionedFolder:
     """Write the `audit` of the records that an import would enrich, one subfolder per bucket."""
     tables = Tables(spark, input_dir)
     with scratch_scope(spark):
-        records = admission.skip_known_books(routed_records(tables), tables.books)
-        enriched = merging.enrich(records, provider_data(tables, stored_answers(tables)))
+        unknown, answers = _unknown_records_and_answers(tables, tables.books, codes)
+        enriched = merging.enrich(unknown, provider_data(tables, answers, unknown))
         return VersionedFolder(spark, output_dir).commit(replace={AUDIT: upstream.import_audit(enriched)})
 
 
-def write_submissions(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
+def write_submissions(
+    spark: SparkSession, input_dir: str, output_dir: str, *, codes: CodeLists = STANDARD_CODES
+) -> VersionedFolder:
     """Write the `submissions` for Open Library as one JSON object per line. Nothing is sent."""
     tables = Tables(spark, input_dir)
     with scratch_scope(spark):
         answers = stored_answers(tables)
-        enriched = merging.enrich(routed_records(tables), provider_data(tables, answers))
+        enriched = merging.enrich(routed_records(tables, codes), provider_data(tables, answers))
         feed = upstream.build_submissions(enriched, answers)
         return VersionedFolder(spark, output_dir).commit(replace={SUBMISSIONS: feed})

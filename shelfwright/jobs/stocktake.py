@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.books import to_book_rows
 from shelfwright.operators.responses import read_answers
-from shelfwright.primitives.scratch import scratch_scope
+from shelfwright.primitives.scratch import materialize, scratch_scope
 from shelfwright.sources.catalog import BOOKS, REGISTER, Catalog, rewritten
 from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Step, Table
@@ -29,12 +29,14 @@ def replay_scans(
     books, shelves = catalog.books(), catalog.shelves()
     replace: dict[Table, DataFrame | None] = {}
     with scratch_scope(spark):
-        if update_books:
-            replace |= rewritten(scans.apply_scan_decisions(labelled, books, shelves))
         if update_register:
-            followed = sessions.follow_sessions(sessions.session_events(labelled, books, shelves))
-            changes = register.propose_changes(followed)
+            log = materialize(scans.resolve_log(labelled, books, shelves))
+            changes = register.propose_changes(sessions.follow_sessions(sessions.open_sessions(log)))
             replace[REGISTER] = register.update_unknown_register(changes, catalog.register())
+            if update_books:
+                replace |= rewritten(scans.apply_resolved_scans(log, books))
+        elif update_books:
+            replace |= rewritten(scans.apply_scan_decisions(labelled, books, shelves))
         return catalog.commit(replace=replace, step=step)
 
 

@@ -8,7 +8,7 @@ from shelfwright.operators.books import assign_ids
 from shelfwright.operators.merging import SOURCES, ProviderData, enrich
 from shelfwright.operators.shelves import resolve_locations
 from shelfwright.primitives import first_wins
-from shelfwright.primitives.frames import lookup
+from shelfwright.primitives.frames import lookup, narrow
 from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import RECORD_KEY
 
@@ -21,7 +21,8 @@ def mark_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
     Also adds the `probe`, the key by which this was tested.
     """
     probe = F.when(F.expr("route = 'isbn'"), _isbn_key()).otherwise(text.book_key())
-    return _mark_stored(records.withColumn("probe", probe), books, "probe", "known")
+    stored = books.select(F.explode(F.array(_isbn_key(), text.book_key())).alias("probe"))
+    return _mark_stored(records.withColumn("probe", probe), stored, "known")
 
 
 def skip_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
@@ -29,12 +30,19 @@ def skip_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
     return mark_known_books(records, books).where("NOT known").drop("known")
 
 
-def new_books(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
+def books_like(books: DataFrame, records: DataFrame) -> DataFrame:
+    """The keys of the books that could make one of a few stored `records` known, found without a shuffle."""
+    keys = books.select("isbn", text.or_empty("title").alias("title"), "authors")
+    return narrow(keys, records.where("route = 'isbn'"), "isbn").unionByName(narrow(keys, records, "title"))
+
+
+def new_books(unknown: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
     """The merged records that an import adds, with their `source`, their `location` and their new `id`.
 
-    Admission and numbering work on keys alone; the whole records are joined back once at the end.
+    `unknown` is what `skip_known_books` leaves. Admission and numbering work on keys alone; the whole records are
+    joined back once at the end.
     """
-    candidates = materialize(_candidates(records, providers, books, shelves))
+    candidates = materialize(_candidates(unknown, providers, shelves))
     claims = _claims(candidates, books).where(_ELIGIBLE)
     ids = assign_ids(first_wins.admit(claims).select("turn.*"), RECORD_KEY, books)
     return candidates.join(ids, list(RECORD_KEY))
@@ -42,7 +50,9 @@ def new_books(records: DataFrame, providers: ProviderData, books: DataFrame, she
 
 def dedupe_first_wins(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
     """The `outcome` of each record in an import: known, unknown_shelf, duplicate or inserted."""
-    claims = materialize(_claims(_candidates(records, providers, books, shelves), books))
+    candidates = _candidates(skip_known_books(records, books), providers, shelves)
+    keys = materialize(candidates.select(*RECORD_KEY, "route", "probe", "title", "authors", "location"))
+    claims = materialize(_claims(keys, books))
     outcome = """CASE
         WHEN probe_taken THEN 'known'
         WHEN location IS NULL THEN 'unknown_shelf'
@@ -54,10 +64,9 @@ def dedupe_first_wins(records: DataFrame, providers: ProviderData, books: DataFr
     return decided.selectExpr("turn.*", outcome).unionByName(skipped)
 
 
-def _candidates(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
+def _candidates(unknown: DataFrame, providers: ProviderData, shelves: DataFrame) -> DataFrame:
     """The records that are not stored yet, merged and shelved."""
-    merged = enrich(skip_known_books(records, books), providers)
-    return resolve_locations(merged, shelves).drop(*SOURCES, "work_olid", "shelf_label")
+    return resolve_locations(enrich(unknown, providers), shelves).drop(*SOURCES, "work_olid", "shelf_label")
 
 
 def _claims(candidates: DataFrame, books: DataFrame) -> DataFrame:
@@ -65,12 +74,12 @@ def _claims(candidates: DataFrame, books: DataFrame) -> DataFrame:
     claims = candidates.withColumn("key", text.book_key()).selectExpr(
         f"struct({', '.join(RECORD_KEY)}) AS turn", "probe", "key", "route = 'isbn' AS holds_probe", "location"
     )
-    return _mark_stored(claims, books, "key", "key_stored")
+    stored = lookup(books.select(text.book_key().alias("key")), claims.select("key").distinct(), "key", "left_semi")
+    return _mark_stored(claims, stored, "key_stored")
 
 
-def _mark_stored(rows: DataFrame, books: DataFrame, key: str, flag: str) -> DataFrame:
-    stored = books.select(F.explode(F.array(_isbn_key(), text.book_key())).alias(key)).distinct()
-    return lookup(rows, stored.selectExpr("*", f"true AS {flag}"), key).fillna(False, [flag])
+def _mark_stored(rows: DataFrame, stored: DataFrame, flag: str) -> DataFrame:
+    return lookup(rows, stored.distinct().selectExpr("*", f"true AS {flag}"), stored.columns).fillna(False, [flag])
 
 
 def _isbn_key() -> Column:

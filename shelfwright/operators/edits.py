@@ -6,20 +6,33 @@ from pyspark.sql import functions as F
 from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.ordering import look_back, number_rows_within
 from shelfwright.primitives.scratch import materialize
-from shelfwright.schemas import EDITABLE_COLUMNS
+from shelfwright.schemas import BOOKS, EDITABLE_COLUMNS
+
+EDIT_IDS = (*(f"{name}_set_by" for name in EDITABLE_COLUMNS), "last_edit_id")
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
     """One row per edited book `id`: each column's last set value, and `last_edit_id`.
 
-    Repeated and late edits do not change the result, so this works on a stream as well.
+    Each column has a `_set_by` with the id of the edit that set it. Repeats and the order of the rows do not matter.
     """
     return edits.groupBy(F.expr("book_id AS id")).agg(
-        *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, edit_id)) AS {name}") for name in EDITABLE_COLUMNS),
+        *(F.expr(f"max_by({name}, nvl2({name}, edit_id, NULL)) AS {name}") for name in EDITABLE_COLUMNS),
+        *(F.expr(f"max(nvl2({name}, edit_id, NULL)) AS {name}_set_by") for name in EDITABLE_COLUMNS),
         F.expr("max(edit_id) AS last_edit_id"),
     )
 
 
+def newer_edits(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """`latest_edits` without the values that an edit already `applied` supersedes, and with the highest `EDIT_IDS`."""
+    before = applied.selectExpr("id", f"struct({', '.join(EDIT_IDS)}) AS before")
+    return latest.join(before, "id", "left").selectExpr(
+        "id",
+        *(f"if({name}_set_by <= before.{name}_set_by, NULL, {name}) AS {name}" for name in EDITABLE_COLUMNS),
+        *(f"greatest({name}, before.{name}) AS {name}" for name in EDIT_IDS),
+    )
+
+
 def apply_changes(books: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite books with the non-null values of `changes`, one row per `id`; its other columns are added."""
     changed = [name for name in changes.columns if name != "id" and name in books.columns]
@@ -34,7 +47,32 @@ def apply_changes(books: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_updates(books: DataFrame, edits: DataFrame) -> DataFrame:
     """The books after a batch of edits, the highest edit id winning, with the number of `edits` of each."""
     counts = edits.groupBy(F.expr("book_id AS id")).agg(F.expr("count(DISTINCT edit_id) AS edits"))
-    return apply_changes(books, latest_edits(edits).join(counts, "id")).fillna(0, ["edits"])
+    return apply_changes(books, latest_edits(edits).drop(*EDIT_IDS).join(counts, "id")).fillna(0, ["edits"])
+
+
+def apply_change_set(books: DataFrame, changes: DataFrame) -> DataFrame:
+    """The books after the inserts, deletes and updates that `diff_catalogs` lists, with their number of `conflicts`.
+
+    An insert replaces a book with its id, and an update sets its column, even to null, whatever the book holds there.
+    It is a conflict if that was neither the old value nor the new one. An update for a missing book does nothing.
+    """
+    per_book = changes.groupBy("id").agg(
+        F.expr("max(change) AS change"),
+        F.expr("map_from_entries(collect_set((field, (old_value, new_value)))) AS cells"),
+    )
+    values, conflicts = [], []
+    for field in (field for field in BOOKS if field.name != "id"):
+        name, cell = field.name, f"cells['{field.name}']"
+        new_value = f"CAST({cell}.new_value AS {field.dataType.simpleString()})"
+        values.append(f"if(change = 'insert' OR {cell} IS NOT NULL, {new_value}, {name}) AS {name}")
+        is_expected = f"string({name}) <=> {cell}.old_value OR string({name}) <=> {cell}.new_value"
+        conflicts.append(f"if({cell} IS NULL OR {is_expected}, 0, 1)")
+    return (
+        books.selectExpr("*", "true AS stored")
+        .join(per_book, "id", "full")
+        .where("change = 'insert' OR (stored AND NOT change <=> 'delete')")
+        .selectExpr("id", *values, f"if(change = 'update', {' + '.join(conflicts)}, 0) AS conflicts")
+    )
 
 
 def book_shelf_history(books: DataFrame, edits: DataFrame) -> DataFrame:

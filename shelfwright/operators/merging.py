@@ -14,7 +14,8 @@ from shelfwright.functions import text
 from shelfwright.operators.legacy import LEGACY_FIELDS
 from shelfwright.operators.responses import PROVIDERS, records_by_isbn
 from shelfwright.operators.works import expand_work_editions, fold_editions, match_works
-from shelfwright.primitives.frames import lookup, union_all
+from shelfwright.primitives.frames import lookup, narrow, union_all
+from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import RECORD_FIELDS, RECORD_KEY, RECORD_STRUCT
 
 SOURCES = (*PROVIDERS, "legacy")
@@ -33,9 +34,27 @@ class ProviderData:
     records: DataFrame
 
     @classmethod
-    def prepare(cls, answers: DataFrame, titles: DataFrame, works: DataFrame, editions: DataFrame) -> Self:
-        """Match the legacy titles to works, fold the editions of each work, and index the ISBN answers."""
-        by_isbn = records_by_isbn(answers).selectExpr(
+    def prepare(
+        cls,
+        answers: DataFrame,
+        titles: DataFrame,
+        works: DataFrame,
+        editions: DataFrame,
+        needed_by: DataFrame | None = None,
+    ) -> Self:
+        """Match the legacy titles to works, fold the editions of each work, and index the ISBN answers.
+
+        Given stored routed records as `needed_by`, do so only for their titles, works and ISBNs.
+        """
+        if needed_by is None:
+            matches = _matched_works(titles, works)
+            isbn_answers = answers
+        else:
+            searched = narrow(titles, needed_by.where("route = 'search'"), "title_key")
+            matches = materialize(_matched_works(searched, works))
+            works, editions = narrow(works, matches, "work_olid"), narrow(editions, matches, "work_olid")
+            isbn_answers = narrow(answers, needed_by.selectExpr("isbn AS lookup_key"), "lookup_key")
+        by_isbn = records_by_isbn(isbn_answers).selectExpr(
             "'isbn' AS route", "isbn AS provider_key", "openlibrary", "google"
         )
         by_work = fold_editions(expand_work_editions(works, editions), answers).selectExpr(
@@ -43,9 +62,18 @@ class ProviderData:
             "work_olid AS provider_key",
             f"{RECORD_STRUCT} AS openlibrary",
         )
-        matches = match_works(titles, works).where("work_olid IS NOT NULL").select("title_key", "work_olid")
         return cls(matches, union_all([by_isbn, by_work]))
 
+    def narrowed_to(self, records: DataFrame) -> Self:
+        """The part that the stored routed `records` need."""
+        matches = narrow(self.work_matches, records, "title_key")
+        keys = records.selectExpr("isbn AS provider_key").union(matches.select("work_olid"))
+        return type(self)(matches, narrow(self.records, keys, "provider_key"))
+
+
+def _matched_works(titles: DataFrame, works: DataFrame) -> DataFrame:
+    return match_works(titles, works).where("work_olid IS NOT NULL").select("title_key", "work_olid")
+
 
 def attach_sources(records: DataFrame, providers: ProviderData) -> DataFrame:
     """Give routed legacy records their `work_olid` and the structs `openlibrary`, `google` and `legacy`.

@@ -46,11 +46,21 @@ def with_answered_shelf(events: DataFrame, shelves: DataFrame) -> DataFrame:
 
 
 def decide_books(scans: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per `book_id` among matched scans: the last `in_lib` and `location` set, and the `_seq` that set each.
+    """Per `book_id` among matched scans: the `in_lib` and `location` that they set, and the `_seq` that last set each.
 
-    `earlier` holds results of this function for other scans of the same books, which may lie before or after.
+    `earlier` holds those two `_seq` columns for other scans of the same books. A value is null unless it was set after
+    them, so neither a late or repeated scan nor one that answers another question restores an old value.
     """
-    return _last_decisions(union_all([_decisions(scans), earlier]), "book_id").drop("scans")
+    bounds = earlier.selectExpr("book_id", "in_lib_seq AS in_lib_since", "location_seq AS location_since")
+    columns = [
+        expression
+        for name in ("in_lib", "location")
+        for expression in (
+            f"if({name}_seq <= {name}_since, NULL, {name}) AS {name}",
+            f"greatest({name}_seq, {name}_since) AS {name}_seq",
+        )
+    ]
+    return _last_decisions(_decisions(scans), "book_id").join(bounds, "book_id", "left").selectExpr("book_id", *columns)
 
 
 def apply_scan_decisions(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
@@ -60,8 +70,16 @@ def apply_scan_decisions(labelled: DataFrame, books: DataFrame, shelves: DataFra
     """
     scans = with_answered_shelf(isbn_scans(labelled, "answer", "shelf"), shelves)
     per_isbn = _last_decisions(_decisions(scans), "isbn13")
-    per_book = _last_decisions(per_isbn.join(build_isbn_index(books), "isbn13"), "book_id")
-    changes = per_book.selectExpr("book_id AS id", "in_lib", "location", "scans")
+    return _apply_decisions(per_isbn.join(build_isbn_index(books), "isbn13"), books)
+
+
+def apply_resolved_scans(resolved: DataFrame, books: DataFrame) -> DataFrame:
+    """`apply_scan_decisions` for a log that `resolve_log` has already prepared."""
+    return _apply_decisions(_decisions(resolved.where("book_id IS NOT NULL")), books)
+
+
+def _apply_decisions(decisions: DataFrame, books: DataFrame) -> DataFrame:
+    changes = _last_decisions(decisions, "book_id").selectExpr("book_id AS id", "in_lib", "location", "scans")
     return apply_changes(books, changes).fillna(0, ["scans"])
 
 
@@ -90,3 +108,9 @@ def _last_decisions(decisions: DataFrame, key: str) -> DataFrame:
 def resolve_events(labelled: DataFrame, index: DataFrame, shelves: DataFrame) -> DataFrame:
     """Add the `book_id` that a scan leads to and the `answered_shelf`."""
     return with_answered_shelf(lookup(labelled, index, "isbn13"), shelves)
+
+
+def resolve_log(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The commands and ISBN scans of a whole log, resolved and once each, with just the columns that they act by."""
+    resolved = resolve_events(labelled.where("kind <> 'invalid'"), build_isbn_index(books), shelves)
+    return resolved.select("seq", "session_id", "kind", "isbn13", "book_id", "answer", "answered_shelf").distinct()

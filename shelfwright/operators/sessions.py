@@ -1,14 +1,13 @@
 """Scanner sessions: the current shelf, batch mode and last unknown ISBN that carry over from line to line.
 
-A stored log is followed in one go. A stream is followed batch by batch, with `close_sessions` after each batch
-and `open_sessions` before the next.
+A stored log is followed in one go. A stream is followed batch by batch: `resume_sessions` takes each session up again
+just before its earliest new event, however late that has arrived.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.isbns import build_isbn_index
-from shelfwright.operators.scans import IS_COMMAND, resolve_events
+from shelfwright.operators.scans import IS_COMMAND, resolve_log
 from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.ordering import look_back
 from shelfwright.primitives.scratch import materialize
@@ -24,9 +23,12 @@ _NEW_TARGET = f"if({IS_UNKNOWN_SCAN}, bigint(isbn13), NULL)"
 
 def session_events(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
     """The commands and unknown scans of a whole log, once each, ready for `follow_sessions`."""
-    resolved = resolve_events(labelled.where("kind <> 'invalid'"), build_isbn_index(books), shelves)
-    events = resolved.where(AFFECTS_SESSION).select("seq", "session_id", "kind", "isbn13", "book_id", "answered_shelf")
-    return materialize(events.distinct()).selectExpr(
+    return open_sessions(materialize(resolve_log(labelled, books, shelves).where(AFFECTS_SESSION)))
+
+
+def open_sessions(resolved: DataFrame) -> DataFrame:
+    """Add the state in which every session starts, as `opening_` columns."""
+    return resolved.selectExpr(
         "*",
         "false AS opening_batch_mode",
         "CAST(NULL AS bigint) AS opening_shelf",
@@ -65,32 +67,25 @@ def follow_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def close_sessions(events: DataFrame) -> DataFrame:
-    """The state of each session after the resolved `events`, with the `last_seq` that affected it."""
-
-    def latest(value: str) -> str:
-        return f"max_by({value}, seq) FILTER (WHERE {value} IS NOT NULL)"
-
-    return (
-        events.where(AFFECTS_SESSION)
-        .groupBy("session_id", "opening_batch_mode", "opening_shelf", "opening_target")
-        .agg(
-            F.expr("opening_batch_mode <> (count_if(kind = 'batch') % 2 = 1) AS batch_mode"),
-            F.expr(f"coalesce({latest(_NEW_SHELF)}, opening_shelf) AS current_shelf"),
-            F.expr(f"coalesce(string({latest(_NEW_TARGET)}), opening_target) AS target_isbn13"),
-            F.expr("max(seq) AS last_seq"),
-        )
-        .drop("opening_batch_mode", "opening_shelf", "opening_target")
-    )
-
+def resume_sessions(arrived: DataFrame, followed: DataFrame) -> DataFrame:
+    """What `follow_sessions` must go through for some resolved events, given its results for earlier arrivals.
 
-def open_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the state in which `close_sessions` left each event's session, as `opening_` columns."""
-    openings = sessions.selectExpr(
-        "session_id",
-        "batch_mode AS opening_batch_mode",
-        "current_shelf AS opening_shelf",
-        "target_isbn13 AS opening_target",
-        "last_seq AS opening_seq",
+    That is the events that are new, and the followed ones that come after a new one of their session. The `opening_`
+    columns hold the state after the session's last event before them all.
+    """
+    event = ["seq", "session_id", "kind", "isbn13", "answered_shelf"]
+    new = arrived.where(AFFECTS_SESSION).select(*event).join(followed, ["session_id", "seq"], "left_anti")
+    history = lookup(followed, new.groupBy("session_id").agg(F.expr("min(seq) AS resumed_at")), "session_id", "inner")
+    state_after = """struct(
+        batch_mode <> (kind = 'batch') AS opening_batch_mode,
+        current_shelf AS opening_shelf,
+        coalesce(isbn13, target_isbn13) AS opening_target)"""
+    openings = (
+        history.where("seq < resumed_at")
+        .groupBy("session_id")
+        .agg(F.expr(f"max_by({state_after}, seq) AS state"))
+        .select("session_id", "state.*")
     )
-    return lookup(events, openings, "session_id").fillna(False, ["opening_batch_mode"])
+    events = new.unionByName(history.where("seq > resumed_at").select(*event))
+    opened = lookup(events, openings, "session_id").fillna(False, ["opening_batch_mode"])
+    return opened.selectExpr("*", "CAST(NULL AS bigint) AS book_id")

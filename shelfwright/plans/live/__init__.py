@@ -13,10 +13,9 @@ from shelfwright.streaming.replay import replay_in_order
 
 
 def stream_stocktake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every book and every uncatalogued ISBN as the live stock-take leaves them."""
-    feed, catalog_dir, state = trial_folder(spark), trial_catalog(spark, data_dir), trial_folder(spark)
-    log = Tables(spark, data_dir).scan_events
-    replay_in_order(log, "seq", feed, lambda: stocktake.run_stocktake(spark, feed, catalog_dir, state))
+    """Every book and every uncatalogued ISBN as the live stock-take leaves them, fed the events as they landed."""
+    scans, catalog_dir = Tables(spark, data_dir).paths("scan_events"), trial_catalog(spark, data_dir)
+    stocktake.run_stocktake(spark, scans, catalog_dir, trial_folder(spark)).awaitTermination()
     catalog = Catalog(spark, catalog_dir)
     books = catalog.books().selectExpr("'book' AS kind", "string(id) AS ref", "location", "in_lib")
     unknown = catalog.register().selectExpr("'unknown' AS kind", "isbn13 AS ref", "location")
@@ -25,10 +24,9 @@ def stream_stocktake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_unknown_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes to the register of uncatalogued ISBNs that the sessions propose as they go."""
-    feed, catalog_dir, state = trial_folder(spark), trial_catalog(spark, data_dir), trial_folder(spark)
-    log = Tables(spark, data_dir).scan_events
-    replay_in_order(log, "seq", feed, lambda: stocktake.track_unknown_scans(spark, feed, catalog_dir, state))
-    return VersionedFolder(spark, state).read(stocktake.REGISTER_CHANGES)
+    scans, state = Tables(spark, data_dir).paths("scan_events"), trial_folder(spark)
+    stocktake.track_unknown_scans(spark, scans, trial_catalog(spark, data_dir), state).awaitTermination()
+    return VersionedFolder(spark, state).read(stocktake.REGISTER_CHANGES).where(stocktake.IS_STANDING)
 
 
 def stream_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Joins and projections that keep their plan efficient on large, skewed tables."""
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Up to this many keys are handed to a scan as a filter.
+FEW_KEYS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very common, to a `table` with one row per key.
@@ -29,6 +33,19 @@ def narrow(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.select(key).distinct(), key, "left_semi")
 
 
+def keys_of(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that does the same as `narrow`, but does not even scan the rest if `rows` has only `FEW_KEYS`.
+
+    Those become a filter, by which Parquet skips all other pages of a table that is stored in the order of the key.
+    """
+    keys = [value for (value,) in rows.select(key).dropna().distinct().limit(FEW_KEYS + 1).collect()]
+    if len(keys) > FEW_KEYS:
+        return lambda table: narrow(table, rows, key)
+    # A list of equalities, because for `IN` Parquet reads every page between the lowest and the highest value.
+    is_wanted = reduce(operator.or_, (F.col(key) == value for value in keys), F.lit(False))
+    return lambda table: table.where(is_wanted)
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly new columns that later filters and joins reuse.
 

@@ -27,9 +27,7 @@ BOOK_CHANGES = Table(
 
 # The register as taken over, with ISBNs as they were typed, and as kept from the first stock-take on.
 UNKNOWN_ISBNS = Table("unknown_isbns", schemas.UNKNOWN_ISBNS)
-REGISTER = Table(
-    "register", struct_of(isbn13=TEXT, location=LONG, set_by_seq=LONG), key=("isbn13",), sparse=True
-)
+REGISTER = Table("register", struct_of(isbn13=TEXT, location=LONG, set_by_seq=LONG), key=("isbn13",))
 
 
 class Catalog(VersionedFolder):

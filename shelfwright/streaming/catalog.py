@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwright.codes import STANDARD_CODES, CodeLists
 from shelfwright.jobs import imports
-from shelfwright.operators import quarantine
-from shelfwright.operators.edits import latest_edits
+from shelfwright.operators import admission, legacy, quarantine
+from shelfwright.operators.edits import EDIT_IDS, latest_edits, newer_edits
 from shelfwright.operators.merging import ProviderData
+from shelfwright.primitives.frames import keys_of, narrow
 from shelfwright.primitives.scratch import materialize, scratch_scope
 from shelfwright.schemas import BOOK_EDITS, LEGACY_EDITIONS, LONG, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, BOOKS, REJECTS, Catalog
@@ -14,7 +16,7 @@ from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Step, Table, VersionedFolder
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace, commit_batches, read_feeds
 
-LAST_EDITS = Table("last_edits", struct_of(id=LONG, last_edit_id=LONG), key=("id",))
+LAST_EDITS = Table("last_edits", struct_of(id=LONG, **dict.fromkeys(EDIT_IDS, LONG)), key=("id",))
 WORK_MATCHES = Table("work_matches")
 PROVIDER_RECORDS = Table("provider_records")
 
@@ -22,20 +24,32 @@ PROVIDER_RECORDS = Table("provider_records")
 def follow_edits(
     spark: SparkSession, feeds: Feeds, catalog_dir: str, state_dir: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
-    """Merge edits into the catalogue as they arrive. A late edit only sets what no newer one has set."""
+    """Merge edits into the catalogue as they arrive. A late edit only sets what no newer one has set.
+
+    A batch writes only the values that its own edits set, so it never undoes the work of another job.
+    """
     catalog = Catalog.existing(spark, catalog_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:
-        changes = materialize(batch, reader=spark).join(catalog.read(BOOKS).select("id"), "id")
-        tables = {BOOK_CHANGES: changes.drop("last_edit_id"), LAST_EDITS: changes.to(LAST_EDITS.schema)}
+        latest = materialize(latest_edits(batch), reader=spark)
+        of_these = keys_of(latest, "id")
+        stored = latest.join(of_these(catalog.read(BOOKS)), "id", "left_semi")
+        changes = newer_edits(stored, of_these(catalog.read(LAST_EDITS)))
+        tables = {BOOK_CHANGES: changes.drop(*EDIT_IDS), LAST_EDITS: changes.to(LAST_EDITS.schema)}
         catalog.commit(append=tables, step=step)
 
-    changed_books = latest_edits(read_feeds(spark, feeds, BOOK_EDITS, pace))
-    return commit_batches(changed_books, state_dir, catalog, commit, pace)
+    return commit_batches(read_feeds(spark, feeds, BOOK_EDITS, pace), state_dir, catalog, commit, pace)
 
 
 def follow_editions(
-    spark: SparkSession, feeds: Feeds, input_dir: str, catalog_dir: str, state_dir: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    feeds: Feeds,
+    input_dir: str,
+    catalog_dir: str,
+    state_dir: str,
+    pace: Pace = DRAIN,
+    *,
+    codes: CodeLists = STANDARD_CODES,
 ) -> StreamingQuery:
     """Import legacy editions batch by batch as they land, recording in `origins` where each book came from.
 
@@ -54,7 +68,10 @@ def follow_editions(
 
     def commit(batch: DataFrame, step: Step) -> None:
         editions = materialize(batch.distinct(), reader=spark)
-        rejects = quarantine.legacy_rejects(editions, tables.legacy_titles, catalog.shelves())
-        imports.commit_import(catalog, imports.routed_records(tables, editions), providers, rejects, step)
+        titles = materialize(narrow(tables.legacy_titles, editions, "titel"))
+        records = materialize(legacy.route_by_isbn(legacy.map_legacy_records(editions, titles, codes)))
+        unknown = admission.skip_known_books(records, admission.books_like(catalog.books(), records))
+        rejects = quarantine.legacy_rejects(editions, titles, catalog.shelves(), codes)
+        imports.commit_import(catalog, unknown, providers.narrowed_to(records), rejects, step)
 
     return commit_batches(read_feeds(spark, feeds, LEGACY_EDITIONS, pace), state_dir, catalog, commit, pace)

@@ -63,8 +63,7 @@ def labelled_events(spark: SparkSession, state_dir: str) -> DataFrame:
 def monitor_scan_rates(spark: SparkSession, feeds: Feeds, state_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep `scan_rates`: lines, ISBNs and misreads per feed and UTC hour of the device clock."""
     rates = (
-        _distinct_events(spark, feeds, pace, "seq", "scanned_at", "feed", "kind")
-        .where("scanned_at IS NOT NULL")
+        _distinct_events(spark, feeds, pace, "seq", "scanned_at", "feed", "kind", needing="scanned_at")
         .groupBy(clock.utc_hour("scanned_at").alias("hour_start"), "feed")
         .agg(
             F.expr("count(*) AS lines"),
@@ -103,7 +102,7 @@ def monitor_shelf_progress(
         figures = _add_up(state.read(SHELF_PROGRESS), per_book, new.selectExpr("location", "1L AS seen"))
         state.commit(replace={SHELF_PROGRESS: figures}, append={SEEN_BOOKS: new.select("book_id")}, step=step)
 
-    events = _distinct_events(spark, feeds, pace, "seq", "isbn13")
+    events = _distinct_events(spark, feeds, pace, "seq", "isbn13", needing="isbn13")
     return runner.commit_batches(events, state_dir, state, commit, pace)
 
 
@@ -116,7 +115,7 @@ def identify_unknown_scans(
     and a much-scanned, much-requested ISBN costs no more state than any other.
     """
     state = indexed_state(Catalog.existing(spark, catalog_dir), state_dir)
-    sightings = _distinct_events(spark, feeds, pace, "seq", "isbn13")
+    sightings = _distinct_events(spark, feeds, pace, "seq", "isbn13", needing="isbn13")
     responses = normalize_key_types(runner.read_feeds(spark, response_feeds, PROVIDER_RESPONSES, pace))
     answers = with_isbn13(parse_answers(responses.where("status = 200 AND key_type = 'ISBN'")), "lookup_key")
     records = answers.selectExpr(
@@ -142,9 +141,10 @@ def identify_unknown_scans(
     return runner.commit_batches(evidence, state_dir, state, commit, pace)
 
 
-def _distinct_events(spark: SparkSession, feeds: Feeds, pace: Pace, *columns: str) -> DataFrame:
+def _distinct_events(spark: SparkSession, feeds: Feeds, pace: Pace, *columns: str, needing: str = "seq") -> DataFrame:
+    """Each event once. Those without the value that a job is `needing` are dropped before they are remembered."""
     events = label_events(runner.read_feeds(spark, feeds, SCAN_EVENTS, pace))
-    return events.select(*columns).dropDuplicates(["seq"])
+    return events.where(F.isnotnull(needing)).select(*columns).dropDuplicates(["seq"])
 
 
 def _add_up(*tallies: DataFrame) -> DataFrame:

@@ -19,10 +19,14 @@ Feeds = str | Sequence[str]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a job takes in files. Without an `interval` it handles what has landed and then stops."""
+    """How a job takes in files. Without an `interval` it handles what has landed and then stops.
+
+    A batch has at most `files_per_batch` files or else about `bytes_per_batch`, so a backlog is committed in parts.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 16 << 30
 
 
 DRAIN = Pace()
@@ -35,6 +39,8 @@ def read_feeds(spark: SparkSession, feeds: Feeds, schema: StructType, pace: Pace
         reader = spark.readStream.schema(schema)
         if pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so name the one file by a pattern.
             folder, _, name = files.qualify(spark, path).rpartition("/")

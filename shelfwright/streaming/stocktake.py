@@ -1,47 +1,59 @@
-"""The live stock-take.
+"""The live stock-take. Every event takes effect at its place in `seq` order, however late or often it arrives.
 
-Session state lives in a table of one row per session, and each batch runs the same sliced windows as a
-replay of a stored log. A stateful function per session would put all of a busy session in one task.
+An answer about a stored book counts if no later one has set the same column. Commands and unknown scans depend on their
+session, so they are kept with the state that each found. A late one makes the job follow its session again from there,
+and settle again just the ISBNs for which something changed.
 
-Answers about stored books count by their `seq`, however late or often they arrive. Commands and unknown scans
-depend on their session's state, so they may come in any order within a batch but must not go backwards between
-batches: one that is not after the last such event of its session is a repeat or came too late, and is set aside.
+The state lives in tables, and each batch runs the same sliced windows as a replay of a stored log. A stateful function
+per session would put all of a busy session in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
 
 from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.isbns import build_isbn_index
-from shelfwright.primitives.frames import narrow
+from shelfwright.primitives.frames import keys_of
 from shelfwright.primitives.scratch import materialize, side_by_side
-from shelfwright.schemas import FLAG, INT, LONG, SCAN_EVENTS, TEXT, struct_of
+from shelfwright.schemas import FLAG, LONG, SCAN_EVENTS, TEXT, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, REGISTER, Catalog
 from shelfwright.sources.versions import Step, Table, VersionedFolder
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace, commit_batches, read_feeds
 
 ISBN_INDEX = Table("isbn_index")
-SESSIONS = Table(
-    "sessions",
-    struct_of(session_id=LONG, batch_mode=FLAG, current_shelf=LONG, target_isbn13=TEXT, last_seq=LONG),
-    key=("session_id",),
-)
-DECISIONS = Table(
-    "decisions",
-    struct_of(book_id=LONG, in_lib=INT, location=LONG, in_lib_seq=LONG, location_seq=LONG),
-    key=("book_id",),
+SESSION_EVENTS = Table(
+    "session_events",
+    struct_of(
+        seq=LONG,
+        session_id=LONG,
+        kind=TEXT,
+        isbn13=TEXT,
+        answered_shelf=LONG,
+        batch_mode=FLAG,
+        current_shelf=LONG,
+        target_isbn13=TEXT,
+    ),
+    key=("session_id", "seq"),
 )
+DECISIONS = Table("decisions", struct_of(book_id=LONG, in_lib_seq=LONG, location_seq=LONG), key=("book_id",))
 SET_ASIDE = Table(
     "set_aside",
     struct_of(seq=LONG, session_id=LONG, reason=TEXT, payload=BinaryType(), answer=TEXT, answered_shelf=LONG),
     key=("seq",),
 )
+# A correction that a late scan has turned to another ISBN stays with its old one under the cause 'withdrawn'.
 REGISTER_CHANGES = Table(
-    "register_changes", struct_of(seq=LONG, session_id=LONG, isbn13=TEXT, location=LONG, cause=TEXT)
+    "register_changes",
+    struct_of(seq=LONG, session_id=LONG, isbn13=TEXT, location=LONG, cause=TEXT),
+    key=("isbn13", "seq"),
 )
+IS_STANDING = "cause <> 'withdrawn'"
 
-_IN_ORDER = "(opening_seq IS NULL OR seq > opening_seq)"
+# Per ISBN, its register entry before this stock-take, if it had one, and the entry that the stock-take last gave it.
+_ENTRY = struct_of(location=LONG, set_by_seq=LONG)
+SETTLED = Table("settled", struct_of(isbn13=TEXT, opening=_ENTRY, outcome=_ENTRY), key=("isbn13",))
 
 
 def run_stocktake(
@@ -49,8 +61,8 @@ def run_stocktake(
 ) -> StreamingQuery:
     """Mark scanned books kept, removed or moved, and register uncatalogued ISBNs, as the scans arrive.
 
-    A batch writes only the books and register entries that it touches. The catalogue is committed before
-    the sessions, so a stop between the two replays the batch from the same session state.
+    A batch writes only the values that it changes, so it never undoes the work of another job. They are committed with
+    the state first and copied to the catalogue from there, so a stop between the two loses and repeats nothing.
     """
     catalog = Catalog.existing(spark, catalog_dir)
     if not catalog.has(REGISTER):
@@ -58,17 +70,16 @@ def run_stocktake(
     state = indexed_state(catalog, state_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:
-        events = _resolve(batch, catalog, state)
-        matched = events.where("book_id IS NOT NULL")
-        decisions = scans.decide_books(matched, narrow(state.read(DECISIONS), matched, "book_id"))
-        _, next_state = side_by_side(
-            spark,
-            lambda: _update_catalog(catalog, events, decisions, step),
-            lambda: state.stage(append={DECISIONS: decisions, **_session_updates(events)}, step=step),
-        )
-        state.publish(next_state)
+        if not state.has_done(step):
+            events = _resolve(batch, catalog, state)
+            decisions, updates = side_by_side(spark, lambda: _decide(events, state), lambda: _follow(events, state))
+            settled = _settle(updates[REGISTER_CHANGES], catalog, state)
+            state.commit(append={DECISIONS: decisions, SETTLED: settled, **updates}, step=step)
+        books = state.last_written(DECISIONS).selectExpr("book_id AS id", "in_lib", "location")
+        entries = state.last_written(SETTLED).where("changed").select("isbn13", "outcome.*")
+        catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
 
-    return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, state, commit, pace)
+    return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, catalog, commit, pace)
 
 
 def track_unknown_scans(
@@ -79,9 +90,7 @@ def track_unknown_scans(
     state = indexed_state(catalog, state_dir)
 
     def commit(batch: DataFrame, step: Step) -> None:
-        events = _resolve(batch, catalog, state)
-        changes = register.propose_changes(sessions.follow_sessions(events.where(_IN_ORDER)))
-        state.commit(append={REGISTER_CHANGES: changes, **_session_updates(events)}, step=step)
+        state.commit(append=_follow(_resolve(batch, catalog, state), state), step=step)
 
     return commit_batches(read_feeds(spark, feeds, SCAN_EVENTS, pace), state_dir, state, commit, pace)
 
@@ -91,34 +100,59 @@ def indexed_state(catalog: Catalog, state_dir: str) -> VersionedFolder:
     state = VersionedFolder(catalog.spark, state_dir)
     step = Step(f"index of {catalog.root}", catalog.isbn_revision)
     if not state.has_done(step):
-        state.commit(replace={ISBN_INDEX: build_isbn_index(catalog.books())}, step=step)
+        state.commit(replace={ISBN_INDEX: build_isbn_index(catalog.books()).orderBy("isbn13")}, step=step)
     return state
 
 
-def _update_catalog(catalog: Catalog, events: DataFrame, decisions: DataFrame, step: Step) -> None:
-    if catalog.has_done(step):
-        return
-    changes = register.propose_changes(sessions.follow_sessions(events.where(_IN_ORDER)))
-    entries = register.settle_changes(changes, narrow(catalog.register(), events, "isbn13"))
-    books = decisions.selectExpr("book_id AS id", "in_lib", "location")
-    catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
-
-
 def _resolve(batch: DataFrame, catalog: Catalog, state: VersionedFolder) -> DataFrame:
-    """The batch's distinct events with their book, their answered shelf and their session's earlier state."""
+    """The batch's distinct events with their book and their answered shelf."""
     columns = ["seq", "session_id", "payload", "kind", "isbn13", "answer", "shelf"]
     labelled = materialize(scans.label_events(batch).select(*columns).distinct(), reader=state.spark)
-    index = narrow(state.read(ISBN_INDEX), labelled, "isbn13")
-    openings = narrow(state.read(SESSIONS), labelled, "session_id")
-    return materialize(sessions.open_sessions(scans.resolve_events(labelled, index, catalog.shelves()), openings))
-
-
-def _session_updates(events: DataFrame) -> dict[Table, DataFrame]:
-    reason = f"""CASE
-        WHEN kind = 'invalid' THEN 'invalid_line'
-        WHEN {sessions.AFFECTS_SESSION} AND NOT {_IN_ORDER} THEN 'repeated_or_late'
-    END AS reason"""
+    index = keys_of(labelled, "isbn13")(state.read(ISBN_INDEX))
+    return materialize(scans.resolve_events(labelled, index, catalog.shelves()))
+
+
+def _decide(events: DataFrame, state: VersionedFolder) -> DataFrame:
+    matched = events.where("book_id IS NOT NULL")
+    return scans.decide_books(matched, keys_of(matched, "book_id")(state.read(DECISIONS)))
+
+
+def _follow(events: DataFrame, state: VersionedFolder) -> dict[Table, DataFrame]:
+    """The session events that are new or followed again, the changes that these propose, and the invalid lines."""
+    history = keys_of(events, "session_id")(state.read(SESSION_EVENTS))
+    followed = materialize(sessions.follow_sessions(materialize(sessions.resume_sessions(events, history))))
+    changes = register.propose_changes(followed)
+    corrections = changes.where("cause = 'correction'").selectExpr("seq", "isbn13 AS new_target")
+    withdrawn = (
+        register.propose_changes(history.where("kind = 'c'"))
+        .join(corrections, "seq")
+        .where("isbn13 <> new_target")
+        .withColumn("cause", F.lit("withdrawn"))
+    )
+    invalid = events.where("kind = 'invalid'").selectExpr("*", "'invalid_line' AS reason")
     return {
-        SESSIONS: sessions.close_sessions(events.where(_IN_ORDER)),
-        SET_ASIDE: events.selectExpr("*", reason).where("reason IS NOT NULL").to(SET_ASIDE.schema),
+        SESSION_EVENTS: followed.to(SESSION_EVENTS.schema),
+        REGISTER_CHANGES: changes.unionByName(withdrawn.drop("new_target")),
+        SET_ASIDE: invalid.to(SET_ASIDE.schema),
     }
+
+
+def _settle(changes: DataFrame, catalog: Catalog, state: VersionedFolder) -> DataFrame:
+    """The rows of `settled` for the ISBNs of some new changes, noting those whose entry has `changed`.
+
+    An ISBN that has been catalogued in the meantime does not come back on the register.
+    """
+    of_these, entry = keys_of(changes, "isbn13"), F.struct(*_ENTRY.names)
+    earlier, registered = of_these(state.read(SETTLED)), of_these(catalog.register())
+    first_met = registered.join(earlier, "isbn13", "left_anti").select("isbn13", entry.alias("opening"))
+    known = earlier.unionByName(first_met, allowMissingColumns=True)
+
+    unchanged = of_these(state.read(REGISTER_CHANGES)).join(changes, list(REGISTER_CHANGES.key), "left_anti")
+    openings = known.where("opening IS NOT NULL").select("isbn13", "opening.*")
+    return (
+        register.settle_changes(changes.unionByName(unchanged).where(IS_STANDING), openings)
+        .join(known.withColumnRenamed("outcome", "before"), "isbn13", "left")
+        .join(of_these(state.read(ISBN_INDEX)), "isbn13", "left")
+        .withColumn("outcome", entry)
+        .selectExpr("isbn13", "opening", "outcome", "book_id IS NULL AND NOT outcome <=> before AS changed")
+    )

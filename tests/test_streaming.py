@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwright.jobs.catalog import adopt_catalog
+from shelfwright.jobs.catalog import adopt_catalog, apply_updates
 from shelfwright.sources.catalog import BOOK_CHANGES, BOOKS, Catalog
 from shelfwright.sources.versions import VersionedFolder
 from shelfwright.streaming import monitors, responses, stocktake
@@ -111,7 +111,7 @@ def test_a_session_on_two_feeds_keeps_its_state_between_runs(spark, tables, fold
     assert rows(catalog.books(), "id", "in_lib", "location") == [(4, 1, SHELF_IDS["3"]), (9, None, None)]
     assert catalog.paths(BOOKS) == adopted.paths(BOOKS)
     set_aside = VersionedFolder(spark, folder("state")).read(stocktake.SET_ASIDE)
-    assert rows(set_aside, "seq", "reason") == [(4, "repeated_or_late"), (10, "invalid_line")]
+    assert rows(set_aside, "seq", "reason") == [(10, "invalid_line")]
 
 
 def test_the_index_is_built_again_only_after_isbns_change(spark, tables, folder):
@@ -124,24 +124,67 @@ def test_the_index_is_built_again_only_after_isbns_change(spark, tables, folder)
     assert rows(index) == [(isbn13(1), 1), (isbn13(2), 1)]
 
 
-def test_stocktake(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash, scans_in_order):
-    feed_with_a_crash(
-        "scan_events", scans_in_order, lambda feed: stocktake.run_stocktake(spark, feed, catalog_dir, folder("state"))
-    )
-    catalog = Catalog(spark, catalog_dir)
-    decided = specified("apply_scan_decisions", awkward_dir).drop_columns("scans")
+def assert_equals_the_replay(catalog, data):
+    decided = specified("apply_scan_decisions", data).drop_columns("scans")
     assert bag(catalog.books().select("id", "in_lib", "location")) == bag(decided)
-    assert bag(catalog.register()) == bag(specified("update_unknown_register", awkward_dir).drop_columns("is_new"))
+    assert bag(catalog.register()) == bag(specified("update_unknown_register", data).drop_columns("is_new"))
 
 
-def test_answers_about_stored_books_count_however_late(spark, awkward_dir, catalog_dir, folder, scans_in_any_order):
-    landing = Landing(folder("feed"), "scan_events")
-    for batch in scans_in_any_order:
-        landing.land(batch)
-    one_by_one = Pace(files_per_batch=1)
-    stocktake.run_stocktake(spark, landing.path, catalog_dir, folder("state"), one_by_one).awaitTermination()
-    decided = specified("apply_scan_decisions", awkward_dir).drop_columns("scans")
-    assert bag(Catalog(spark, catalog_dir).books().select("id", "in_lib", "location")) == bag(decided)
+def test_stocktake(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash, scans_in_any_order):
+    state = folder("state")
+    feed_with_a_crash(
+        "scan_events", scans_in_any_order, lambda feed: stocktake.run_stocktake(spark, feed, catalog_dir, state)
+    )
+    assert_equals_the_replay(Catalog(spark, catalog_dir), awkward_dir)
+
+
+def test_the_sample_log_fed_file_by_file_as_it_landed(spark, sample_dirs, folder):
+    data, landing = sample_dirs["medium"], Landing(folder("feed"), "scan_events")
+    log = read_table(data, "scan_events")
+    for part in range(4):
+        landing.land(log[len(log) * part // 4 : len(log) * (part + 1) // 4])
+    root = adopt_catalog(spark, data, folder("catalog")).root
+    stocktake.run_stocktake(spark, landing.path, root, folder("state"), Pace(files_per_batch=1)).awaitTermination()
+    assert_equals_the_replay(Catalog(spark, root), data)
+
+
+def test_a_late_scan_takes_over_a_correction_and_no_other_job_is_undone(spark, tables, folder, crash_after_commit):
+    known, x, y = (isbn13(number) for number in range(3))
+    edits = [{"edit_id": 1, "book_id": 4, "location": 9}]
+    data = tables(shelves=SHELVES, books=[{"id": 4, "isbn": known}], book_edits=edits)
+    root, landing = adopt_catalog(spark, data, folder("catalog")).root, Landing(folder("feed"), "scan_events")
+
+    def start():
+        return stocktake.run_stocktake(spark, landing.path, root, folder("state"))
+
+    move = scan(1, known, "c", "3")
+    landing.land([move, scan(2, x), scan(4, "c", shelf="5")])
+    start().awaitTermination()
+    assert rows(Catalog(spark, root).register()) == [(x, SHELF_IDS["5"], 4)]
+    stocktake.indexed_state(apply_updates(spark, data, root), folder("state"))
+
+    landing.land([scan(3, y), scan(5, known, "y"), move])
+    crash_after_commit(start)
+    start().awaitTermination()
+    assert rows(Catalog(spark, root).register()) == [(x, None, None), (y, SHELF_IDS["5"], 4)]
+    assert rows(Catalog(spark, root).books(), "location", "in_lib") == [(9, 1)]
+
+
+def test_an_edit_restores_no_value_that_another_job_has_changed(spark, tables, folder, crash_after_commit):
+    root = adopt_catalog(spark, tables(books=[{"id": 4}]), folder("catalog")).root
+    landing, move = Landing(folder("feed"), "book_edits"), {"edit_id": 5, "book_id": 4, "location": 3}
+
+    def start():
+        return follow_edits(spark, landing.path, root, folder("state"))
+
+    landing.land([move])
+    start().awaitTermination()
+    Catalog(spark, root).commit(append={BOOK_CHANGES: spark.sql("SELECT 4L AS id, 9L AS location")})
+    late = {"edit_id": 2, "book_id": 4, "location": 1, "in_lib": 0}
+    landing.land([{"edit_id": 6, "book_id": 4, "isbn_10": "new"}, move, late])
+    crash_after_commit(start)
+    start().awaitTermination()
+    assert rows(Catalog(spark, root).books(), "isbn_10", "location", "in_lib") == [("new", 9, 0)]
 
 
 def test_unknown_scan_tracking(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash, scans_in_order):
