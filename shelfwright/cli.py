@@ -22,17 +22,21 @@ from shelfwright.streaming.runner import Pace
 JOBS = {
     "load-legacy": loading.load_legacy_exports,
     "load-lists": loading.load_manual_lists,
+    "load-dump": loading.load_openlibrary_dump,
     "adopt": catalog.adopt_catalog,
     "init": catalog.init_catalog,
+    "search": fetch.fetch_work_searches,
     "fetch": fetch.fetch_responses,
     "import": imports.import_catalog,
     "import-lists": imports.import_manual_entries,
     "backfill": catalog.backfill_isbns,
+    "backfill-olids": catalog.backfill_olids,
     "replay-scans": stocktake.replay_scans,
     "catalog-unknown": stocktake.catalog_unknown_isbns,
     "maintain": cycle.maintain_catalog,
     "append": catalog.append_books,
     "apply-edits": catalog.apply_updates,
+    "apply-changes": catalog.apply_change_set,
     "refresh": catalog.refresh_catalog,
     "compact": catalog.compact_catalog,
     "clean-legacy": imports.clean_legacy_tables,
@@ -59,7 +63,7 @@ JOBS = {
 }
 
 # Parameters of any other type, such as a service or code lists, can only be passed from Python.
-_OPTION_TYPES = {str: str, int: int, int | None: int}
+_OPTION_TYPES = {str: str, int: int, int | None: int, float: float}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.codes import STANDARD_CODES, CodeLists
+from shelfwright.jobs.exports import CHANGES
 from shelfwright.operators import books as book_ops
-from shelfwright.operators import edits, isbns, refresh
+from shelfwright.operators import edition_ids, edits, isbns, refresh
 from shelfwright.operators.responses import read_answers
 from shelfwright.operators.shelves import complete_shelves
+from shelfwright.operators.works import summarize_editions
 from shelfwright.primitives.scratch import scratch_scope
 from shelfwright.schemas import BOOK_COLUMNS
 from shelfwright.sources.catalog import BOOKS, REGISTER, SHELVES, UNKNOWN_ISBNS, Catalog, rewritten
 from shelfwright.sources.tables import Tables
-from shelfwright.sources.versions import Step, Table
+from shelfwright.sources.versions import Step, Table, VersionedFolder
 
 INVALID_ISBNS = Table("invalid_isbns")
 
@@ -19,13 +21,13 @@ INVALID_ISBNS = Table("invalid_isbns")
 def adopt_catalog(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
     """Start a catalogue from the books, shelves and unknown ISBNs in a folder; an existing one is kept.
 
-    The tables are referred to, not copied, so they must stay in place until the catalogue is compacted.
+    The tables are copied, so the folder may be overwritten by the next export.
     """
     tables, catalog = Tables(spark, input_dir), Catalog(spark, catalog_dir)
     found = [table for table in (BOOKS, SHELVES, UNKNOWN_ISBNS) if tables.has(table.name)]
     if catalog.version or not found:
         return catalog
-    return catalog.commit(replace={table: tables.paths(table.name) for table in found})
+    return catalog.commit(replace={table: tables.read(table.name) for table in found})
 
 
 def init_catalog(
@@ -45,7 +47,7 @@ def store_snapshot(spark: SparkSession, catalog_dir: str, books: DataFrame, shel
 
 
 def compact_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
-    """Rewrite books, shelves and register whole, so that they read fast and depend on no older folder."""
+    """Rewrite books, shelves and register whole, so that each reads fast from a single folder."""
     catalog = Catalog.existing(spark, catalog_dir)
     others = {SHELVES: catalog.shelves(), REGISTER: catalog.register(), UNKNOWN_ISBNS: None}
     return catalog.commit(replace=rewritten(catalog.books()) | others)
@@ -63,6 +65,20 @@ def backfill_isbns(
     return catalog.commit(replace=rewritten(isbns.backfill_isbns(books, isbn10, isbn13)) | report, step=step)
 
 
+def backfill_olids(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
+    """Give books without an Open Library id the one edition among the folder's `work_editions` that fits them."""
+    catalog = Catalog.existing(spark, catalog_dir)
+    editions = summarize_editions(Tables(spark, input_dir).work_editions)
+    return catalog.commit(replace=rewritten(edition_ids.backfill_olids(catalog.books(), editions)))
+
+
+def apply_change_set(spark: SparkSession, changes_dir: str, catalog_dir: str) -> Catalog:
+    """Apply the changes that a diff has stored to a catalogue, which keeps its own other edits."""
+    catalog = Catalog.existing(spark, catalog_dir)
+    changes = VersionedFolder(spark, changes_dir).read(CHANGES)
+    return catalog.commit(replace=rewritten(edits.apply_change_set(catalog.books(), changes)))
+
+
 def apply_updates(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:
     """Apply the folder's `book_edits` to the catalogue, the last edit of each column winning."""
     catalog = Catalog.existing(spark, catalog_dir)

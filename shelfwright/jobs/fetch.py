@@ -1,22 +1,39 @@
-"""The only job that uses the network. Everything else reads the responses that it has stored."""
+"""The only jobs that use the network. Everything else reads the responses that they have stored.
+
+Both leave the input folder as it is and write an output folder with its own copy of every table that an import reads.
+Their response logs there grow with each run. To save the copying, name the input folder as the output too.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.codes import STANDARD_CODES, CodeLists
 from shelfwright.jobs.imports import routed_records
+from shelfwright.operators import requests, work_searches
 from shelfwright.operators.admission import skip_known_books
-from shelfwright.operators.requests import build_edition_requests, build_lookup_requests, unanswered_requests
 from shelfwright.operators.works import expand_work_editions, match_works
+from shelfwright.primitives import files
 from shelfwright.primitives.frames import highest_id
 from shelfwright.primitives.ordering import number_rows
-from shelfwright.primitives.scratch import scratch_scope
-from shelfwright.schemas import INPUT_TABLES
-from shelfwright.sources.providers import Service, call_providers, http_service
+from shelfwright.primitives.scratch import materialize, scratch_scope
+from shelfwright.schemas import PROVIDER_RESPONSES, WORK_EDITIONS, WORKS
+from shelfwright.sources.providers import Service, call_providers, http_service, paced
 from shelfwright.sources.tables import Tables, input_table
 from shelfwright.sources.versions import Table, VersionedFolder
 
+CALLS_PER_SECOND = 3.0
+CALLS_PER_COMMIT = 1_000
+
 RESPONSES = input_table("provider_responses")
 REQUESTS = Table("requests")
+SEARCH_RESPONSES = Table("search_responses", PROVIDER_RESPONSES)
+SEARCH_OUTCOMES = Table("search_outcomes")
+# What the searches add to the input tables of these names.
+FOUND = {"works": Table("found_works", WORKS), "work_editions": Table("found_work_editions", WORK_EDITIONS)}
+
+_PASSED_ON = ("legacy_editions", "legacy_titles", "books", "shelves", "unknown_isbns", *FOUND)
 
 
 def fetch_responses(
@@ -27,54 +44,121 @@ def fetch_responses(
     service: Service | None = None,
     work_editions: bool = False,
     max_concurrent: int = 4,
-    calls_per_commit: int = 100_000,
+    calls_per_second: float = CALLS_PER_SECOND,
+    calls_per_commit: int = CALLS_PER_COMMIT,
+    codes: CodeLists = STANDARD_CODES,
 ) -> VersionedFolder:
     """Ask the providers for the legacy ISBNs and stored identifiers that have no answer yet.
 
-    With `work_editions`, also ask for the editions of the works found for books without an ISBN. The response
-    table in the output folder starts as a copy of the input's that shares its files, and grows with each run. The
-    other tables are passed through, so the output can be the input of an import. The input is left as it is.
+    With `work_editions`, also ask for the editions of the works found for books without an ISBN.
     """
-    tables, store = Tables(spark, input_dir), VersionedFolder(spark, output_dir)
-    own = {RESPONSES.name} if store.has(RESPONSES) else set()
-    shared = [name for name in INPUT_TABLES if name not in own and tables.has(name)]
-    store.commit(replace={input_table(name): tables.paths(name) for name in shared})
-    requests = build_lookup_requests(tables.legacy_editions, tables.books)
+    store = _working_copy(spark, input_dir, output_dir)
+    tables = Tables(spark, output_dir)
+    wanted = requests.build_lookup_requests(tables.legacy_editions, tables.books)
     if work_editions:
-        requests = requests.unionByName(edition_requests(tables)).distinct()
-    return fetch_into(store, requests, service or http_service(), max_concurrent, calls_per_commit)
+        wanted = wanted.unionByName(edition_requests(tables, codes)).distinct()
+    caller = _Caller(store, service or http_service(), max_concurrent, calls_per_second, calls_per_commit)
+    caller.fetch(requests.unanswered_requests(wanted, store.read(RESPONSES)), RESPONSES)
+    return store
+
+
+def fetch_work_searches(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    service: Service | None = None,
+    max_concurrent: int = 4,
+    calls_per_second: float = CALLS_PER_SECOND,
+    calls_per_commit: int = CALLS_PER_COMMIT,
+    codes: CodeLists = STANDARD_CODES,
+) -> VersionedFolder:
+    """Search Open Library for the new books without an ISBN, and fetch the edition list of each work found.
+
+    The finds are added to `works` and `work_editions`, and `search_outcomes` tells how each search went. A later run
+    repeats only the calls that failed.
+    """
+    store = _working_copy(spark, input_dir, output_dir)
+    tables = Tables(spark, output_dir)
+    caller = _Caller(store, service or http_service(), max_concurrent, calls_per_second, calls_per_commit)
+
+    def ask(paths: DataFrame, key_type: str) -> DataFrame:
+        answered = work_searches.sound_responses(store.read(SEARCH_RESPONSES), key_type)
+        wanted = work_searches.as_requests(paths, key_type)
+        caller.fetch(requests.unanswered_requests(wanted, answered), SEARCH_RESPONSES)
+        return store.read(SEARCH_RESPONSES)
 
+    with scratch_scope(spark):
+        unknown = skip_known_books(routed_records(tables, codes), tables.books)
+        searches = requests.build_search_requests(unknown, tables.legacy_titles).select("title", "primary_author")
+        searches = materialize(work_searches.with_search_paths(searches))
+        results = materialize(work_searches.search_results(ask(searches, "SEARCH")))
 
-def edition_requests(tables: Tables) -> DataFrame:
+        pages = work_searches.first_pages(results)
+        read = materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS")))
+        while not (pages := work_searches.next_pages(read)).isEmpty():
+            read = read.unionByName(materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS"))))
+
+        found = {"works": work_searches.found_works(results), "work_editions": work_searches.found_editions(read)}
+        return store.commit(
+            replace={
+                **{FOUND[name]: rows for name, rows in found.items()},
+                **{input_table(name): _with_finds(tables.read(name), rows) for name, rows in found.items()},
+                SEARCH_OUTCOMES: work_searches.search_outcomes(searches, results, read, found["work_editions"]),
+            }
+        )
+
+
+def edition_requests(tables: Tables, codes: CodeLists = STANDARD_CODES) -> DataFrame:
     """The edition lookups that the folder's new legacy records without an ISBN depend on."""
-    return build_edition_requests(
-        skip_known_books(routed_records(tables), tables.books),
+    return requests.build_edition_requests(
+        skip_known_books(routed_records(tables, codes), tables.books),
         match_works(tables.legacy_titles, tables.works),
         expand_work_editions(tables.works, tables.work_editions),
     )
 
 
-def fetch_into(
-    store: VersionedFolder, requests: DataFrame, service: Service, max_concurrent: int, calls_per_commit: int
-) -> VersionedFolder:
-    """Make each unanswered one of the distinct `requests` once, and append whatever comes back.
-
-    Responses are committed every `calls_per_commit` calls, so a stop loses no more than that.
-    """
-    responses = store.read(RESPONSES)
-    last_id = highest_id(responses, "response_id")
-    with scratch_scope(store.spark):
-        # Ordering by key first spreads each provider's calls over the whole run.
-        order = ["lookup_key", "key_type", "provider"]
-        numbered = number_rows(unanswered_requests(requests, responses), order, "response_id", after=last_id)
-        queue = store.commit(replace={REQUESTS: numbered}).read(REQUESTS)
-    for done in range(last_id, last_id + queue.count(), calls_per_commit):
-        wave = queue.where(F.col("response_id").between(done + 1, done + calls_per_commit))
-        store.commit(append={RESPONSES: call_providers(wave, service, max_concurrent)})
-    return store
-
-
 def last_run(store: VersionedFolder) -> DataFrame:
-    """The responses that the latest run added, each with the number of `earlier_attempts` at its request."""
+    """The responses that `fetch_responses` has just added, each with the number of `earlier_attempts` at it."""
     asked = store.read(REQUESTS).select("response_id", "earlier_attempts")
     return store.read(RESPONSES).join(asked, "response_id")
+
+
+@dataclass(frozen=True)
+class _Caller:
+    store: VersionedFolder
+    service: Service
+    max_concurrent: int
+    calls_per_second: float
+    calls_per_commit: int
+
+    def fetch(self, wanted: DataFrame, log: Table) -> None:
+        """Make each of the distinct requests once, and append whatever comes back to the `log`.
+
+        Responses are committed every `calls_per_commit` calls, so a stop or a retried task repeats no more than that.
+        """
+        last_id = highest_id(self.store.read(log), "response_id")
+        with scratch_scope(self.store.spark):
+            # Ordering by key first spreads each provider's calls over the whole run.
+            numbered = number_rows(wanted, ["lookup_key", "key_type", "provider"], "response_id", after=last_id)
+            queue = self.store.commit(replace={REQUESTS: numbered}).read(REQUESTS)
+        service = paced(self.service, self.max_concurrent / self.calls_per_second)
+        for done in range(last_id, last_id + queue.count(), self.calls_per_commit):
+            wave = queue.where(F.col("response_id").between(done + 1, done + self.calls_per_commit))
+            self.store.commit(append={log: call_providers(wave, service, self.max_concurrent)})
+
+
+def _working_copy(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
+    """The output folder with the input's current tables, keeping the responses and the finds that it already has."""
+    tables, store = Tables(spark, input_dir), VersionedFolder(spark, output_dir)
+    copies = {} if store.has(RESPONSES) else {RESPONSES.name: tables.provider_responses}
+    if files.qualify(spark, input_dir) != files.qualify(spark, output_dir):
+        copies |= {name: tables.read(name) for name in _PASSED_ON if tables.has(name)}
+    for name, found in FOUND.items():
+        if name in copies and store.has(found):
+            copies[name] = _with_finds(copies[name], store.read(found))
+    return store.commit(replace={input_table(name): rows for name, rows in copies.items()}) if copies else store
+
+
+def _with_finds(known: DataFrame, found: DataFrame) -> DataFrame:
+    return known.unionByName(found.join(known.select("work_olid").distinct(), "work_olid", "left_anti"))

@@ -2,8 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from shelfwright.operators.quarantine import dump_rejects
 from shelfwright.primitives.ordering import number_rows
-from shelfwright.primitives.scratch import scratch_scope
+from shelfwright.primitives.scratch import materialize, scratch_scope
+from shelfwright.sources import openlibrary_dump
+from shelfwright.sources.catalog import REJECTS
 from shelfwright.sources.legacy_csv import read_export
 from shelfwright.sources.tables import input_table
 from shelfwright.sources.versions import VersionedFolder
@@ -26,3 +29,20 @@ def load_manual_lists(spark: SparkSession, lists_dir: str, input_dir: str) -> Ve
     with scratch_scope(spark):
         numbered = number_rows(lists, ["file_name"], "list_id")
         return VersionedFolder(spark, input_dir).commit(replace={input_table("manual_lists"): numbered})
+
+
+def load_openlibrary_dump(spark: SparkSession, dump_dir: str, input_dir: str) -> VersionedFolder:
+    """Load `works` and `work_editions` from Open Library's bulk dump, and its malformed lines as `rejects`.
+
+    Unpack a large dump first, because a gzip file is read by a single task.
+    """
+    with scratch_scope(spark):
+        lines = materialize(openlibrary_dump.read_dump(spark, dump_dir))
+        named = materialize(openlibrary_dump.with_author_names(openlibrary_dump.current_records(lines)))
+        return VersionedFolder(spark, input_dir).commit(
+            replace={
+                input_table("works"): openlibrary_dump.to_works(named),
+                input_table("work_editions"): openlibrary_dump.to_work_editions(named),
+                REJECTS: dump_rejects(lines),
+            }
+        )

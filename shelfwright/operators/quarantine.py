@@ -45,3 +45,9 @@ def manual_rejects(entries: DataFrame) -> DataFrame:
     return entries.where("error IS NOT NULL").selectExpr(
         "'manual' AS stage", "concat(list_id, '/', entry_no) AS ref", "error AS reason", "raw"
     )
+
+
+def dump_rejects(lines: DataFrame) -> DataFrame:
+    """The malformed lines of a dump. Lines have no numbers, so each is named by a digest of its text."""
+    malformed = lines.where("reason IS NOT NULL")
+    return malformed.selectExpr("'dump' AS stage", "sha1(raw) AS ref", "reason", "raw").distinct()

@@ -36,7 +36,7 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, deletes and updates that turn the backup into the current books."""
-    backup = Catalog(spark, trial_folder(spark)).commit(replace={BOOKS: Tables(spark, data_dir).paths("books_backup")})
+    backup = Catalog(spark, trial_folder(spark)).commit(replace={BOOKS: Tables(spark, data_dir).books_backup})
     written = exports.diff_catalogs(spark, backup.root, trial_catalog(spark, data_dir), trial_folder(spark))
     return written.read(exports.CHANGES)
 
@@ -56,6 +56,12 @@ def backfill_isbn13(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, isbn10=False, isbn13=True)
 
 
+def backfill_olids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each book without an Open Library id, how many editions fit it, and the id if that is exactly one."""
+    written = jobs.backfill_olids(spark, data_dir, trial_catalog(spark, data_dir)).last_written(BOOKS)
+    return written.where("candidates IS NOT NULL").selectExpr("id", "nullif(olid, '') AS olid", "candidates")
+
+
 def append_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books of the backup that are added to the catalogue, because their title and authors are new."""
     catalog = jobs.append_books(spark, data_dir, trial_catalog(spark, data_dir), table="books_backup")

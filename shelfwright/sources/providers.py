@@ -1,5 +1,6 @@
 """Calls to the metadata providers, made from Spark tasks."""
 
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -16,12 +17,16 @@ Service = Callable[[str, str], tuple[int | None, str | None, str | None]]
 
 HOSTS = {"openlibrary": "https://openlibrary.org", "google": "https://www.googleapis.com"}
 
+TOO_MANY_REQUESTS = 429
+# After that status a task pauses for the first of these seconds, and twice as long each further time in a row.
+FIRST_PAUSE, LONGEST_PAUSE = 15.0, 900.0
+
 
 def http_service(timeout: float = 30.0, opener: Callable = urllib.request.urlopen) -> Service:
     """A service that asks the providers' public web APIs."""
 
     def call(provider: str, path: str) -> tuple[int | None, str | None, str | None]:
-        url = HOSTS[provider] + urllib.parse.quote(path, safe="/?&=:,()")
+        url = HOSTS[provider] + urllib.parse.quote(path, safe="/?&=:,()%")
         try:
             with opener(url, timeout=timeout) as reply:
                 return reply.status, reply.read().decode("utf-8", "replace"), None
@@ -31,6 +36,30 @@ def http_service(timeout: float = 30.0, opener: Callable = urllib.request.urlope
     return call
 
 
+def paced(
+    service: Service, interval: float, clock: Callable[[], float] = time.monotonic, sleep: Callable = time.sleep
+) -> Service:
+    """The service with calls at least `interval` seconds apart, and a growing pause when told to slow down.
+
+    Each task gets a copy of its own, so the interval holds per task.
+    """
+    not_before, pause = 0.0, FIRST_PAUSE
+
+    def call(provider: str, path: str) -> tuple[int | None, str | None, str | None]:
+        nonlocal not_before, pause
+        if (wait := not_before - clock()) > 0:
+            sleep(wait)
+        not_before = clock() + interval
+        reply = service(provider, path)
+        if reply[0] == TOO_MANY_REQUESTS:
+            not_before, pause = clock() + max(pause, interval), min(2 * pause, LONGEST_PAUSE)
+        else:
+            pause = FIRST_PAUSE
+        return reply
+
+    return call
+
+
 def call_providers(requests: DataFrame, service: Service, max_concurrent: int) -> DataFrame:
     """A row of the response table for each request, which must already have its `response_id` and `path`.
 

@@ -2,7 +2,8 @@
 
 Spark writes plain Parquet into a fresh subfolder; a small manifest, published last, then lists the folders
 that make up the version. A stopped job therefore leaves nothing that a reader can mistake for a result, and
-no job ever overwrites or deletes data. A folder takes one writer at a time.
+no job ever overwrites or deletes data. A version refers to nothing outside the folder. A folder takes one writer
+at a time.
 
     <root>/_versions/<number>.json
     <root>/v<number>-<token>/<table>/part-*.parquet
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfwright.primitives import files
-from shelfwright.primitives.frames import empty_frame, union_all
+from shelfwright.primitives.frames import empty_frame
 from shelfwright.primitives.scratch import side_by_side
 from shelfwright.schemas import LONG
 
@@ -38,7 +39,8 @@ class Table:
 
     Without a `schema` it is read with the one it was last written with. With a `key`, appending is an
     upsert: each append holds one row per key, and the latest row wins. In a `sparse` keyed table each
-    column is upserted on its own and null means "unchanged".
+    column is upserted on its own and null means "unchanged". Files are sorted by the key, so that reading a few
+    keys skips most of them.
     """
 
     name: str
@@ -49,8 +51,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
-# A table is replaced by a frame, by the paths of existing data that stays where it is, or by None to leave it out.
-Replacements = Mapping[Table, DataFrame | list[str] | None] | None
+# A table is replaced by a frame, or by None to leave it out.
+Replacements = Mapping[Table, DataFrame | None] | None
 Additions = Mapping[Table, DataFrame] | None
 
 
@@ -92,7 +94,7 @@ class VersionedFolder:
         return step < self.next_step(step.job)
 
     def paths(self, table: Table) -> list[str]:
-        """The files or folders that hold the table in this version."""
+        """The folders that hold the table in this version."""
         return [self._path(part) for part in self._parts(table)]
 
     def read(self, table: Table) -> DataFrame:
@@ -116,10 +118,8 @@ class VersionedFolder:
         replace, append = dict(replace or {}), dict(append or {})
         version, manifest = self.version + 1, deepcopy(self._manifest)
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        for table, content in replace.items():
+        for table in replace:
             manifest.parts.pop(table.name, None)
-            if isinstance(content, list):
-                manifest.parts[table.name] = [files.qualify(self.spark, path) for path in content]
         for table in append:
             if len(self._parts(table)) >= MAX_PARTS:
                 manifest.parts[table.name] = self._merge_small_parts(table, f"{folder}/{table.name}-merged")
@@ -147,7 +147,7 @@ class VersionedFolder:
         return self._manifest.parts.get(table.name, [])
 
     def _path(self, part: str) -> str:
-        return part if _is_adopted(part) else files.join(self.root, part)
+        return files.join(self.root, part)
 
     def _written_schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._manifest.schemas[table.name])
@@ -159,13 +159,11 @@ class VersionedFolder:
         return _latest_rows(self._scan(table, parts, StructType([*schema, StructField("_version", LONG)])), table)
 
     def _scan(self, table: Table, parts: list[str], schema: StructType) -> DataFrame:
-        """Adopted data is read on its own: it may be partitioned, and Spark would then skip the files that are not."""
-        groups = [[part] for part in parts if _is_adopted(part)]
-        groups.append([self._path(part) for part in parts if not _is_adopted(part)])
-        return union_all(self.spark.read.load(paths, table.format, schema) for paths in groups if paths)
+        return self.spark.read.load([self._path(part) for part in parts], table.format, schema)
 
     def _write(self, table: Table, rows: DataFrame, part: str, version: int) -> None:
-        rows = rows.selectExpr("*", f"bigint({version}) AS _version") if table.key else rows
+        if table.key:
+            rows = rows.selectExpr("*", f"bigint({version}) AS _version").sortWithinPartitions(*table.key)
         rows.write.save(self._path(part), table.format, partitionBy=list(table.partition_by) or None)
 
     def _merge_small_parts(self, table: Table, merged: str) -> list[str]:
@@ -192,11 +190,6 @@ class VersionedFolder:
         return latest
 
 
-def _is_adopted(part: str) -> bool:
-    """Own parts are named relative to the folder, so that it can be moved; others by their full URI."""
-    return ":" in part
-
-
 def _latest_rows(stamped: DataFrame, table: Table) -> DataFrame:
     columns = [name for name in stamped.columns if name != "_version"]
     values = [name for name in columns if name not in table.key]

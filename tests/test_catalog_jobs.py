@@ -10,8 +10,10 @@ from pyspark.errors import AnalysisException
 from shelfwright import cli, schemas
 from shelfwright.jobs import catalog as jobs
 from shelfwright.jobs import exports, stocktake
+from shelfwright.operators.edits import apply_change_set
 from shelfwright.plans import catalog as queries
 from shelfwright.sources.catalog import BOOKS, Catalog
+from shelfwright.sources.tables import Tables
 from tests.support import SHELF_IDS, SHELVES, bag, google_hit, isbn10, isbn13, read_table, rows, scan, settings
 
 
@@ -48,6 +50,57 @@ def test_applying_the_diff_to_the_old_books_gives_the_new_ones(spark, awkward_di
     assert books == as_text("books")
 
 
+def test_a_stored_change_set_turns_the_backup_into_the_books_however_often_applied(spark, awkward_dir, folder):
+    given = Tables(spark, awkward_dir)
+    jobs.store_snapshot(spark, folder("copy"), given.books_backup, given.shelves)
+    jobs.adopt_catalog(spark, awkward_dir, folder("catalog"))
+    exports.diff_catalogs(spark, folder("copy"), folder("catalog"), folder("changes"))
+    for _ in range(2):
+        assert bag(jobs.apply_change_set(spark, folder("changes"), folder("copy")).books()) == bag(given.books)
+    assert bag(Catalog(spark, folder("copy"), 1).books()) == bag(given.books_backup)
+
+
+def test_a_change_set_keeps_other_edits_and_counts_conflicts(spark, tables):
+    books = [{"id": key, "title": "Mine", "authors": "", "location": 7} for key in (1, 2, 3, 4)]
+    changes = [
+        (1, "title", "update", "Old", "New"),
+        (1, "authors", "update", None, "Ida"),
+        (1, "location", "update", "7", None),
+        (2, "id", "delete", "2", None),
+        (3, "id", "insert", None, "3"),
+        (3, "in_lib", "insert", None, "1"),
+        (5, "title", "update", "Old", "New"),
+    ]
+    listed = spark.createDataFrame(changes, "id long, field string, change string, old_value string, new_value string")
+    changed = apply_change_set(Tables(spark, tables(books=books)).books, listed)
+    assert rows(changed, "id", "title", "authors", "location", "in_lib", "conflicts") == [
+        (1, "New", "Ida", None, None, 2),
+        (3, None, None, None, 1, 0),
+        (4, "Mine", "", 7, None, 0),
+    ]
+
+
+def test_a_book_gets_an_edition_id_only_if_exactly_one_edition_fits(spark, tables, folder):
+    def listed(work, number, date, *names):
+        details = {"title": "Årbog", "publish_date": date, "authors": [{"name": name} for name in names]}
+        return {"work_olid": work, "pos": number, "edition_olid": f"OL{number}M", "edition": details}
+
+    editions = [listed("A", 1, "May 1975", "Ida Berg", "Bo Dal"), listed("A", 2, "1976", "Bo Dal")]
+    editions.append(listed("B", 1, "1975"))
+    books = [
+        {"id": 1, "title": "ÅRBOG!", "authors": "bo dal; Ida Berg", "publish_date": "ca. 1975", "publisher": "Fjeld"},
+        {"id": 2, "title": "Årbog", "authors": "?", "olid": ""},
+        {"id": 3, "title": "Årbog", "authors": "Ida Berg", "publish_date": "1976"},
+        {"id": 4, "title": "Årbog", "publish_date": "1976", "olid": "OL7M"},
+    ]
+    data = tables(books=books, work_editions=editions)
+    before = jobs.adopt_catalog(spark, data, folder("catalog")).books()
+    catalog = jobs.backfill_olids(spark, data, folder("catalog"))
+    expected = [(1, "OL1M", 1), (2, "", 2), (3, None, 0), (4, "OL7M", None)]
+    assert rows(catalog.last_written(BOOKS), "id", "olid", "candidates") == expected
+    assert bag(catalog.books().drop("olid")) == bag(before.drop("olid"))
+
+
 @pytest.mark.parametrize(
     ("job", "changed"),
     [
@@ -64,7 +117,7 @@ def test_a_job_touches_only_its_columns_and_a_rerun_changes_nothing(spark, awkwa
     assert bag(once.register()) == bag(twice.register())
 
 
-def test_a_compacted_catalogue_no_longer_needs_the_adopted_tables(spark, awkward_dir, folder):
+def test_compacting_changes_no_row(spark, awkward_dir, folder):
     adopted = jobs.adopt_catalog(spark, awkward_dir, folder("catalog"))
     compacted = jobs.compact_catalog(spark, folder("catalog"))
     for table in (Catalog.books, Catalog.shelves, Catalog.register):

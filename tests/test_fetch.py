@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 import re
 import urllib.error
 from collections import Counter
@@ -10,9 +11,12 @@ import pytest
 from pyspark import TaskContext
 
 from shelfwright.jobs import fetch, imports
-from shelfwright.sources.providers import http_service
+from shelfwright.sources.providers import http_service, paced
+from shelfwright.sources.tables import Tables
 from tests.support import SHELVES, edition, isbn10, response, rows, title_row
 
+UNPACED = {"calls_per_second": math.inf}
+
 
 def logging_service(log):
     """Notes each call in a file. Google is down, and Open Library times out on OCLC numbers."""
@@ -40,7 +44,7 @@ def test_failures_are_stored_and_only_they_are_asked_again(spark, tables, folder
             response(9, "openlibrary", isbn10(1), None, status=429),
         ],
     )
-    first = fetch.fetch_responses(spark, data, folder("out"), service=logging_service(tmp_path / "first"))
+    first = fetch.fetch_responses(spark, data, folder("out"), service=logging_service(tmp_path / "first"), **UNPACED)
     assert rows(fetch.last_run(first), "provider", "lookup_key", "status", "error", "earlier_attempts") == [
         ("google", isbn10(1), 503, "unavailable", 0),
         ("openlibrary", "55", None, "timed out", 0),
@@ -48,14 +52,14 @@ def test_failures_are_stored_and_only_they_are_asked_again(spark, tables, folder
     ]
     assert len(calls_in(tmp_path / "first")) == 3
 
-    second = fetch.fetch_responses(spark, data, folder("out"), service=logging_service(tmp_path / "second"))
+    second = fetch.fetch_responses(spark, data, folder("out"), service=logging_service(tmp_path / "second"), **UNPACED)
     assert rows(fetch.last_run(second), "lookup_key", "earlier_attempts") == [("55", 1), (isbn10(1), 1)]
     assert rows(second.read(fetch.RESPONSES), "response_id") == [(number,) for number in range(8, 15)]
 
 
 def test_a_stopped_run_keeps_its_answers_and_respects_the_limit(spark, tables, folder, tmp_path, monkeypatch):
     data = tables(books=[{"id": number, "lccn": str(number)} for number in range(30)])
-    options = {"service": logging_service(tmp_path / "log"), "max_concurrent": 2, "calls_per_commit": 12}
+    options = {"service": logging_service(tmp_path / "log"), "max_concurrent": 2, "calls_per_commit": 12, **UNPACED}
     only_one_wave = iter([fetch.call_providers])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(fetch, "call_providers", lambda *arguments: next(only_one_wave)(*arguments))
@@ -82,11 +86,81 @@ def test_an_import_can_read_what_was_fetched_for_both_routes(spark, tables, fold
         work_editions=[{"work_olid": "OL1W", "pos": 0, "edition_olid": "OL5M"}],
     )
     for export in (tables(legacy_editions=[edition(1, "Is", isbn10(1))]), data):
-        fetch.fetch_responses(spark, export, folder("fetched"), service=knows_everything, work_editions=True)
+        fetch.fetch_responses(spark, export, folder("fetched"), service=knows_everything, work_editions=True, **UNPACED)
     catalog = imports.import_catalog(spark, folder("fetched"), folder("catalog"))
     assert rows(catalog.books(), "id", "title") == [(1, f"ISBN:{isbn10(1)}"), (2, "OLID:OL5M")]
 
 
+def test_calls_are_spaced_and_pause_ever_longer_when_refused():
+    now, called, statuses = [100.0], [], iter([200, 200, 429, 429, 200, 429, 200])
+
+    def service(provider, path):
+        called.append(now[-1] - 100)
+        return next(statuses), None, None
+
+    call = paced(service, 2, clock=lambda: now[-1], sleep=lambda seconds: now.append(now[-1] + seconds))
+    for _ in range(7):
+        call("google", "/")
+    assert called == [0, 2, 4, 19, 49, 51, 66]
+
+
+def test_the_job_keeps_to_its_rate(spark, tables, folder):
+    data = tables(books=[{"id": number, "lccn": str(number)} for number in range(12)])
+    options = {"service": lambda *_: (200, "{}", None), "max_concurrent": 2, "calls_per_second": 10.0}
+    times = rows(fetch.last_run(fetch.fetch_responses(spark, data, folder("out"), **options)), "fetched_at")
+    assert (times[-1][0] - times[0][0]).total_seconds() >= 0.99
+
+
+def test_searches_follow_pages_retry_only_failures_and_lead_to_an_import(spark, tables, folder, tmp_path):
+    def service(log, is_up):
+        def call(provider, path):
+            with open(log, "a") as calls:
+                calls.write(f"0 {path}\n")
+            if key := re.search("bibkeys=([^&]*)", path):
+                body = {key[1]: {"title": key[1], "identifiers": {}}}
+            elif "title=Br" in path and not is_up:
+                return 200, "<html>", None
+            elif "title=Br" in path:
+                body = {"docs": [{"key": "/works/OL7M", "title": "Bræ", "author_name": ["Ida Berg"]}]}
+            elif "search" in path:
+                work = {"key": "/works/OL1W", "title": "Is & sne", "author_name": ["Ida Berg"]}
+                body = {"docs": [work] if "title=Is" in path else []}
+            elif "offset" not in path:
+                body = {"entries": [{"key": "/books/OL9M"}], "links": {"next": "/works/OL1W/editions.json?offset=1"}}
+            elif is_up:
+                body = {"entries": [{"key": "/books/OL2M"}]}
+            else:
+                raise TimeoutError("timed out")
+            return 200, json.dumps(body), None
+
+        return call
+
+    names = ["Is & sne", "Is & sne", "Is, sne", "Bræ", "Intet"]
+    editions = [edition(key, name) for key, name in enumerate(names)]
+    data = tables(shelves=SHELVES, legacy_editions=editions, legacy_titles=map(title_row, range(4), names[1:]))
+    columns = ("title", "outcome", "work_olid", "edition_olids")
+
+    first = fetch.fetch_work_searches(spark, data, folder("out"), service=service(tmp_path / "1", False), **UNPACED)
+    assert len(calls_in(tmp_path / "1")) == 6
+    assert rows(first.read(fetch.SEARCH_OUTCOMES), *columns) == [
+        ("Bræ", "failed", None, []),
+        ("Intet", "miss", None, []),
+        ("Is & sne", "failed", "OL1W", []),
+        ("Is, sne", "failed", "OL1W", []),
+    ]
+
+    second = fetch.fetch_work_searches(spark, data, folder("out"), service=service(tmp_path / "2", True), **UNPACED)
+    assert len(calls_in(tmp_path / "2")) == 2
+    found = rows(second.read(fetch.SEARCH_OUTCOMES), *columns)
+    assert (found[0], found[2]) == (("Bræ", "hit", "OL7M", ["OL7M"]), ("Is & sne", "hit", "OL1W", ["OL9M", "OL2M"]))
+
+    lookups = service(tmp_path / "3", True)
+    fetch.fetch_responses(spark, data, folder("out"), service=lookups, work_editions=True, **UNPACED)
+    assert rows(Tables(spark, folder("out")).works, "work_olid") == [("OL1W",), ("OL7M",)]
+    catalog = imports.import_catalog(spark, folder("out"), folder("catalog"))
+    assert rows(catalog.books(), "title") == [("Intet",), ("OLID:OL2M",), ("OLID:OL7M",)]
+
+
 def test_the_web_service_escapes_keys_and_turns_refusals_into_rows():
     class Reply(io.BytesIO):
         status = 200

@@ -7,10 +7,12 @@ import pytest
 
 from shelfwright.codes import CodeLists
 from shelfwright.jobs import catalog as catalog_jobs
-from shelfwright.jobs import cycle, imports, loading
+from shelfwright.jobs import cycle, fetch, imports, loading
 from shelfwright.plans import imports as queries
 from shelfwright.schemas import INPUT_TABLES
-from shelfwright.sources.catalog import ORIGINS, Catalog
+from shelfwright.sources.catalog import ORIGINS, REJECTS, Catalog
+from shelfwright.sources.tables import Tables
+from shelfwright.streaming.catalog import follow_editions
 from tests.support import (
     GUIDE,
     SHELF_IDS,
@@ -126,6 +128,44 @@ def test_a_library_can_bring_its_own_codes(spark, tables, folder):
     assert rows(shelves) == [(1, "M", "Maps"), (2, "M.0", "Coast"), (3, "M.1", None)]
 
 
+def test_every_job_that_reads_legacy_titles_takes_those_codes(spark, tables, folder):
+    own = {"codes": CodeLists({}, {"Maps": "M"}, ["Coast"], guide_category="Maps")}
+    data = tables(
+        shelves=[{"id": 2, "label_name": "M.0"}],
+        legacy_titles=[title_row(1, "Duinen", category="Maps", land="Coast")],
+        legacy_editions=[edition(1, "Duinen")],
+    )
+    live = catalog_jobs.adopt_catalog(spark, data, folder("live")).root
+    follow_editions(spark, f"{data}/legacy_editions.parquet", data, live, folder("state"), **own).awaitTermination()
+    for catalog in (Catalog(spark, live), cycle.maintain_catalog(spark, data, folder("catalog"), **own)):
+        assert (rows(catalog.books(), "title", "location"), rows(catalog.rejects())) == ([("Duinen", 2)], [])
+    assert imports.quarantine_records(spark, data, folder("rejects"), **own).read(REJECTS).isEmpty()
+    assert imports.write_import_audit(spark, data, folder("audit"), **own).read(imports.AUDIT).count() == 4
+    assert imports.write_submissions(spark, data, folder("feed"), **own).read(imports.SUBMISSIONS).count() == 1
+
+
+def test_every_version_reads_as_before_when_the_input_is_overwritten(spark, library, tables, folder):
+    data = tables(**{name: read_table(library, name) for name in INPUT_TABLES})
+    last = cycle.maintain_catalog(spark, data, folder("catalog")).version
+    fetch.fetch_responses(spark, data, folder("fetched"), service=lambda *_: (200, "{}", None), calls_per_second=1e9)
+
+    def everything():
+        versions = [Catalog(spark, folder("catalog"), number) for number in range(1, last + 1)]
+        fetched = [Tables(spark, folder("fetched")).read(name) for name in ("provider_responses", "books", "works")]
+        return [bag(table) for table in (*(each.books() for each in versions), versions[0].shelves(), *fetched)]
+
+    before = everything()
+    write_tables(data, books=[{"id": 11, "title": "The next export"}])
+    assert all(before) and everything() == before
+
+
+def test_only_what_the_new_records_need_is_prepared(spark, library):
+    given = Tables(spark, library)
+    answers, records = imports.stored_answers(given), imports.routed_records(given)
+    for wanted, keys in [("edition_key = 1", [(isbn10(1),)]), ("edition_key = 5", [("OL1W",)]), ("false", [])]:
+        assert rows(imports.provider_data(given, answers, records.where(wanted)).records, "provider_key") == keys
+
+
 def test_the_audit_has_a_folder_per_bucket_and_a_rerun_replaces_it(spark, library, tables, folder):
     first = imports.write_import_audit(spark, library, folder("audit"))
     buckets = {path.name.removeprefix("bucket=") for path in Path(first.paths(imports.AUDIT)[0]).glob("bucket=*")}

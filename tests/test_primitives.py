@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfwright.primitives import first_wins, similarity
 from shelfwright.primitives.components import connected_components
-from shelfwright.primitives.frames import lookup
+from shelfwright.primitives.frames import FEW_KEYS, keys_of, lookup
 from shelfwright.primitives.ordering import look_back, number_rows, number_rows_within
 from shelfwright.primitives.scratch import materialize, scratch_path, scratch_scope
+from shelfwright.sources.versions import Table, VersionedFolder
 from tests.support import bag, jaccard, rows, settings, trigram_set
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -40,6 +41,21 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
     assert len(joined) == 60_000
 
 
+@pytest.mark.parametrize("count", [0, 3, FEW_KEYS, FEW_KEYS + 1])
+def test_a_table_is_narrowed_to_few_keys_or_many(spark, count):
+    wanted = spark.range(count + 1).selectExpr("nullif(id, 0) * 2 AS id")
+    assert rows(keys_of(wanted, "id")(materialize(spark.range(500)))) == [(2 * n,) for n in range(1, count + 1)]
+
+
+def test_a_few_keys_read_only_their_pages_of_a_keyed_table(spark, folder):
+    table, store = Table("state", key=("id",)), VersionedFolder(spark, folder("state"))
+    store.commit(append={table: spark.range(0, 1_000_000, 1, 1).selectExpr("id * 7919 % 1000000 AS id")})
+    narrowed = keys_of(spark.range(5, 1_000_000, 499_000), "id")(store.read(table))
+    assert sorted(narrowed.collect()) == [(5,), (499_005,), (998_005,)]
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_number_rows_equals_a_window(spark):
     data = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 7) AS shelf", "md5(string(id % 50)) AS name")
     with settings(spark, MANY_PARTITIONS):

@@ -1,5 +1,6 @@
-"""Versioned folders, CSV exports and hand-written lists."""
+"""Versioned folders, CSV exports, dumps and hand-written lists."""
 
+import json
 import random
 from pathlib import Path
 
@@ -12,9 +13,10 @@ from shelfwright.plans import imports as import_queries
 from shelfwright.plans import legacy as legacy_queries
 from shelfwright.schemas import LONG, struct_of
 from shelfwright.sources import legacy_csv, versions
+from shelfwright.sources.catalog import BOOKS, REJECTS
 from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Step, Table, VersionedFolder
-from tests.support import SHELF_IDS, SHELVES, bag, edition, read_table, rows
+from tests.support import SHELF_IDS, SHELVES, bag, edition, openlibrary_hit, read_table, rows, title_row
 
 NUMBERS = Table("numbers", struct_of(id=LONG))
 
@@ -46,12 +48,12 @@ def test_a_stale_writer_cannot_overwrite_a_newer_version(spark, folder):
     assert VersionedFolder(spark, folder("store")).read(NUMBERS).count() == 1
 
 
-def test_rows_appended_to_a_partitioned_table_are_read(spark, folder):
-    table = Table("parted", struct_of(id=LONG, day=LONG))
-    spark.range(2).selectExpr("id", "id AS day").write.partitionBy("day").parquet(folder("existing"))
-    store = VersionedFolder(spark, folder("store")).commit(replace={table: [folder("existing")]})
-    store.commit(append={table: spark.range(2, 3).selectExpr("id", "id AS day")})
-    assert rows(store.read(table)) == [(0, 0), (1, 1), (2, 2)]
+def test_a_partitioned_input_table_is_adopted_whole(spark, folder):
+    books = spark.range(2).selectExpr("id", "id AS location")
+    books.write.partitionBy("location").parquet(f"{folder('input')}/books.parquet")
+    catalog = adopt_catalog(spark, folder("input"), folder("catalog"))
+    catalog.commit(append={BOOKS: spark.range(2, 3).selectExpr("id", "id AS location")})
+    assert rows(catalog.books(), "id", "location") == [(0, 0), (1, 1), (2, 2)]
 
 
 def test_upserts_and_appends_survive_the_merging_of_parts(spark, folder, monkeypatch):
@@ -103,6 +105,49 @@ def test_an_export_with_other_headers_is_refused(spark, tmp_path):
         legacy_csv.read_export(spark, "legacy_titles", str(tmp_path)).collect()
 
 
+def test_a_dump_is_loaded_and_enriches_a_book_without_an_isbn(spark, tables, tmp_path, folder):
+    def line(kind, key, revision=1, **record):
+        return f"/type/{kind}\t{key}\t{revision}\t2024-01-01T00:00:00\t{json.dumps(record)}"
+
+    ida, bo, nobody, work = ({"key": key} for key in ("/authors/OL1A", "/authors/OL2A", "/authors/X", "/works/OL1W"))
+    sound = [
+        line("work", "/works/OL1W", 3, title="Is\tog\nsne", authors=[{"author": a} for a in (bo, nobody, ida, bo)]),
+        line("work", "/works/OL1W", 2, title="Older"),
+        line("author", "/authors/OL1A", name="Ida Berg") + "\r",
+        line("author", "/authors/OL2A", name="Bo Dal"),
+        line("edition", "/books/OL10M", title="Second", works=[work, work], publishers=["Fjeld", None], authors=[ida]),
+        line("edition", "/books/OL9M", publishers="Not a list", title="First", works=[work]),
+        line("edition", "/books/OL5M", title="Alone", authors=[ida]),
+        line("redirect", "/works/OL2W", location="/works/OL1W"),
+        "",
+    ]
+    # Lines that are broken on purpose.
+    malformed = {
+        "bad_json": line("work", "/works/OL3W", title="Cut")[:-1],
+        "bad_key": line("work", "/books/OL4M"),
+        "bad_line": "/type/work\t/works/OL6W",
+        "bad_revision": line("work", "/works/OL7W", "new"),
+    }
+    (tmp_path / "dump.txt").write_text("\n".join([*sound, *malformed.values()]), newline="")
+    data = tables(
+        shelves=SHELVES,
+        legacy_editions=[edition(1, "Is og sne")],
+        legacy_titles=[title_row(1, "Is og sne")],
+        provider_responses=[openlibrary_hit(1, "OL10M", "OLID", title="Ice and snow")],
+    )
+    written = loading.load_openlibrary_dump(spark, folder("dump.txt"), data)
+    assert rows(written.read(REJECTS), "reason", "raw") == list(malformed.items())
+    assert rows(Tables(spark, data).works) == [
+        ("OL1W", "Is\tog\nsne", ["Bo Dal", "Ida Berg", "Bo Dal"]),
+        ("OL5M", "Alone", ["Ida Berg"]),
+    ]
+    assert rows(Tables(spark, data).work_editions) == [
+        ("OL1W", 0, "OL9M", ("First", None, None, [], [])),
+        ("OL1W", 1, "OL10M", ("Second", None, None, [("Ida Berg",)], ["Fjeld"])),
+    ]
+    assert rows(imports.import_catalog(spark, data, folder("catalog")).books(), "title") == [("Ice and snow",)]
+
+
 # A made-up list with deliberate faults.
 HAND_WRITTEN = """# typed by hand
 - author: Ida Berg; Bo Dal
