@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dirs():
     """The folder of sample tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return {"small": str(root / "sf0.001"), "medium": str(root / "sf0.01"), "large": str(root / "sf0.1")}
 
