@@ -9,7 +9,6 @@ can adapt the weights to the training documents.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np

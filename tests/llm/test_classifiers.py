@@ -8,7 +8,16 @@ from shelfwright.llm.languages import drop_rejected, identify_languages, train_l
 from shelfwright.llm.queries import document_languages, toxicity_scores
 from shelfwright.llm.sampling import labelled_sample
 from shelfwright.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.support import SYLLABLES, in_fold, odd_rows, prose, read_rows, same_rows, with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    SYLLABLES,
+    in_fold,
+    odd_rows,
+    prose,
+    read_rows,
+    same_rows,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id bigint, toxic int"
 WITH_LANGUAGE = "doc_id bigint, text string, lang string"
@@ -21,7 +30,7 @@ def toxicity_model(spark):
         insult = f" {rng.choice(['grumbak', 'grumbel', 'snorkwit'])} " * (key % 8 == 0)
         docs.append((key, f"{prose(key, rng.randint(5, 90))}{insult or ' '}{prose(-key, 20)}"))
         labels.append((key, int(bool(insult) or key % 97 == 1)))
-    return train_toxicity(spark.createDataFrame(docs + odd_rows(), ["doc_id", "text"]), spark.createDataFrame(labels, LABELS))
+    return train_toxicity(spark.createDataFrame(docs + odd_rows(), DOCUMENTS), spark.createDataFrame(labels, LABELS))
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,8 @@ ITEM = prose(500, 30)
 
 
 def documents(spark, rows):
-    return spark.createDataFrame([(key, text, "south", None, text and len(text) or None) for key, text in rows], DOCUMENTS)
+    described = [(key, text, "south", None, len(text) if text else None) for key, text in rows]
+    return spark.createDataFrame(described, DOCUMENTS)
 
 
 @pytest.fixture

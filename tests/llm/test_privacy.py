@@ -84,5 +84,6 @@ def test_the_query_equals_the_plain_patterns(spark, sample_dirs):
     for key, text in rows:
         spans = entities(text)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
-        assert found[key][1:6] == (*(sum(kind == each for *_, each in spans) for kind in PLAIN_PATTERNS), sha256(listed))
+        counts = [sum(kind == each for *_, each in spans) for kind in PLAIN_PATTERNS]
+        assert found[key][1:6] == (*counts, sha256(listed))
         assert found[key].spans.startswith(listed) and bool(found[key].spans) == bool(spans)
