@@ -83,8 +83,8 @@ ENRICHMENT = {
 
 EDITIONS = {
     "work_editions": [
-        *[listed("A", 0, "OL1M", title="Is : sne", subtitle="N : S", publish_date="ca. 1962", publishers=["P", "P"])] * 2,
-        listed("A", 2, "OL2M", subtitle="Alone", publish_date="199", authors=[{"name": "Bo"}, {}, None, {"name": "Ida"}]),
+        *[listed("A", 0, "OL1M", title="Is : ø", subtitle="N : S", publish_date="ca. 1962", publishers=["P", "P"])] * 2,
+        listed("A", 2, "OL2M", subtitle="Sub", publish_date="199", authors=[{"name": "Bo"}, {}, None, {"name": "Ida"}]),
         listed("B", 0, "OL2M"),
     ],
     "works": [{"work_olid": "A", "title": "Is"}],
@@ -169,7 +169,7 @@ EXAMPLES = {
             (1, 1, "language", "Danish", "legacy", "OL1M"),
         ],
     ),
-    "provider_coverage": Example(ENRICHMENT, [("3", "Danish", 4, 3, 1, 0, 1, 2, 0.5), ("3", "", 1, 0, 0, 0, 0, 1, 0.0)]),
+    "provider_coverage": Example(ENRICHMENT, [("3", "Danish", 4, 3, 1, 0, 1, 2, 0.5), ("3", "", 1, 0, 0, 0, 0, 1, 0)]),
     "source_conflicts": Example(
         ENRICHMENT,
         [
@@ -192,7 +192,11 @@ EXAMPLES = {
     ),
     "refresh_catalog": Example(
         ENRICHMENT,
-        [(1, " ", None, "Fjeld", "OL1M", 3), (2, "By number", "Ida Berg", None, "OL0M", 2), (3, None, None, "", None, 0)],
+        [
+            (1, " ", None, "Fjeld", "OL1M", 3),
+            (2, "By number", "Ida Berg", None, "OL0M", 2),
+            (3, None, None, "", None, 0),
+        ],
         ("id", "title", "authors", "publisher", "olid", "filled"),
     ),
     "build_search_requests": Example(
@@ -211,7 +215,7 @@ EXAMPLES = {
     "summarize_editions": Example(
         EDITIONS,
         [
-            ("A", 0, "OL1M", "Is: sne - N : S", "ca. 1962", [], ["P", "P"]),
+            ("A", 0, "OL1M", "Is: ø - N : S", "ca. 1962", [], ["P", "P"]),
             ("A", 2, "OL2M", None, "199", ["Bo", "Ida"], []),
             ("B", 0, "OL2M", None, None, [], []),
         ],
@@ -266,6 +270,11 @@ EXAMPLES = {
             (2, 0, None, None, None, None, True),
         ],
     ),
+    "audit_book_isbns": Example(
+        {"books": [{"id": 1, "isbn": "", "isbn_10": f"{isbn10(1)}; ; {isbn10(1)} ; -{isbn10(2)}; {isbn13(3)}"}]},
+        [(1, "invalid"), (2, "repeated"), (3, "unclean"), (4, "wrong_column")],
+        ("pos", "problem"),
+    ),
     "audit_title_join": Example(
         {
             "legacy_editions": [edition(*row) for row in enumerate([None, "is", "Sne", "Sne", "Sne", "Fin"])],
@@ -324,8 +333,8 @@ EXAMPLES = {
     "list_misplaced_books": Example(
         {
             "shelves": SHELVES,
-            "legacy_titles": [title_row(1, "Is"), title_row(2, "Sne", category=GUIDE)],
-            "legacy_editions": [edition(1, "Is", isbn10(1)), edition(2, "Sne", isbn10(1)), edition(3, "Sne", isbn10(2))],
+            "legacy_titles": [title_row(1, "Is"), title_row(2, "Ø", category=GUIDE)],
+            "legacy_editions": [edition(1, "Is", isbn10(1)), edition(2, "Ø", isbn10(1)), edition(3, "Ø", isbn10(2))],
             "books": [
                 {"id": 1, "isbn": isbn10(1), "location": 2},
                 {"id": 2, "isbn": isbn10(1), "location": 1},
