@@ -57,8 +57,8 @@ def train_languages(
     sample = labelled_sample(docs, "lang", max_rows, max_bytes)
     usable = _has_letter(sample.texts)
     names = sorted(set(sample.labels[usable].tolist()))
-    if len(names) * centroids > MAX_CENTROIDS:
-        raise ValueError(f"{len(names)} languages with {centroids} centroids each exceed {MAX_CENTROIDS} centroids.")
+    if len(names) > MAX_CENTROIDS:
+        raise ValueError(f"A model holds at most {MAX_CENTROIDS} languages, not {len(names)}.")
     counts = {name: _count_grams(sample.texts.filter(usable & (sample.labels == name))) for name in names}
     texts_with = np.zeros(1 << FEATURE_BITS)
     for grams in counts.values():
@@ -68,7 +68,7 @@ def train_languages(
     languages, found, spreads = [], [], []
     for name, grams in counts.items():
         vectors = grams.weighted(idf)
-        own = _cluster(vectors, centroids)
+        own = _cluster(vectors, min(centroids, MAX_CENTROIDS // len(names)))
         languages += [name] * len(own)
         found += list(own)
         spreads += [_fit_spread(vectors.cosines(own).max(axis=0), grams.totals())] * len(own)

@@ -28,7 +28,7 @@ def octets(raw: bytes) -> np.ndarray:
 
 def byte_slices(raw: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of a buffer between consecutive offsets as an Arrow column, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(raw)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
@@ -66,16 +66,16 @@ class Words:
     def __init__(self, texts: Texts, word_bytes: bytes):
         self._raw = texts.raw.lower()
         inside = np.frombuffer(b"\0" + self._raw.translate(word_bytes), bool)
-        self._edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self._words_and_gaps = byte_slices(self._raw, edges if len(edges) else np.zeros(1))
+        self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
     def strings(self, which: np.ndarray | None = None) -> pa.Array:
         """All words, or those with the given numbers."""
         which = np.arange(len(self.starts)) if which is None else which
-        words_and_gaps = byte_slices(self._raw, np.append(self._edges, len(self._raw)))
-        return words_and_gaps.take(2 * which).view(pa.large_string())
+        return self._words_and_gaps.take(2 * which).view(pa.large_string())
 
     def heads(self) -> np.ndarray:
         """The first eight bytes of each word as a little-endian number."""
