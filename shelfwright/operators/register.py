@@ -75,6 +75,18 @@ def propose_changes(followed: DataFrame) -> DataFrame:
     )
 
 
+def decisive_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can ever decide an entry: an ISBN's first scan, its last answer, and all about corrections.
+
+    A late event may turn a correction to another ISBN, but it never takes back a scan or its answer.
+    """
+    is_scan = "cause IN ('answer', 'inherited', 'none')"
+    change = f"struct({', '.join(changes.columns)})"
+    picked = f"array(min_by({change}, seq), max_by({change}, seq) FILTER (WHERE cause = 'answer')) AS picked"
+    scans = changes.where(is_scan).groupBy("isbn13").agg(F.expr(picked))
+    return scans.selectExpr("inline(array_distinct(array_compact(picked)))").union(changes.where(f"NOT {is_scan}"))
+
+
 def settle_changes(changes: DataFrame, register: DataFrame, how: str = "left") -> DataFrame:
     """The register's rows for the ISBNs in `changes`, marked `is_new` if it did not have them.
 

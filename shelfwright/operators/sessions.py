@@ -19,6 +19,8 @@ AFFECTS_SESSION = f"({IS_COMMAND} OR {IS_UNKNOWN_SCAN})"
 # The ISBN is carried as a number, because Spark has to sort its input to aggregate text.
 _NEW_SHELF = f"if(kind = 'loc' OR {IS_UNKNOWN_SCAN}, answered_shelf, NULL)"
 _NEW_TARGET = f"if({IS_UNKNOWN_SCAN}, bigint(isbn13), NULL)"
+# The place of a session's closing state, after any event.
+_CLOSING_SEQ = 2**63 - 1
 
 
 def session_events(labelled: DataFrame, books: DataFrame, shelves: DataFrame) -> DataFrame:
@@ -40,8 +42,9 @@ def follow_sessions(events: DataFrame) -> DataFrame:
     """Give each command and unknown scan the state of its session at that point.
 
     `batch_mode` is toggled by 'batch'. `current_shelf` is the last shelf answered to 'loc' or for an
-    unknown scan, this event included. `target_isbn13` and `target_seq` name the last unknown scan before
-    it. The `opening_` columns of the resolved `events` hold the state that the session had before them all.
+    unknown scan, this event included, and `previous_shelf` the same without it. `target_isbn13` and `target_seq`
+    name the last unknown scan before it. The `opening_` columns of the resolved `events` hold the state that the
+    session had before them all.
     """
     earlier = look_back(
         events.where(AFFECTS_SESSION),
@@ -61,31 +64,35 @@ def follow_sessions(events: DataFrame) -> DataFrame:
         "isbn13",
         "answered_shelf",
         "opening_batch_mode <> (toggles % 2 = 1) AS batch_mode",
+        "coalesce(earlier_shelf, opening_shelf) AS previous_shelf",
         f"coalesce({_NEW_SHELF}, earlier_shelf, opening_shelf) AS current_shelf",
         "coalesce(string(earlier_target), opening_target) AS target_isbn13",
         "target_seq",
     )
 
 
-def resume_sessions(arrived: DataFrame, followed: DataFrame) -> DataFrame:
-    """What `follow_sessions` must go through for some resolved events, given its results for earlier arrivals.
+def close_sessions(followed: DataFrame) -> DataFrame:
+    """For each session, a last row without a `kind` that finds the state in which the `followed` events leave it."""
+    state_after = """struct(
+        batch_mode <> (kind = 'batch') AS batch_mode,
+        current_shelf AS previous_shelf,
+        coalesce(isbn13, target_isbn13) AS target_isbn13)"""
+    closed = followed.groupBy("session_id").agg(F.expr(f"max_by({state_after}, seq) AS state"))
+    return closed.selectExpr("session_id", f"{_CLOSING_SEQ} AS seq", "state.*")
+
+
+def resume_sessions(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """What `follow_sessions` must go through for some resolved events: the new ones, and all after them in a session.
 
-    That is the events that are new, and the followed ones that come after a new one of their session. The `opening_`
-    columns hold the state after the session's last event before them all.
+    `history` holds the followed and closed earlier arrivals, at least from the lowest `seq` of these on. The first row
+    after a session's earliest new event knows the state from which to resume.
     """
     event = ["seq", "session_id", "kind", "isbn13", "answered_shelf"]
-    new = arrived.where(AFFECTS_SESSION).select(*event).join(followed, ["session_id", "seq"], "left_anti")
-    history = lookup(followed, new.groupBy("session_id").agg(F.expr("min(seq) AS resumed_at")), "session_id", "inner")
-    state_after = """struct(
-        batch_mode <> (kind = 'batch') AS opening_batch_mode,
-        current_shelf AS opening_shelf,
-        coalesce(isbn13, target_isbn13) AS opening_target)"""
-    openings = (
-        history.where("seq < resumed_at")
-        .groupBy("session_id")
-        .agg(F.expr(f"max_by({state_after}, seq) AS state"))
-        .select("session_id", "state.*")
-    )
-    events = new.unionByName(history.where("seq > resumed_at").select(*event))
+    new = arrived.where(AFFECTS_SESSION).select(*event).join(history, ["session_id", "seq"], "left_anti")
+    starts = new.groupBy("session_id").agg(F.expr("min(seq) AS resumed_at"))
+    later = lookup(history, starts, "session_id", "inner").where("seq > resumed_at")
+    state = "(batch_mode AS opening_batch_mode, previous_shelf AS opening_shelf, target_isbn13 AS opening_target)"
+    openings = later.groupBy("session_id").agg(F.expr(f"min_by({state}, seq) AS state")).select("session_id", "state.*")
+    events = new.unionByName(later.where("kind IS NOT NULL").select(*event))
     opened = lookup(events, openings, "session_id").fillna(False, ["opening_batch_mode"])
     return opened.selectExpr("*", "CAST(NULL AS bigint) AS book_id")

@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType
 
 from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.isbns import build_isbn_index
-from shelfwright.primitives.frames import keys_of
+from shelfwright.primitives.frames import keys_of, union_all
 from shelfwright.primitives.scratch import materialize, side_by_side
 from shelfwright.schemas import FLAG, LONG, SCAN_EVENTS, TEXT, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, REGISTER, Catalog
@@ -32,6 +32,7 @@ SESSION_EVENTS = Table(
         isbn13=TEXT,
         answered_shelf=LONG,
         batch_mode=FLAG,
+        previous_shelf=LONG,
         current_shelf=LONG,
         target_isbn13=TEXT,
     ),
@@ -49,6 +50,7 @@ REGISTER_CHANGES = Table(
     struct_of(seq=LONG, session_id=LONG, isbn13=TEXT, location=LONG, cause=TEXT),
     key=("isbn13", "seq"),
 )
+DECISIVE_CHANGES = Table("decisive_changes", REGISTER_CHANGES.schema, REGISTER_CHANGES.key)
 IS_STANDING = "cause <> 'withdrawn'"
 
 # Per ISBN, its register entry before this stock-take, if it had one, and the entry that the stock-take last gave it.
@@ -73,8 +75,9 @@ def run_stocktake(
         if not state.has_done(step):
             events = _resolve(batch, catalog, state)
             decisions, updates = side_by_side(spark, lambda: _decide(events, state), lambda: _follow(events, state))
-            settled = _settle(updates[REGISTER_CHANGES], catalog, state)
-            state.commit(append={DECISIONS: decisions, SETTLED: settled, **updates}, step=step)
+            changes = updates.pop(REGISTER_CHANGES)
+            updates |= {DECISIVE_CHANGES: register.decisive_changes(changes), SETTLED: _settle(changes, catalog, state)}
+            state.commit(append={DECISIONS: decisions, **updates}, step=step)
         books = state.last_written(DECISIONS).selectExpr("book_id AS id", "in_lib", "location")
         entries = state.last_written(SETTLED).where("changed").select("isbn13", "outcome.*")
         catalog.commit(append={BOOK_CHANGES: books, REGISTER: entries}, step=step)
@@ -119,7 +122,9 @@ def _decide(events: DataFrame, state: VersionedFolder) -> DataFrame:
 
 def _follow(events: DataFrame, state: VersionedFolder) -> dict[Table, DataFrame]:
     """The session events that are new or followed again, the changes that these propose, and the invalid lines."""
-    history = keys_of(events, "session_id")(state.read(SESSION_EVENTS))
+    affecting = events.where(sessions.AFFECTS_SESSION)
+    recent = state.read(SESSION_EVENTS).where(F.col("seq") >= affecting.selectExpr("min(seq)").first()[0])
+    history = keys_of(affecting, "session_id")(recent)
     followed = materialize(sessions.follow_sessions(materialize(sessions.resume_sessions(events, history))))
     changes = register.propose_changes(followed)
     corrections = changes.where("cause = 'correction'").selectExpr("seq", "isbn13 AS new_target")
@@ -131,7 +136,7 @@ def _follow(events: DataFrame, state: VersionedFolder) -> dict[Table, DataFrame]
     )
     invalid = events.where("kind = 'invalid'").selectExpr("*", "'invalid_line' AS reason")
     return {
-        SESSION_EVENTS: followed.to(SESSION_EVENTS.schema),
+        SESSION_EVENTS: union_all([followed, sessions.close_sessions(followed)]).to(SESSION_EVENTS.schema),
         REGISTER_CHANGES: changes.unionByName(withdrawn.drop("new_target")),
         SET_ASIDE: invalid.to(SET_ASIDE.schema),
     }
@@ -147,7 +152,7 @@ def _settle(changes: DataFrame, catalog: Catalog, state: VersionedFolder) -> Dat
     first_met = registered.join(earlier, "isbn13", "left_anti").select("isbn13", entry.alias("opening"))
     known = earlier.unionByName(first_met, allowMissingColumns=True)
 
-    unchanged = of_these(state.read(REGISTER_CHANGES)).join(changes, list(REGISTER_CHANGES.key), "left_anti")
+    unchanged = of_these(state.read(DECISIVE_CHANGES)).join(changes, list(DECISIVE_CHANGES.key), "left_anti")
     openings = known.where("opening IS NOT NULL").select("isbn13", "opening.*")
     return (
         register.settle_changes(changes.unionByName(unchanged).where(IS_STANDING), openings)
