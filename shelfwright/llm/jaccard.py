@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import KeyTable, flat, lists, offsets_of, run_offsets, tally
 from shelfwright.llm.prefixes import Tile, prefix_signatures, shingle_sets
-from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts
+from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts, most_frequent
 from shelfwright.llm.tasks import ID, Columns, map_blocks, map_groups, packets
 from shelfwright.primitives.components import connected_components
 from shelfwright.primitives.frames import lookup, union_all
@@ -131,8 +131,11 @@ def _signed_sets(
     if shingle_words < 1:
         raise ValueError("A shingle must have at least one word.")
     texts = workspace.store(_profile(distinct_texts(docs, lowest=["doc_id"]), shingle_words))
-    buckets = math.ceil((texts.selectExpr("sum(n_shingles)").first()[0] or 1) / BUCKET_TOKENS)
-    shared = workspace.store(_shared_tokens(texts, shingle_words, buckets))
+    total = texts.selectExpr("sum(n_shingles)").first()[0] or 1
+    buckets = math.ceil(total / BUCKET_TOKENS)
+    hot = texts.selectExpr("inline(arrays_zip(hot, counts))").groupBy("hot").agg(F.expr("sum(counts) AS count"))
+    hottest = most_frequent(hot, "count", total, HOT_TOKENS)
+    shared = workspace.store(_shared_tokens(texts, hottest, shingle_words, buckets))
     enough = F.size("tiered").cast("bigint") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     return texts, workspace.store(_sign(shared.join(texts, "node").where(enough), shingle_words, buckets, threshold))
 
@@ -152,19 +155,11 @@ def _profile(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_blocks(rows, scan, schema, _SCAN_BYTES)
 
 
-def _shared_tokens(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
+def _shared_tokens(texts: DataFrame, hottest: pa.Table, shingle_words: int, buckets: int) -> DataFrame:
     """`(node, tiered)`, which lists the name and the tier of each token of a text that another text has too.
 
     Tokens travel under shortened names. Two that get the same name only seem more frequent, which loses no pair.
     """
-    hottest = (
-        texts.selectExpr("inline(arrays_zip(hot, counts))")
-        .groupBy("hot")
-        .agg(F.expr("sum(counts) AS count"))
-        .orderBy(F.desc("count"))
-        .limit(HOT_TOKENS)
-        .toArrow()
-    )
     hot, hot_counts = KeyTable(hottest["hot"].to_numpy()), hottest["count"].to_numpy()
 
     def deal(nodes: pa.Array, column: pa.Array) -> Columns:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import lists, segment_sums
 from shelfwright.llm.lattice import Lattice, Pieces
-from shelfwright.llm.steps import Workspace
+from shelfwright.llm.steps import Workspace, most_frequent
 from shelfwright.llm.tasks import BATCH_BYTES, ID, Columns, annotate, kept_columns, map_blocks, whole_text
 from shelfwright.llm.texts import NON_SPACE, Texts, Words
 from shelfwright.primitives.frames import lookup
@@ -81,14 +81,14 @@ def score_likelihood(
 
     with Workspace(docs.sparkSession) as workspace:
         counts = workspace.store(_count_tokens(docs, training))
-        total, distinct, ends = counts.selectExpr(
-            "coalesce(sum(trained), 0)", "count_if(trained > 0)", f"sum(if(word = '{_END_MARK}', trained, 0))"
-        ).first()
-        log_weights, log_end = _adapt(counts, pieces, total, ends or 0, rounds)
+        sums = ["seen", "trained", "int(trained > 0)", f"if(word = '{_END_MARK}', trained, 0)"]
+        seen, total, distinct, ends = counts.selectExpr(*(f"coalesce(sum({each}), 0)" for each in sums)).first()
+        log_weights, log_end = _adapt(counts, pieces, total, ends, rounds)
         scored = workspace.store(_score_tokens(counts, pieces, log_weights, log_end))
 
         rows = docs.select(*kept, "text").toDF(*slots, "text")
-        partial = _sum_common_tokens(rows, scored, common_words, slots)
+        short = scored.where(f"octet_length(word) <= {COMMON_WORD_BYTES}")
+        partial = _sum_common_tokens(rows, most_frequent(short, "seen", seen, common_words), slots)
         partial = workspace.store(partial.withColumn("row", F.monotonically_increasing_id()))
         rest = (
             lookup(partial.selectExpr("row", "explode(rare) AS word"), scored, "word", "inner")
@@ -166,10 +166,8 @@ def _score_tokens(counts: DataFrame, pieces: Pieces, log_weights: np.ndarray, lo
     )
 
 
-def _sum_common_tokens(rows: DataFrame, scored: DataFrame, common_words: int, keep: list[str]) -> DataFrame:
+def _sum_common_tokens(rows: DataFrame, common: pa.Table, keep: list[str]) -> DataFrame:
     """Sum each text's frequent tokens in place, so that no hot word is shuffled, and list the `rare` others."""
-    short = scored.where(f"octet_length(word) <= {COMMON_WORD_BYTES}")
-    common = short.orderBy(F.desc("seen")).limit(common_words).toArrow()
     known = common["word"].combine_chunks().cast(pa.large_string())
     values = [np.append(common[name].to_numpy(), 0) for name in _SUMS]
 

@@ -44,8 +44,9 @@ def labelled_sample(
         keyed = workspace.store(keyed.where(f"label IS NOT NULL AND size <= {max_bytes // 10}").distinct())
         totals = keyed.groupBy("label").agg(F.expr("count(*) AS total"))
         # A uniform hash times the size of the label estimates a text's rank within its label.
-        ranked = lookup(keyed, totals, "label").orderBy(F.expr("double(shiftrightunsigned(key, 1)) * total"), "label")
-        chosen = ranked.limit(max_rows).collect()
+        rank = F.shiftrightunsigned("key", 1) / 2.0**63 * F.col("total")
+        in_reach = lookup(keyed, totals, "label").where(rank <= 2 * max_rows)
+        chosen = in_reach.orderBy(rank, "label").limit(max_rows).collect()
     chosen = [row for row, used in zip(chosen, accumulate(row.size for row in chosen)) if used <= max_bytes]
 
     keys = docs.sparkSession.createDataFrame(pa.table({"key": pa.array([row.key for row in chosen], pa.int64())}))

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +69,14 @@ def attach_by_text(docs: DataFrame, results: DataFrame, keep: Sequence[str]) ->
     return lookup(rows, results, "digest").select("_kept.*", *names)
 
 
+def most_frequent(counts: DataFrame, column: str, total: int, limit: int) -> pa.Table:
+    """Up to `limit` of the rows with the highest counts in `column`, whose sum is at most `total`.
+
+    Rows with under a 64th of an even share are left out first, so the last task never ranks over `64 * limit` rows.
+    """
+    return counts.where(F.col(column) >= total / (64 * limit)).orderBy(F.desc(column)).limit(limit).toArrow()
+
+
 def merge_spans(spans: DataFrame, key: str) -> DataFrame:
     """Per text `key`, the sorted list `spans` of the maximal runs that its rows `(start, end)` cover."""
     in_order = Window.partitionBy(key).orderBy("start", "end")
