@@ -1,7 +1,11 @@
 """Run vectorised code over a table of texts in blocks of bounded size."""
 
+import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +52,51 @@ def block_bounds(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[t
     return pairwise(run_offsets(before // block_bytes, np.arange(len(sizes)) // BLOCK_ROWS).tolist())
 
 
+class Inbox:
+    """A task's input, which can go on being read while the task waits to send its output.
+
+    Both share one socket with the executor. If that fills up in both directions at once, TCP can discard the very
+    packets that would let the output flow again, and the task hangs for good. Taking in some input frees it. That is
+    little, because an executor sends input only while it is also ready for output.
+    """
+
+    def __init__(self, batches: Iterable[pa.RecordBatch], patience: float = 1.0):
+        self._batches, self._patience = iter(batches), patience
+        self._early: deque[pa.RecordBatch] = deque()
+        self._ending: Exception | None = None
+        self._reading = threading.Lock()
+
+    def __iter__(self) -> Self:
+        return self
+
+    def __next__(self) -> pa.RecordBatch:
+        with self._reading:
+            if self._early:
+                return self._early.popleft()
+            if self._ending:
+                raise self._ending
+            return next(self._batches)
+
+    @contextmanager
+    def reading_on_if_stalled(self) -> Iterator[None]:
+        """Read ahead in the background once the block has lasted `patience` seconds."""
+        sent = threading.Event()
+        threading.Thread(target=self._read_until, args=[sent], daemon=True).start()
+        try:
+            yield
+        finally:
+            sent.set()
+
+    def _read_until(self, sent: threading.Event) -> None:
+        sent.wait(self._patience)
+        while not (sent.is_set() or self._ending):
+            with self._reading:
+                try:
+                    self._early.append(next(self._batches))
+                except Exception as ending:
+                    self._ending = ending
+
+
 def map_blocks(
     rows: DataFrame, compute: Callable[..., Columns], schema: StructType | str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -62,9 +111,12 @@ def map_blocks(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        inbox = Inbox(batches)
+        for batch in inbox:
             for start, end in block_bounds(batch.columns[-1], block_bytes):
-                yield _as_batch(compute(*batch[start:end].columns), arrow_schema)
+                result = _as_batch(compute(*batch[start:end].columns), arrow_schema)
+                with inbox.reading_on_if_stalled():
+                    yield result
 
     return rows.mapInArrow(run, schema)
 

@@ -1,6 +1,7 @@
 """The vectorised helpers against plain Python."""
 
 import re
+import threading
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwright.llm.arrays import KeyTable, segment_sums, sliding_min
-from shelfwright.llm.tasks import BLOCK_ROWS, block_bounds, packets
+from shelfwright.llm.tasks import BLOCK_ROWS, Inbox, block_bounds, packets
 from shelfwright.llm.texts import ALPHANUMERIC, NON_SPACE, Texts, Words
 from tests.llm.support import ascii_lower
 
@@ -51,6 +52,25 @@ def test_blocks_are_bounded_in_bytes_and_rows():
     assert list(block_bounds(pa.array([""] * (BLOCK_ROWS + 1)))) == [(0, BLOCK_ROWS), (BLOCK_ROWS, BLOCK_ROWS + 1)]
 
 
+def test_input_is_read_ahead_only_while_output_stalls_and_keeps_its_order_and_errors():
+    drained = threading.Event()
+
+    def source():
+        yield from "abc"
+        drained.set()
+        raise ConnectionError
+
+    inbox = Inbox(source(), patience=0.2)
+    with inbox.reading_on_if_stalled():
+        pass
+    assert not drained.wait(0.4) and next(inbox) == "a"
+    with inbox.reading_on_if_stalled():
+        assert drained.wait(30)
+    assert [next(inbox), next(inbox)] == ["b", "c"]
+    with pytest.raises(ConnectionError):
+        next(inbox)
+
+
 def test_packets_keep_the_order_of_their_values():
     addresses, values = packets(np.array([7, 2, 7, 2]), np.array([40, 30, 20, 10]))
     assert (addresses.tolist(), values.to_pylist()) == ([2, 7], [[30, 10], [40, 20]])
