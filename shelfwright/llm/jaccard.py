@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import KeyTable, flat, lists, offsets_of, run_offsets, tally
+from shelfwright.llm.arrays import KeyTable, flat, lists, mix, offsets_of, run_offsets, tally
 from shelfwright.llm.prefixes import Tile, prefix_signatures, shingle_sets
 from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts, most_frequent
 from shelfwright.llm.tasks import ID, Columns, map_blocks, map_groups, packets
@@ -206,7 +206,7 @@ def _names(tokens: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _home_bucket(nodes: np.ndarray, buckets: int) -> np.ndarray:
-    return (nodes + (nodes >> 33)) % buckets
+    return (mix(nodes.view(np.uint64)) % buckets).view(np.int64)
 
 
 def _sign(candidates: DataFrame, shingle_words: int, buckets: int, threshold: Fraction) -> DataFrame:

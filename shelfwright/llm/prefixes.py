@@ -88,35 +88,35 @@ class Tile:
     """The sets of one `block`, or of two, of which only pairs across are examined, indexed by their signatures."""
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
-        self._threshold, blocks = threshold, rows["block"].to_numpy()
+        self._threshold, self._blocks = threshold, rows["block"].to_numpy()
         (tokens, self._offsets), (signatures, self._signed) = flat(rows["tokens"]), flat(rows["signatures"])
         self._reach, self._sizes, self._owners = flat(rows["reach"])[0], np.diff(self._offsets), owners_of(self._signed)
         vocabulary, self._tokens = np.unique(tokens, return_inverse=True)
         self._present = np.zeros(len(vocabulary), np.int32)
 
-        self._probes = np.flatnonzero(blocks == blocks.min())
-        indexed = np.flatnonzero(blocks[self._owners] == blocks.max())
-        self._index = indexed[np.argsort(signatures[indexed])]
+        self._index = np.argsort(signatures)
         self._firsts = np.searchsorted(signatures[self._index], signatures)
         self._sharers = np.searchsorted(signatures[self._index], signatures, "right") - self._firsts
 
     def merged(self, components: np.ndarray) -> np.ndarray:
         """Each set's component after merging those of similar sets.
 
-        Sets that are in one component, or come to be, are not compared, so near copies cost one comparison each.
+        The set with the most room for differences goes first. Only those that stay outside its component follow, as
+        every missing link involves one of them. So near copies cost one comparison each.
         """
-        components = components.copy()
-        for probe in self._probes:
-            elsewhere = components != components[probe]
-            if not elsewhere.any():
-                break
-            components[np.isin(components, components[self._partners(probe, elsewhere)])] = components[probe]
+        components, waiting = components.copy(), np.ones(len(components), bool)
+        hub = self._owners[np.argmax(self._reach / self._sizes[self._owners])]
+        for probe in (hub, *range(len(components))):
+            if waiting[probe] and (probe == hub or components[probe] != components[hub]):
+                waiting[probe] = False
+                partners = self._partners(probe, waiting & (components != components[probe]))
+                components[np.isin(components, components[partners])] = components[probe]
         return components
 
     def link_counts(self, weights: np.ndarray) -> np.ndarray:
         """For each set, the total weight of those that are similar to it."""
         counts, waiting = np.zeros(len(weights), np.int64), np.ones(len(weights), bool)
-        for probe in self._probes:
+        for probe in range(len(weights)):
             waiting[probe] = False
             partners = self._partners(probe, waiting)
             counts[partners] += weights[probe]
@@ -125,6 +125,8 @@ class Tile:
 
     def _partners(self, probe: int, wanted: np.ndarray) -> np.ndarray:
         """The wanted sets that share a signature within reach with the probe and prove similar to it."""
+        across = self._blocks != self._blocks[probe]
+        wanted = wanted & across if across.any() else wanted
         own, sizes = slice(self._signed[probe], self._signed[probe + 1]), self._sizes
         postings = self._index[ranges(self._firsts[own], self._sharers[own])]
         others, own_reach = self._owners[postings], np.repeat(self._reach[own], self._sharers[own])

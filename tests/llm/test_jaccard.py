@@ -4,10 +4,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwright.llm.jaccard import count_links, drop_similar, group_similar
-from shelfwright.llm.prefixes import prefix_signatures
+from shelfwright.llm.prefixes import Tile, prefix_signatures
 from shelfwright.llm.queries import similar_documents
 from tests.llm.support import blank_separated, edited, odd_rows, prose, read_rows, same_rows, with_clashing_columns
 
@@ -73,6 +74,24 @@ def test_rare_tokens_sign_alone_and_frequent_ones_in_few_combinations():
     assert 1_001 < len(frequent) < 20_000
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+@pytest.mark.parametrize("seed", range(10))
+def test_a_tile_merges_and_counts_like_comparing_all_its_pairs(blocks, seed):
+    rng, threshold = np.random.default_rng(seed), Fraction(4, 5)
+    tokens, tiers = np.sort(rng.integers(0, 2**64, 40, np.uint64)), rng.choice([1, 6, 11], 40)
+    sets, rows = rng.random((40, 40)) < 0.8, []
+    for at, own in enumerate(sets):
+        signatures, reach = prefix_signatures(tokens[own], tiers[own], threshold)
+        rows.append({"block": at % blocks, "tokens": tokens[own], "signatures": signatures, "reach": reach})
+    sides = np.arange(40) % (2 if blocks == 2 else 40)
+    linked = (5 * (sets & sets[:, None]).sum(2) >= 4 * (sets | sets[:, None]).sum(2)) & (sides != sides[:, None])
+
+    tile = Tile(pa.Table.from_pylist(rows), threshold)
+    merged = tile.merged(np.arange(40))
+    assert ((merged == merged[:, None]) == np.linalg.matrix_power(linked | np.eye(40, dtype=bool), 40)).all()
+    assert linked.any() and tile.link_counts(np.arange(40)).tolist() == (linked @ np.arange(40)).tolist()
+
+
 @pytest.mark.parametrize("block_tokens", [30_000, 8_000])
 def test_groups_around_the_threshold_equal_all_pairs(corpus, block_tokens):
     rows = rows_around_the_threshold()
