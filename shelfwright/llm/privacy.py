@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts
 from shelfwright.llm.tasks import ID, kept_columns, whole_text
-from shelfwright.primitives.frames import lookup
+from shelfwright.primitives.frames import evaluate_once, lookup
 
 MAX_DISCLOSURE = 0.9
 MIN_SUPPORT = 3
 STEM_LETTERS = 2
 TERM = "term"
 
+_CHUNK = 256
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 _BYTE_PATTERN = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -242,9 +243,10 @@ def _mask(texts: DataFrame, spans: DataFrame) -> DataFrame:
             F.expr("int(max(end)) AS last_end"),
         )
     )
-    # Slicing an array of characters takes time in proportion to the slice, while `substring` scans from the start.
-    gap = "array_join(slice(letters, int(edit.covered) + 1, int(greatest(edit.start - edit.covered, 0))), '')"
+    # `substring` scans from the start of its text, so each gap is cut from just the chunks that it lies in.
+    size = "int(greatest(edit.start - edit.covered, 0))"
+    nearby = f"array_join(slice(chunks, int(edit.covered div {_CHUNK}) + 1, int({size} div {_CHUNK}) + 2), '')"
+    gap = f"substring({nearby}, int(edit.covered % {_CHUNK}) + 1, {size})"
     rewritten = f"array_join(transform(edits, edit -> concat({gap}, edit.mask)), '')"
-    head = f"transform(array(split(left(text, last_end), '')), letters -> {rewritten})[0]"
-    sanitized = f"concat({head}, substring(text, last_end + 1)) AS sanitized"
-    return texts.join(edits, "node").selectExpr("digest", "spans", sanitized)
+    chunked = evaluate_once(texts.join(edits, "node"), chunks=_matches(F.col("text"), f"(?s).{{1,{_CHUNK}}}+"))
+    return chunked.selectExpr("digest", "spans", f"concat({rewritten}, substring(text, last_end + 1)) AS sanitized")

@@ -33,11 +33,13 @@ def entities(text):
 
 
 def test_entities_are_masked_and_everything_else_stays(corpus):
+    long_gaps = ["é😀\n" * size for size in (83, 200)]
     cases = {
         "😀 Write to ann.b@mail.example.org, é.": "😀 Write to [EMAIL], é.",
         "From 10.0.0.255\nnot 10.0.0.256": "From [IP]\nnot 10.0.0.256",
         "4111 1111 1111 1111 but 4111 1111 1111 1112": "[CARD] but 4111 1111 1111 1112",
         "+1 (202) 555-0147 or +1 23": "[PHONE] or +1 23",
+        **{f"{gap} a@b.c {gap[5:]} a@b.c\n" * 9: f"{gap} [EMAIL] {gap[5:]} [EMAIL]\n" * 9 for gap in long_gaps},
         "root@192.168.10.1 and +192.168.10.2 x": "[EMAIL] and [PHONE] x",
     }
     rows = [*enumerate(cases), *odd_rows(), (10, "7" * 200_000), (11, "a" * 200_000 + "@"), (12, "a@b" + ".c" * 50_000)]
