@@ -19,6 +19,7 @@ from shelfwright.llm.licenses import scan_licenses
 from shelfwright.llm.likelihood import load_pieces, score_likelihood
 from shelfwright.llm.privacy import ENTITY_KINDS, TERM, sanitize
 from shelfwright.llm.repeats import remove_repeats
+from shelfwright.llm.syncmers import fingerprint
 from shelfwright.llm.toxicity import score_toxicity, train_toxicity
 from shelfwright.primitives import files
 
@@ -101,6 +102,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_similar(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's syncmer fingerprint."""
+    return fingerprint(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language, its cosine to it, and whether it is too far away to be accepted."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfwright.llm.__main__ import main
 from shelfwright.llm.bpe import decode, encode
 from shelfwright.llm.licenses import scan_licenses
 from shelfwright.llm.privacy import sanitize
@@ -51,6 +52,12 @@ def test_a_workspace_removes_its_steps_even_after_an_error_and_keeps_its_results
     assert result.count() == 3
 
 
+def test_the_command_line_writes_a_row_per_document(spark, sample_dirs, folder):
+    main(["fingerprints", sample_dirs["small"], folder("out")], spark)
+    documents = spark.read.parquet(f"{sample_dirs['small']}/documents.parquet")
+    assert spark.read.parquet(folder("out")).count() == documents.count()
+
+
 def test_spans_that_overlap_nest_or_touch_are_merged(spark):
     spans = [(1, 0, 9), (1, 2, 3), (1, 9, 10), (1, 11, 12), (1, 11, 12), (2, 3, 4)]
     merged = merge_spans(spark.createDataFrame(spans, ["text", "start", "end"]), "text")
