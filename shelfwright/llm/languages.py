@@ -59,14 +59,16 @@ def train_languages(
     names = sorted(set(sample.labels[usable].tolist()))
     if len(names) > MAX_CENTROIDS:
         raise ValueError(f"A model holds at most {MAX_CENTROIDS} languages, not {len(names)}.")
-    counts = {name: _count_grams(sample.texts.filter(usable & (sample.labels == name))) for name in names}
+    # N-grams are counted twice, so that only one language's are in memory at a time.
+    texts = {name: sample.texts.filter(usable & (sample.labels == name)) for name in names}
     texts_with = np.zeros(1 << FEATURE_BITS)
-    for grams in counts.values():
-        texts_with += np.bincount(grams.features, minlength=len(texts_with))
+    for name in names:
+        texts_with += np.bincount(_count_grams(texts[name]).features, minlength=len(texts_with))
     idf = (1 + np.log((1 + usable.sum()) / (1 + texts_with))).astype(np.float32)
 
     languages, found, spreads = [], [], []
-    for name, grams in counts.items():
+    for name in names:
+        grams = _count_grams(texts[name])
         vectors = grams.weighted(idf)
         own = _cluster(vectors, min(centroids, MAX_CENTROIDS // len(names)))
         languages += [name] * len(own)
