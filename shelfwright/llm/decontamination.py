@@ -34,6 +34,7 @@ GRAM_WORDS = 5
 MAX_FILTER_BITS = 1 << 28
 
 _RESULTS = ("n_words", "n_hit", "spans", "item_ids")
+_WINDOW = ("fingerprint", "wording")
 _ANCHORS = "anchors array<struct<fingerprint: bigint, width: int, first: bigint, words: array<string>>>"
 
 
@@ -55,8 +56,9 @@ def find_contamination(
     with Workspace(docs.sparkSession) as workspace:
         items = workspace.store(_item_anchors(benchmark, window, gram))
         scanned = workspace.store(_document_anchors(rows, items, gram, [*slots, "digest"]))
-        hits = workspace.store(_extend_hits(scanned.selectExpr("digest", "inline(anchors)"), items))
-        sources = hits.groupBy("digest").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+        wordings = workspace.store(_item_wordings(items))
+        hits = workspace.store(_extend_hits(scanned, wordings, "item_set"))
+        sources = _items_by_text(hits, wordings)
         found = lookup(scanned, merge_spans(hits, "digest").join(sources, "digest"), "digest").selectExpr(
             *slots,
             "n_words",
@@ -69,8 +71,11 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds no hit."""
-    found = find_contamination(docs.select(text_digest().alias("digest"), "text"), benchmark, window, keep=["digest"])
-    tainted = found.where("n_hit > 0").select("digest").distinct()
+    rows = docs.select(text_digest().alias("digest"), "text")
+    with Workspace(docs.sparkSession) as workspace:
+        items = workspace.store(_item_anchors(benchmark, window, GRAM_WORDS))
+        hits = _extend_hits(_document_anchors(rows, items, GRAM_WORDS, ["digest"]), _windows(items, "item_id"))
+        tainted = workspace.publish(hits.select("digest").distinct())
     return docs.join(tainted, text_digest(docs["text"]).eqNullSafe(tainted["digest"]), "left_anti")
 
 
@@ -127,15 +132,33 @@ def _winnow(words: Words, widths: list[int], gram: int, wanted: Callable[[int, n
     return struct_lists(rows, len(words.counts), fingerprint=prints, width=width, first=first, words=covered)
 
 
-def _extend_hits(anchors: DataFrame, items: DataFrame) -> DataFrame:
-    """`(digest, start, end, item_id)` for each window of a document that equals one of an item."""
+def _windows(anchors: DataFrame, owner: str) -> DataFrame:
+    """`(owner, fingerprint, wording, start, end)` for each window of each anchor."""
+    wordings = "transform(sequence(1, size(words) - width + 1), at -> array_join(slice(words, at, width), ' '))"
+    return anchors.selectExpr("*", f"posexplode({wordings}) AS (shift, wording)").selectExpr(
+        owner, "fingerprint", "wording", "first + shift AS start", "first + shift + width AS end"
+    )
 
-    def windows(runs: DataFrame, owner: str) -> DataFrame:
-        wordings = "transform(sequence(1, size(words) - width + 1), at -> array_join(slice(words, at, width), ' '))"
-        return runs.selectExpr(owner, "fingerprint", "width", "first", f"posexplode({wordings}) AS (shift, wording)")
 
-    hits = lookup(anchors, items.select("fingerprint").distinct(), "fingerprint", "left_semi").distinct()
-    known = windows(items, "item_id").select("fingerprint", "wording", "item_id").distinct()
-    return lookup(windows(hits, "digest"), known, ["fingerprint", "wording"], "inner").selectExpr(
-        "digest", "first + shift AS start", "first + shift + width AS end", "item_id"
-    )
+def _item_wordings(items: DataFrame) -> DataFrame:
+    """`(fingerprint, wording, item_id, item_set)`, where `item_set` is a 128-bit name for all items with the wording.
+
+    Many items can open with the same instructions. A hit carries this one name instead of a row for each of them.
+    """
+    listed = _windows(items, "item_id").select(*_WINDOW, "item_id").distinct()
+    name = F.expr("struct(bit_xor(xxhash64(0, item_id)) AS low, bit_xor(xxhash64(1, item_id)) AS high) AS item_set")
+    return lookup(listed, listed.groupBy(*_WINDOW).agg(name), _WINDOW)
+
+
+def _extend_hits(scanned: DataFrame, wordings: DataFrame, *carried: str) -> DataFrame:
+    """`(digest, start, end)` and the wording's `carried` columns, once for each window that equals one of an item."""
+    anchors = scanned.selectExpr("digest", "inline(anchors)")
+    hits = lookup(anchors, wordings.select("fingerprint").distinct(), "fingerprint", "left_semi").distinct()
+    known = wordings.select(*_WINDOW, *carried).distinct()
+    return lookup(_windows(hits, "digest"), known, _WINDOW, "inner").select("digest", "start", "end", *carried)
+
+
+def _items_by_text(hits: DataFrame, wordings: DataFrame) -> DataFrame:
+    members = wordings.select("item_set", "item_id").distinct()
+    listed = lookup(hits.select("digest", "item_set").distinct(), members, "item_set", "inner")
+    return listed.groupBy("digest").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))

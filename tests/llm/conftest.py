@@ -1,6 +1,7 @@
 import pytest
 
 from shelfwright.llm.queries import byte_vocabulary
+from shelfwright.llm.steps import Workspace
 from tests.llm.support import DOCUMENTS, library_tokenizer
 
 
@@ -15,6 +16,20 @@ def corpus(spark):
     return make
 
 
+@pytest.fixture
+def step_sizes(monkeypatch):
+    """Lists the number of rows of every step that an operator stores."""
+    store, sizes = Workspace.store, []
+
+    def counting(workspace, df):
+        stored = store(workspace, df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def vocabulary():
     return byte_vocabulary()

@@ -53,6 +53,14 @@ def test_texts_of_few_distinct_words_and_odd_rows_equal_every_window(spark, corp
     same_rows(found, by_every_window(rows, items))
 
 
+def test_instructions_that_many_items_share_hit_once_per_window(spark, corpus, step_sizes):
+    instructions = prose(1, 60)
+    items = [(number, f"{instructions} {prose(1_000 + number, 12)}") for number in range(100)]
+    rows = [*((key, f"{prose(2_000 + key, 20)} {instructions}") for key in range(100)), (100, items[7][1][150:])]
+    same_rows(find_contamination(corpus(rows), spark.createDataFrame(items, ITEMS)), by_every_window(rows, items))
+    assert max(step_sizes) < 100 * len(rows)
+
+
 def test_only_rows_with_a_hit_are_dropped(spark, corpus):
     docs = with_clashing_columns(corpus(odd_rows()))
     kept = drop_contaminated(docs, spark.createDataFrame([(1, prose(907, 15))], ITEMS))
