@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import KeyTable, flat, lists, mix, offsets_of, run_offsets, tally
 from shelfwright.llm.prefixes import Tile, prefix_signatures, shingle_sets
 from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts, most_frequent
-from shelfwright.llm.tasks import ID, Columns, map_blocks, map_groups, packets
+from shelfwright.llm.tasks import ID, Columns, map_blocks, map_groups, packets, text_digest
 from shelfwright.primitives.components import connected_components
 from shelfwright.primitives.frames import lookup, union_all
 from shelfwright.primitives.scratch import scratch_scope
@@ -59,7 +59,7 @@ def group_similar(
     shingle. A text without words links to nothing, not even to its copies. Ids only name components, so a repeated id
     links nothing, and a component whose ids are all null is named null. `block_tokens` affects only the cost.
     """
-    groups = _label_texts(docs, shingle_words, threshold, block_tokens).drop("component")
+    groups = _label_texts(docs, shingle_words, threshold, block_tokens).drop("is_first")
     rows = attach_by_text(docs, groups, list(dict.fromkeys([*keep, "doc_id"])))
     rows = rows.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, component_id)"))
     return rows if "doc_id" in keep else rows.drop("doc_id")
@@ -70,11 +70,13 @@ def drop_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold:
 
     Null ids come last, and rows with equal ids are told apart by their content. All rows without words stay.
     """
-    groups = _label_texts(docs, shingle_words, threshold, BLOCK_TOKENS).select("digest", "component")
+    firsts = _label_texts(docs, shingle_words, threshold, BLOCK_TOKENS).where("is_first")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").eqNullSafe(True)
-    rows = attach_by_text(docs.where(has_words).select(F.struct("*").alias("row"), "text"), groups, ["row"])
-    first = F.expr("min_by(row, struct(row.doc_id IS NULL, row.doc_id, xxhash64(to_json(row)))) AS row")
-    return rows.groupBy("component").agg(first).select("row.*").union(docs.where(~has_words))
+    rows = docs.where(has_words).select(F.struct("*").alias("row"), text_digest().alias("digest"))
+    first_copy = F.expr("min_by(row, struct(row.doc_id IS NULL, row.doc_id, xxhash64(to_json(row)))) AS row")
+    # The join reuses the partitioning that reduced the copies, so the texts are shuffled once.
+    kept = rows.groupBy("digest").agg(first_copy).join(firsts, "digest")
+    return kept.select("row.*").union(docs.where(~has_words))
 
 
 def count_links(
@@ -107,15 +109,17 @@ def count_links(
 
 
 def _label_texts(docs: DataFrame, shingle_words: int, threshold: float, block_tokens: int) -> DataFrame:
-    """`(digest, n_shingles, component, component_id)` for each distinct text."""
+    """`(digest, n_shingles, component_id, is_first)` for each distinct text. A component's first has its lowest id."""
     exact = _exact(threshold)
     with Workspace(docs.sparkSession) as workspace, scratch_scope(docs.sparkSession):
         texts, sets = _signed_sets(docs, shingle_words, exact, workspace)
         labelled = texts.join(_connect(sets, exact, block_tokens, workspace), "node", "left").selectExpr(
             "digest", "n_shingles", "doc_id", "coalesce(component, node) AS component"
         )
-        names = labelled.groupBy("component").agg(F.expr("min(doc_id) AS component_id"))
-        return workspace.publish(lookup(labelled, names, "component").drop("doc_id"))
+        first = F.expr("min_by(digest, struct(doc_id IS NULL, doc_id, digest)) AS first")
+        names = labelled.groupBy("component").agg(F.expr("min(doc_id) AS component_id"), first)
+        named = lookup(labelled, names, "component")
+        return workspace.publish(named.selectExpr("digest", "n_shingles", "component_id", "digest = first AS is_first"))
 
 
 def _exact(threshold: float) -> Fraction:

@@ -1,10 +1,12 @@
 """Made-up texts for the tests of the corpus operators."""
 
 import hashlib
+import io
 import os
 import random
 import re
 import zlib
+from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -91,5 +93,11 @@ def same_rows(df, expected):
     assert sorted(plain(df.collect()), key=repr) == sorted(plain(list(expected)), key=repr)
 
 
+def plan_of(df):
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def library_tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))

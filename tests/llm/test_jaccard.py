@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -10,7 +11,17 @@ import pytest
 from shelfwright.llm.jaccard import count_links, drop_similar, group_similar
 from shelfwright.llm.prefixes import Tile, prefix_signatures
 from shelfwright.llm.queries import similar_documents
-from tests.llm.support import blank_separated, edited, odd_rows, prose, read_rows, same_rows, with_clashing_columns
+from tests.llm.support import (
+    blank_separated,
+    edited,
+    odd_rows,
+    plan_of,
+    prose,
+    read_rows,
+    same_rows,
+    with_clashing_columns,
+)
+from tests.support import settings
 
 
 def similar_pairs(rows, size, threshold):
@@ -120,6 +131,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(corpus):
     same_rows(kept.select("doc_id", "text"), [(3, edited(base, 1, 1)), *set(odd_rows())])
 
 
+def test_near_copies_with_equal_or_null_ids_leave_one_row_and_texts_are_shuffled_once(spark, corpus):
+    rows = [(key, edited(prose(key or 0, 200), seed, 1)) for key in (4, None) for seed in range(3)]
+    kept = drop_similar(corpus(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall(r"Exchange\nInput \[\d+\]: .*(?:row|valueWithExtremumOrdering)#", plan_of(kept))) == 1
+    same_rows(kept.select("doc_id"), [(4,), (None,)])
+
+
 def test_an_empty_table(corpus):
     same_rows(group_similar(corpus([])), [])
 

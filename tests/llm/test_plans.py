@@ -1,8 +1,6 @@
 """Properties of the plans and stored steps that decide whether the corpus operators hold up on a cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -13,16 +11,10 @@ from shelfwright.llm.licenses import scan_licenses
 from shelfwright.llm.privacy import sanitize
 from shelfwright.llm.steps import Workspace, merge_spans
 from shelfwright.llm.syncmers import fingerprint
-from tests.llm.support import same_rows
+from tests.llm.support import plan_of, same_rows
 from tests.support import settings
 
 
-def plan_of(df):
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
-
-
 def test_single_passes_read_only_id_and_text_and_shuffle_nothing(spark, sample_dirs, vocabulary):
     docs = spark.read.parquet(f"{sample_dirs['small']}/documents.parquet")
     for result in (scan_licenses(docs), fingerprint(docs), decode(encode(docs, vocabulary), vocabulary)):
