@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from shelfwright.llm.arrays import KeyTable, offsets_of, ranges, run_offsets
+from shelfwright.llm.arrays import KeyTable, offsets_of, ranges, run_offsets, segment_sums
 from shelfwright.llm.texts import END, Texts
 
 
@@ -16,12 +16,13 @@ class Pieces:
     """Byte strings with probabilities, and a trie that reads them from their last byte to their first.
 
     Step `i` of `steps` has the key `node << 8 | byte` and leads to node `i + 1`, which spells piece `spelled[i]`, or
-    none if that is -1. The root is node 0.
+    none if that is -1. The root is node 0. `adjacent[a, b]` says whether byte `b` follows `a` in any piece.
     """
 
     probabilities: np.ndarray
     steps: KeyTable
     spelled: np.ndarray
+    adjacent: np.ndarray
 
     @classmethod
     def weighted(cls, weights: dict[bytes, float]) -> Self:
@@ -29,35 +30,35 @@ class Pieces:
         lowest = min(weights.values(), default=1.0)
         weights = weights | {bytes([byte]): lowest for byte in range(256) if bytes([byte]) not in weights}
         nodes: dict[int, int] = {}
-        ends = []
+        ends, adjacent = [], np.zeros((256, 256), bool)
         for piece in weights:
             node = 0
             for byte in reversed(piece):
                 node = nodes.setdefault(node << 8 | byte, len(nodes) + 1)
             ends.append(node - 1)
+            for pair in pairwise(piece):
+                adjacent[pair] = True
         spelled = np.full(len(nodes), -1)
         spelled[ends] = np.arange(len(ends))
         values = np.array(list(weights.values()))
-        return cls(values / values.sum(), KeyTable(np.array(list(nodes))), spelled)
+        return cls(values / values.sum(), KeyTable(np.array(list(nodes))), spelled, adjacent)
 
 
 class Lattice:
     """A node before and after each byte of each word, and an edge for each piece between two nodes.
 
-    Every word is read with a space before it. Edges are ordered by how far into its word their target lies, so one
-    step of a recursion advances all words by a byte.
+    Every word is read with a space before it. All its paths meet between two bytes that no piece joins, so it is cut
+    there into parts whose probabilities multiply. Edges are ordered by how far into its part their target lies. One
+    step of a recursion thus advances all parts by a byte, and a long text without spaces needs few steps.
     """
 
     def __init__(self, words: pa.Array, pieces: Pieces):
-        texts = Texts(words)
-        sizes = texts.sizes + 1
-        # Node `i` lies just after `data[i]`. A word's first node follows the end mark of the word before it.
-        data = np.frombuffer((END + texts.raw).replace(END, END + b" "), np.uint8)
-        self._firsts = offsets_of(sizes + 1)[:-1]
-        self._lasts = self._firsts + sizes
-        self._nodes = len(data)
-
-        by_depth = np.sort(ranges(0, sizes) << 32 | ranges(self._firsts + 1, sizes))
+        data, self._parts = _cut_words(words, pieces.adjacent)
+        # Node `i` lies just after `data[i]`. A part's first node follows the end mark of the part before it.
+        marks = np.flatnonzero(data == ord(END))
+        sizes, self._lasts, self._nodes = np.diff(marks) - 1, marks[1:] - 1, len(data)
+
+        by_depth = np.sort(ranges(0, sizes) << 32 | ranges(marks[:-1] + 1, sizes))
         self._targets = by_depth & 0xFFFFFFFF
         self._steps = run_offsets(by_depth >> 32)
 
@@ -81,7 +82,7 @@ class Lattice:
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward(log_weights.take(self._pieces))[self._lasts]
+        return segment_sums(self._forward(log_weights.take(self._pieces))[self._lasts], self._parts)
 
     def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when each word is written `counts` times."""
@@ -89,7 +90,7 @@ class Lattice:
         forward = self._forward(weights)
         uses = np.exp(forward.take(self._sources) + weights - np.repeat(forward.take(self._targets), self._degrees))
         through = np.zeros(self._nodes)
-        through[self._lasts] = counts
+        through[self._lasts] = np.repeat(counts, np.diff(self._parts))
         for end, start in pairwise(self._steps[::-1]):
             edges = slice(self._edges[start], self._edges[end])
             uses[edges] *= through.take(self._targets[start:end]).repeat(self._degrees[start:end])
@@ -103,3 +104,11 @@ class Lattice:
             paths = forward.take(self._sources[edges]) + weights[edges]
             forward[self._targets[start:end]] = np.logaddexp.reduceat(paths, self._edges[start:end] - edges.start)
         return forward
+
+
+def _cut_words(words: pa.Array, adjacent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all parts, each between two end marks, and the words' offsets among the parts."""
+    data = np.frombuffer((END + Texts(words).raw).replace(END, END + b" "), np.uint8)[:-1]
+    is_mark = data == ord(END)
+    cuts = 1 + np.flatnonzero(~(adjacent[data[:-1], data[1:]] | is_mark[:-1] | is_mark[1:]))
+    return np.insert(data, cuts, ord(END)), np.arange(len(words) + 1) + np.searchsorted(cuts, np.flatnonzero(is_mark))

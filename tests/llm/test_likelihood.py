@@ -1,15 +1,17 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwright.llm.lattice import Lattice, Pieces
-from shelfwright.llm.likelihood import score_likelihood
+from shelfwright.llm.likelihood import load_pieces, score_likelihood
 from shelfwright.llm.queries import document_likelihoods
 from tests.llm.support import SYLLABLES, blank_separated, in_fold, odd_rows, prose, read_rows, with_clashing_columns
 
@@ -51,6 +53,30 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert lattice.expected_uses(log_weights, np.arange(1, len(words) + 1)) == pytest.approx(uses)
 
 
+def test_a_long_text_without_spaces_takes_few_steps():
+    lattice = Lattice(pa.array(["", "éabab", "éabab" * 100_000]), PIECES)
+    space, once, many = lattice.log_likelihoods(np.log(PIECES.probabilities))
+    assert many == pytest.approx(space + 100_000 * (once - space))
+    assert len(lattice._steps) < 10
+
+
+def test_a_unigram_file_scores_like_the_sum_over_its_own_segmentations(tmp_path):
+    def field(number, payload):
+        return bytes([number << 3 | 2, len(payload)]) + payload
+
+    # A made-up model in the file's wire format: each piece has a text and a score, and the first is of type unknown.
+    chances = {"▁": 0.3, "a": 0.25, "b": 0.15, "▁a": 0.1, "ab": 0.15, "bab": 0.05, "z": 1e-12}
+    entries = [field(1, piece.encode()) + b"\x15" + struct.pack("<f", math.log(p)) for piece, p in chances.items()]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(b"".join(field(1, entry) for entry in [field(1, b"<unk>") + b"\x18\x02", *entries]))
+
+    paths = sentencepiece.SentencePieceProcessor(model_file=str(path)).nbest_encode_as_pieces("ababa", 100)
+    expected = sum(math.prod(map(chances.get, each)) for each in paths)
+    pieces = load_pieces(str(path))
+    found = Lattice(pa.array(["ababa"]), pieces).log_likelihoods(np.log(pieces.probabilities))
+    assert len(paths) > 5 and found == pytest.approx([math.log(expected)])
+
+
 def test_without_training_a_text_scores_by_the_vocabulary_alone(corpus):
     # With nothing observed, the model ends a text with probability one half before each piece.
     words = [sum((PIECES.probabilities[path] / 2).prod() for path in segmentations(raw)) for raw in (b" aba", b" bb")]
