@@ -26,8 +26,12 @@ MAX_DISCLOSURE = 0.9
 MIN_SUPPORT = 3
 STEM_LETTERS = 2
 TERM = "term"
+# In a text with more entities than this, a term is first tried against just so many of them.
+FEW_ENTITIES = 8
 
 _CHUNK = 256
+# Names the set of texts that a group of rows comes from.
+_TEXT_SET = "bit_xor(xxhash64(node))"
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 _BYTE_PATTERN = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -77,8 +81,28 @@ ENTITY_KINDS = (
 )
 
 
+@dataclass(frozen=True)
+class _Disclosure:
+    """When a term gives an entity away in a corpus of `total` documents. Arguments name columns of document counts."""
+
+    total: int
+    threshold: float
+    min_support: int
+
+    def too_high(self, together: str, with_term: str, with_entity: str = "with_entity") -> Column:
+        return F.expr(f"ln({with_term} / {together}) <= {1 - self.threshold}D * ln({self.total} / {with_entity})")
+
+    def stem_is_safe(self, with_entity: str = "with_entity") -> Column:
+        """Even if it came with every mention. A stem that is safe for an entity is so for all rarer ones."""
+        return (F.length("term") > STEM_LETTERS) & ~self.too_high(with_entity, "with_stem", with_entity)
+
+
 def sanitize(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_support: int = MIN_SUPPORT, keep: Sequence[str] = ID
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    min_support: int = MIN_SUPPORT,
+    keep: Sequence[str] = ID,
+    few_entities: int = FEW_ENTITIES,
 ) -> DataFrame:
     """Add the `spans` `(start, end, kind)` to hide, in code points and sorted, and the `sanitized` text.
 
@@ -90,14 +114,17 @@ def sanitize(
     meeting makes every rare word look revealing. The term becomes `Ab*` or `[REDACTED]`.
 
     A text without an entity has no spans and is returned as it is, even if null. It is never shuffled.
+    `few_entities` affects only the cost.
     """
     if not 0 < max_disclosure <= 1:
         raise ValueError("The disclosure threshold must lie above 0 and be at most 1.")
     with Workspace(docs.sparkSession) as workspace:
         texts = workspace.store(distinct_texts(docs.where(_has_entity())))
         entities = workspace.store(_entity_spans(texts))
-        frequencies = workspace.store(_term_frequencies(docs))
-        risky = _risky_terms(texts, entities, frequencies, docs.count(), max_disclosure, min_support, workspace)
+        rule = _Disclosure(docs.count(), max_disclosure, min_support)
+        holders = workspace.store(_entity_holders(entities, rule))
+        suspects = _suspect_terms(docs, texts.join(holders, "node", "left_semi"), rule, workspace)
+        risky = _risky_terms(workspace.store(suspects), holders, rule, few_entities, workspace)
         spans = entities.drop("value", "copies").unionByName(_term_spans(texts, workspace.store(risky)))
         masked = workspace.publish(_mask(texts, spans))
 
@@ -160,64 +187,88 @@ def _term_frequencies(docs: DataFrame) -> DataFrame:
     return docs.select(_terms(whole_text()).alias("term")).groupBy("term").agg(F.expr("count(*) AS with_term"))
 
 
-def _risky_terms(
-    texts: DataFrame,
-    entities: DataFrame,
-    frequencies: DataFrame,
-    total: int,
-    max_disclosure: float,
-    min_support: int,
-    workspace: Workspace,
-) -> DataFrame:
-    """`(node, term, stem_is_safe)` for the terms that disclose too much about an entity in the same text."""
-
-    def discloses(together: str, with_term: str) -> Column:
-        content = f"ln({total} / with_entity)"
-        return F.expr(f"{content} > 0 AND ln({with_term} / {together}) <= {1 - max_disclosure}D * {content}")
+def _suspect_terms(docs: DataFrame, exposed: DataFrame, rule: _Disclosure, workspace: Workspace) -> DataFrame:
+    """`(node, copies, term, with_term, with_stem, twin)` for the terms of `exposed` texts that may reveal an entity.
 
-    holders = workspace.store(_entity_holders(entities, min_support))
-    exposed = texts.join(holders, "node", "left_semi")
+    `twin` names the entity that occurs in exactly the same of these texts, if there is one.
+    """
+    frequencies = workspace.store(_term_frequencies(docs))
     terms = workspace.store(exposed.select("node", "copies", _terms(F.col("text")).alias("term")))
+    # A stem is in at least as many documents as its commonest term.
+    stem = F.left("term", F.lit(STEM_LETTERS)).alias("stem")
+    stems = frequencies.groupBy(stem).agg(F.expr("max(with_term) AS with_stem"))
     # A term meets an entity in no more documents than it has among those with any entity. That bound removes nearly
     # all terms before they are paired with entities.
     suspects = (
         terms.groupBy("term")
-        .agg(F.expr("sum(copies) AS near_entities"), F.expr("count(*) AS support"))
-        .where(F.col("support") >= min_support)
+        .agg(*map(F.expr, [f"{_TEXT_SET} AS twin", "sum(copies) AS near_entities", "count(*) AS support"]))
+        .where(F.col("support") >= rule.min_support)
         .join(frequencies, "term")
-        .where(F.expr("with_term / near_entities") <= max(total, 1) ** (1 - max_disclosure))
-        .select("term", "with_term")
+        .where(F.expr("with_term / near_entities") <= max(rule.total, 1) ** (1 - rule.threshold))
+        .select("term", "with_term", "twin", stem)
     )
-    meetings = workspace.store(
-        lookup(terms, suspects, "term", "inner").join(holders, "node").where(discloses("with_entity", "with_term"))
+    return lookup(terms, lookup(suspects, stems, "stem").drop("stem"), "term", "inner")
+
+
+def _risky_terms(
+    suspects: DataFrame, holders: DataFrame, rule: _Disclosure, few_entities: int, workspace: Workspace
+) -> DataFrame:
+    """`(node, term, stem_is_safe)` for the terms that disclose too much about an entity in the same text.
+
+    Pairing all terms of a directory with all its entities would be quadratic, and one revealed entity is enough. So the
+    terms of crowded texts first meet only their twin and a few entities of one such text. A term is settled if in each
+    of its texts no other entity could change the outcome. Only the remaining terms meet all entities of their texts.
+    """
+    summaries = [
+        "count(*) AS entities",
+        "max(with_entity) AS commonest",
+        f"array_append(slice(sort_array(collect_list(entity)), 1, {few_entities}), max_by(entity, with_entity)) AS few",
+    ]
+    by_text = workspace.store(holders.groupBy("node").agg(*map(F.expr, summaries)))
+    crowded = by_text.where(F.col("entities") > few_entities)
+    if crowded.isEmpty():
+        return _judge(suspects.join(holders, "node"), rule, workspace)
+
+    partners = suspects.join(crowded, "node").groupBy("term").agg(F.expr("max_by(few, (entities, node)) AS few"))
+    tried = workspace.store(lookup(suspects, partners, "term", "inner"))
+    meetings = tried.withColumn("entity", F.expr("explode(array_union(few, array(twin)))"))
+    outcomes = workspace.store(
+        tried.join(by_text, "node")
+        .join(_judge(meetings.join(holders, ["node", "entity"]), rule, workspace), ["node", "term"], "left")
+        .select("node", "term", "stem_is_safe", rule.stem_is_safe("commonest").alias("at_worst"))
     )
-    # A stem is in at least as many documents as its commonest term, and meets an entity at most wherever that is.
-    stem = F.left("term", F.lit(STEM_LETTERS)).alias("stem")
-    stems = frequencies.groupBy(stem).agg(F.expr("max(with_term) AS with_stem"))
+    settled = outcomes.groupBy("term").agg(F.expr("bool_and(stem_is_safe <=> at_worst) AS settled")).where("settled")
+    others = _judge(lookup(suspects, settled, "term", "left_anti").join(holders, "node"), rule, workspace)
+    return lookup(outcomes, settled, "term", "left_semi").drop("at_worst").unionByName(others)
+
+
+def _judge(meetings: DataFrame, rule: _Disclosure, workspace: Workspace) -> DataFrame:
+    """`(node, term, stem_is_safe)` from some pairs of a term and an entity, given with every text that they share."""
+    pair = ["entity", "term", "with_entity", "with_term", "with_stem"]
+    in_reach = meetings.where(rule.too_high("with_entity", "with_term"))
+    meetings = workspace.store(in_reach.select("node", "copies", *pair))
     revealing = (
-        meetings.groupBy("entity", "term", "with_entity", "with_term")
+        meetings.groupBy(*pair)
         .agg(F.expr("sum(copies) AS together"), F.expr("count(*) AS support"))
-        .where((F.col("support") >= min_support) & discloses("together", "with_term"))
-    )
-    judged = lookup(revealing.select("*", stem), stems, "stem").select(
-        "entity", "term", ((F.length("term") > STEM_LETTERS) & ~discloses("with_entity", "with_stem")).alias("safe")
+        .where((F.col("support") >= rule.min_support) & rule.too_high("together", "with_term"))
+        .select("entity", "term", rule.stem_is_safe().alias("safe"))
     )
-    in_texts = lookup(meetings, judged, ["entity", "term"], "inner")
+    in_texts = lookup(meetings, revealing, ["entity", "term"], "inner")
     return in_texts.groupBy("node", "term").agg(F.expr("bool_and(safe) AS stem_is_safe"))
 
 
-def _entity_holders(entities: DataFrame, min_support: int) -> DataFrame:
+def _entity_holders(entities: DataFrame, rule: _Disclosure) -> DataFrame:
     """`(node, entity, with_entity)` for the entities in enough texts, with the number of documents that have each.
 
     Spellings of one address or number are one entity. So are entities that occur in exactly the same texts, as those
-    of a copied directory do, since every term discloses them equally.
+    of a copied directory do, since every term discloses them equally. One in every document holds no information.
     """
     spelling = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
     mentions = entities.select("node", "copies", F.concat_ws(":", "kind", spelling).alias("name")).distinct()
     known = (
         mentions.groupBy("name")
-        .agg(*map(F.expr, ["bit_xor(xxhash64(node)) AS entity", "sum(copies) AS with_entity", "count(*) AS support"]))
-        .where(F.col("support") >= min_support)
+        .agg(*map(F.expr, [f"{_TEXT_SET} AS entity", "sum(copies) AS with_entity", "count(*) AS support"]))
+        .where((F.col("support") >= rule.min_support) & (F.col("with_entity") < rule.total))
     )
     return lookup(mentions, known, "name", "inner").select("node", "entity", "with_entity").distinct()
 

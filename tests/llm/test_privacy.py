@@ -1,7 +1,9 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -32,6 +34,27 @@ def entities(text):
     return [(*match.span(), kind) for kind, valid, matches in found for match in matches if valid(match[0])]
 
 
+def by_every_pair(texts, threshold):
+    """Sanitise texts of lower-case words and phone numbers by counting every word with every number."""
+    sets = {text: set(text.split()) for text in texts}
+    pairs = {text: [(word, phone) for word in own for phone in own if phone[0] == "+"] for text, own in sets.items()}
+    having = Counter(word for text in texts for word in sets[text])
+    together, support = (Counter(pair for text in some for pair in pairs[text]) for some in (texts, sets))
+
+    def discloses(both, with_word, phone):
+        return math.log(with_word / both) <= (1 - threshold) * math.log(len(texts) / having[phone])
+
+    def masked(word, text):
+        met = [phone for phone in sets[text] if support[word, phone] >= 3]
+        revealed = [phone for phone in met if discloses(together[word, phone], having[word], phone)]
+        if word[0] == "+" or not revealed:
+            return "[PHONE]" if word[0] == "+" else word
+        with_stem = max(count for other, count in having.items() if other[:2] == word[:2])
+        return "[REDACTED]" if any(discloses(having[each], with_stem, each) for each in revealed) else f"{word[:2]}*"
+
+    return [" ".join(masked(word, text) for word in text.split()) for text in texts]
+
+
 def test_entities_are_masked_and_everything_else_stays(corpus):
     long_gaps = ["é😀\n" * size for size in (83, 200)]
     cases = {
@@ -75,6 +98,32 @@ def test_the_threshold_is_a_share_of_the_information_content(corpus, max_disclos
     assert sanitize(corpus(texts), max_disclosure).where("doc_id = 0").first().sanitized == expected
 
 
+@pytest.mark.parametrize("few_entities", [1, 1_000])
+def test_revealing_terms_equal_counting_every_pair(corpus, few_entities):
+    rng = random.Random(2)
+    people = [(f"{rng.choice(['ha', 'qv', 'lo'])}name{at}", f"+45{at:08}", rng.random() ** 3) for at in range(60)]
+
+    def mentions():
+        for at, (name, phone, share) in enumerate(people):
+            if rng.random() < share:
+                yield from (word for word in (name, phone) if at % 2 or rng.random() < 0.7)
+
+    lists = [" ".join(mentions()) for _ in range(40)]
+    texts = [*lists, *lists[:3], *["harbour"] * 200, *["lodge"] * 40, *(name for name, _, _ in people[::3] * 4)]
+    expected = by_every_pair(texts, 0.9)
+    assert all(mark in " ".join(expected[:40]) for mark in ("ha*", "lo*", "[REDACTED]", "name"))
+    same_rows(sanitize(corpus(texts), few_entities=few_entities).select("doc_id", "sanitized"), enumerate(expected))
+
+
+def test_the_names_of_a_directory_are_not_paired_with_all_its_addresses(corpus, step_sizes):
+    rng = random.Random(3)
+    people = [f"name{at} user{at}@example.org" for at in range(400)]
+    directories = [" ".join(rng.sample(people, 300)) for _ in range(16)]
+    found = sanitize(corpus([*directories, *["other"] * 100])).where("doc_id < 16").collect()
+    assert {row.sanitized for row in found} == {" ".join(["[REDACTED] [EMAIL]"] * 300)}
+    assert max(step_sizes) < 30 * 16 * 300
+
+
 def test_an_empty_table(corpus):
     same_rows(sanitize(corpus([])), [])
 
