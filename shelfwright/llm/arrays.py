@@ -84,6 +84,15 @@ def cut_runs(starts: np.ndarray, sizes: np.ndarray, longest: int) -> tuple[np.nd
     return run, starts[run] + skipped, np.minimum(sizes[run] - skipped, longest)
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the sets of each pair of elements, where `roots` gives the lowest element of each element's set."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots[:] = higher
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """An Arrow column with one list per segment."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share, and the storage of their intermediate tables."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
@@ -14,6 +15,9 @@ from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.scratch import scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, its own value of that setting, once for each step that is being written.
+_WRITERS: dict[SparkSession, list[str]] = {}
+_WRITERS_LOCK = threading.Lock()
 
 
 class Workspace:
@@ -25,7 +29,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: list[str] = []
+        self._made: dict[str, DataFrame | None] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -34,18 +38,28 @@ class Workspace:
         for path in self._made:
             files.remove_folder(self._spark, path)
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Compute `df` now, for use inside the block."""
-        self._made.append(scratch_path(self._spark, "step"))
-        return self._write(df, self._made[-1])
+    def store(self, df: DataFrame, group_rows: int | None = None) -> DataFrame:
+        """Compute `df` now, for use inside the block. Very wide rows need row groups of at most `group_rows`."""
+        path = scratch_path(self._spark, "step")
+        # Noted before it is written, so that half a step is removed too.
+        self._made[path] = None
+        self._made[path] = stored = self._write(df, path, group_rows)
+        return stored
+
+    def release(self, step: DataFrame) -> None:
+        """Remove a stored step that nothing will read any more."""
+        for path in [path for path, stored in self._made.items() if stored is step]:
+            files.remove_folder(self._spark, path)
+            del self._made[path]
 
     def publish(self, df: DataFrame) -> DataFrame:
         """Compute `df` now, for use after the block too."""
         return self._write(df, scratch_path(self._spark, "result"))
 
-    def _write(self, df: DataFrame, path: str) -> DataFrame:
-        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            df.write.parquet(path, compression="zstd")
+    def _write(self, df: DataFrame, path: str, group_rows: int | None = None) -> DataFrame:
+        writer = df.write.option("parquet.block.row.count.limit", group_rows) if group_rows else df.write
+        with _releasing_shuffles(self._spark):
+            writer.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
 
 
@@ -94,10 +108,17 @@ def merge_spans(spans: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let queries remove their shuffle files when they end. The last thread to leave restores the session's setting."""
+    with _WRITERS_LOCK:
+        writers = _WRITERS.setdefault(spark, [])
+        writers.append(writers[0] if writers else spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _WRITERS_LOCK:
+            before = writers.pop()
+            if not writers:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+                del _WRITERS[spark]

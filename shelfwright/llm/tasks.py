@@ -121,9 +121,17 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Call `compute` with the rows of each `key`. The caller must have made groups of bounded size."""
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str, tasks: int | None = None
+) -> DataFrame:
+    """Call `compute` with the rows of each `key`. The caller must have made groups of bounded size.
+
+    Spark sizes tasks by their bytes, which puts too many groups in one if they are small but costly. `tasks` asks for
+    that many instead, and for at least two per core.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    if tasks is not None:
+        rows = rows.repartition(max(tasks, 2 * rows.sparkSession.sparkContext.defaultParallelism), key)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_as_batch(compute(group), arrow_schema)])

@@ -61,10 +61,13 @@ class Texts:
 
 
 class Words:
-    """The words of a block of texts, with A to Z in lower case. Text `i` has words `offsets[i]` to `offsets[i + 1]`."""
+    """The words of a block of texts. Text `i` has words `offsets[i]` to `offsets[i + 1]`.
 
-    def __init__(self, texts: Texts, word_bytes: bytes):
-        self._raw = texts.raw.lower()
+    With `fold_case`, A to Z are put in lower case.
+    """
+
+    def __init__(self, texts: Texts, word_bytes: bytes, fold_case: bool = True):
+        self._raw = texts.raw.lower() if fold_case else texts.raw
         inside = np.frombuffer(b"\0" + self._raw.translate(word_bytes), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self._words_and_gaps = byte_slices(self._raw, edges if len(edges) else np.zeros(1))

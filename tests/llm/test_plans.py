@@ -25,9 +25,9 @@ def test_single_passes_read_only_id_and_text_and_shuffle_nothing(spark, sample_d
 def test_sanitising_needs_no_python_no_broadcast_and_no_single_task(spark, corpus, monkeypatch):
     write, plans = Workspace._write, []
 
-    def record(workspace, df, path):
+    def record(workspace, df, *where):
         plans.append(plan_of(df))
-        return write(workspace, df.limit(0), path)
+        return write(workspace, df.limit(0), *where)
 
     monkeypatch.setattr(Workspace, "_write", record)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
