@@ -19,6 +19,9 @@ COMMANDS = {
     "languages": queries.document_languages,
     "repeats": queries.repeated_passages,
     "personal-data": queries.personal_data,
+    "runs": queries.periodic_runs,
+    "clusters": queries.embedding_clusters,
+    "simhash": queries.simhash_groups,
 }
 
 
@@ -28,7 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, query in COMMANDS.items():
         command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
-        command.add_argument("data_dir", help="the folder that holds documents.parquet")
+        command.add_argument("data_dir", help="the folder that holds documents.parquet or embeddings.parquet")
         command.add_argument("output_dir", help="a new folder for the result")
     arguments = parser.parse_args(argv)
     spark = spark or build_session(f"shelfwright.llm {arguments.command}")

@@ -1,9 +1,10 @@
-"""Named queries over a corpus. Each takes a session and a folder of tables and returns one row per document.
+"""Named queries over a corpus. Each takes a session and a folder of tables and returns a row per document or vector.
 
-The folder holds `documents` `(doc_id, text, lang, ...)` and, where needed, `labels` `(doc_id, toxic)` and `benchmark`
-`(item_id, text)`. Long results such as token ids are reported as SHA-256 digests, so that two runs are cheap to
-compare; the operators return the results themselves. Queries that learn keep a fold of the documents out of training
-and mark it `held_out`. Vocabulary files are read from `tokenizer_dir`, or else from the folder in `TOKENIZER_DIR`.
+The folder holds `documents` `(doc_id, text, lang, ...)` and, where needed, `labels` `(doc_id, toxic)`, `benchmark`
+`(item_id, text)` and `embeddings` `(vec_id, embedding)`. Long results such as token ids are reported as SHA-256
+digests, so that two runs are cheap to compare; the operators return the results themselves. Queries that learn keep a
+fold of the documents out of training and mark it `held_out`. Vocabulary files are read from `tokenizer_dir`, or else
+from the folder in `TOKENIZER_DIR`.
 """
 
 import os
@@ -12,16 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm import bpe
+from shelfwright.llm.clustering import cluster_vectors
 from shelfwright.llm.decontamination import find_contamination
 from shelfwright.llm.jaccard import group_similar
 from shelfwright.llm.languages import identify_languages, train_languages
 from shelfwright.llm.licenses import scan_licenses
 from shelfwright.llm.likelihood import load_pieces, score_likelihood
+from shelfwright.llm.periodic import collapse_runs
 from shelfwright.llm.privacy import ENTITY_KINDS, TERM, sanitize
 from shelfwright.llm.repeats import remove_repeats
+from shelfwright.llm.simhash import group_near_duplicates
 from shelfwright.llm.syncmers import fingerprint
 from shelfwright.llm.toxicity import score_toxicity, train_toxicity
 from shelfwright.primitives import files
+from shelfwright.primitives.frames import lookup
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -149,6 +154,55 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each document that repeat themselves: their number, the longest, and a digest of what is left."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per row, its number of runs, the longest (the earliest of equals; nulls if none) and two digests.
+
+    `exponent_milli` tells how many thousandths of its period the longest run holds. `runs_sha256` digests a line
+    `start,length,period` per run, and `collapsed_sha256` the text without the repetitions.
+    """
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    lines = "transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n'))"
+    return (
+        collapse_runs(docs)
+        .selectExpr("*", longest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds, its squared distance, and the inertias.
+
+    An inertia that a bigint cannot hold is null.
+    """
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, k=16, rounds=3)
+    clusters = found.clusters.selectExpr(
+        "cluster",
+        "try_cast(inertia AS bigint) AS cluster_inertia",
+        "try_cast(sum(inertia) OVER () AS bigint) AS inertia",
+        "sha2(array_join(centroid, ','), 256) AS centroid_sha256",
+    )
+    # One row per centroid.
+    return lookup(found.assignments, F.broadcast(clusters), "cluster")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group, where documents link at three differing bits."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
 def byte_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The byte-level BPE vocabulary that the corpus is encoded with."""
     return bpe.load_vocabulary(_vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
