@@ -2,24 +2,41 @@
 
 from pyspark.sql import SparkSession
 
-from shelfwright.operators.quarantine import dump_rejects
+from shelfwright.operators.quarantine import dump_rejects, export_rejects
+from shelfwright.primitives.frames import union_all
 from shelfwright.primitives.ordering import number_rows
 from shelfwright.primitives.scratch import materialize, scratch_scope
+from shelfwright.schemas import INPUT_TABLES
 from shelfwright.sources import openlibrary_dump
 from shelfwright.sources.catalog import REJECTS
-from shelfwright.sources.legacy_csv import read_export
+from shelfwright.sources.legacy_csv import check_export, read_export
 from shelfwright.sources.tables import input_table
 from shelfwright.sources.versions import VersionedFolder
 
 
 def load_legacy_exports(
-    spark: SparkSession, editions_csv: str, titles_csv: str, input_dir: str, *, crlf: bool = False
+    spark: SparkSession,
+    editions_csv: str,
+    titles_csv: str,
+    input_dir: str,
+    *,
+    crlf: bool = False,
+    quarantine: bool = False,
 ) -> VersionedFolder:
-    """Load the CSV exports of the legacy database, whose lines end in LF or else in CR LF."""
+    """Load the CSV exports of the legacy database, whose lines end in LF or else in CR LF.
+
+    A broken row stops the load, and nothing is stored. With `quarantine` it goes to `rejects` instead.
+    """
     exports, line_end = {"legacy_editions": editions_csv, "legacy_titles": titles_csv}, "\r\n" if crlf else "\n"
-    return VersionedFolder(spark, input_dir).commit(
-        replace={input_table(name): read_export(spark, name, path, line_end) for name, path in exports.items()}
-    )
+    with scratch_scope(spark):
+        if quarantine:
+            checked = {name: materialize(check_export(spark, name, path, line_end)) for name, path in exports.items()}
+            sound = {name: rows.where("reason IS NULL").to(INPUT_TABLES[name]) for name, rows in checked.items()}
+            rejects = {REJECTS: union_all(map(export_rejects, checked.values()))}
+        else:
+            sound, rejects = {name: read_export(spark, name, path, line_end) for name, path in exports.items()}, {}
+        loaded = {input_table(name): rows for name, rows in sound.items()}
+        return VersionedFolder(spark, input_dir).commit(replace=loaded, append=rejects)
 
 
 def load_manual_lists(spark: SparkSession, lists_dir: str, input_dir: str) -> VersionedFolder:

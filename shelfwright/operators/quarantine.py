@@ -47,6 +47,11 @@ def manual_rejects(entries: DataFrame) -> DataFrame:
     )
 
 
+def export_rejects(rows: DataFrame) -> DataFrame:
+    """The broken rows of a checked CSV export, named by file and line."""
+    return rows.where("reason IS NOT NULL").selectExpr("'export' AS stage", "concat(file, ':', line) ref", "reason", "raw")
+
+
 def dump_rejects(lines: DataFrame) -> DataFrame:
     """The malformed lines of a dump. Lines have no numbers, so each is named by a digest of its text."""
     malformed = lines.where("reason IS NOT NULL")

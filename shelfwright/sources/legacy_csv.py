@@ -1,17 +1,16 @@
 """CSV exports of the legacy database, written and read without changing a single value.
 
-The dialect is RFC 4180 in UTF-8: quotes are doubled, a backslash is an ordinary character, nothing is
-trimmed, an empty field is null and a quoted empty field is ''.
+The dialect is RFC 4180 in UTF-8: quotes are doubled, a backslash is an ordinary character, no text is trimmed, an empty
+field is null and a quoted empty field is ''. Reading also accepts blank lines, spaces around a key, and quotes in a
+field that is not wholly quoted, as in `The 12" rope`. One grammar holds for files of every size.
 """
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.primitives.frames import evaluate_once
-from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import INPUT_TABLES
+from shelfwright.sources import csv_records
 
 # The column headers of the legacy database, in the order of each table's declared schema.
 HEADERS = {
@@ -19,17 +18,10 @@ HEADERS = {
     "legacy_titles": ("title_key", "Titel", "Forfatter", "Sprog", "Beskrivelse", "Land"),
 }
 
-# Spark's CSV reader gives a file whose values may hold line breaks to one task. So exports are cut into many files,
-# and a file above `TASK_BYTES` is read as lines, by many tasks.
-ROWS_PER_FILE = 1_000_000
-TASK_BYTES = 256 << 20
-
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_FIELD = f'(?:{_OPEN_FIELD}"|[^",]*+)'
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -39,84 +31,39 @@ _DIALECT = {
 
 def write_export(rows: DataFrame, table: str, path: str) -> None:
     """Export `legacy_editions` or `legacy_titles` into a new folder."""
-    writer = rows.select(*INPUT_TABLES[table].fieldNames()).toDF(*HEADERS[table]).write
-    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
-
+    rows.select(*INPUT_TABLES[table].fieldNames()).toDF(*HEADERS[table]).write.options(**_DIALECT).csv(path)
 
-def read_export(
-    spark: SparkSession, table: str, path: str, line_end: str = "\n", task_bytes: int = TASK_BYTES
-) -> DataFrame:
-    """Load an export under the table's own column names. Wrong headers or broken rows stop the load.
 
-    If a file has more than `task_bytes`, quotes decide where rows end, so one in an unquoted value is a broken row too.
-    """
-    if not spark.read.format("binaryFile").load(path).where(F.col("length") > task_bytes).isEmpty():
-        return _parse_records(_read_records(spark, path, line_end), table)
-    schema = INPUT_TABLES[table]
-    columns = ", ".join(
-        f"`{header}` {field.dataType.simpleString()}" for header, field in zip(HEADERS[table], schema)
-    )
-    # Spark also turns '' into null unless the marker for null is some other text, here one no value equals.
-    reader = spark.read.options(
-        **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, emptyValue=""
-    )
-    return reader.csv(path, schema=columns, enforceSchema=False, mode="FAILFAST").toDF(*schema.fieldNames())
+def read_export(spark: SparkSession, table: str, path: str, line_end: str = "\n") -> DataFrame:
+    """Load an export under the table's own column names. A wrong header or a broken row stops the load."""
+    problem = F.format_string("Broken row (%s)", "reason")
+    is_sound = csv_records.or_error(F.lit(True), F.isnull("reason"), problem)
+    return check_export(spark, table, path, line_end).where(is_sound).select(*INPUT_TABLES[table].fieldNames())
 
 
-def _read_records(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """`(value, is_header)` for each record, from lines that are read split by split.
+def check_export(spark: SparkSession, table: str, path: str, line_end: str = "\n") -> DataFrame:
+    """Every row of an export with its `file` and `line`. Only a wrong header or a quote without end stops the load.
 
-    A line with an odd number of quotes flips between the outside and the inside of a value. The flips before a line
-    thus tell whether it belongs to a record of several lines, and to which. Only their sums pass between splits.
+    A broken row has its `raw` text and a `reason`: 'bad_encoding', 'bad_quoting', 'wrong_field_count' or 'bad_key'.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep=line_end).selectExpr(
-            "value",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line",
-            "regexp_count(value, '\"') % 2 AS flips",
-        )
+    key, *texts = INPUT_TABLES[table].fieldNames()
+    record, values = F.col("record"), F.col("values")
+    parsed = evaluate_once(csv_records.read_records(spark, path, line_end), values=csv_records.fields(record))
+    names_columns = F.transform(values, F.lower) == F.lit([header.lower() for header in HEADERS[table]])
+    is_row = ~F.col("is_header")
+    number = F.get(values, 0).try_cast("bigint")
+    reason = (
+        F.when(~F.is_valid_utf8(record), "bad_encoding")
+        .when(~csv_records.is_soundly_quoted(record), "bad_quoting")
+        .when(F.size(values) != len(HEADERS[table]), "wrong_field_count")
+        .when(F.get(values, 0).isNotNull() & number.isNull(), "bad_key")
     )
-    splits = lines.groupBy("file", "split").agg(F.expr("sum(flips) AS flips"))
-    carried = "sum(flips) OVER (PARTITION BY file ORDER BY split) - flips AS carried"
-    in_split = "OVER (PARTITION BY file, split ORDER BY line)"
-    placed = lines.join(splits.selectExpr("file", "split", carried), ["file", "split"]).selectExpr(
-        "*",
-        f"carried + sum(flips) {in_split} - flips AS earlier",
-        f"split = 0 AND row_number() {in_split} = 1 AS is_header",
+    rows = parsed.where(csv_records.or_error(is_row, is_row | names_columns, F.lit("Wrong header")))
+    return evaluate_once(rows, reason=reason).select(
+        number.alias(key),
+        *(F.get(values, at).alias(name) for at, name in enumerate(texts, 1)),
+        "file",
+        "line",
+        "reason",
+        F.when(F.isnotnull("reason"), F.make_valid_utf8(record)).alias("raw"),
     )
-    starts_record = F.col("earlier") % 2 == 0
-    is_whole = starts_record & (F.col("flips") == 0)
-    # A stray quote is refused here, before it can gather the rest of its file into one record.
-    part = _checked(F.col("value"), ~starts_record | F.col("value").rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"))
-    parts = F.sort_array(F.collect_list(F.struct("line", part.alias("text"))))
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("file", F.expr("earlier div 2"))
-        .agg(parts.alias("parts"), F.expr("bool_or(is_header) AS is_header"))
-        .select(F.array_join("parts.text", line_end), "is_header")
-    )
-    return placed.where(is_whole).where("value <> '' OR is_header").select("value", "is_header").union(joined)
-
-
-def _parse_records(records: DataFrame, table: str) -> DataFrame:
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).when(field != "", field)
-
-    schema, record = INPUT_TABLES[table], F.col("value")
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    is_complete = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    parsed = evaluate_once(records, fields=_checked(F.transform(fields, unquoted), is_complete))
-    names_columns = F.lower(F.array_join("fields", ",")) == ",".join(HEADERS[table]).lower()
-    rows = parsed.where(_checked(~F.col("is_header"), ~F.col("is_header") | names_columns, "Wrong header"))
-    texts = ((F.col("fields")[at], column) for at, column in enumerate(schema))
-    typed = ((text, text.try_cast(column.dataType), column.name) for text, column in texts)
-    return rows.select(*(_checked(value, text.isNull() | value.isNotNull()).alias(name) for text, value, name in typed))
-
-
-def _checked(result: Column, is_sound: Column, problem: str = "Broken row") -> Column:
-    """`result`, or an error that shows the start of the row's `value`."""
-    message = F.concat(F.lit(f"{problem}: "), F.substring("value", 1, 200))
-    return F.when(is_sound, result).otherwise(F.raise_error(message))

@@ -83,7 +83,7 @@ def test_csv_round_trip_changes_no_value(spark, tables, folder):
     legacy_csv.write_export(original, "legacy_editions", folder("export"))
     assert bag(legacy_csv.read_export(spark, "legacy_editions", folder("export"))) == bag(original)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "32768"}):
-        assert bag(legacy_csv.read_export(spark, "legacy_editions", folder("export"), task_bytes=0)) == bag(original)
+        assert bag(legacy_csv.read_export(spark, "legacy_editions", folder("export"))) == bag(original)
     header = next(Path(folder("export")).glob("*.csv")).read_text(encoding="utf-8").partition("\n")[0]
     assert header == "edition_key,Titel,ISBN-nr,Forlag,Årstal,Sideantal"
 
@@ -108,14 +108,14 @@ def test_an_export_with_other_headers_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_export_is_read_in_splits_that_may_begin_inside_a_value(spark, tmp_path, line_end):
+def test_an_export_is_read_in_splits_that_may_begin_inside_a_value(spark, tmp_path, line_end):
     # The lines inside each title look like rows of their own.
     titles = [line_end.join(['"a', *["7,b,c,d,e,f", ""] * (key % 9), "z"]) for key in range(20)]
     lines = [",".join(legacy_csv.HEADERS["legacy_titles"]), "", "99,plain,,,,"]
     lines += [f'''{key},"{title.replace('"', '""')}",,"","x{line_end}y",å''' for key, title in enumerate(titles)]
     (tmp_path / "titles.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "61"}):
-        loaded = legacy_csv.read_export(spark, "legacy_titles", str(tmp_path), line_end, task_bytes=61)
+        loaded = legacy_csv.read_export(spark, "legacy_titles", str(tmp_path), line_end)
     expected = [(key, title, None, "", f"x{line_end}y", "å") for key, title in enumerate(titles)]
     assert sorted(rows(loaded)) == [*expected, (99, "plain", None, None, None, None)]
 
@@ -126,15 +126,15 @@ def test_a_large_export_is_read_in_splits_that_may_begin_inside_a_value(spark, t
         ("Region", "1,a,b,c,d,e", "Wrong header"),
         ("Land", "1,a,b,c,d", "Broken row"),
         ("Land", "one,a,b,c,d,e", "Broken row"),
-        ("Land", '1,12" disc,b,c,d,e', "Broken row"),
+        ("Land", '1,"stray quote,b,c,d,e\n3,"next row",b,c,d,e', "Broken row"),
         ("Land", '1,a,b,c,d,"never closed', "Broken row"),
     ],
 )
-def test_a_large_export_that_is_broken_is_refused(spark, tmp_path, last_header, row, problem):
+def test_a_broken_export_is_refused(spark, tmp_path, last_header, row, problem):
     header = ",".join([*legacy_csv.HEADERS["legacy_titles"][:-1], last_header])
     (tmp_path / "titles.csv").write_text(f"{header}\n{row}\n2,a,b,c,d,e\n")
     with pytest.raises(Exception, match=problem):
-        legacy_csv.read_export(spark, "legacy_titles", str(tmp_path), task_bytes=0).collect()
+        legacy_csv.read_export(spark, "legacy_titles", str(tmp_path)).collect()
 
 
 def test_a_dump_is_loaded_and_enriches_a_book_without_an_isbn(spark, tables, tmp_path, folder):
