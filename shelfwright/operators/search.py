@@ -3,6 +3,9 @@
 `asked` is always the `title_forms` of the legacy titles and `offered` the `work_forms` of the works.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from shelfwright.functions import text
 from shelfwright.operators.works import match_forms
 from shelfwright.primitives.frames import evaluate_once, lookup, union_all
 from shelfwright.primitives.scratch import materialize
-from shelfwright.primitives.similarity import closest_between, similar_between
+from shelfwright.primitives.similarity import closest_between, grouped_between
 
 # What a word of an author's name counts for, beside an equally rare word of the title.
 AUTHOR_WEIGHT = 0.7
@@ -22,6 +25,19 @@ MIN_SIMILARITY = 0.7
 _WORDING = ["title_form", "author_form"]
 
 
+class GroupedSearch(NamedTuple):
+    """All works that pass a search's threshold, without pairing each title with every volume of a series.
+
+    `members` `(group, work_olid)` are overlapping groups of works that agree in all but their rarest parts. `leaders`
+    `(query, group, work_olid)` names each group that may hold results for a title, with its best result. `judge` adds to
+    any pairs `(query, work_olid)` their `score`, which is 0 below the threshold.
+    """
+
+    leaders: DataFrame
+    members: DataFrame
+    judge: Callable[[DataFrame], DataFrame]
+
+
 def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """`(title_key, work_olid, similarity)`: for titles without an exact match, the closest work by shared trigrams.
 
@@ -33,15 +49,20 @@ def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = M
     return lookup(unmatched, per_form, "title_form", "inner").select("title_key", "work_olid", "similarity")
 
 
-def similarly_spelt_works(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """`(title_key, work_olid)` for all works that `fuzzy_match_works` chooses among. Pass each wording once."""
+def search_by_spelling(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> GroupedSearch:
+    """The works that `fuzzy_match_works` chooses among. Pass each wording once; its `title_key` is the `query`."""
     unmatched, titles, works = _spellings(asked, offered)
-    return (
-        similar_between(titles, works, threshold)
-        .join(lookup(unmatched, titles.toDF("title_form", "id_a"), "title_form"), "id_a")
-        .join(lookup(offered, works.toDF("title_form", "id_b"), "title_form"), "id_b")
-        .select("title_key", "work_olid")
-    )
+    grouped = grouped_between(titles, works, threshold)
+    queries = lookup(unmatched, titles.toDF("title_form", "id_a"), "title_form").selectExpr("title_key query", "id_a")
+    spelt = lookup(offered, works.toDF("title_form", "id_b"), "title_form").select("work_olid", "id_b")
+
+    def judge(pairs: DataFrame) -> DataFrame:
+        texts = lookup(lookup(pairs, queries, "query"), spelt, "work_olid")
+        judged = lookup(texts, grouped.verify(texts.select("id_a", "id_b").distinct()), ["id_a", "id_b"])
+        return judged.selectExpr(*pairs.columns, "coalesce(similarity, 0) AS score")
+
+    leaders = grouped.leaders.join(queries, "id_a").selectExpr("query", "rest_b AS group", "id_b AS work_olid")
+    return GroupedSearch(leaders, grouped.members.join(spelt, "id_b").selectExpr("rest_b AS group", "work_olid"), judge)
 
 
 def _spellings(asked: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -60,7 +81,9 @@ def rank_search_results(asked: DataFrame, offered: DataFrame, top: int = 5, min_
     a result has one row of nulls.
     """
     queries = asked.where("title_form <> ''").groupBy(*_WORDING).agg(F.expr("min(title_key) AS query"))
-    scored = _score_works(queries, offered, min_score, top)
+    vectors = _stored_vectors(queries, offered, min_score)
+    pairs = _promising_pairs(vectors, min_score, top).select("query", "work_olid").distinct()
+    scored = _cosines(pairs, vectors).where(F.col("score") >= min_score)
     results = (
         _top_rows(scored, "PARTITION BY query ORDER BY score DESC, work_olid", top)
         .groupBy("query")
@@ -69,20 +92,28 @@ def rank_search_results(asked: DataFrame, offered: DataFrame, top: int = 5, min_
     return lookup(asked, queries.join(results, "query"), _WORDING).selectExpr("title_key", "inline_outer(results)")
 
 
-def similarly_worded_works(asked: DataFrame, offered: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """`(title_key, work_olid, score)` for all works that `rank_search_results` ranks. Pass each wording once."""
-    queries = asked.where("title_form <> ''").withColumnRenamed("title_key", "query")
-    return _score_works(queries, offered, min_score).selectExpr("query AS title_key", "work_olid", "score")
+def search_by_words(asked: DataFrame, offered: DataFrame, min_score: float = MIN_SCORE) -> GroupedSearch:
+    """The works that `rank_search_results` ranks. Pass each wording once; its `title_key` is the `query`.
+
+    Leaders also have their `score`. Each result lies in a group whose leader scores at least as much as it does.
+    """
+    vectors = _stored_vectors(asked.where("title_form <> ''").withColumnRenamed("title_key", "query"), offered, min_score)
+
+    def judge(pairs: DataFrame) -> DataFrame:
+        return _cosines(pairs, vectors).selectExpr(*pairs.columns, f"if(score >= {min_score}D, score, 0) AS score")
+
+    leaders = judge(_promising_pairs(vectors, min_score, top=1).withColumnRenamed("rest", "group"))
+    members = vectors.where("work_olid IS NOT NULL").selectExpr("explode(leads.rest) AS group", "work_olid")
+    return GroupedSearch(leaders.where("score > 0"), members, judge)
 
 
-def _score_works(queries: DataFrame, offered: DataFrame, min_score: float, top: int | None = None) -> DataFrame:
+def _stored_vectors(queries: DataFrame, offered: DataFrame, min_score: float) -> DataFrame:
     works = offered.selectExpr("work_olid", "title_form", "array_join(author_forms, ' ') AS author_form")
-    vectors = materialize(_word_vectors(union_all([queries, works]), min_score))
-    return _cosines(_promising_pairs(vectors, min_score, top), vectors).where(F.col("score") >= min_score)
+    return materialize(_word_vectors(union_all([queries, works]), min_score))
 
 
-def _promising_pairs(vectors: DataFrame, min_score: float, top: int | None) -> DataFrame:
-    """Every `(query, work_olid)` that can reach `min_score` and be among the `top`, and few others.
+def _promising_pairs(vectors: DataFrame, min_score: float, top: int) -> DataFrame:
+    """Every `(query, work_olid)` that can reach `min_score` and be among the `top`, and few others, once per `rest`.
 
     Two texts score at most the product of their `reach` at the rarest word that they share, so a word is followed
     only between texts where that product is high enough, which it is not for stock phrases (Anastasiu and Karypis,
@@ -94,11 +125,9 @@ def _promising_pairs(vectors: DataFrame, min_score: float, top: int | None) -> D
     leads = vectors.selectExpr("query", "work_olid", "norm", "inline(leads)")
     needed = f"sequence(least(int(ceil(10 * {min_score} / reach)), 10), 10)"
     probes = leads.where("query IS NOT NULL").selectExpr("query", "word", f"explode({needed}) AS tenths")
-    listed = leads.where("work_olid IS NOT NULL")
-    if top is not None:
-        listed = _top_rows(listed, "PARTITION BY word, rest ORDER BY norm, work_olid", top)
-    postings = listed.selectExpr("work_olid", "word", "least(int(ceil(10 * reach)), 10) AS tenths")
-    return probes.join(postings, ["word", "tenths"]).select("query", "work_olid").distinct()
+    listed = _top_rows(leads.where("work_olid IS NOT NULL"), "PARTITION BY word, rest ORDER BY norm, work_olid", top)
+    postings = listed.selectExpr("work_olid", "word", "rest", "least(int(ceil(10 * reach)), 10) AS tenths")
+    return probes.join(postings, ["word", "tenths"]).select("query", "work_olid", "rest")
 
 
 def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -1,37 +1,146 @@
-"""Learn to match legacy titles to works from the titles whose ISBN proves the match."""
+"""Learn to match legacy titles to works from the titles whose ISBN proves the match.
+
+Every volume of a series is a candidate for every title of that series, so the best one is found by branch and bound.
+The searches put works that differ only in their rarest parts into groups, and at first just each group's leader is
+scored. What is known of a group as a whole then bounds the model's score for its other members, and they are scored only
+if that bound reaches the title's best so far. The choices are those of scoring every candidate.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.classifiers import split_by
 from shelfwright.operators.isbns import with_isbn13
 from shelfwright.operators.responses import hits
-from shelfwright.operators.search import similarly_spelt_works, similarly_worded_works
+from shelfwright.operators.search import search_by_spelling, search_by_words
 from shelfwright.operators.works import match_forms
-from shelfwright.primitives.frames import lookup, union_all
+from shelfwright.primitives.frames import lookup, narrow, union_all
 from shelfwright.primitives.scratch import materialize, materialize_all, side_by_side
 
 # The model abstains below this probability.
 MIN_PROBABILITY = 0.5
+# A group that must be opened meets its titles in tiles of about this many works, so that many tasks share it.
+TILE_WORKS = 256
 
 _CLOSENESS = "(1 - levenshtein({0}, {1}) / greatest(length({0}), length({1}), 1))"
+_AUTHOR_CLOSENESS = f"array_max(transform(author_forms, a -> {_CLOSENESS.format('a', 'author_form')}))"
 _SURNAME = "substring_index({0}, ' ', -1)"
+_LENGTH = "length(title_form)"
+
+
+class Feature(NamedTuple):
+    """A value from 0 to 1 for a title and a work, and the most that it can be for a title and any work of a group."""
 
-# What the model sees of a title and a candidate work.
+    value: str
+    ceiling: str
+
+
+# What the model sees. A group has the `traits` that any of its members has in common with the title.
 FEATURES = {
-    "word_score": "score",
-    "same_title": "int(title_form = work_title)",
-    "title_closeness": _CLOSENESS.format("title_form", "work_title"),
-    "title_extends_work": "int(startswith(title_form, work_title) AND work_title <> '')",
-    "same_author": "int(array_contains(author_forms, author_form))",
-    "same_surname": f"int(exists(author_forms, a -> {_SURNAME.format('a')} = {_SURNAME.format('author_form')}))",
-    "author_closeness": f"array_max(transform(author_forms, a -> {_CLOSENESS.format('a', 'author_form')}))",
-    "author_unknown": "int(author_form = '' OR size(author_forms) = 0)",
+    "word_score": Feature("score", "score"),
+    "same_title": Feature("title_form = work_title", "array_contains(traits, 'title')"),
+    "title_closeness": Feature(
+        _CLOSENESS.format("title_form", "work_title"),
+        f"""if(array_contains(traits, 'title'), 1,
+            least(longest / greatest({_LENGTH}, 1), {_LENGTH} / greatest(shortest, {_LENGTH} + 1)))""",
+    ),
+    "title_extends_work": Feature(
+        "startswith(title_form, work_title) AND work_title <> ''", "title_form BETWEEN first_title AND last_extension"
+    ),
+    "same_author": Feature("array_contains(author_forms, author_form)", "array_contains(traits, 'author')"),
+    "same_surname": Feature(
+        f"exists(author_forms, a -> {_SURNAME.format('a')} = {_SURNAME.format('author_form')})",
+        "array_contains(traits, 'surname')",
+    ),
+    "author_closeness": Feature(
+        _AUTHOR_CLOSENESS, f"if(author_form <> '' AND author_forms IS NULL, 1, {_AUTHOR_CLOSENESS})"
+    ),
+    "author_unknown": Feature("author_form = '' OR size(author_forms) = 0", "author_form = '' OR any_anonymous"),
 }
 
 
+@dataclass(frozen=True)
+class Matcher:
+    """A logistic regression with one weight for each of the `FEATURES`."""
+
+    weights: Sequence[float]
+    intercept: float
+
+    def log_odds(self) -> Column:
+        """The log-odds of a pair with its `evidence`."""
+        return sum((F.col("evidence")[at] * weight for at, weight in enumerate(self.weights)), F.lit(self.intercept))
+
+    def highest_log_odds(self) -> Column:
+        """The most that `log_odds` can be, rounding included, if `evidence` holds the ceilings of the features."""
+        return Matcher([max(weight, 0.0) for weight in self.weights], self.intercept + 1e-9).log_odds()
+
+
+class Candidates:
+    """For each title its exact match, and all works that pass the threshold of the word or of the spelling search.
+
+    `asked` and `offered` are stored forms with each wording once. `leading` has the exact matches and the leaders as
+    `(query, work_olid, evidence)`. `groups` has `(query, group, evidence)` for the groups with further members, where
+    the evidence holds the ceilings of the features.
+    """
+
+    def __init__(self, asked: DataFrame, offered: DataFrame):
+        self._titles = asked.withColumnRenamed("title_key", "query")
+        self._works = offered.withColumnRenamed("title_form", "work_title")
+        self._by_words, self._by_spelling = searches = side_by_side(
+            asked.sparkSession, lambda: search_by_words(asked, offered), lambda: search_by_spelling(asked, offered)
+        )
+        names = [F.xxhash64("group", F.lit(at)) for at in range(len(searches))]
+        leaders, members = materialize_all(
+            union_all(search.leaders.withColumn("group", name) for search, name in zip(searches, names)),
+            union_all(search.members.withColumn("group", name) for search, name in zip(searches, names)),
+        )
+        exact = match_forms(self._titles, offered).where("work_olid IS NOT NULL")
+        pairs = union_all([exact, leaders]).select("query", "work_olid").distinct()
+        self._members = lookup(narrow(members, leaders, "group"), self._works, "work_olid")
+        self.leading, self.groups = materialize_all(self._describe(self._by_words.judge(pairs)), self._bound(leaders))
+
+    def within(self, groups: DataFrame) -> DataFrame:
+        """`(query, work_olid, evidence)` for the candidates in some of the `groups` that are not `leading`."""
+        tiles = groups.selectExpr("query", "group", "explode(sequence(0L, tiles - 1)) AS tile")
+        members = lookup(self._members, groups.select("group", "tiles").distinct(), "group", "inner")
+        dealt = members.selectExpr("group", "pmod(xxhash64(work_olid), tiles) AS tile", "work_olid")
+        pair = ["query", "work_olid"]
+        pairs = materialize(tiles.join(dealt, ["group", "tile"]).select(*pair).subtract(self.leading.select(*pair)))
+        judged = self._by_words.judge(self._by_spelling.judge(pairs).withColumnRenamed("score", "similarity"))
+        return self._describe(judged.where("score > 0 OR similarity > 0"))
+
+    def _describe(self, pairs: DataFrame) -> DataFrame:
+        described = lookup(lookup(pairs, self._titles, "query"), self._works, "work_olid")
+        return described.select("query", "work_olid", _evidence([feature.value for feature in FEATURES.values()]))
+
+    def _bound(self, leaders: DataFrame) -> DataFrame:
+        """A spelling group has no word score: any member that has one is also in a group of the word search."""
+        summaries = [
+            "count(*) AS works",
+            "min(length(work_title)) AS shortest",
+            "max(length(work_title)) AS longest",
+            "min(work_title) AS first_title",
+            "max(concat(work_title, '\U0010ffff')) AS last_extension",
+            "if(min(author_forms) = max(author_forms), min(author_forms), NULL) AS author_forms",
+            "any(size(author_forms) = 0) AS any_anonymous",
+        ]
+        shared = self._members.groupBy("group").agg(*map(F.expr, summaries)).where("works > 1")
+        groups = lookup(lookup(leaders, shared, "group", "inner"), self._titles, "query")
+        present = _traits(self._members, "work_title", "author_forms").select("group", "trait", "form").distinct()
+        common = lookup(_traits(groups, "title_form", "array(author_form)"), present, present.columns, "left_semi")
+        traits = common.groupBy("query", "group").agg(F.expr("collect_set(trait) AS traits"))
+        ceilings = _evidence([feature.ceiling for feature in FEATURES.values()])
+        tiles = F.expr(f"ceil(works / {TILE_WORKS}) AS tiles")
+        return groups.join(traits, ["query", "group"], "left").select("query", "group", tiles, ceilings)
+
+
 def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: DataFrame) -> DataFrame:
     """`(titel, work_olid)` where Open Library answered an edition's ISBN with an edition of that work."""
     records = hits(answers, "openlibrary", "ISBN").selectExpr("lookup_key AS isbn", "olid AS edition_olid")
@@ -44,9 +153,8 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
 def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
-    The candidates for a title are its exact match and every work that passes the threshold of the word search or of
-    the spelling search. A logistic regression, fitted on the candidates of the training titles, scores them all. Titles
-    with the same wording are scored once, and of works with the same wording the lowest id stands for all. `asked` and
+    The model is fitted on the leading `Candidates` of all training titles, and chooses among all candidates. Titles with
+    the same wording are scored once, and of works with the same wording the lowest id stands for all. `asked` and
     `offered` are the `title_forms` of the titles and the `work_forms` of the works.
     """
     wording = ["title_form", "author_form"]
@@ -61,21 +169,34 @@ def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame,
         .select("title_key", "titel", split_by("title_key", F.col("is_linked")).alias("split"), "query")
     )
     taught = splits.where("split = 'train'").select("query", "titel").distinct()
-    pairs = lookup(_candidates(queries, contenders), taught.selectExpr("query", "true AS trains").distinct(), "query")
-    pairs = materialize(_mark_links(pairs, taught.join(links, "titel").select("query", "work_olid").distinct()))
-    examples = pairs.withColumns({"features": array_to_vector("evidence"), "label": F.expr("int(is_linked)")})
-    training = examples.where("trains")
-    if training.where("is_linked").isEmpty():
-        scored = pairs.withColumn("score", F.lit(0.0))
-    else:
-        model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
-    choices = (
-        scored.groupBy("query")
-        .agg(F.expr("min_by(work_olid, (-score, -evidence[0], work_olid)) AS work_olid"), F.expr("max(score) AS score"))
-        .where(F.col("score") >= MIN_PROBABILITY)
-    )
-    return lookup(splits, choices, "query").drop("query")
+    candidates = Candidates(queries, contenders)
+    matcher = fit_matcher(candidates.leading, taught.join(links, "titel").select("query", "work_olid").distinct())
+    return lookup(splits, choose_works(worth_scoring(candidates, matcher), matcher), "query").drop("query")
+
+
+def fit_matcher(pairs: DataFrame, links: DataFrame) -> Matcher:
+    """Fit on the `pairs` of the queries that have `links`. If none of them is a link, the model always abstains."""
+    examples = materialize(_mark_links(narrow(pairs, links, "query"), links))
+    if examples.where("is_linked").isEmpty():
+        return Matcher([0.0] * len(FEATURES), -math.inf)
+    labelled = examples.select(array_to_vector("evidence").alias("features"), F.expr("int(is_linked) AS label"))
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(labelled)
+    return Matcher(model.coefficients.toArray().tolist(), model.intercept)
+
+
+def worth_scoring(candidates: Candidates, matcher: Matcher) -> DataFrame:
+    """The leading candidates, and the others of each group that could match a title's best and not be abstained on."""
+    best = candidates.leading.groupBy("query").agg(F.max(matcher.log_odds()).alias("best"))
+    bar = F.greatest("best", F.lit(math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY))))
+    promising = candidates.groups.join(best, "query").where(matcher.highest_log_odds() >= bar)
+    return candidates.leading.unionByName(candidates.within(promising))
+
+
+def choose_works(pairs: DataFrame, matcher: Matcher) -> DataFrame:
+    """`(query, work_olid, score)` where the likeliest pair is likely enough. Ties go by word score and then by id."""
+    best = F.expr("min_by(work_olid, (-log_odds, -evidence[0], work_olid)) AS work_olid")
+    scored = pairs.withColumn("log_odds", matcher.log_odds()).groupBy("query")
+    return scored.agg(best, F.expr("1 / (1 + exp(-max(log_odds))) AS score")).where(F.col("score") >= MIN_PROBABILITY)
 
 
 def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFrame) -> DataFrame:
@@ -95,21 +216,16 @@ def matching_report(choices: DataFrame, exact_matches: DataFrame, links: DataFra
     )
 
 
-def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    by_words, by_spelling = side_by_side(
-        asked.sparkSession,
-        lambda: similarly_worded_works(asked, offered),
-        lambda: similarly_spelt_works(asked, offered),
-    )
-    exact = match_forms(asked, offered).where("work_olid IS NOT NULL")
-    proposals = (
-        union_all([exact, by_words, by_spelling]).groupBy("title_key", "work_olid").agg(F.expr("max(score) AS score"))
-    )
-    described = lookup(
-        lookup(proposals, asked, "title_key"), offered.withColumnRenamed("title_form", "work_title"), "work_olid"
-    )
-    evidence = ", ".join(f"coalesce(double({feature}), 0D)" for feature in FEATURES.values())
-    return described.selectExpr("title_key AS query", "work_olid", f"array({evidence}) AS evidence")
+def _evidence(values: Sequence[str]) -> Column:
+    return F.array(*(F.expr(f"coalesce(double({value}), 0D)") for value in values)).alias("evidence")
+
+
+def _traits(rows: DataFrame, title: str, authors: str) -> DataFrame:
+    """Each row once for its title and for each of its authors and their surnames, as a `trait` and its `form`."""
+    surnames = f"transform({authors}, a -> {_SURNAME.format('a')})"
+    listed = {"title": f"array({title})", "author": authors, "surname": surnames}
+    entries = (f"transform({forms}, form -> struct('{trait}' AS trait, form))" for trait, forms in listed.items())
+    return rows.selectExpr("*", f"inline(concat({', '.join(entries)})) AS (trait, form)")
 
 
 def _mark_links(pairs: DataFrame, links: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ and it can stand in for them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +53,30 @@ def linked_within(texts: DataFrame, threshold: float) -> DataFrame:
     return _similar_pairs(both_sides, threshold, "id_a <> id_b", stand_ins=True)
 
 
-def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Like `similar_within`, for pairs of a `left` row, `id_a`, and a `right` row, `id_b`."""
-    return _similar_pairs(_two_sides(left, right), threshold, "true")
+class GroupedPairs(NamedTuple):
+    """Similar pairs in a form that stays linear on a series, for a caller that can rule out whole groups.
+
+    `members` `(id_b, rest_b)` are the groups of texts with one rest. `leaders` `(id_a, id_b, rest_b)` are the similar
+    pairs of the texts that stand in for a group. `verify` keeps the similar ones of any pairs `(id_a, id_b)`.
+    """
+
+    leaders: DataFrame
+    members: DataFrame
+    verify: Callable[[DataFrame], DataFrame]
+
+
+def grouped_between(left: DataFrame, right: DataFrame, threshold: float) -> GroupedPairs:
+    """For each `left` row, `id_a`, the groups in which the `right` rows, `id_b`, that are similar to it lie."""
+    sketches = _stored_sketches(_two_sides(left, right), threshold)
+    verify = partial(_verify, sketches=sketches, threshold=threshold)
+    led = _candidates(sketches, threshold, stand_ins=True).groupBy("id_a", "id_b")
+    leaders = verify(led.agg(F.expr("collect_set(rest_b) AS rests")))
+    members = sketches.where("id_b IS NOT NULL").selectExpr("id_b", "explode(rests) AS rest_b")
+    return GroupedPairs(leaders.selectExpr("id_a", "id_b", "explode(rests) AS rest_b"), members, verify)
 
 
 def closest_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The most similar of each `left` row's pairs in `similar_between`, ties going to the lowest `id_b`."""
+    """For each `left` row, `id_a`, the most similar `right` row, `id_b`, that is similar enough; the lowest of ties."""
     pairs = _similar_pairs(_two_sides(left, right), threshold, "true", stand_ins=True)
     return pairs.groupBy("id_a").agg(
         F.expr("min_by(id_b, (-similarity, id_b)) AS id_b"), F.expr("max(similarity) AS similarity")
@@ -69,15 +88,25 @@ def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(texts: DataFrame, threshold: float, wanted: str, stand_ins: bool = False) -> DataFrame:
+    sketches = _stored_sketches(texts, threshold)
+    pairs = _candidates(sketches, threshold, stand_ins).select("id_a", "id_b").where(wanted).distinct()
+    return _verify(pairs, sketches, threshold)
+
+
+def _stored_sketches(texts: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("The similarity threshold must lie between 0 and 1.")
-    sketches = materialize(_sketch(materialize(texts.where("length(text) >= 3")), threshold))
-    pairs = _candidates(sketches, threshold, stand_ins).where(wanted).distinct()
+    return materialize(_sketch(materialize(texts.where("length(text) >= 3")), threshold))
+
+
+def _verify(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that are similar enough, with their exact `similarity`."""
+    described = pairs
     for side in ("a", "b"):
-        pairs = lookup(pairs, sketches.selectExpr(f"id_{side}", f"grams AS grams_{side}"), f"id_{side}")
+        described = lookup(described, sketches.selectExpr(f"id_{side}", f"grams AS grams_{side}"), f"id_{side}")
     return (
-        evaluate_once(pairs, shared=F.expr("size(array_intersect(grams_a, grams_b))"))
-        .selectExpr("id_a", "id_b", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
+        evaluate_once(described, shared=F.expr("size(array_intersect(grams_a, grams_b))"))
+        .selectExpr(*pairs.columns, "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
@@ -107,7 +136,7 @@ def _candidates(sketches: DataFrame, threshold: float, stand_ins: bool) -> DataF
     differing_bits = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _BITS)
     allowed = F.expr("size_a + size_b") * ((1 - threshold) / (1 + threshold) + 1e-9)
     may_be_similar = F.expr(f"greatest(abs(size_a - size_b), {differing_bits})") <= allowed
-    return left.join(right, ["bucket", "cell"]).where(may_be_similar).select("id_a", "id_b")
+    return left.join(right, ["bucket", "cell"]).where(may_be_similar).select("id_a", "id_b", "rest_b")
 
 
 def _sketch(texts: DataFrame, threshold: float) -> DataFrame:

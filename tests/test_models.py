@@ -113,9 +113,11 @@ def test_the_matcher_sees_every_work_that_passes_a_threshold(spark, tables):
     titles = [title_row(1, "Vandring"), title_row(2, "Vandringen", None)]
     given = Tables(spark, tables(legacy_titles=titles, works=namesakes))
     asked, offered = title_forms(given.legacy_titles), work_forms(given.works)
-    assert rows(search.similarly_spelt_works(asked, offered)) == [(1, work["work_olid"]) for work in namesakes]
-    by_words = search.similarly_worded_works(asked, offered, min_score=0.01)
-    assert rows(by_words, "title_key", "work_olid") == [(2, work["work_olid"]) for work in namesakes]
+    searches = {1: search.search_by_spelling(asked, offered), 2: search.search_by_words(asked, offered, min_score=0.01)}
+    for key, found in searches.items():
+        pairs = found.leaders.select("query", "group").join(found.members, "group").drop("group").distinct()
+        passing = found.judge(pairs).where("score > 0")
+        assert rows(passing, "query", "work_olid") == [(key, work["work_olid"]) for work in namesakes]
 
 
 def test_held_out_labels_never_reach_the_model(spark, tables):
