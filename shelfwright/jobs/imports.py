@@ -47,13 +47,9 @@ def provider_rejects(tables: Tables, answers: DataFrame) -> DataFrame:
     return quarantine.response_rejects(answers).unionByName(quarantine.work_rejects(tables.works))
 
 
-def commit_import(
-    catalog: Catalog, unknown: DataFrame, providers: ProviderData, rejects: DataFrame, step: Step | None
-) -> Catalog:
-    """Add the new books among the `unknown` records, with their `origins`, together with the `rejects`."""
-    added = admission.new_books(unknown, providers, catalog.books(), catalog.shelves())
-    tables = {BOOKS: to_book_rows(added), ORIGINS: added.to(ORIGINS.schema), REJECTS: rejects}
-    return catalog.commit(append=tables, step=step)
+def import_tables(added: DataFrame, rejects: DataFrame) -> dict[Table, DataFrame]:
+    """What an import appends to the catalogue: the `added` records as books, their `origins`, and the `rejects`."""
+    return {BOOKS: to_book_rows(added), ORIGINS: added.to(ORIGINS.schema), REJECTS: rejects}
 
 
 def import_catalog(
@@ -76,7 +72,9 @@ def import_catalog(
         unknown, answers = _unknown_records_and_answers(tables, catalog.books(), codes)
         unmapped = quarantine.legacy_rejects(tables.legacy_editions, tables.legacy_titles, catalog.shelves(), codes)
         rejects = unmapped.unionByName(provider_rejects(tables, answers))
-        return commit_import(catalog, unknown, provider_data(tables, answers, unknown), rejects, step)
+        providers, holdings = provider_data(tables, answers, unknown), admission.Holdings.of(catalog.books())
+        added, _ = admission.admit_records(unknown, providers, holdings, catalog.shelves())
+        return catalog.commit(append=import_tables(added, rejects), step=step)
 
 
 def import_manual_entries(spark: SparkSession, input_dir: str, catalog_dir: str) -> Catalog:

@@ -1,5 +1,9 @@
 """Which legacy records enter the catalogue, decided as if they were added one at a time."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,21 +12,42 @@ from shelfwright.operators.books import assign_ids
 from shelfwright.operators.merging import SOURCES, ProviderData, enrich
 from shelfwright.operators.shelves import resolve_locations
 from shelfwright.primitives import first_wins
-from shelfwright.primitives.frames import lookup, narrow
+from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import RECORD_KEY
 
 _ELIGIBLE = "location IS NOT NULL AND NOT key_stored"
 
 
-def mark_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
-    """Add `known` to routed records: a stored book has the valid ISBN or, without one, title and authors.
+@dataclass(frozen=True)
+class Holdings:
+    """All that admission needs to know of the stored books.
 
-    Also adds the `probe`, the key by which this was tested.
+    `keys_among` gives those of their `book_keys` that a frame has as its `probe`. `ids` holds at least the highest `id`.
     """
-    probe = F.when(F.expr("route = 'isbn'"), _isbn_key()).otherwise(text.book_key())
-    stored = books.select(F.explode(F.array(_isbn_key(), text.book_key())).alias("probe"))
-    return _mark_stored(records.withColumn("probe", probe), stored, "known")
+
+    keys_among: Callable[[DataFrame], DataFrame]
+    ids: DataFrame
+
+    @classmethod
+    def of(cls, books: DataFrame) -> Self:
+        """Holdings that scan the book table, which suits an import of any real share of its size."""
+        return cls(lambda asked: lookup(book_keys(books), asked.select("probe").distinct(), "probe", "left_semi"), books)
+
+
+def book_keys(books: DataFrame) -> DataFrame:
+    """Each `probe` by which a book makes a record known: its ISBN, and its title with its authors."""
+    return books.select(F.explode(F.array(_isbn_key(), text.book_key())).alias("probe"))
+
+
+def with_probes(records: DataFrame) -> DataFrame:
+    """Add each routed record's `probe`: its valid ISBN or, without one, its title and authors."""
+    return records.withColumn("probe", F.when(F.expr("route = 'isbn'"), _isbn_key()).otherwise(text.book_key()))
+
+
+def mark_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
+    """Add to routed records their `probe`, and `known`: whether that is a key of a stored book."""
+    return _mark_stored(with_probes(records), book_keys(books), "known")
 
 
 def skip_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
@@ -30,38 +55,38 @@ def skip_known_books(records: DataFrame, books: DataFrame) -> DataFrame:
     return mark_known_books(records, books).where("NOT known").drop("known")
 
 
-def books_like(books: DataFrame, records: DataFrame) -> DataFrame:
-    """The keys of the books that could make one of a few stored `records` known, found without a shuffle."""
-    keys = books.select("isbn", text.or_empty("title").alias("title"), "authors")
-    return narrow(keys, records.where("route = 'isbn'"), "isbn").unionByName(narrow(keys, records, "title"))
-
-
-def new_books(unknown: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The merged records that an import adds, with their `source`, their `location` and their new `id`.
+def admit_records(
+    unknown: DataFrame, providers: ProviderData, holdings: Holdings, shelves: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The merged records that an import adds, with `source`, `location` and new `id`, and every record's `outcome`.
 
     `unknown` is what `skip_known_books` leaves. Admission and numbering work on keys alone; the whole records are
     joined back once at the end.
     """
     candidates = materialize(_candidates(unknown, providers, shelves))
-    claims = _claims(candidates, books).where(_ELIGIBLE)
-    ids = assign_ids(first_wins.admit(claims).select("turn.*"), RECORD_KEY, books)
-    return candidates.join(ids, list(RECORD_KEY))
+    claims = _claims(candidates, holdings)
+    admitted = first_wins.admit(claims.where(_ELIGIBLE))
+    ids = assign_ids(admitted.select("turn.*"), RECORD_KEY, holdings.ids)
+    return candidates.join(ids, list(RECORD_KEY)), _outcomes(claims, admitted)
 
 
 def dedupe_first_wins(records: DataFrame, providers: ProviderData, books: DataFrame, shelves: DataFrame) -> DataFrame:
     """The `outcome` of each record in an import: known, unknown_shelf, duplicate or inserted."""
     candidates = _candidates(skip_known_books(records, books), providers, shelves)
     keys = materialize(candidates.select(*RECORD_KEY, "route", "probe", "title", "authors", "location"))
-    claims = materialize(_claims(keys, books))
+    claims = materialize(_claims(keys, Holdings.of(books)))
+    skipped = mark_known_books(records, books).where("known").selectExpr(*RECORD_KEY, "'known' AS outcome")
+    return _outcomes(claims, first_wins.admit(claims.where(_ELIGIBLE))).unionByName(skipped)
+
+
+def _outcomes(claims: DataFrame, admitted: DataFrame) -> DataFrame:
     outcome = """CASE
         WHEN probe_taken THEN 'known'
         WHEN location IS NULL THEN 'unknown_shelf'
         WHEN key_stored OR key_taken THEN 'duplicate'
         ELSE 'inserted'
     END AS outcome"""
-    decided = first_wins.mark_taken(claims, first_wins.admit(claims.where(_ELIGIBLE)))
-    skipped = mark_known_books(records, books).where("known").selectExpr(*RECORD_KEY, "'known' AS outcome")
-    return decided.selectExpr("turn.*", outcome).unionByName(skipped)
+    return first_wins.mark_taken(claims, admitted).selectExpr("turn.*", outcome)
 
 
 def _candidates(unknown: DataFrame, providers: ProviderData, shelves: DataFrame) -> DataFrame:
@@ -69,12 +94,12 @@ def _candidates(unknown: DataFrame, providers: ProviderData, shelves: DataFrame)
     return resolve_locations(enrich(unknown, providers), shelves).drop(*SOURCES, "work_olid", "shelf_label")
 
 
-def _claims(candidates: DataFrame, books: DataFrame) -> DataFrame:
+def _claims(candidates: DataFrame, holdings: Holdings) -> DataFrame:
     """The claim that each candidate makes on the catalogue, and whether a stored book has its merged `key`."""
     claims = candidates.withColumn("key", text.book_key()).selectExpr(
         f"struct({', '.join(RECORD_KEY)}) AS turn", "probe", "key", "route = 'isbn' AS holds_probe", "location"
     )
-    stored = lookup(books.select(text.book_key().alias("key")), claims.select("key").distinct(), "key", "left_semi")
+    stored = holdings.keys_among(claims.selectExpr("key AS probe")).toDF("key")
     return _mark_stored(claims, stored, "key_stored")
 
 

@@ -54,21 +54,20 @@ class ProviderData:
             matches = materialize(_matched_works(searched, works))
             works, editions = narrow(works, matches, "work_olid"), narrow(editions, matches, "work_olid")
             isbn_answers = narrow(answers, needed_by.selectExpr("isbn AS lookup_key"), "lookup_key")
-        by_isbn = records_by_isbn(isbn_answers).selectExpr(
-            "'isbn' AS route", "isbn AS provider_key", "openlibrary", "google"
-        )
-        by_work = fold_editions(expand_work_editions(works, editions), answers).selectExpr(
-            "'search' AS route",
-            "work_olid AS provider_key",
-            f"{RECORD_STRUCT} AS openlibrary",
-        )
-        return cls(matches, union_all([by_isbn, by_work]))
+        return cls(matches, _index_records(isbn_answers, expand_work_editions(works, editions), answers))
+
+    @classmethod
+    def of_matches(cls, work_matches: DataFrame, editions: DataFrame, answers: DataFrame) -> Self:
+        """The same for works that the provider's own search has found, with their expanded `editions`."""
+        return cls(work_matches, _index_records(answers, editions, answers))
+
 
-    def narrowed_to(self, records: DataFrame) -> Self:
-        """The part that the stored routed `records` need."""
-        matches = narrow(self.work_matches, records, "title_key")
-        keys = records.selectExpr("isbn AS provider_key").union(matches.select("work_olid"))
-        return type(self)(matches, narrow(self.records, keys, "provider_key"))
+def _index_records(isbn_answers: DataFrame, editions: DataFrame, edition_answers: DataFrame) -> DataFrame:
+    by_isbn = records_by_isbn(isbn_answers).selectExpr("'isbn' AS route", "isbn AS provider_key", *PROVIDERS)
+    by_work = fold_editions(editions, edition_answers).selectExpr(
+        "'search' AS route", "work_olid AS provider_key", f"{RECORD_STRUCT} AS openlibrary"
+    )
+    return union_all([by_isbn, by_work])
 
 
 def _matched_works(titles: DataFrame, works: DataFrame) -> DataFrame:

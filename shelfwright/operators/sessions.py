@@ -84,8 +84,8 @@ def close_sessions(followed: DataFrame) -> DataFrame:
 def resume_sessions(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """What `follow_sessions` must go through for some resolved events: the new ones, and all after them in a session.
 
-    `history` holds the followed and closed earlier arrivals, at least from the lowest `seq` of these on. The first row
-    after a session's earliest new event knows the state from which to resume.
+    `history` holds the followed and closed earlier arrivals, of each session at least from its lowest `seq` among
+    these on. The first row after a session's earliest new event knows the state from which to resume.
     """
     event = ["seq", "session_id", "kind", "isbn13", "answered_shelf"]
     new = arrived.where(AFFECTS_SESSION).select(*event).join(history, ["session_id", "seq"], "left_anti")

@@ -27,7 +27,12 @@ BOOK_CHANGES = Table(
 
 # The register as taken over, with ISBNs as they were typed, and as kept from the first stock-take on.
 UNKNOWN_ISBNS = Table("unknown_isbns", schemas.UNKNOWN_ISBNS)
-REGISTER = Table("register", struct_of(isbn13=TEXT, location=LONG, set_by_seq=LONG), key=("isbn13",))
+REGISTER = Table("register", struct_of(isbn13=TEXT, location=LONG, set_by_seq=LONG), key=("isbn13",), order=("isbn13",))
+
+# What live jobs look up instead of scanning the books. A version that writes books without one of these drops it.
+BOOK_IDS = Table("book_ids", struct_of(id=LONG), order=("id",))
+BOOK_KEYS = Table("book_keys", struct_of(probe=TEXT), order=("probe",))
+HIGHEST_ID = Table("highest_id", struct_of(id=LONG))
 
 
 class Catalog(VersionedFolder):
@@ -52,6 +57,9 @@ class Catalog(VersionedFolder):
         changes = written.get(BOOK_CHANGES)
         if BOOKS in written or (changes is not None and set(changes.columns) & set(schemas.ISBN_COLUMNS)):
             manifest.steps["isbns"] = self.isbn_revision
+        for derived in (BOOK_IDS, BOOK_KEYS, HIGHEST_ID):
+            if BOOKS in written and derived not in written:
+                manifest.parts.pop(derived.name, None)
         return manifest
 
     def books(self) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfwright.primitives import files
+from shelfwright.primitives import files, key_ranges
 from shelfwright.primitives.frames import empty_frame
 from shelfwright.primitives.scratch import side_by_side
 from shelfwright.schemas import LONG
@@ -39,13 +39,14 @@ class Table:
 
     Without a `schema` it is read with the one it was last written with. With a `key`, appending is an
     upsert: each append holds one row per key, and the latest row wins. In a `sparse` keyed table each
-    column is upserted on its own and null means "unchanged". Files are sorted by the key, so that reading a few
-    keys skips most of them.
+    column is upserted on its own and null means "unchanged". A table with an `order` is stored so that
+    `find` opens only the files that it needs; in a keyed table that must be the start of the key.
     """
 
     name: str
     schema: StructType | None = None
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
     sparse: bool = False
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
@@ -105,6 +106,18 @@ class VersionedFolder:
             raise LookupError(f"Version {self.version} of {self.root} has no table {table.name}.")
         return empty_frame(self.spark, table.schema)
 
+    def find(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The part of an ordered table that shares its first `order` column with some stored `rows`.
+
+        If there is a second, each key is read from the lowest value on that `rows` have with it.
+        """
+        wanted = key_ranges.wanted_keys(rows, table.order)
+        schema = table.schema or self._written_schema(table)
+        if not (paths := key_ranges.paths_holding(self.paths(table), wanted)):
+            return empty_frame(self.spark, schema)
+        found = key_ranges.only_wanted(self.spark.read.schema(_stamped(schema)).parquet(*paths), wanted)
+        return _latest_rows(found, table) if table.key and len(self._parts(table)) > 1 else found.drop("_version")
+
     def last_written(self, table: Table) -> DataFrame:
         """Just the rows last written to the table, with any columns in which their job noted what it did."""
         return self._scan(table, self._parts(table)[-1:], self._written_schema(table))
@@ -156,15 +169,18 @@ class VersionedFolder:
         schema = table.schema or self._written_schema(table)
         if not table.key or len(parts) == 1:
             return self._scan(table, parts, schema)
-        return _latest_rows(self._scan(table, parts, StructType([*schema, StructField("_version", LONG)])), table)
+        return _latest_rows(self._scan(table, parts, _stamped(schema)), table)
 
     def _scan(self, table: Table, parts: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load([self._path(part) for part in parts], table.format, schema)
 
     def _write(self, table: Table, rows: DataFrame, part: str, version: int) -> None:
         if table.key:
-            rows = rows.selectExpr("*", f"bigint({version}) AS _version").sortWithinPartitions(*table.key)
-        rows.write.save(self._path(part), table.format, partitionBy=list(table.partition_by) or None)
+            rows = rows.selectExpr("*", f"bigint({version}) AS _version")
+        if table.order:
+            key_ranges.write_in_order(rows, self._path(part), table.order)
+        else:
+            rows.write.save(self._path(part), table.format, partitionBy=list(table.partition_by) or None)
 
     def _merge_small_parts(self, table: Table, merged: str) -> list[str]:
         """Merge the newer half of the parts, and older ones only if no larger, so big parts are rarely redone."""
@@ -190,6 +206,10 @@ class VersionedFolder:
         return latest
 
 
+def _stamped(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("_version", LONG)])
+
+
 def _latest_rows(stamped: DataFrame, table: Table) -> DataFrame:
     columns = [name for name in stamped.columns if name != "_version"]
     values = [name for name in columns if name not in table.key]

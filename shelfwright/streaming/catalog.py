@@ -1,4 +1,9 @@
-"""Keep the catalogue current from streams of edits and of legacy exports."""
+"""Keep the catalogue current from streams of edits and of legacy exports.
+
+A batch scans no stored table. It finds what it needs in copies that are ordered by the keys that it asks for.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,17 +13,18 @@ from shelfwright.jobs import imports
 from shelfwright.operators import admission, legacy, quarantine
 from shelfwright.operators.edits import EDIT_IDS, latest_edits, newer_edits
 from shelfwright.operators.merging import ProviderData
-from shelfwright.primitives.frames import keys_of, narrow
+from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.scratch import materialize, scratch_scope
 from shelfwright.schemas import BOOK_EDITS, LEGACY_EDITIONS, LONG, struct_of
-from shelfwright.sources.catalog import BOOK_CHANGES, BOOKS, REJECTS, Catalog
+from shelfwright.sources.catalog import BOOK_CHANGES, BOOK_IDS, BOOK_KEYS, BOOKS, HIGHEST_ID, REJECTS, Catalog
 from shelfwright.sources.tables import Tables
 from shelfwright.sources.versions import Step, Table, VersionedFolder
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace, commit_batches, read_feeds
 
-LAST_EDITS = Table("last_edits", struct_of(id=LONG, **dict.fromkeys(EDIT_IDS, LONG)), key=("id",))
-WORK_MATCHES = Table("work_matches")
-PROVIDER_RECORDS = Table("provider_records")
+LAST_EDITS = Table("last_edits", struct_of(id=LONG, **dict.fromkeys(EDIT_IDS, LONG)), key=("id",), order=("id",))
+TITLES = Table("titles", order=("titel",))
+WORK_MATCHES = Table("work_matches", order=("title_key",))
+PROVIDER_RECORDS = Table("provider_records", order=("provider_key",))
 
 
 def follow_edits(
@@ -29,12 +35,13 @@ def follow_edits(
     A batch writes only the values that its own edits set, so it never undoes the work of another job.
     """
     catalog = Catalog.existing(spark, catalog_dir)
+    if not catalog.has(BOOK_IDS):
+        catalog.commit(replace={BOOK_IDS: catalog.read(BOOKS).select("id")})
 
     def commit(batch: DataFrame, step: Step) -> None:
         latest = materialize(latest_edits(batch), reader=spark)
-        of_these = keys_of(latest, "id")
-        stored = latest.join(of_these(catalog.read(BOOKS)), "id", "left_semi")
-        changes = newer_edits(stored, of_these(catalog.read(LAST_EDITS)))
+        stored = latest.join(catalog.find(BOOK_IDS, latest), "id", "left_semi")
+        changes = newer_edits(stored, catalog.find(LAST_EDITS, latest))
         tables = {BOOK_CHANGES: changes.drop(*EDIT_IDS), LAST_EDITS: changes.to(LAST_EDITS.schema)}
         catalog.commit(append=tables, step=step)
 
@@ -57,21 +64,52 @@ def follow_editions(
     folder. Batches of rising `edition_key` give the same books and ids as a single import.
     """
     tables, catalog = Tables(spark, input_dir), Catalog.existing(spark, catalog_dir)
-    state = VersionedFolder(spark, state_dir)
-    if not state.has(PROVIDER_RECORDS):
-        with scratch_scope(spark):
-            answers = imports.stored_answers(tables)
-            catalog.commit(append={REJECTS: imports.provider_rejects(tables, answers)})
-            prepared = imports.provider_data(tables, answers)
-            state.commit(replace={WORK_MATCHES: prepared.work_matches, PROVIDER_RECORDS: prepared.records})
-    providers = ProviderData(state.read(WORK_MATCHES), state.read(PROVIDER_RECORDS))
+    state = _prepared_state(tables, catalog, state_dir)
+    if not catalog.has(BOOK_KEYS):
+        catalog.commit(replace={BOOK_KEYS: _keys(catalog.read(BOOKS)), HIGHEST_ID: _highest(catalog.read(BOOKS))})
 
     def commit(batch: DataFrame, step: Step) -> None:
         editions = materialize(batch.distinct(), reader=spark)
-        titles = materialize(narrow(tables.legacy_titles, editions, "titel"))
-        records = materialize(legacy.route_by_isbn(legacy.map_legacy_records(editions, titles, codes)))
-        unknown = admission.skip_known_books(records, admission.books_like(catalog.books(), records))
+        titles = materialize(state.find(TITLES, editions))
+        routed = legacy.route_by_isbn(legacy.map_legacy_records(editions, titles, codes))
+        records = materialize(admission.with_probes(routed))
+        holdings = admission.Holdings(partial(catalog.find, BOOK_KEYS), catalog.read(HIGHEST_ID))
+        unknown = lookup(records, holdings.keys_among(records), "probe", "left_anti")
+        added, _ = admission.admit_records(unknown, _provider_data(state, records), holdings, catalog.shelves())
         rejects = quarantine.legacy_rejects(editions, titles, catalog.shelves(), codes)
-        imports.commit_import(catalog, unknown, providers.narrowed_to(records), rejects, step)
+        catalog.commit(
+            replace={HIGHEST_ID: _highest(holdings.ids.union(added.select("id")))},
+            append={**imports.import_tables(added, rejects), BOOK_KEYS: _keys(added)},
+            step=step,
+        )
 
     return commit_batches(read_feeds(spark, feeds, LEGACY_EDITIONS, pace), state_dir, catalog, commit, pace)
+
+
+def _prepared_state(tables: Tables, catalog: Catalog, state_dir: str) -> VersionedFolder:
+    """The state folder with the titles and what the providers know. Unusable answers are quarantined on the way."""
+    state = VersionedFolder(tables.spark, state_dir)
+    if not state.has(TITLES):
+        with scratch_scope(tables.spark):
+            answers = imports.stored_answers(tables)
+            catalog.commit(append={REJECTS: imports.provider_rejects(tables, answers)})
+            known = imports.provider_data(tables, answers)
+            state.commit(
+                replace={TITLES: tables.legacy_titles, WORK_MATCHES: known.work_matches, PROVIDER_RECORDS: known.records}
+            )
+    return state
+
+
+def _provider_data(state: VersionedFolder, records: DataFrame) -> ProviderData:
+    """The part of what the providers know that some stored routed records need."""
+    matches = state.find(WORK_MATCHES, records.where("route = 'search'"))
+    keys = records.where("route = 'isbn'").selectExpr("isbn AS provider_key").union(matches.select("work_olid"))
+    return ProviderData(matches, state.find(PROVIDER_RECORDS, keys))
+
+
+def _keys(books: DataFrame) -> DataFrame:
+    return admission.book_keys(books).dropna().distinct()
+
+
+def _highest(books: DataFrame) -> DataFrame:
+    return books.selectExpr("max(id) AS id")

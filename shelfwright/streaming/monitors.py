@@ -13,7 +13,7 @@ from shelfwright.operators.isbns import build_isbn_index, with_isbn13
 from shelfwright.operators.responses import PROVIDERS, normalize_key_types, parse_answers
 from shelfwright.operators.scans import label_events
 from shelfwright.primitives import files
-from shelfwright.primitives.frames import narrow, union_all
+from shelfwright.primitives.frames import union_all
 from shelfwright.primitives.scratch import materialize
 from shelfwright.schemas import DOUBLE, LONG, PROVIDER_RESPONSES, SCAN_EVENTS, TEXT, TIME, struct_of
 from shelfwright.sources.catalog import Catalog
@@ -29,7 +29,7 @@ SCAN_RATES = Table(
     key=("hour_start", "feed"),
 )
 SHELF_PROGRESS = Table("shelf_progress")
-SEEN_BOOKS = Table("seen_books", struct_of(book_id=LONG))
+SEEN_BOOKS = Table("seen_books", struct_of(book_id=LONG), order=("book_id",))
 IDENTIFIED = Table(
     "identified",
     struct_of(isbn13=TEXT, scans=LONG, first_seq=LONG, provider=TEXT, title=TEXT, authors=TEXT),
@@ -46,6 +46,7 @@ EVIDENCE = Table(
         record=struct_of(provider=TEXT, title=TEXT, authors=TEXT),
     ),
     key=("isbn13", "provider", "lookup_key"),
+    order=("isbn13",),
 )
 
 
@@ -94,11 +95,11 @@ def monitor_shelf_progress(
     def commit(batch: DataFrame, step: Step) -> None:
         counts = materialize(batch.groupBy("isbn13").count(), reader=spark)
         per_book = materialize(
-            counts.join(state.read(ISBN_INDEX), "isbn13")
+            counts.join(state.find(ISBN_INDEX, counts), "isbn13")
             .groupBy("book_id", "location")
             .agg(F.expr("sum(count) AS scans"))
         )
-        new = per_book.join(narrow(state.read(SEEN_BOOKS), per_book, "book_id"), "book_id", "left_anti")
+        new = per_book.join(state.find(SEEN_BOOKS, per_book), "book_id", "left_anti")
         figures = _add_up(state.read(SHELF_PROGRESS), per_book, new.selectExpr("location", "1L AS seen"))
         state.commit(replace={SHELF_PROGRESS: figures}, append={SEEN_BOOKS: new.select("book_id")}, step=step)
 
@@ -132,9 +133,9 @@ def identify_unknown_scans(
 
     def commit(batch: DataFrame, step: Step) -> None:
         news = materialize(batch, reader=spark)
-        older = narrow(state.read(EVIDENCE), news, "isbn13")
+        older = state.find(EVIDENCE, news)
         known = older.join(news, [older[name].eqNullSafe(news[name]) for name in EVIDENCE.key], "left_anti")
-        catalogued = narrow(state.read(ISBN_INDEX), news, "isbn13")
+        catalogued = state.find(ISBN_INDEX, news)
         identified = _best_records(news.unionByName(known)).join(catalogued, "isbn13", "left_anti")
         state.commit(append={EVIDENCE: news, IDENTIFIED: identified}, step=step)
 

@@ -5,7 +5,8 @@ session, so they are kept with the state that each found. A late one makes the j
 and settle again just the ISBNs for which something changed.
 
 The state lives in tables, and each batch runs the same sliced windows as a replay of a stored log. A stateful function
-per session would put all of a busy session in one task.
+per session would put all of a busy session in one task. A batch opens only the files that can hold its ISBNs and books,
+and reads each of its sessions from that session's own earliest event in the batch on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,14 @@ from pyspark.sql.types import BinaryType
 
 from shelfwright.operators import register, scans, sessions
 from shelfwright.operators.isbns import build_isbn_index
-from shelfwright.primitives.frames import keys_of, union_all
+from shelfwright.primitives.frames import union_all
 from shelfwright.primitives.scratch import materialize, side_by_side
 from shelfwright.schemas import FLAG, LONG, SCAN_EVENTS, TEXT, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, REGISTER, Catalog
 from shelfwright.sources.versions import Step, Table, VersionedFolder
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace, commit_batches, read_feeds
 
-ISBN_INDEX = Table("isbn_index")
+ISBN_INDEX = Table("isbn_index", order=("isbn13",))
 SESSION_EVENTS = Table(
     "session_events",
     struct_of(
@@ -37,8 +38,11 @@ SESSION_EVENTS = Table(
         target_isbn13=TEXT,
     ),
     key=("session_id", "seq"),
+    order=("session_id", "seq"),
+)
+DECISIONS = Table(
+    "decisions", struct_of(book_id=LONG, in_lib_seq=LONG, location_seq=LONG), key=("book_id",), order=("book_id",)
 )
-DECISIONS = Table("decisions", struct_of(book_id=LONG, in_lib_seq=LONG, location_seq=LONG), key=("book_id",))
 SET_ASIDE = Table(
     "set_aside",
     struct_of(seq=LONG, session_id=LONG, reason=TEXT, payload=BinaryType(), answer=TEXT, answered_shelf=LONG),
@@ -50,12 +54,12 @@ REGISTER_CHANGES = Table(
     struct_of(seq=LONG, session_id=LONG, isbn13=TEXT, location=LONG, cause=TEXT),
     key=("isbn13", "seq"),
 )
-DECISIVE_CHANGES = Table("decisive_changes", REGISTER_CHANGES.schema, REGISTER_CHANGES.key)
+DECISIVE_CHANGES = Table("decisive_changes", REGISTER_CHANGES.schema, REGISTER_CHANGES.key, order=("isbn13",))
 IS_STANDING = "cause <> 'withdrawn'"
 
 # Per ISBN, its register entry before this stock-take, if it had one, and the entry that the stock-take last gave it.
 _ENTRY = struct_of(location=LONG, set_by_seq=LONG)
-SETTLED = Table("settled", struct_of(isbn13=TEXT, opening=_ENTRY, outcome=_ENTRY), key=("isbn13",))
+SETTLED = Table("settled", struct_of(isbn13=TEXT, opening=_ENTRY, outcome=_ENTRY), key=("isbn13",), order=("isbn13",))
 
 
 def run_stocktake(
@@ -111,20 +115,17 @@ def _resolve(batch: DataFrame, catalog: Catalog, state: VersionedFolder) -> Data
     """The batch's distinct events with their book and their answered shelf."""
     columns = ["seq", "session_id", "payload", "kind", "isbn13", "answer", "shelf"]
     labelled = materialize(scans.label_events(batch).select(*columns).distinct(), reader=state.spark)
-    index = keys_of(labelled, "isbn13")(state.read(ISBN_INDEX))
-    return materialize(scans.resolve_events(labelled, index, catalog.shelves()))
+    return materialize(scans.resolve_events(labelled, state.find(ISBN_INDEX, labelled), catalog.shelves()))
 
 
 def _decide(events: DataFrame, state: VersionedFolder) -> DataFrame:
     matched = events.where("book_id IS NOT NULL")
-    return scans.decide_books(matched, keys_of(matched, "book_id")(state.read(DECISIONS)))
+    return scans.decide_books(matched, state.find(DECISIONS, matched))
 
 
 def _follow(events: DataFrame, state: VersionedFolder) -> dict[Table, DataFrame]:
     """The session events that are new or followed again, the changes that these propose, and the invalid lines."""
-    affecting = events.where(sessions.AFFECTS_SESSION)
-    recent = state.read(SESSION_EVENTS).where(F.col("seq") >= affecting.selectExpr("min(seq)").first()[0])
-    history = keys_of(affecting, "session_id")(recent)
+    history = state.find(SESSION_EVENTS, events.where(sessions.AFFECTS_SESSION))
     followed = materialize(sessions.follow_sessions(materialize(sessions.resume_sessions(events, history))))
     changes = register.propose_changes(followed)
     corrections = changes.where("cause = 'correction'").selectExpr("seq", "isbn13 AS new_target")
@@ -147,17 +148,16 @@ def _settle(changes: DataFrame, catalog: Catalog, state: VersionedFolder) -> Dat
 
     An ISBN that has been catalogued in the meantime does not come back on the register.
     """
-    of_these, entry = keys_of(changes, "isbn13"), F.struct(*_ENTRY.names)
-    earlier, registered = of_these(state.read(SETTLED)), of_these(catalog.register())
+    earlier, registered, entry = state.find(SETTLED, changes), catalog.find(REGISTER, changes), F.struct(*_ENTRY.names)
     first_met = registered.join(earlier, "isbn13", "left_anti").select("isbn13", entry.alias("opening"))
     known = earlier.unionByName(first_met, allowMissingColumns=True)
 
-    unchanged = of_these(state.read(DECISIVE_CHANGES)).join(changes, list(DECISIVE_CHANGES.key), "left_anti")
+    unchanged = state.find(DECISIVE_CHANGES, changes).join(changes, list(DECISIVE_CHANGES.key), "left_anti")
     openings = known.where("opening IS NOT NULL").select("isbn13", "opening.*")
     return (
         register.settle_changes(changes.unionByName(unchanged).where(IS_STANDING), openings)
         .join(known.withColumnRenamed("outcome", "before"), "isbn13", "left")
-        .join(of_these(state.read(ISBN_INDEX)), "isbn13", "left")
+        .join(state.find(ISBN_INDEX, changes), "isbn13", "left")
         .withColumn("outcome", entry)
         .selectExpr("isbn13", "opening", "outcome", "book_id IS NULL AND NOT outcome <=> before AS changed")
     )

@@ -1,19 +1,38 @@
 """Live jobs give the batch result however the input is cut, repeated or interrupted."""
 
 import random
+from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from shelfwright.jobs.catalog import adopt_catalog, apply_updates
+from shelfwright.primitives.key_ranges import ROWS_PER_FILE_SETTING
 from shelfwright.sources.catalog import BOOK_CHANGES, BOOKS, Catalog
 from shelfwright.sources.versions import VersionedFolder
 from shelfwright.streaming import monitors, responses, stocktake
 from shelfwright.streaming.catalog import follow_editions, follow_edits
 from shelfwright.streaming.runner import Pace
-from tests.support import SHELF_IDS, SHELVES, bag, isbn10, isbn13, read_table, rows, scan, specified, write_table
+from tests.support import (
+    SHELF_IDS,
+    SHELVES,
+    bag,
+    edition,
+    isbn10,
+    isbn13,
+    openlibrary_hit,
+    read_table,
+    rows,
+    scan,
+    settings,
+    specified,
+    title_row,
+    write_table,
+)
 
 
 class Landing:
@@ -64,8 +83,11 @@ def crash_after_commit(monkeypatch):
 
 
 @pytest.fixture
-def feed_with_a_crash(folder, crash_after_commit):
-    """Feeds three batches to a job. The second is interrupted and replayed; the third repeats old rows."""
+def feed_with_a_crash(spark, folder, crash_after_commit):
+    """Feeds three batches to a job. The second is interrupted and replayed; the third repeats old rows.
+
+    Stored files are tiny, so that every lookup depends on their key ranges.
+    """
 
     def run(table, batches, start):
         landing = Landing(folder(table), table)
@@ -76,7 +98,29 @@ def feed_with_a_crash(folder, crash_after_commit):
         landing.land(batches[2] + batches[0][::2])
         start(landing.path).awaitTermination()
 
-    return run
+    with settings(spark, {ROWS_PER_FILE_SETTING: "20"}):
+        yield run
+
+
+@pytest.fixture
+def stored_rows_read(spark, monkeypatch):
+    """Runs a job and counts the rows of the files that were stored before it and that its queries scan."""
+
+    def run(start, *folders):
+        stored, opened = {path for folder in folders for path in Path(folder).rglob("*.parquet")}, set()
+        with monkeypatch.context() as patch:
+            for method in ("parquet", "save"):
+
+                def noting(writer, *arguments, write=getattr(DataFrameWriter, method), **options):
+                    opened.update(Path(name.removeprefix("file://")) for name in writer._df.inputFiles())
+                    write(writer, *arguments, **options)
+
+                patch.setattr(DataFrameWriter, method, noting)
+            start().awaitTermination()
+        return sum(pq.read_metadata(path).num_rows for path in stored & opened)
+
+    with settings(spark, {ROWS_PER_FILE_SETTING: "250"}):
+        yield run
 
 
 @pytest.fixture
@@ -206,6 +250,46 @@ def test_import(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash):
     assert bag(catalog.rejects().drop("raw")) == bag(specified("quarantine_records", awkward_dir))
 
 
+def test_a_batch_of_scans_reads_no_more_of_a_state_ten_times_as_large(spark, tables, folder, stored_rows_read):
+    def rows_read(size):
+        data = tables(shelves=SHELVES, books=[{"id": key, "isbn": isbn13(2 * key)} for key in range(size // 2)])
+        root, state = adopt_catalog(spark, data, folder(f"catalog{size}")).root, folder(f"state{size}")
+        landing = Landing(folder(f"feed{size}"), "scan_events")
+        start = partial(stocktake.run_stocktake, spark, landing.path, root, state)
+        # One session has a third of all scans, and the first scan of another arrives last of all.
+        log = [scan(seq, isbn13(seq % size), session=seq % 3 and 1 + seq // 60) for seq in range(1, size + 1000)]
+        landing.land(log[1:size])
+        start().awaitTermination()
+        landing.land([log[0], *log[size:]])
+        return stored_rows_read(start, root, state)
+
+    assert 0 < rows_read(30_000) < 1.2 * rows_read(3_000)
+
+
+def test_a_batch_of_editions_reads_a_small_part_of_titles_and_books(spark, tables, folder, stored_rows_read):
+    keys = range(20_000)
+    data = tables(
+        shelves=SHELVES,
+        books=[{"id": key, "isbn": isbn10(key), "title": f"Title {key:05}", "authors": "Ida Berg"} for key in keys[::2]],
+        legacy_titles=[title_row(key, f"Title {key:05}") for key in keys],
+        provider_responses=[openlibrary_hit(key, isbn10(key), title=f"Title {key:05}") for key in keys],
+    )
+    root, landing = adopt_catalog(spark, data, folder("catalog")).root, Landing(folder("feed"), "legacy_editions")
+    start = partial(follow_editions, spark, landing.path, data, root, folder("state"))
+    start().awaitTermination()
+    landing.land([edition(key, f"Title {key:05}", isbn10(key) if key % 3 else None) for key in range(5000, 5400)])
+    assert 0 < stored_rows_read(start, root, folder("state"), data) < 3000
+    assert Catalog(spark, root).books().count() == 10_200
+
+    # A book that another job adds in between is known, and its id is not given again.
+    added = spark.sql("SELECT 30000L AS id, 'Title 00001' AS title, 'Ida Berg' AS authors")
+    Catalog(spark, root).commit(append={BOOKS: added})
+    landing.land([edition(6001, "Title 00001"), edition(6003, "Title 00003")])
+    start().awaitTermination()
+    newest = rows(Catalog(spark, root).books().where("id >= 30000"), "id", "title")
+    assert newest == [(30_000, "Title 00001"), (30_001, "Title 00003")]
+
+
 def test_edits(spark, awkward_dir, catalog_dir, folder, feed_with_a_crash):
     batches = thirds(read_table(awkward_dir, "book_edits"))
     feed_with_a_crash("book_edits", batches, lambda feed: follow_edits(spark, feed, catalog_dir, folder("state")))
