@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwright.jobs import catalog, cycle, exports, fetch, imports, loading, models, stocktake
+from shelfwright.jobs import catalog, cycle, exports, fetch, imports, loading, models, online, stocktake
 from shelfwright.plans.directory import named_queries
 from shelfwright.session import build_session
 from shelfwright.streaming import catalog as live_catalog
@@ -28,6 +28,7 @@ JOBS = {
     "search": fetch.fetch_work_searches,
     "fetch": fetch.fetch_responses,
     "import": imports.import_catalog,
+    "import-online": online.fetch_and_import,
     "import-lists": imports.import_manual_entries,
     "backfill": catalog.backfill_isbns,
     "backfill-olids": catalog.backfill_olids,

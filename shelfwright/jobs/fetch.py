@@ -1,10 +1,11 @@
-"""The only jobs that use the network. Everything else reads the responses that they have stored.
+"""The jobs that ask the providers ahead of an import, which then reads the responses that they have stored.
 
 Both leave the input folder as it is and write an output folder with its own copy of every table that an import reads.
 Their response logs there grow with each run. To save the copying, name the input folder as the output too.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from shelfwright.operators import requests, work_searches
 from shelfwright.operators.admission import skip_known_books
 from shelfwright.operators.works import expand_work_editions, match_works
 from shelfwright.primitives import files
-from shelfwright.primitives.frames import highest_id
+from shelfwright.primitives.frames import highest_id, narrow
 from shelfwright.primitives.ordering import number_rows
 from shelfwright.primitives.scratch import materialize, scratch_scope
 from shelfwright.schemas import PROVIDER_RESPONSES, WORK_EDITIONS, WORKS
-from shelfwright.sources.providers import Service, call_providers, http_service, paced
+from shelfwright.sources.providers import BulkService, Service, call_in_bulk, call_providers, http_service, paced
 from shelfwright.sources.tables import Tables, input_table
 from shelfwright.sources.versions import Table, VersionedFolder
 
@@ -41,7 +42,7 @@ def fetch_responses(
     input_dir: str,
     output_dir: str,
     *,
-    service: Service | None = None,
+    service: Service | BulkService | None = None,
     work_editions: bool = False,
     max_concurrent: int = 4,
     calls_per_second: float = CALLS_PER_SECOND,
@@ -57,7 +58,7 @@ def fetch_responses(
     wanted = requests.build_lookup_requests(tables.legacy_editions, tables.books)
     if work_editions:
         wanted = wanted.unionByName(edition_requests(tables, codes)).distinct()
-    caller = _Caller(store, service or http_service(), max_concurrent, calls_per_second, calls_per_commit)
+    caller = Caller(store, service or http_service(), max_concurrent, calls_per_second, calls_per_commit)
     caller.fetch(requests.unanswered_requests(wanted, store.read(RESPONSES)), RESPONSES)
     return store
 
@@ -67,7 +68,7 @@ def fetch_work_searches(
     input_dir: str,
     output_dir: str,
     *,
-    service: Service | None = None,
+    service: Service | BulkService | None = None,
     max_concurrent: int = 4,
     calls_per_second: float = CALLS_PER_SECOND,
     calls_per_commit: int = CALLS_PER_COMMIT,
@@ -80,31 +81,16 @@ def fetch_work_searches(
     """
     store = _working_copy(spark, input_dir, output_dir)
     tables = Tables(spark, output_dir)
-    caller = _Caller(store, service or http_service(), max_concurrent, calls_per_second, calls_per_commit)
-
-    def ask(paths: DataFrame, key_type: str) -> DataFrame:
-        answered = work_searches.sound_responses(store.read(SEARCH_RESPONSES), key_type)
-        wanted = work_searches.as_requests(paths, key_type)
-        caller.fetch(requests.unanswered_requests(wanted, answered), SEARCH_RESPONSES)
-        return store.read(SEARCH_RESPONSES)
-
+    caller = Caller(store, service or http_service(), max_concurrent, calls_per_second, calls_per_commit)
     with scratch_scope(spark):
         unknown = skip_known_books(routed_records(tables, codes), tables.books)
-        searches = requests.build_search_requests(unknown, tables.legacy_titles).select("title", "primary_author")
-        searches = materialize(work_searches.with_search_paths(searches))
-        results = materialize(work_searches.search_results(ask(searches, "SEARCH")))
-
-        pages = work_searches.first_pages(results)
-        read = materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS")))
-        while not (pages := work_searches.next_pages(read)).isEmpty():
-            read = read.unionByName(materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS"))))
-
-        found = {"works": work_searches.found_works(results), "work_editions": work_searches.found_editions(read)}
+        works, editions, outcomes = search_works(caller, requests.build_search_requests(unknown, tables.legacy_titles))
+        found = {"works": works, "work_editions": editions}
         return store.commit(
             replace={
-                **{FOUND[name]: rows for name, rows in found.items()},
+                **{FOUND[name]: _with_finds(rows, store.read(FOUND[name])) for name, rows in found.items()},
                 **{input_table(name): _with_finds(tables.read(name), rows) for name, rows in found.items()},
-                SEARCH_OUTCOMES: work_searches.search_outcomes(searches, results, read, found["work_editions"]),
+                SEARCH_OUTCOMES: outcomes,
             }
         )
 
@@ -125,9 +111,11 @@ def last_run(store: VersionedFolder) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Caller:
+class Caller:
+    """Makes calls at a limited pace and logs their responses in a folder."""
+
     store: VersionedFolder
-    service: Service
+    service: Service | BulkService
     max_concurrent: int
     calls_per_second: float
     calls_per_commit: int
@@ -142,10 +130,43 @@ class _Caller:
             # Ordering by key first spreads each provider's calls over the whole run.
             numbered = number_rows(wanted, ["lookup_key", "key_type", "provider"], "response_id", after=last_id)
             queue = self.store.commit(replace={REQUESTS: numbered}).read(REQUESTS)
-        service = paced(self.service, self.max_concurrent / self.calls_per_second)
         for done in range(last_id, last_id + queue.count(), self.calls_per_commit):
             wave = queue.where(F.col("response_id").between(done + 1, done + self.calls_per_commit))
-            self.store.commit(append={log: call_providers(wave, service, self.max_concurrent)})
+            self.store.commit(append={log: self._call(wave)})
+
+    def _call(self, wave: DataFrame) -> DataFrame:
+        if isinstance(self.service, BulkService):
+            return call_in_bulk(wave, self.service)
+        service = paced(self.service, self.max_concurrent / self.calls_per_second)
+        return call_providers(wave, service, self.max_concurrent)
+
+
+class Finds(NamedTuple):
+    """Rows for the tables `works` and `work_editions`, and how each search went."""
+
+    works: DataFrame
+    editions: DataFrame
+    outcomes: DataFrame
+
+
+def search_works(caller: Caller, searches: DataFrame) -> Finds:
+    """Search for each `title` and `primary_author` and page through the editions found, unless that is logged."""
+
+    def ask(paths: DataFrame, key_type: str) -> DataFrame:
+        answered = work_searches.sound_responses(caller.store.read(SEARCH_RESPONSES), key_type)
+        wanted = work_searches.as_requests(paths, key_type)
+        caller.fetch(requests.unanswered_requests(wanted, answered), SEARCH_RESPONSES)
+        return caller.store.read(SEARCH_RESPONSES)
+
+    searches = materialize(work_searches.with_search_paths(searches.select("title", "primary_author")))
+    results = materialize(narrow(work_searches.search_results(ask(searches, "SEARCH")), searches, "path"))
+    pages = work_searches.first_pages(results)
+    read = materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS")))
+    while not (pages := work_searches.next_pages(read)).isEmpty():
+        read = read.unionByName(materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS"))))
+    editions = work_searches.found_editions(read)
+    outcomes = work_searches.search_outcomes(searches, results, read, editions)
+    return Finds(work_searches.found_works(results), editions, outcomes)
 
 
 def _working_copy(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:

@@ -38,9 +38,7 @@ def with_search_paths(searches: DataFrame) -> DataFrame:
 def search_results(log: DataFrame) -> DataFrame:
     """`(path, work_olid, title, authors)` for each answered search; all but the path are null if it found nothing."""
     found = _answers(log, "SEARCH", openlibrary.SEARCH_SCHEMA).selectExpr("path", "get(answer.docs, 0) AS found")
-    return found.selectExpr(
-        "path", "substring_index(found.key, '/', -1) AS work_olid", "found.title", "found.author_name AS authors"
-    )
+    return found.selectExpr("path", f"{_olid('found')} AS work_olid", "found.title", "found.author_name AS authors")
 
 
 def found_works(results: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def found_editions(read: DataFrame) -> DataFrame:
         entry.title, entry.subtitle, entry.publish_date, CAST(NULL AS array<struct<name string>>) AS authors,
         entry.publishers)"""
     return numbered.selectExpr(
-        "work_olid", "number - 1 AS pos", "substring_index(entry.key, '/', -1) AS edition_olid", f"{edition} AS edition"
+        "work_olid", "number - 1 AS pos", f"{_olid('entry')} AS edition_olid", f"{edition} AS edition"
     )
 
 
@@ -100,5 +98,10 @@ def _answers(log: DataFrame, key_type: str, schema: str) -> DataFrame:
     return evaluate_once(current, answer=F.from_json("body", schema))
 
 
+def _olid(record: str) -> str:
+    """The id in a key such as '/works/OL1W'."""
+    return f"regexp_replace({record}.key, '^/[a-z]+/', '')"
+
+
 def _escaped(value: text.ColumnOrName) -> Column:
     return F.replace(F.url_encode(value), F.lit("+"), F.lit("%20"))

@@ -6,9 +6,11 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from typing import Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwright.schemas import PROVIDER_RESPONSES, REQUEST_KEY
 
@@ -22,6 +24,20 @@ TOO_MANY_REQUESTS = 429
 FIRST_PAUSE, LONGEST_PAUSE = 15.0, 900.0
 
 
+@runtime_checkable
+class BulkService(Protocol):
+    """A service that takes a whole table of requests in a single call, such as a mirror of the providers in tables."""
+
+    def reply(self, requests: DataFrame) -> DataFrame:
+        """Add `status`, `body` and `error` to each row, by its `provider` and `path`."""
+
+
+def call_in_bulk(requests: DataFrame, service: BulkService) -> DataFrame:
+    """The rows of `call_providers` from a service that needs neither pacing nor more than one call at a time."""
+    replies = service.reply(requests.select("response_id", *REQUEST_KEY, "path"))
+    return replies.withColumn("fetched_at", F.current_timestamp()).to(PROVIDER_RESPONSES)
+
+
 def http_service(timeout: float = 30.0, opener: Callable = urllib.request.urlopen) -> Service:
     """A service that asks the providers' public web APIs."""
 
