@@ -1,60 +1,161 @@
-"""The wordings by which documents usually declare a licence, as `(licence, template)`."""
+"""The wordings by which documents declare a licence, as `(licence, template)`.
 
-# Short forms of the Creative Commons licences, and their full names.
+Licences go by their SPDX identifiers, without '-only' or '-or-later'. The words in [[double brackets]] tell a licence
+from its relatives, and a match must have them exactly. Templates need not vary the spelling of versions: 'version 2',
+'v2' and '2.0' read the same.
+"""
+
+from collections.abc import Iterator
+from pathlib import Path
+
+# Reported only for a text that grants nothing, as many licences open with the same words.
+RESERVED = "Proprietary"
+# Stands for a grant under some licence that no template names. It is never reported.
+UNNAMED_GRANT = "NOASSERTION"
+
+# The words before a licence's name that make it a declaration and not just a mention.
+_LEADS = ("under", "under the", "terms of the", "License:")
+
+# Licences with numbered versions: their names, and each version with the date in the heading of its full text.
+_GNU = {
+    "GPL": (
+        ["GNU General Public License", "GNU GPL", "GPL"],
+        {"1.0": "February 1989", "2.0": "June 1991", "3.0": "29 June 2007"},
+    ),
+    "LGPL": (
+        ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"],
+        {"2.0": "June 1991", "2.1": "February 1999", "3.0": "29 June 2007"},
+    ),
+    "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], {"3.0": "19 November 2007"}),
+    "GFDL": (
+        ["GNU Free Documentation License"],
+        {"1.1": "March 2000", "1.2": "November 2002", "1.3": "3 November 2008"},
+    ),
+}
+_VERSIONED = _GNU | {
+    "Apache": (["Apache License", "Apache Software License", "Apache"], {"1.1": "Copyright", "2.0": "January 2004"}),
+    "MPL": (["Mozilla Public License", "MPL"], dict.fromkeys(["1.0", "1.1", "2.0"], "1. Definitions")),
+    "EPL": (["Eclipse Public License"], dict.fromkeys(["1.0", "2.0"], "The accompanying program")),
+    "CDDL": (["Common Development and Distribution License (CDDL)"], dict.fromkeys(["1.0", "1.1"], "1. Definitions")),
+    "OFL": (["SIL Open Font License"], {"1.1": "26 February 2007"}),
+    "BSL": (["Boost Software License"], {"1.0": "August 17th, 2003"}),
+    "Artistic": (["Artistic License"], {"2.0": "Copyright"}),
+    "PSF": (["Python Software Foundation License"], {"2.0": "1. This License Agreement"}),
+}
+
+# Short forms of the Creative Commons licences with their full names, and the versions of that suite.
 _CREATIVE_COMMONS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
 }
+_CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
-# SPDX identifiers with customary one-line notices, and with the opening sentences of the licences' own notices.
-STANDARD_NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+# The sentences of which the short permissive licences are made.
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to [[deal in the Software without restriction]], including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished"
+)
+_ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose [[with or without fee]]"
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, [[with or without modification]], are permitted provided that "
+    "the following conditions are met:"
+)
+_BSD_NOTICES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. [[Redistributions in binary form]] must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the"
+)
+_BSD_ADVERTISING = "[[All advertising materials]] mentioning features or use of this software must display"
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to [[endorse or promote]] "
+    "products derived from this software without specific prior written permission."
+)
+
+# The licences that are known by their terms and not by a heading.
+_TERMS = (
+    ("MIT", f"{_MIT_GRANT} to do so, [[subject to the following conditions]]"),
+    ("MIT-0", f"{_MIT_GRANT} [[to do so. The Software is provided]]"),
+    ("ISC", f"{_ISC_GRANT} is hereby granted, [[provided that the above copyright notice]]"),
+    ("0BSD", f"{_ISC_GRANT} is [[hereby granted. The software is provided]]"),
+    ("BSD", _BSD_GRANT),
+    ("BSD-2-Clause", f"{_BSD_GRANT} {_BSD_NOTICES} [[distribution. This software is provided]]"),
+    ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_NOTICES} distribution. {_BSD_ENDORSEMENT}"),
+    ("BSD-4-Clause", f"{_BSD_GRANT} {_BSD_NOTICES} distribution. {_BSD_ADVERTISING} {_BSD_ENDORSEMENT}"),
     (
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, [[including commercial applications]], "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
     ),
     (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-    ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    *(
-        (identifier, template)
-        for identifier, name, version in (
-            ("GPL-2.0", "GNU General Public License", "2"),
-            ("GPL-3.0", "GNU General Public License", "3"),
-            ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-            ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-            ("AGPL-3.0", "GNU Affero General Public License", "3"),
-        )
-        for template in (
-            f"licensed under the {name}, version {version}",
-            f"under the terms of the {name} as published by the Free Software Foundation, either version {version} of "
-            "the License",
-        )
-    ),
-    *(
-        (f"CC-{short}-4.0", template)
-        for short, name in _CREATIVE_COMMONS.items()
-        for template in (
-            f"Licensed under CC {short} 4.0.",
-            f"licensed under a Creative Commons {name} 4.0 International License",
-        )
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of [[artistic control]]",
     ),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("Proprietary", "All rights reserved."),
+    ("Unlicense", "This is [[free and unencumbered software]] released into the public domain."),
 )
+
+# Phrases that count only word for word.
+_PHRASES = {
+    "MIT": ["under the MIT License", "under an MIT License", "terms of the MIT License", "The MIT License (MIT)"],
+    "ISC": ["under the ISC License"],
+    "BSD": ["under the BSD License", "under a BSD License"],
+    "BSD-2-Clause": ["under the BSD 2-Clause", "under the 2-clause BSD"],
+    "BSD-3-Clause": ["under the BSD 3-Clause", "under the 3-clause BSD"],
+    "CC0-1.0": ["CC0 1.0 Universal", "under CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"],
+    RESERVED: ["All rights reserved"],
+    UNNAMED_GRANT: [
+        "Permission is hereby granted",
+        "Permission is granted",
+        "Permission to use, copy",
+        "Redistribution and use",
+        "is free software",
+        "is licensed under",
+        "licensed under the",
+        "released under the",
+        "SPDX-License-Identifier",
+    ],
+}
+
+
+def load_notices(folder: str) -> list[tuple[str, str]]:
+    """Full licence texts as templates: one per file of a local folder, under the file's name without '.txt'."""
+    paths = sorted(path for path in Path(folder).iterdir() if path.is_file() and not path.is_symlink())
+    return [(path.name.removesuffix(".txt"), path.read_text("utf-8", "replace")) for path in paths]
+
+
+def _worded_notices() -> Iterator[tuple[str, str]]:
+    yield from _TERMS
+    yield from ((licence, f"[[{phrase}]]") for licence, phrases in _PHRASES.items() for phrase in phrases)
+    for family, (names, headings) in _VERSIONED.items():
+        for name, (version, heading) in ((name, entry) for name in names for entry in headings.items()):
+            templates = [f"[[{lead} {name} {version}]]" for lead in _LEADS]
+            templates += [f"[[terms of version {version} of the {name}]]", f"[[{name} {version}, {heading}]]"]
+            if family in _GNU and name.endswith("License"):
+                publisher = "as published by the Free Software Foundation"
+                templates.append(f"under the terms of the [[{name}]] {publisher}, either version [[{version}]]")
+            yield from ((f"{family}-{version}", template) for template in templates)
+    for short, names in _CREATIVE_COMMONS.items():
+        forms = [f"CC {short} %s", f"creativecommons.org/licenses/{short}/%s"]
+        for name in names:
+            forms += [f"{lead} Creative Commons {name} %s" for lead in (*_LEADS, "under a")]
+            forms += [f"{name} %s {scope}" for scope in ("International", "Unported", "Generic")]
+        for version in _CREATIVE_COMMONS_VERSIONS:
+            yield from ((f"CC-{short}-{version}", f"[[{form % version}]]") for form in forms)
+
+
+def _standard_notices() -> tuple[tuple[str, str], ...]:
+    worded = list(_worded_notices())
+    named = sorted({licence for licence, _ in worded} - {RESERVED, UNNAMED_GRANT})
+    tags = [(licence, licence) for licence in named]
+    for choice in (("MIT", "Apache-2.0"), ("Apache-2.0", "MIT")):
+        tags += [(licence, " OR ".join(choice)) for licence in choice]
+    return (*worded, *((licence, f"[[SPDX-License-Identifier: {tag}]]") for licence, tag in tags))
+
+
+STANDARD_NOTICES = _standard_notices()

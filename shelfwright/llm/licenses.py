@@ -3,23 +3,26 @@
 A template matches a stretch of text, at most a quarter longer than itself, that contains enough of its word shingles.
 Texts are cut into half-overlapping windows wide enough that every such stretch lies inside one, with one width for
 each size of template. A match then implies a lowest Jaccard similarity of window and template, and the number of bands
-is chosen so that even this collides with probability `1 - miss_rate`. Every collision is verified on the words.
+is chosen so that even this collides with probability `1 - miss_rate`.
+
+Every collision is verified on the words. Containment alone would forgive just the word that tells two licences apart,
+so a match must also have its template's key phrases or, if that has none, a shingle that each similar template lacks.
 
 The scan is a single pass without a shuffle.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwright.llm.arrays import GOLDEN, KeyTable, gram_hashes, mix, run_offsets, tally
-from shelfwright.llm.license_notices import STANDARD_NOTICES
+from shelfwright.llm.license_notices import RESERVED, STANDARD_NOTICES, UNNAMED_GRANT
 from shelfwright.llm.tasks import ID, Columns, annotate
 from shelfwright.llm.texts import ALPHANUMERIC, Texts, Words
 
@@ -31,6 +34,10 @@ MAX_TEMPLATES = 5_000
 MAX_TEMPLATE_BYTES = 8 << 20
 
 _SKETCH_CELLS = 1 << 21
+_KEY_PHRASE = re.compile(r"\[\[(.*?)\]\]", re.DOTALL)
+_VERSION = re.compile(rb"[v0-9](?:(?<=v)\.? ?[0-9]|(?<!v))[0-9]*+(?:\.[0-9]++)*+")
+
+Shingle = tuple[str, ...]
 
 
 def scan_licenses(
@@ -43,32 +50,37 @@ def scan_licenses(
     """Add `licenses`, the matches `(license, containment, start, end)` in order of their start in code points.
 
     `notices` are pairs `(licence, template)`. `containment` is the share of the template's three-word shingles in the
-    span, at least `threshold`; case and punctuation do not count. Where matches overlap only the best stays, so that a
-    notice is not also reported as its sibling versions; licences that fit equally well all stay. A text without a
-    notice gets an empty list.
+    span, at least `threshold`; case, punctuation and the spelling of versions do not count. The span must have each
+    phrase that the template puts in [[double brackets]]. If there are none, a partial match is not reported when
+    another licence's template has all the same shingles. So an unknown version gives no licence and not a wrong one.
+
+    Where matches overlap, the one that explains most stays; licences that fit equally well all stay. 'All rights
+    reserved' counts only in a text without any grant. A text without a notice gets an empty list.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
     by_stride = defaultdict(list)
-    for template in _parse(notices):
+    for template in _parse(notices, threshold):
         by_stride[1 << (template.reach - 1).bit_length()].append(template)
     indexes = [_BandIndex(templates, stride, threshold, miss_rate) for stride, templates in by_stride.items()]
     known = KeyTable(np.unique([shingle for index in indexes for each in index.templates for shingle in each.hashes]))
 
     def describe(column: pa.Array) -> Columns:
         texts = Texts(column)
-        words = Words(texts, ALPHANUMERIC)
+        words = _words(texts)
         hashes = _shingle_hashes(words)
-        # A window without any shingle of a template cannot agree with one in any band, so it needs no sketch.
         shared = np.flatnonzero(known.find(hashes) >= 0)
         matches = defaultdict(set)
         for index in indexes:
             for row, start, end, templates in index.collisions(hashes, shared, words.offsets):
-                shingles = _shingles(words.strings(np.arange(start, end + SHINGLE_WORDS - 1)).to_pylist())
+                # A key phrase at the edge of a template may lie just outside the shingles that were found.
+                first, last = np.clip([start - SHINGLE_WORDS, end + 2 * SHINGLE_WORDS], *words.offsets[row : row + 2])
+                around = words.strings(np.arange(first, last)).to_pylist()
+                shingles = dict(enumerate(_shingles(around)[start - first : end - first], start - first))
                 for template in templates:
-                    matches[row].update(template.matches(shingles, start, threshold))
+                    matches[row].update(template.matches(around, shingles, int(first), threshold))
 
-        best = [_best(matches.get(row, ())) for row in range(len(column))]
+        best = [_best(_declared(matches.get(row, ()))) for row in range(len(column))]
         firsts, ends = np.array([(match.first, match.end) for row in best for match in row], int).reshape(-1, 2).T
         spans = zip(texts.code_points_at(words.starts[firsts]), texts.code_points_at(words.ends[ends - 1]))
         return [[[(match.license, match.containment, *next(spans)) for match in row] for row in best]]
@@ -84,26 +96,36 @@ def bands_needed(similarity: float, miss_rate: float) -> int:
 
 @dataclass(frozen=True)
 class _Match:
+    """`fit` is the number of the template's shingles that were found, less those that were not."""
+
     license: str
     containment: float
-    shingles: int
+    fit: int
     first: int
     end: int
 
 
 @dataclass(frozen=True)
 class _Template:
-    """`reach` is the longest stretch, in shingles, over which a match may spread."""
+    """`reach` is the longest stretch, in shingles, over which a match may spread.
+
+    `siblings` are the shingle sets of the other licences' templates that hold enough of this one to be taken for it.
+    """
 
     license: str
-    shingles: frozenset[tuple[str, ...]]
+    shingles: frozenset[Shingle]
     hashes: np.ndarray
     reach: int
+    key_phrases: list[str]
+    siblings: list[frozenset[Shingle]]
 
-    def matches(self, window: list[tuple[str, ...]], first_word: int, threshold: float) -> Iterator[_Match]:
-        """The stretches of a window that contain enough of the template, trimmed to what they need at their start."""
-        hits = [at for at, shingle in enumerate(window) if shingle in self.shingles]
-        inside, oldest = Counter(), 0
+    def matches(self, words: list[str], window: dict[int, Shingle], offset: int, threshold: float) -> Iterator[_Match]:
+        """The stretches of a window that contain enough of the template, trimmed to what they need at their start.
+
+        `window` has its shingles by their place among `words`, which begin at word number `offset`.
+        """
+        hits = [at for at, shingle in window.items() if shingle in self.shingles]
+        inside, oldest, size = Counter(), 0, len(self.shingles)
         for at in hits:
             inside[window[at]] += 1
             while at - hits[oldest] >= self.reach or inside[window[hits[oldest]]] > 1:
@@ -111,9 +133,15 @@ class _Template:
                 if not inside[window[hits[oldest]]]:
                     del inside[window[hits[oldest]]]
                 oldest += 1
-            if (containment := len(inside) / len(self.shingles)) >= threshold:
-                span = first_word + hits[oldest], first_word + at + SHINGLE_WORDS
-                yield _Match(self.license, containment, len(inside), *span)
+            first, end, found = hits[oldest], at + SHINGLE_WORDS, len(inside)
+            if found / size >= threshold and (found == size or self._is_told_apart(inside, words, first, end)):
+                yield _Match(self.license, found / size, 2 * found - size, offset + first, offset + end)
+
+    def _is_told_apart(self, found: Iterable[Shingle], words: list[str], first: int, end: int) -> bool:
+        if not self.key_phrases:
+            return not any(sibling.issuperset(found) for sibling in self.siblings)
+        stretch = slice(max(first - SHINGLE_WORDS + 1, 0), end + SHINGLE_WORDS - 1)
+        return all(phrase in _spaced(words[stretch]) for phrase in self.key_phrases)
 
 
 class _BandIndex:
@@ -122,6 +150,7 @@ class _BandIndex:
     def __init__(self, templates: list[_Template], stride: int, threshold: float, miss_rate: float):
         self.templates, self._stride = templates, stride
         smallest = min(len(template.shingles) for template in templates)
+        self._fewest_shared = max(math.floor(threshold * smallest), 1)
         self._bands = bands_needed(threshold * smallest / (2 * stride + (1 - threshold) * smallest), miss_rate)
         self._multipliers = mix(np.arange(1, self._bands * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
@@ -140,7 +169,9 @@ class _BandIndex:
         starts = tally(np.concatenate([own, np.maximum(own - self._stride, offsets[rows])]))[0]
         rows = np.searchsorted(offsets, starts, "right") - 1
         ends = np.minimum(starts + 2 * self._stride, offsets[rows + 1] - SHINGLE_WORDS + 1)
-        windows = np.column_stack([rows, starts, ends])[starts < ends]
+        # A window with too few shingles of all templates together cannot match one, so it needs no sketch.
+        enough = np.searchsorted(shared, ends) - np.searchsorted(shared, starts) >= self._fewest_shared
+        windows = np.column_stack([rows, starts, ends])[enough]
 
         at_once = max(1, _SKETCH_CELLS // (2 * self._stride * len(self._multipliers)))
         for some in (windows[at : at + at_once] for at in range(0, len(windows), at_once)):
@@ -160,35 +191,61 @@ class _BandIndex:
         return (mix(keys) >> 1).view(np.int64)
 
 
-def _parse(notices: Sequence[tuple[str, str]]) -> Iterator[_Template]:
-    texts = Texts(pa.array([template for _, template in notices], pa.string()))
-    if len(texts) > MAX_TEMPLATES or len(texts.raw) > MAX_TEMPLATE_BYTES:
+def _parse(notices: Sequence[tuple[str, str]], threshold: float) -> list[_Template]:
+    if len(notices) > MAX_TEMPLATES or sum(len(text.encode()) for _, text in notices) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"One scan takes at most {MAX_TEMPLATES} templates with {MAX_TEMPLATE_BYTES} bytes in all.")
-    words = Words(texts, ALPHANUMERIC)
-    hashes, strings = _shingle_hashes(words), words.strings().to_pylist()
-    for (name, _), (start, end) in zip(notices, pairwise(words.offsets)):
-        shingles = _shingles(strings[start:end])
-        if not shingles:
+    templates, holders = [], defaultdict(list)
+    for number, (name, text) in enumerate(notices):
+        words = _words(Texts(pa.array([text, *_KEY_PHRASE.findall(text)])))
+        whole, *phrases = np.split(words.strings().to_numpy(zero_copy_only=False), words.offsets[1:-1])
+        if not (shingles := _shingles(whole.tolist())):
             raise ValueError(f"A template of {name} has fewer than {SHINGLE_WORDS} words.")
-        own = hashes[start : start + len(shingles)]
-        yield _Template(name, frozenset(shingles), own, math.ceil(STRETCH * len(shingles)))
+        hashes, reach = _shingle_hashes(words)[: len(shingles)], math.ceil(STRETCH * len(shingles))
+        templates.append(_Template(name, frozenset(shingles), hashes, reach, list(map(_spaced, phrases)), []))
+        for shingle in templates[-1].shingles:
+            holders[shingle].append(number)
+    for template in templates:
+        overlaps = Counter(number for shingle in template.shingles for number in holders[shingle])
+        alike = (templates[at] for at, shared in overlaps.items() if shared / len(template.shingles) >= threshold)
+        template.siblings.extend(other.shingles for other in alike if other.license != template.license)
+    return templates
 
 
-def _best(matches: Sequence[_Match]) -> list[_Match]:
+def _declared(matches: Collection[_Match]) -> list[_Match]:
+    """The matches that name a licence, or the reservations of rights if nothing at all is granted."""
+    grants = [match for match in matches if match.license != RESERVED]
+    return [match for match in grants or matches if match.license != UNNAMED_GRANT]
+
+
+def _best(matches: Iterable[_Match]) -> list[_Match]:
     """Going from the best match to the worst, keep those that overlap only equally good ones of other licences."""
     kept, by_word = [], defaultdict(list)
-    for match in sorted(matches, key=lambda m: (-m.containment, -m.shingles, m.end - m.first, m.first, m.license)):
-        rivals = {rival for word in range(match.first, match.end) for rival in by_word[word]}
-        if all(rival.containment == match.containment and rival.license != match.license for rival in rivals):
+    for match in sorted(matches, key=lambda m: (-m.fit, m.end - m.first, m.first, m.license)):
+        rivals = (rival for word in range(match.first, match.end) for rival in by_word[word])
+        if all(rival.fit == match.fit and rival.license != match.license for rival in rivals):
             kept.append(match)
             for word in range(match.first, match.end):
                 by_word[word].append(match)
     return sorted(kept, key=lambda match: (match.first, match.license))
 
 
+def _words(texts: Texts) -> Words:
+    """The words, with one spelling of 'licence' and each version as one word without 'version', 'v' or a final '.0'."""
+
+    def as_one_word(version: re.Match) -> bytes:
+        return version[0].lstrip(b"v. ").removesuffix(b".0").replace(b".", b"p").rjust(len(version[0]))
+
+    respelt = texts.raw.lower().replace(b"licence", b"license").replace(b"version", b" " * len("version"))
+    return Words(texts.rewritten(_VERSION.sub(as_one_word, respelt)), ALPHANUMERIC)
+
+
+def _spaced(words: Iterable[str]) -> str:
+    return " ".join(["", *words, ""])
+
+
 def _shingle_hashes(words: Words) -> np.ndarray:
     return (gram_hashes(words.hashes(), SHINGLE_WORDS) >> 1).view(np.int64)
 
 
-def _shingles(words: list[str]) -> list[tuple[str, ...]]:
+def _shingles(words: list[str]) -> list[Shingle]:
     return list(zip(*(words[shift:] for shift in range(SHINGLE_WORDS))))

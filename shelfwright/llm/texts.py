@@ -1,6 +1,8 @@
 """A block of texts as one byte buffer, and the words in it. These run inside Spark tasks."""
 
 from collections.abc import Iterator
+from copy import copy
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.sizes)
 
+    def rewritten(self, raw: bytes) -> Self:
+        """The same texts at the same places, but with the bytes of `raw`."""
+        texts = copy(self)
+        texts.raw = raw
+        return texts
+
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The text that each position of the buffer belongs to."""
         return np.searchsorted(self.offsets, positions, "right") - 1

@@ -1,14 +1,22 @@
 import math
 import random
 import re
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
-from shelfwright.llm.license_notices import STANDARD_NOTICES
+from shelfwright.llm.license_notices import STANDARD_NOTICES, UNNAMED_GRANT, load_notices
 from shelfwright.llm.licenses import BAND_ROWS, bands_needed, scan_licenses
 from shelfwright.llm.queries import license_findings
 from tests.llm.support import edited, odd_rows, prose, read_rows, same_rows, with_clashing_columns
 
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+
+
+def licences_in(docs, notices=STANDARD_NOTICES):
+    return scan_licenses(docs, notices).selectExpr("doc_id", "array_sort(array_distinct(licenses.license))")
+
 
 def best_containment(text, template):
     """The highest share of the template's shingles in any stretch a quarter longer than it."""
@@ -24,14 +32,60 @@ def test_the_bands_are_the_fewest_that_keep_the_miss_rate(similarity):
 
 
 def test_every_standard_notice_is_found_as_itself_alone(corpus):
-    texts = [f"{prose(at, at)}\n{notice.upper()}\n{prose(at, 9)}" for at, (_, notice) in enumerate(STANDARD_NOTICES)]
+    names = defaultdict(set)
+    for name, notice in STANDARD_NOTICES:
+        names[notice] |= {name} - {UNNAMED_GRANT}
+    texts = [f"{prose(at, at % 70)}\n{notice.upper()}\n{prose(at, 9)}" for at, notice in enumerate(names)]
     found = scan_licenses(corpus(texts)).selectExpr("doc_id", "licenses.license", "licenses.containment")
-    same_rows(found, [(at, [name], [1.0]) for at, (name, _) in enumerate(STANDARD_NOTICES)])
+    same_rows(found, [(at, sorted(own), [1.0] * len(own)) for at, own in enumerate(names.values())])
+
+
+def test_notices_as_people_write_them_get_their_own_licence_or_none(corpus):
+    free = "This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU"
+    published = "License as published by the Free Software\n * Foundation"
+    # Some of the names and versions are made up for the test.
+    cases = {
+        f"{free} Lesser General Public {published}; either version 2 of the License, or later.": ["LGPL-2.0"],
+        f"{free} Lesser General Public {published}; either version 2.1 of the License, or later.": ["LGPL-2.1"],
+        f"{free} General Public {published}; version 2 dated June, 1991.": ["GPL-2.0"],
+        f"All rights reserved. {free} General Public {published}, either version 4 of the License.": [],
+        f"{free} General Public {published}, either version 2.5 of the License.": [],
+        f"{free} Greater General Public {published}, either version 3 of the License.": [],
+        "This work is licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Distributed under the GNU Affero General Public Licence v3.0 or under GPLv2.": ["AGPL-3.0", "GPL-2.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 2.5": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": ["MPL-2.0"],
+        "// Copyright 2020 The Authors. All rights reserved.\n// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1"],
+        "Photo: Ida Berg, CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "See <https://creativecommons.org/licenses/by-nc-sa/2.5/dk/>.": ["CC-BY-NC-SA-2.5"],
+        "Some prefer the GNU General Public License, version 3, to the Apache License 2.0.": [],
+        "(c) 2024 Fjeld Press. All Rights Reserved.": ["Proprietary"],
+    }
+    same_rows(licences_in(corpus(cases)), enumerate(cases.values()))
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="This system keeps no licence texts.")
+def test_full_texts_are_known_by_their_notices_and_as_templates(corpus):
+    names, texts = zip(*load_notices(SYSTEM_TEXTS))
+    identifiers = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    expected = ([identifiers.get(name, name if "." in name else f"{name}.0")] for name in names)
+    same_rows(licences_in(corpus(texts)), enumerate(expected))
+    reworded = corpus(f"{prose(at, 700)} {edited(text, at, len(text) // 400)}" for at, text in enumerate(texts))
+    same_rows(licences_in(reworded, load_notices(SYSTEM_TEXTS)), enumerate([name] for name in names))
+
+
+def test_templates_without_key_phrases_are_told_apart_by_their_differences(corpus):
+    first, second, unknown = (f"{prose(1, 30)} edition {number} {prose(2, 30)}" for number in (1, 2, 3))
+    found = licences_in(corpus([f"x {first[20:]}", second, unknown]), [("first", first), ("second", second)])
+    same_rows(found, [(0, ["first"]), (1, ["second"]), (2, [])])
 
 
 def test_spans_are_in_code_points_and_odd_rows_have_none(corpus):
-    rows = [(1, "😀é All rights\n * reserved. Released under the MIT license"), (2, "All rights"), (3, "reserved")]
-    expected = [(1, [("Proprietary", 1.0, 3, 25), ("MIT", 1.0, 27, 57)]), (2, []), (3, [])]
+    rows = [(1, "😀é All rights\n * reserved."), (2, "All rights"), (3, "reserved"), (4, "Å under the MPL v. 2.0.")]
+    expected = [(1, [("Proprietary", 1.0, 3, 25)]), (2, []), (3, []), (4, [("MPL-2.0", 1.0, 2, 22)])]
     found = scan_licenses(with_clashing_columns(corpus([*rows, *odd_rows()]).coalesce(1)))
     same_rows(found, [*expected, *((key, []) for key, _ in odd_rows())])
     same_rows(scan_licenses(corpus([])), [])
@@ -60,6 +114,13 @@ def test_a_template_without_a_shingle_is_refused(corpus):
 def test_the_query_finds_the_notices_that_are_spelled_out(spark, sample_dirs):
     found = dict(license_findings(spark, sample_dirs["medium"]).select("doc_id", "licenses").collect())
     rows = read_rows(sample_dirs["medium"], "documents", "doc_id", "text")
-    spelled = {key: {name for name, notice in STANDARD_NOTICES if notice in text} for key, text in rows}
+    lines = {
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Released under the MIT License.": "MIT",
+    }
+    reserved = {key: {"Proprietary"} for key, text in rows if "All rights reserved." in text}
+    spelled = {key: {lines[line] for line in lines if line in text} or reserved.get(key, set()) for key, text in rows}
     assert all(names <= set(found[key].split(",")) for key, names in spelled.items())
     assert 0 < sum(map(bool, found.values())) <= 1.2 * sum(map(bool, spelled.values()))
