@@ -7,7 +7,8 @@ information content that a term discloses is estimated from the documents of the
 
     disclosure = PMI(entity; term) / IC(entity) = log(P(entity | term) / P(entity)) / -log P(entity)
 
-A term that discloses too much is generalised to its first letters or, if those would still do so, removed.
+A term that discloses too much is generalised to its first letters or, if those would still do so, removed. That
+holds in every document, as a name gives a person away most where the address is not written beside it.
 """
 
 from collections.abc import Callable, Sequence
@@ -109,12 +110,11 @@ def sanitize(
     Each kind of entity is searched for on its own, leftmost first, and a match that fails its check is dropped. So
     spans of different kinds may overlap; the text masks their union, as `[EMAIL]` and the like.
 
-    A term, a run of letters and digits in any case, gets a span of kind `term` in the documents that hold an entity of
-    which it discloses at least `max_disclosure`. The two must meet in `min_support` different texts, because one
-    meeting makes every rare word look revealing. The term becomes `Ab*` or `[REDACTED]`.
+    A term, a run of letters and digits in any case, is revealing if it discloses at least `max_disclosure` of some
+    entity. The two must meet in `min_support` different texts, because one meeting makes every rare word look
+    revealing. Wherever such a term occurs, it gets a span of kind `term` and becomes `Ab*` or `[REDACTED]`.
 
-    A text without an entity has no spans and is returned as it is, even if null. It is never shuffled.
-    `few_entities` affects only the cost.
+    A text with neither has no spans and is returned as it is, even if null. `few_entities` affects only the cost.
     """
     if not 0 < max_disclosure <= 1:
         raise ValueError("The disclosure threshold must lie above 0 and be at most 1.")
@@ -124,16 +124,18 @@ def sanitize(
         rule = _Disclosure(docs.count(), max_disclosure, min_support)
         holders = workspace.store(_entity_holders(entities, rule))
         suspects = _suspect_terms(docs, texts.join(holders, "node", "left_semi"), rule, workspace)
-        risky = _risky_terms(workspace.store(suspects), holders, rule, few_entities, workspace)
-        spans = entities.drop("value", "copies").unionByName(_term_spans(texts, workspace.store(risky)))
+        revealing = workspace.store(_revealing_terms(workspace.store(suspects), holders, rule, few_entities, workspace))
+        spans = entities.drop("value", "copies")
+        if not revealing.isEmpty():
+            texts, telling = _add_telling_texts(texts, docs, revealing, workspace)
+            spans = spans.unionByName(_term_spans(telling, revealing))
         masked = workspace.publish(_mask(texts, spans))
 
-    untouched = docs.where(~_has_entity()).select(
-        *kept_columns(keep, ["spans", "sanitized"]),
-        F.array().cast(masked.schema["spans"].dataType).alias("spans"),
-        F.col("text").cast("string").alias("sanitized"),
-    )
-    return untouched.union(attach_by_text(docs.where(_has_entity()), masked, keep))
+    row = F.struct(F.col("text").cast("string").alias("sanitized"), *kept_columns(keep, ["spans", "sanitized"]))
+    rows = attach_by_text(docs.select(row.alias("row"), "text"), masked, ["row"])
+    kept = (F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names[1:])
+    results = ["coalesce(spans, array()) AS spans", "coalesce(sanitized, row.sanitized) AS sanitized"]
+    return rows.select(*kept, *map(F.expr, results))
 
 
 def _has_entity() -> Column:
@@ -210,14 +212,14 @@ def _suspect_terms(docs: DataFrame, exposed: DataFrame, rule: _Disclosure, works
     return lookup(terms, lookup(suspects, stems, "stem").drop("stem"), "term", "inner")
 
 
-def _risky_terms(
+def _revealing_terms(
     suspects: DataFrame, holders: DataFrame, rule: _Disclosure, few_entities: int, workspace: Workspace
 ) -> DataFrame:
-    """`(node, term, stem_is_safe)` for the terms that disclose too much about an entity in the same text.
+    """`(term, stem_is_safe)` for the terms that disclose too much about any entity.
 
     Pairing all terms of a directory with all its entities would be quadratic, and one revealed entity is enough. So the
-    terms of crowded texts first meet only their twin and a few entities of one such text. A term is settled if in each
-    of its texts no other entity could change the outcome. Only the remaining terms meet all entities of their texts.
+    terms of crowded texts first meet only their twin and a few entities of one such text. A term is settled if no other
+    entity of its texts could change the outcome. Only the remaining terms meet all entities of their texts.
     """
     summaries = [
         "count(*) AS entities",
@@ -227,34 +229,28 @@ def _risky_terms(
     by_text = workspace.store(holders.groupBy("node").agg(*map(F.expr, summaries)))
     crowded = by_text.where(F.col("entities") > few_entities)
     if crowded.isEmpty():
-        return _judge(suspects.join(holders, "node"), rule, workspace)
+        return _judge(suspects.join(holders, "node"), rule)
 
     partners = suspects.join(crowded, "node").groupBy("term").agg(F.expr("max_by(few, (entities, node)) AS few"))
     tried = workspace.store(lookup(suspects, partners, "term", "inner"))
     meetings = tried.withColumn("entity", F.expr("explode(array_union(few, array(twin)))"))
-    outcomes = workspace.store(
-        tried.join(by_text, "node")
-        .join(_judge(meetings.join(holders, ["node", "entity"]), rule, workspace), ["node", "term"], "left")
-        .select("node", "term", "stem_is_safe", rule.stem_is_safe("commonest").alias("at_worst"))
-    )
-    settled = outcomes.groupBy("term").agg(F.expr("bool_and(stem_is_safe <=> at_worst) AS settled")).where("settled")
-    others = _judge(lookup(suspects, settled, "term", "left_anti").join(holders, "node"), rule, workspace)
-    return lookup(outcomes, settled, "term", "left_semi").drop("at_worst").unionByName(others)
-
-
-def _judge(meetings: DataFrame, rule: _Disclosure, workspace: Workspace) -> DataFrame:
-    """`(node, term, stem_is_safe)` from some pairs of a term and an entity, given with every text that they share."""
-    pair = ["entity", "term", "with_entity", "with_term", "with_stem"]
-    in_reach = meetings.where(rule.too_high("with_entity", "with_term"))
-    meetings = workspace.store(in_reach.select("node", "copies", *pair))
-    revealing = (
-        meetings.groupBy(*pair)
+    safe_for_all = F.bool_and(rule.stem_is_safe("commonest"))
+    at_worst = tried.join(by_text, "node").groupBy("term").agg(safe_for_all.alias("worst"))
+    outcomes = _judge(meetings.join(holders, ["node", "entity"]), rule).join(at_worst, "term")
+    settled = workspace.store(outcomes.where("stem_is_safe = worst").drop("worst"))
+    return settled.unionByName(_judge(lookup(suspects, settled, "term", "left_anti").join(holders, "node"), rule))
+
+
+def _judge(meetings: DataFrame, rule: _Disclosure) -> DataFrame:
+    """`(term, stem_is_safe)` from some pairs of a term and an entity, given with every text that they share."""
+    return (
+        meetings.where(rule.too_high("with_entity", "with_term"))
+        .groupBy("entity", "term", "with_entity", "with_term", "with_stem")
         .agg(F.expr("sum(copies) AS together"), F.expr("count(*) AS support"))
         .where((F.col("support") >= rule.min_support) & rule.too_high("together", "with_term"))
-        .select("entity", "term", rule.stem_is_safe().alias("safe"))
+        .groupBy("term")
+        .agg(F.bool_and(rule.stem_is_safe()).alias("stem_is_safe"))
     )
-    in_texts = lookup(meetings, revealing, ["entity", "term"], "inner")
-    return in_texts.groupBy("node", "term").agg(F.expr("bool_and(safe) AS stem_is_safe"))
 
 
 def _entity_holders(entities: DataFrame, rule: _Disclosure) -> DataFrame:
@@ -273,11 +269,27 @@ def _entity_holders(entities: DataFrame, rule: _Disclosure) -> DataFrame:
     return lookup(mentions, known, "name", "inner").select("node", "entity", "with_entity").distinct()
 
 
-def _term_spans(texts: DataFrame, risky: DataFrame) -> DataFrame:
-    located = _locate(texts.join(risky, "node", "left_semi"), {TERM: _TERM_PATTERN})
+def _add_telling_texts(
+    texts: DataFrame, docs: DataFrame, revealing: DataFrame, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """`texts` together with all other texts of `docs` that have a revealing term, and just those that have one.
+
+    Terms travel with a short hash of their text. A collision only makes a text be searched in vain.
+    """
+    keyed = docs.select(F.xxhash64(whole_text()).alias("key"), "text")
+    keys = lookup(keyed.select("key", _terms(whole_text()).alias("term")), revealing, "term", "inner")
+    found = lookup(keyed, workspace.store(keys.select("key").distinct()), "key", "left_semi")
+    known = texts.selectExpr("digest", "node AS known_as")
+    node = F.coalesce("known_as", -1 - F.monotonically_increasing_id())
+    numbered = distinct_texts(found).join(known, "digest", "left").withColumn("node", node)
+    telling = workspace.store(numbered.select(*texts.columns))
+    return texts.union(telling.where("node < 0")), telling
+
+
+def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    located = _locate(texts, {TERM: _TERM_PATTERN}).withColumn("term", F.lower("value"))
     mask = f"if(stem_is_safe, concat(left(value, {STEM_LETTERS}), '*'), '[REDACTED]') AS mask"
-    found = located.withColumn("term", F.lower("value")).join(risky, ["node", "term"])
-    return found.selectExpr("node", "kind", "start", "end", mask)
+    return lookup(located, revealing, "term", "inner").selectExpr("node", "kind", "start", "end", mask)
 
 
 def _mask(texts: DataFrame, spans: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def test_sanitising_needs_no_python_no_broadcast_and_no_single_task(spark, corpu
         return write(workspace, df.limit(0), *where)
 
     monkeypatch.setattr(Workspace, "_write", record)
+    monkeypatch.setattr(type(corpus([])), "isEmpty", lambda df: False)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans.append(plan_of(sanitize(corpus(["text"]))))
     assert not re.search("Python|Arrow|Pandas|Broadcast|Cartesian|SinglePartition", re.sub("at .*", "", "".join(plans)))

@@ -44,15 +44,15 @@ def by_every_pair(texts, threshold):
     def discloses(both, with_word, phone):
         return math.log(with_word / both) <= (1 - threshold) * math.log(len(texts) / having[phone])
 
-    def masked(word, text):
-        met = [phone for phone in sets[text] if support[word, phone] >= 3]
+    def masked(word):
+        met = [phone for phone in having if support[word, phone] >= 3]
         revealed = [phone for phone in met if discloses(together[word, phone], having[word], phone)]
         if word[0] == "+" or not revealed:
             return "[PHONE]" if word[0] == "+" else word
         with_stem = max(count for other, count in having.items() if other[:2] == word[:2])
         return "[REDACTED]" if any(discloses(having[each], with_stem, each) for each in revealed) else f"{word[:2]}*"
 
-    return [" ".join(masked(word, text) for word in text.split()) for text in texts]
+    return [" ".join(map(masked, text.split())) for text in texts]
 
 
 def test_entities_are_masked_and_everything_else_stays(corpus):
@@ -91,6 +91,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(corpus):
     assert all(found[8 + at].sanitized == text and not found[8 + at].spans for at, text in enumerate(background))
 
 
+def test_a_revealing_term_is_hidden_where_its_entity_is_absent_too(corpus):
+    letters = [f"Quillfeather at q@example.org, letter {number}" for number in range(9)]
+    texts = ["É QUILLFEATHER was treated for cancer."] * 2 + ["Quillfeathers at 10.0.0.1", None, *letters]
+    docs = with_clashing_columns(corpus([*texts, *(f"quite a letter at {number}" for number in range(150))]))
+    found = sanitize(docs, keep=["doc_id", "a.b", "row"]).where("doc_id < 5").drop("a.b", "row")
+    expected = [(key, [(2, 14, "term")], "É QU* was treated for cancer.") for key in (0, 1)]
+    expected += [(2, [(17, 25, "ip")], "Quillfeathers at [IP]"), (3, [], None)]
+    same_rows(found, [*expected, (4, [(0, 12, "term"), (16, 29, "email")], "Qu* at [EMAIL], letter 0")])
+
+
 @pytest.mark.parametrize(("max_disclosure", "expected"), [(0.74, "[REDACTED] [IP] a"), (0.76, "Fyr [IP] a")])
 def test_the_threshold_is_a_share_of_the_information_content(corpus, max_disclosure, expected):
     # The address is in 4 of 64 documents, which is 4 bits. The term makes it 8 times as likely, which is 3 of them.
