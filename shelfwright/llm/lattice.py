@@ -1,28 +1,41 @@
 """The lattice of all ways to spell words with the pieces of a subword vocabulary. It is built inside Spark tasks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfwright.llm.arrays import KeyTable, offsets_of, ranges, run_offsets, segment_sums
 from shelfwright.llm.texts import END, Texts
 
+# A part of a word is gone through in strides of this size if it is longer than four of them.
+STRIDE_BYTES = 256
+# Edges are held for about this many bytes at a time.
+SECTION_BYTES = 1 << 16
+
+_STRIDES_AT_ONCE = 64
+# The logarithm of no chance at all. Unlike an infinity it can be subtracted from itself.
+_NEVER = -1e30
+
 
 @dataclass(frozen=True)
 class Pieces:
     """Byte strings with probabilities, and a trie that reads them from their last byte to their first.
 
     Step `i` of `steps` has the key `node << 8 | byte` and leads to node `i + 1`, which spells piece `spelled[i]`, or
-    none if that is -1. The root is node 0. `adjacent[a, b]` says whether byte `b` follows `a` in any piece.
+    none if that is -1. The root is node 0. `adjacent[a, b]` says whether byte `b` follows `a` in any piece, and
+    `longest` is the most bytes that a piece has.
     """
 
     probabilities: np.ndarray
     steps: KeyTable
     spelled: np.ndarray
     adjacent: np.ndarray
+    longest: int
 
     @classmethod
     def weighted(cls, weights: dict[bytes, float]) -> Self:
@@ -41,24 +54,53 @@ class Pieces:
         spelled = np.full(len(nodes), -1)
         spelled[ends] = np.arange(len(ends))
         values = np.array(list(weights.values()))
-        return cls(values / values.sum(), KeyTable(np.array(list(nodes))), spelled, adjacent)
+        return cls(values / values.sum(), KeyTable(np.array(list(nodes))), spelled, adjacent, max(map(len, weights)))
 
 
 class Lattice:
     """A node before and after each byte of each word, and an edge for each piece between two nodes.
 
     Every word is read with a space before it. All its paths meet between two bytes that no piece joins, so it is cut
-    there into parts whose probabilities multiply. Edges are ordered by how far into its part their target lies. One
-    step of a recursion thus advances all parts by a byte, and a long text without spaces needs few steps.
+    there into parts whose probabilities multiply. Edges exist for one section of parts at a time, or for a few strides
+    of a long part, so memory stays a small multiple of the text however long a word is.
     """
 
-    def __init__(self, words: pa.Array, pieces: Pieces):
-        data, self._parts = _cut_words(words, pieces.adjacent)
+    def __init__(self, words: pa.Array, pieces: Pieces, stride: int = STRIDE_BYTES):
+        self._data, self._parts = _cut_words(words, pieces.adjacent)
+        self._pieces, self._stride = pieces, max(stride, pieces.longest)
+
+    def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each word's probability, summed over all its segmentations."""
+        by_part = [section.log_likelihoods(log_weights) for _, section in self._sections()]
+        return segment_sums(np.concatenate(by_part), self._parts)
+
+    def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used when each word is written `counts` times."""
+        by_part = np.repeat(counts, np.diff(self._parts))
+        return sum(section.expected_uses(log_weights, by_part[parts]) for parts, section in self._sections())
+
+    def _sections(self) -> Iterator[tuple[slice, "_Parts | _LongPart"]]:
+        marks = np.flatnonzero(self._data == ord(END))
+        is_long = np.diff(marks) > 4 * self._stride
+        for first, last in pairwise(run_offsets(np.where(is_long, -marks[1:], marks[:-1] // SECTION_BYTES))):
+            data = self._data[marks[first] : marks[last] + 1]
+            section = _LongPart(data, self._pieces, self._stride) if is_long[first] else _Parts(data, self._pieces)
+            yield slice(first, last), section
+
+
+class _Parts:
+    """The edges of some parts, each between two end marks of `data`. None ends in the first `context` bytes of a part.
+
+    Edges are ordered by how far into its part their target lies, so one step of a recursion advances all parts by a
+    byte. The values of the nodes may have a second axis, for several recursions side by side.
+    """
+
+    def __init__(self, data: np.ndarray, pieces: Pieces, context: int = 0):
         # Node `i` lies just after `data[i]`. A part's first node follows the end mark of the part before it.
         marks = np.flatnonzero(data == ord(END))
-        sizes, self._lasts, self._nodes = np.diff(marks) - 1, marks[1:] - 1, len(data)
+        sizes, self._lasts, self.nodes = np.diff(marks) - 1 - context, marks[1:] - 1, len(data)
 
-        by_depth = np.sort(ranges(0, sizes) << 32 | ranges(marks[:-1] + 1, sizes))
+        by_depth = np.sort(ranges(0, sizes) << 32 | ranges(marks[:-1] + 1 + context, sizes))
         self._targets = by_depth & 0xFFFFFFFF
         self._steps = run_offsets(by_depth >> 32)
 
@@ -75,36 +117,117 @@ class Lattice:
             degrees[target] += 1
 
         self._degrees, self._edges = degrees, offsets_of(degrees)
-        self._sources, self._pieces = np.empty((2, self._edges[-1]), np.int64)
+        self.sources, self._pieces = np.empty((2, self._edges[-1]), np.int64)
         for target, place, source, piece in found:
             edge = self._edges.take(target) + place
-            self._sources[edge], self._pieces[edge] = source, piece
+            self.sources[edge], self._pieces[edge] = source, piece
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return segment_sums(self._forward(log_weights.take(self._pieces))[self._lasts], self._parts)
+        return self.forward(log_weights, np.zeros(self.nodes))[self._lasts]
 
     def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used when each word is written `counts` times."""
-        weights = log_weights.take(self._pieces)
-        forward = self._forward(weights)
-        uses = np.exp(forward.take(self._sources) + weights - np.repeat(forward.take(self._targets), self._degrees))
-        through = np.zeros(self._nodes)
-        through[self._lasts] = np.repeat(counts, np.diff(self._parts))
-        for end, start in pairwise(self._steps[::-1]):
-            edges = slice(self._edges[start], self._edges[end])
-            uses[edges] *= through.take(self._targets[start:end]).repeat(self._degrees[start:end])
-            through[self._sources[edges]] += uses[edges]
-        return np.bincount(self._pieces, uses, len(log_weights))
+        leaving = np.zeros(self.nodes)
+        leaving[self._lasts] = counts
+        return self.backward(log_weights, self.forward(log_weights, np.zeros(self.nodes)), leaving)
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        forward = np.zeros(self._nodes)
+    def forward(self, log_weights: np.ndarray, forward: np.ndarray) -> np.ndarray:
+        """Fill in the log probability of reaching each node, given that of the nodes which no edge leads to."""
+        weights = self._weights(log_weights, forward)
         for start, end in pairwise(self._steps):
             edges = slice(self._edges[start], self._edges[end])
-            paths = forward.take(self._sources[edges]) + weights[edges]
+            paths = forward.take(self.sources[edges], 0) + weights[edges]
             forward[self._targets[start:end]] = np.logaddexp.reduceat(paths, self._edges[start:end] - edges.start)
         return forward
 
+    def backward(self, log_weights: np.ndarray, forward: np.ndarray, through: np.ndarray) -> np.ndarray:
+        """The expected uses of each piece, where `through` starts as the number of paths that leave at each node."""
+        uses = forward.take(self.sources, 0) + self._weights(log_weights, forward)
+        uses = np.exp(uses - forward.take(self._targets, 0).repeat(self._degrees, 0))
+        for end, start in pairwise(self._steps[::-1]):
+            edges = slice(self._edges[start], self._edges[end])
+            uses[edges] *= through.take(self._targets[start:end], 0).repeat(self._degrees[start:end], 0)
+            through[self.sources[edges]] += uses[edges]
+        return np.bincount(self._pieces, uses.reshape(len(uses), -1).sum(1), len(log_weights))
+
+    def _weights(self, log_weights: np.ndarray, forward: np.ndarray) -> np.ndarray:
+        return log_weights.take(self._pieces).reshape(-1, *[1] * (forward.ndim - 1))
+
+
+class _LongPart:
+    """A part that cannot be cut, such as a run of one character, as a head followed by strides of equal size.
+
+    All that the recursion needs from the text before a stride is its state: the values of the last nodes, as many as
+    the longest piece has bytes.
+    """
+
+    def __init__(self, data: np.ndarray, pieces: Pieces, stride: int):
+        raw, self._pieces = data[1:-1], pieces
+        skipped = (len(raw) - pieces.longest) % stride
+        self._head = _Parts(np.pad(raw[: skipped + pieces.longest], 1, constant_values=ord(END)), pieces)
+        self._state = slice(-pieces.longest - 1, -1)
+        strides = sliding_window_view(raw[skipped:], pieces.longest + stride)[::stride]
+        self._batches = np.split(strides, range(_STRIDES_AT_ONCE, len(strides), _STRIDES_AT_ONCE))
+
+    def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
+        return self._forward(log_weights)[1][-1][-1:]
+
+    def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        in_head, states = self._forward(log_weights)
+        total, leaving = np.zeros(len(log_weights)), np.append(np.zeros(self._pieces.longest - 1), counts)
+        for batch, state in reversed(list(zip(self._batches, states))):
+            uses, leaving = _Strides(batch, self._pieces, log_weights).backward(state, leaving)
+            total += uses
+        through = np.zeros(self._head.nodes)
+        through[self._state] = leaving
+        return total + self._head.backward(log_weights, in_head, through)
+
+    def _forward(self, log_weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The values of the head's nodes, and the state after the head and after each batch of strides."""
+        in_head = self._head.forward(log_weights, np.zeros(self._head.nodes))
+        states = [in_head[self._state]]
+        for batch in self._batches:
+            states.append(_Strides(batch, self._pieces, log_weights).states(states[-1])[-1])
+        return in_head, states
+
+
+class _Strides:
+    """Consecutive strides, one per row, each after the bytes of its state.
+
+    The recursion runs through all distinct strides side by side, once from each node of the state at which a path can
+    enter. That gives every stride a matrix which leads from the state before it to the state after.
+    """
+
+    def __init__(self, rows: np.ndarray, pieces: Pieces, log_weights: np.ndarray):
+        numbers: dict[bytes, int] = {}
+        self._which = [numbers.setdefault(row.tobytes(), len(numbers)) for row in rows]
+        self._parts = _Parts(np.frombuffer(END.join([b"", *numbers, b""]), np.uint8), pieces, pieces.longest)
+        self._log_weights, self._longest, self._width = log_weights, pieces.longest, rows.shape[1] + 1
+
+        first_entry = (self._parts.sources % self._width).min()
+        self._entries = pieces.longest + 1 - first_entry
+        self._forward = np.full((self._parts.nodes, self._entries), _NEVER)
+        self._by_stride(self._forward)[:, first_entry : pieces.longest + 1] = np.where(np.eye(self._entries), 0, _NEVER)
+        self._matrices = self._by_stride(self._parts.forward(log_weights, self._forward))[:, -pieces.longest :]
+
+    def states(self, first: np.ndarray) -> list[np.ndarray]:
+        """The state before each stride, and that after the last."""
+        states = [first]
+        for stride in self._which:
+            states.append(np.logaddexp.reduce(self._matrices[stride] + states[-1][-self._entries :], axis=1))
+        return states
+
+    def backward(self, first: np.ndarray, leaving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the paths `leaving` each node of the last state: each piece's uses, and those leaving the first."""
+        through = np.zeros_like(self._forward)
+        for stride, (before, after) in reversed(list(zip(self._which, pairwise(self.states(first))))):
+            paths = leaving[:, None] * np.exp(self._matrices[stride] + before[-self._entries :] - after[:, None])
+            self._by_stride(through)[stride, -self._longest :] += paths
+            leaving = np.append(np.zeros(self._longest - self._entries), paths.sum(0))
+        return self._parts.backward(self._log_weights, self._forward, through), leaving
+
+    def _by_stride(self, values: np.ndarray) -> np.ndarray:
+        return values[:-1].reshape(-1, self._width, self._entries)
+
 
 def _cut_words(words: pa.Array, adjacent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all parts, each between two end marks, and the words' offsets among the parts."""

@@ -1,5 +1,6 @@
 import math
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -57,7 +58,29 @@ def test_a_long_text_without_spaces_takes_few_steps():
     lattice = Lattice(pa.array(["", "éabab", "éabab" * 100_000]), PIECES)
     space, once, many = lattice.log_likelihoods(np.log(PIECES.probabilities))
     assert many == pytest.approx(space + 100_000 * (once - space))
-    assert len(lattice._steps) < 10
+    assert all(len(section._steps) < 10 for _, section in lattice._sections())
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["ab", "b", "bbbbbbb", "aba", "é"]), max_size=40), min_size=1, max_size=3))
+def test_strides_equal_the_whole_lattice(spellings):
+    words, log_weights = pa.array([*map("".join, spellings), "ab" * 150]), np.log(PIECES.probabilities)
+    whole, counts = Lattice(words, PIECES, stride=10_000), np.arange(1, len(words) + 1)
+    for strided in (Lattice(words, PIECES, stride) for stride in (3, 5)):
+        assert strided.log_likelihoods(log_weights) == pytest.approx(whole.log_likelihoods(log_weights), rel=1e-12)
+        assert strided.expected_uses(log_weights, counts) == pytest.approx(whole.expected_uses(log_weights, counts))
+
+
+def test_a_long_run_of_one_character_needs_little_memory():
+    pieces = Pieces.weighted({b"-" * size: 1.0 for size in range(1, 17)})
+    words, log_weights = pa.array(["-" * 1_000_000]), np.log(pieces.probabilities)
+    tracemalloc.start()
+    lattice = Lattice(words, pieces)
+    (score,), uses = lattice.log_likelihoods(log_weights), lattice.expected_uses(log_weights, np.array([1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert -math.inf < score < 0 and uses[:16] @ np.arange(1, 17) == pytest.approx(1_000_000)
+    assert peak < 10_000_000
 
 
 def test_a_unigram_file_scores_like_the_sum_over_its_own_segmentations(tmp_path):
