@@ -3,10 +3,14 @@
 A text is a unit TF-IDF vector of hashed byte n-grams. Spherical k-means (Dhillon and Modha, 2001) gives each language
 several centroids, one for each of its registers or scripts, and a text takes the language of the centroid with the
 highest cosine. A text that lies much further from that centroid than training texts of its length do is rejected.
+
+Centroids are sparse and are reached through an index of their features. A model thus has at most one weight for each
+n-gram of its training sample, however many languages and centroids there are.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import offsets_of, segment_sums, tally
+from shelfwright.llm.arrays import offsets_of, owners_of, ranges, segment_sums, tally
 from shelfwright.llm.sampling import labelled_sample
 from shelfwright.llm.tasks import ID, Columns, annotate, block_bounds
 from shelfwright.llm.texts import END, Texts, octets
@@ -24,14 +28,53 @@ TRAINING_ROWS = 20_000
 TRAINING_BYTES = 8 << 20
 GRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 17
-# A centroid takes half a megabyte, and every task holds all of them.
-MAX_CENTROIDS = 1024
 
 _BLOCK_BYTES = 1 << 17
 _STRIDE_BYTES = 1 << 20
+# So many texts are multiplied with the centroids together, using at most so many weights at a time.
+_TEXTS_AT_ONCE = 48
+_WEIGHTS_AT_ONCE = 1 << 20
 _LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else ord(" ") for byte in range(256))
 
 
+@dataclass(frozen=True)
+class CentroidIndex:
+    """`count` unit vectors by feature: feature `i` has `weights` in `centroids`, from `offsets[i]` to the next."""
+
+    count: int
+    offsets: np.ndarray
+    centroids: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: Sequence[tuple[np.ndarray, np.ndarray]]) -> Self:
+        """Index centroids that are given as their features and their weights."""
+        features, weights = map(np.concatenate, zip((np.zeros(0, np.int32), np.zeros(0, np.float32)), *vectors))
+        numbers = np.arange(len(vectors), dtype=np.int32).repeat([len(own) for own, _ in vectors])
+        order, offsets = np.argsort(features), offsets_of(np.bincount(features, minlength=1 << FEATURE_BITS))
+        return cls(len(vectors), offsets, numbers[order], weights[order])
+
+    def cosines(self, vectors: "_Vectors") -> np.ndarray:
+        """One row for each of a few vectors and one column per centroid. Only their features' weights are looked up."""
+        present, vectors = vectors.renumbered()
+        dense, cosines = np.zeros((len(vectors), len(present))), np.zeros((len(vectors), self.count))
+        dense[owners_of(vectors.offsets), vectors.features] = vectors.values
+        step = max(_WEIGHTS_AT_ONCE // self.count, 1)
+        for some in (slice(first, first + step) for first in range(0, len(present), step)):
+            starts = self.offsets[present[some]]
+            sizes = self.offsets[present[some] + 1] - starts
+            entries, weights = ranges(starts, sizes), np.zeros((len(sizes), self.count))
+            weights[np.arange(len(sizes)).repeat(sizes), self.centroids[entries]] = self.weights[entries]
+            cosines += dense[:, some] @ weights
+        return cosines
+
+    def nearest(self, vectors: "_Vectors") -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's first centroid with the highest cosine, and that cosine, both judged to nine places."""
+        parts = (vectors.rows(first, first + _TEXTS_AT_ONCE) for first in range(0, len(vectors), _TEXTS_AT_ONCE))
+        found = [(cosines.argmax(1), cosines.max(1)) for cosines in (self.cosines(part).round(9) for part in parts)]
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """For each centroid its language, its unit vector, and the `spread` of that language's training texts.
@@ -42,39 +85,37 @@ class LanguageModel:
 
     idf: np.ndarray
     languages: list[str]
-    centroids: np.ndarray
+    centroids: CentroidIndex
     spread: np.ndarray
 
 
 def train_languages(
     docs: DataFrame, centroids: int = 4, max_rows: int = TRAINING_ROWS, max_bytes: int = TRAINING_BYTES
 ) -> LanguageModel:
-    """Fit up to `centroids` centroids for each value of `lang`.
+    """Fit `centroids` centroids for each value of `lang`, however many values there are.
 
-    It learns from a sample of at most `max_rows` texts and `max_bytes`, in which the languages have equal shares.
-    Rows without a language or without a letter teach nothing.
+    It learns from the `labelled_sample` that `max_rows` and `max_bytes` bound, in which the languages have equal shares
+    and each has at least one text. A language gets fewer centroids only if it lacks two sampled texts for each,
+    or if clustering leaves one without texts. Rows without a language or without a letter teach nothing.
     """
-    sample = labelled_sample(docs, "lang", max_rows, max_bytes)
-    usable = _has_letter(sample.texts)
-    names = sorted(set(sample.labels[usable].tolist()))
-    if len(names) > MAX_CENTROIDS:
-        raise ValueError(f"A model holds at most {MAX_CENTROIDS} languages, not {len(names)}.")
+    sample = labelled_sample(docs.where(F.col("text").rlike(r"\p{L}")), "lang", max_rows, max_bytes)
+    names = sorted(set(sample.labels.tolist()))
     # N-grams are counted twice, so that only one language's are in memory at a time.
-    texts = {name: sample.texts.filter(usable & (sample.labels == name)) for name in names}
+    texts = {name: sample.texts.filter(sample.labels == name) for name in names}
     texts_with = np.zeros(1 << FEATURE_BITS)
     for name in names:
-        texts_with += np.bincount(_count_grams(texts[name]).features, minlength=len(texts_with))
-    idf = (1 + np.log((1 + usable.sum()) / (1 + texts_with))).astype(np.float32)
+        np.add.at(texts_with, _count_grams(texts[name]).features, 1.0)
+    idf = (1 + np.log((1 + len(sample.texts)) / (1 + texts_with))).astype(np.float32)
 
     languages, found, spreads = [], [], []
     for name in names:
         grams = _count_grams(texts[name])
-        vectors = grams.weighted(idf)
-        own = _cluster(vectors, min(centroids, MAX_CENTROIDS // len(names)))
+        present, vectors = grams.weighted(idf).renumbered()
+        own = _cluster(vectors, centroids)
         languages += [name] * len(own)
-        found += list(own)
+        found += [(present[weights > 0].astype(np.int32), weights[weights > 0]) for weights in own]
         spreads += [_fit_spread(vectors.cosines(own).max(axis=0), grams.totals())] * len(own)
-    return LanguageModel(idf, languages, np.array(found), np.array(spreads))
+    return LanguageModel(idf, languages, CentroidIndex.of(found), np.array(spreads))
 
 
 def identify_languages(
@@ -84,7 +125,8 @@ def identify_languages(
 
     A text is rejected if its cosine is below `min_closeness` times what is typical for its language and length; it
     still names the nearest language. A text without a letter is `und`, scores 0 and is rejected. A model that has
-    learned no language calls every text `und` and rejects only those without a letter.
+    learned no language calls every text `und` and rejects only those without a letter. Of equally near languages, the
+    first in alphabetical order is named.
     """
 
     def describe(column: pa.Array) -> Columns:
@@ -92,8 +134,8 @@ def identify_languages(
         if not model.languages:
             return [[UNDETERMINED] * len(column), np.zeros(len(column)), ~has_letter]
         grams = _count_grams(column)
-        cosines = grams.weighted(model.idf).cosines(model.centroids)
-        nearest, score = cosines.argmax(axis=0), cosines.max(axis=0).clip(0, 1) * has_letter
+        nearest, cosine = model.centroids.nearest(grams.weighted(model.idf))
+        score = cosine.clip(0, 1) * has_letter
         floor, noise = model.spread[nearest].T
         typical = (floor + noise / np.maximum(grams.totals(), 1)) ** -0.5
         names = pa.array([*model.languages, UNDETERMINED]).take(np.where(has_letter, nearest, len(model.languages)))
@@ -116,6 +158,22 @@ class _Vectors:
     features: np.ndarray
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def rows(self, first: int, end: int) -> "_Vectors":
+        offsets = self.offsets[first : end + 1]
+        cells = slice(offsets[0], offsets[-1])
+        return _Vectors(offsets - offsets[0], self.features[cells], self.values[cells])
+
+    def renumbered(self) -> tuple[np.ndarray, "_Vectors"]:
+        """The features that any row has, and the rows with their places among those as features."""
+        numbers = np.zeros(1 << FEATURE_BITS, np.int32)
+        numbers[self.features] = 1
+        present = np.flatnonzero(numbers > 0)
+        numbers[present] = np.arange(len(present))
+        return present, _Vectors(self.offsets, numbers.take(self.features).astype(np.int64), self.values)
+
     def totals(self) -> np.ndarray:
         return segment_sums(self.values, self.offsets)
 
@@ -132,15 +190,15 @@ class _Vectors:
     def centroids(self, clusters: np.ndarray) -> np.ndarray:
         """The unit mean of each cluster that has members."""
         names, clusters = np.unique(clusters, return_inverse=True)
-        cells = np.repeat(clusters << FEATURE_BITS, np.diff(self.offsets)) | self.features
-        sums = np.bincount(cells, self.values, len(names) << FEATURE_BITS).reshape(len(names), -1)
+        width = self.features.max() + 1
+        cells = np.repeat(clusters * width, np.diff(self.offsets)) + self.features
+        sums = np.bincount(cells, self.values, len(names) * width).reshape(len(names), -1)
         return (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _cluster(vectors: _Vectors, count: int, rounds: int = 8, texts_per_centroid: int = 10) -> np.ndarray:
+def _cluster(vectors: _Vectors, count: int, rounds: int = 8) -> np.ndarray:
     """Spherical k-means. The sample is in hash order, so dealing it out in turn is a random start."""
-    texts = len(vectors.offsets) - 1
-    centroids = vectors.centroids(np.arange(texts) % max(1, min(count, texts // texts_per_centroid)))
+    centroids = vectors.centroids(np.arange(len(vectors)) % max(1, min(count, len(vectors) // 2)))
     for _ in range(rounds):
         centroids = vectors.centroids(vectors.cosines(centroids).argmax(axis=0))
     return centroids

@@ -31,6 +31,9 @@ def labelled_sample(
     `label` is a column of `docs`, or of `labels` if that is given, which is joined on `doc_id`. Rows without a label
     are left out, as is a text that would take over a tenth of the bytes. Copies count once per label. The choice
     depends on the texts alone, not on ids, order or partitioning.
+
+    So that no label is lost, each of up to `max_rows` labels that would have no text gets one beyond both bounds: its
+    shortest, if all are that long.
     """
     key = F.xxhash64(whole_text()).alias("key")
     size = F.octet_length(whole_text()).alias("size")
@@ -41,13 +44,18 @@ def labelled_sample(
         keyed = lookup(docs.select("doc_id", key, size), known, "doc_id", "inner").drop("doc_id")
 
     with Workspace(docs.sparkSession) as workspace:
-        keyed = workspace.store(keyed.where(f"label IS NOT NULL AND size <= {max_bytes // 10}").distinct())
-        totals = keyed.groupBy("label").agg(F.expr("count(*) AS total"))
+        keyed = workspace.store(keyed.where("label IS NOT NULL").distinct())
+        longest = max_bytes // 10
+        spare = F.expr(f"min_by(key, struct(greatest(size, {longest}), key)) AS key")
+        totals = keyed.groupBy("label").agg(F.expr("count(*) AS total"), spare)
         # A uniform hash times the size of the label estimates a text's rank within its label.
         rank = F.shiftrightunsigned("key", 1) / 2.0**63 * F.col("total")
-        in_reach = lookup(keyed, totals, "label").where(rank <= 2 * max_rows)
+        in_reach = lookup(keyed.where(f"size <= {longest}"), totals.drop("key"), "label").where(rank <= 2 * max_rows)
         chosen = in_reach.orderBy(rank, "label").limit(max_rows).collect()
+        spares = totals.orderBy(F.desc("total"), "label").limit(max_rows).collect()
     chosen = [row for row, used in zip(chosen, accumulate(row.size for row in chosen)) if used <= max_bytes]
+    served = {row.label for row in chosen}
+    chosen += [row for row in spares if row.label not in served]
 
     keys = docs.sparkSession.createDataFrame(pa.table({"key": pa.array([row.key for row in chosen], pa.int64())}))
     found = docs.select(key, whole_text().alias("text")).join(F.broadcast(keys), "key", "left_semi")

@@ -1,16 +1,24 @@
 """Toxicity and language identification. The insults are nonsense words made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import permutations
 
+import pyarrow as pa
 import pytest
 
-from shelfwright.llm.languages import drop_rejected, identify_languages, train_languages
+from shelfwright.llm.arrays import GOLDEN, owners_of
+from shelfwright.llm.languages import GRAM_BYTES, drop_rejected, identify_languages, train_languages
 from shelfwright.llm.queries import document_languages, toxicity_scores
 from shelfwright.llm.sampling import labelled_sample
-from shelfwright.llm.toxicity import score_toxicity, train_toxicity
+from shelfwright.llm.texts import ALPHANUMERIC, Texts, Words
+from shelfwright.llm.toxicity import RESTING_LOGIT, STEM_BYTES, score_toxicity, train_toxicity
 from tests.llm.support import (
     DOCUMENTS,
     SYLLABLES,
+    ascii_lower,
     in_fold,
     odd_rows,
     prose,
@@ -59,6 +67,29 @@ def test_document_labels_teach_which_sentence_offends(corpus, toxicity_model):
     assert 1 - twice.score == pytest.approx((1 - first) * (1 - second), rel=0.05)
 
 
+def test_scores_equal_a_plain_noisy_or(corpus, toxicity_model):
+    weights = dict(zip(toxicity_model.features.keys.tolist(), toxicity_model.weights))
+
+    def features(word):
+        stems = ((int.from_bytes(word.encode()[:size], "little") | size << 56) * GOLDEN % 2**64 for size in STEM_BYTES)
+        return {value >> 21 for value in (int(Words(Texts(pa.array([word])), ALPHANUMERIC).hashes()[0]), *stems)}
+
+    def harmless(log_odds):
+        return 1 / (1 + math.exp(log_odds))
+
+    def sentence_scores(text):
+        for sentence in re.split(r"[.!?](?=\s)|\n", ascii_lower(text)):
+            found = set().union(*map(features, re.findall(r"\w+", sentence)))
+            yield 1 - harmless(RESTING_LOGIT + sum(weights.get(key, 0) for key in found)) / harmless(RESTING_LOGIT)
+
+    rng, parts = random.Random(2), ["Grumbak", "grumbel", "snorkwit", "snor", "calo", "miña", *" " * 6, *".!?\n,"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(150)]
+    for text, (_, score, offending) in zip(texts, sorted(score_toxicity(corpus(texts), toxicity_model).collect())):
+        scores = list(sentence_scores(text))
+        assert score == pytest.approx(1 - harmless(toxicity_model.leak) * math.prod(1 - each for each in scores))
+        assert [sentence.score for sentence in offending] == pytest.approx([each for each in scores if each >= 0.3])
+
+
 def test_odd_rows_are_harmless(corpus, toxicity_model):
     rows = [row for row in odd_rows() if row[0] != 904]
     found = score_toxicity(with_clashing_columns(corpus(rows)), toxicity_model)
@@ -94,6 +125,54 @@ def test_unseen_texts_of_any_length_get_their_language(corpus, language_model):
     same_rows(found.selectExpr("doc_id", "lang_pred", "score BETWEEN 0.1 AND 1", "rejected"), expected)
 
 
+def test_cosines_equal_plain_ones(corpus, language_model):
+    index, centroids = language_model.centroids, defaultdict(dict)
+    for feature, centroid, weight in zip(owners_of(index.offsets).tolist(), index.centroids.tolist(), index.weights):
+        centroids[centroid][feature] = float(weight)
+
+    def nearest(text):
+        raw = b" ".join([b"", *re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()), b""])
+        grams = (raw[at : at + size] for size in GRAM_BYTES for at in range(len(raw) - size + 1))
+        counts = Counter((int.from_bytes(gram, "little") + len(gram)) * 0x9E3779B1 % 2**32 >> 15 for gram in grams)
+        vector = {feature: math.sqrt(count) * float(language_model.idf[feature]) for feature, count in counts.items()}
+        products = {at: sum(x * own.get(key, 0) for key, x in vector.items()) for at, own in sorted(centroids.items())}
+        best = max(products, key=products.get)
+        lengths = math.hypot(*vector.values()) * math.hypot(*centroids[best].values())
+        return language_model.languages[best], pytest.approx(products[best] / lengths, abs=1e-5)
+
+    mixtures = permutations(SYLLABLES, 2)
+    texts = [f"{prose(at, at, one)}, 1 {prose(at, 20, other)}" for one, other in mixtures for at in range(40)]
+    found = sorted(identify_languages(corpus(texts), language_model).collect())
+    assert [(row.lang_pred, row.score) for row in found] == list(map(nearest, texts))
+
+
+def test_equally_near_languages_go_by_alphabet(spark, corpus):
+    rows = [(key, prose(key, 30), name) for key in range(12) for name in ("zulu", "bravo", "kilo")]
+    model = train_languages(spark.createDataFrame(rows, WITH_LANGUAGE))
+    found = identify_languages(corpus([prose(99, 30), "ξψ"]), model)
+    same_rows(found.select("doc_id", "lang_pred", "rejected"), [(0, "bravo", False), (1, "bravo", True)])
+
+
+def test_very_many_languages_keep_several_centroids_each(spark, corpus):
+    def text(language, seed):
+        letters = random.Random(language).sample([chr(0x4E00 + at) for at in range(20_000)], 6)
+        return "".join(random.Random(seed).choices([*letters, " "], k=30))
+
+    rows = [(0, text(language, seed), str(language)) for language in range(1_100) for seed in range(8)]
+    model = train_languages(spark.createDataFrame(rows, WITH_LANGUAGE))
+    assert Counter(Counter(model.languages).values()) == {4: 1_100}
+    assert len(model.centroids.weights) < 3 * sum(len(row[1].encode()) for row in rows)
+    found = identify_languages(corpus(text(language, 99) for language in range(0, 1_100, 10)), model)
+    same_rows(found.select("doc_id", "lang_pred"), [(key, str(10 * key)) for key in range(110)])
+
+
+def test_languages_are_learnt_from_texts_that_are_all_very_long(spark):
+    rows = [(key, prose(key, 2_000, name) * 80, name) for key, name in enumerate([*SYLLABLES] * 2)]
+    docs = spark.createDataFrame([*rows, (9, None, "east")], WITH_LANGUAGE)
+    found = identify_languages(docs, train_languages(docs)).select("doc_id", "lang_pred", "rejected")
+    same_rows(found, [*((key, name, False) for key, _, name in rows), (9, "und", True)])
+
+
 def test_foreign_texts_and_those_without_a_letter_are_rejected(corpus, language_model):
     rows = [(1, "Το γρήγορο καφέ ζώο πηδάει ψηλά"), (2, "xwxw jjpq wqwq " * 20), (3, "12 + 34"), *odd_rows()]
     docs = with_clashing_columns(corpus(rows))
