@@ -5,6 +5,10 @@ That depends on the k-mer alone, so an edit never moves the anchors around it. A
 chosen, and they are never more than `k - s` bytes apart.
 
 A fingerprint is Base64 of five bytes per anchor: a 32-bit hash of the k-mer and its distance from the anchor before.
+In repetitive text nearly every k-mer can be a syncmer, so there a run of records that repeats earlier ones is stored
+as one record with a distance of 0. A short text has few anchors or none, so after a full stop its fingerprint goes on
+with those of much shorter k-mers.
+
 Making and comparing fingerprints are single passes without a shuffle.
 """
 
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import (
     GOLDEN,
+    cut_runs,
     mix,
     offsets_of,
     owners_of,
@@ -35,9 +40,14 @@ from shelfwright.llm.texts import Texts, octets
 
 KMER_BYTES = 32
 SMER_BYTES = 8
+# A text of up to this many k-mer lengths is short, and also gets anchors with this k and s.
+SHORT_KMERS = 6
+FINE_SIZES = (5, 2)
 
 _RECORD = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _BLOCK_BYTES = 1 << 18
+# In place of a hash, a run has its length and how many records back it copies from, each at most this.
+_RUN_LIMIT = 0xFFFF
 
 
 def fingerprint(
@@ -50,14 +60,14 @@ def fingerprint(
     """Add the `fingerprint` of `text`, or one under each key of `columns` for the text column that it names.
 
     Equal texts have equal fingerprints. That of an empty text is empty, and a text too short to have a syncmer gets
-    one anchor that hashes all of it.
+    one anchor that hashes all of it. With the default sizes, that of a long text is a little over half its size.
     """
     if not (1 <= s <= 8 and s < k <= 255 + s):
         raise ValueError("An s-mer must have 1 to 8 bytes, and a k-mer 1 to 255 more.")
     columns = columns or {"fingerprint": "text"}
 
     def describe(*texts: pa.Array) -> Columns:
-        return [_fingerprints(Texts(column), k, s) for column in texts]
+        return [_with_fine_anchors(column, k, s) for column in texts]
 
     schema = ", ".join(f"{name} string" for name in columns)
     return annotate(docs, describe, schema, keep, [whole_text(text) for text in columns.values()], _BLOCK_BYTES)
@@ -69,12 +79,18 @@ def likeness(pairs: DataFrame, columns: Mapping[str, tuple[str, str]], keep: Seq
     It is the share of all their anchors that match in position: an anchor counts if the other text has it together
     with a neighbouring anchor, at the same distance. A moved passage still counts, while a stock phrase seldom does.
     Equal fingerprints have likeness 1, also empty ones. A null fingerprint is empty.
+
+    A common stretch of `3 * k - 2 * s` bytes always counts. Two short texts are compared by their fine anchors, for
+    which that is 11 bytes; texts that share less may have likeness 0.
     """
     names = list(dict.fromkeys(name for pair in columns.values() for name in pair))
 
     def describe(*fingerprints: pa.Array) -> Columns:
-        parsed = dict(zip(names, map(_parse, fingerprints)))
-        return [_likeness(parsed[left], parsed[right]) for left, right in columns.values()]
+        parsed, results = dict(zip(names, map(_parse, fingerprints))), []
+        for (left, fine_left), (right, fine_right) in (map(parsed.get, pair) for pair in columns.values()):
+            both_short = np.diff(fine_left.offsets) * np.diff(fine_right.offsets) > 0
+            results.append(np.where(both_short, _likeness(fine_left, fine_right), _likeness(left, right)))
+        return results
 
     schema = ", ".join(f"{name} double" for name in columns)
     return annotate(pairs, describe, schema, keep, [F.col(name) for name in names], _BLOCK_BYTES)
@@ -84,7 +100,7 @@ def list_anchors(fingerprints: DataFrame, keep: Sequence[str] = ID) -> DataFrame
     """One row `(anchor, position)` per anchor of `fingerprint`, to index or join; positions are in bytes."""
 
     def describe(column: pa.Array) -> Columns:
-        anchors = _parse(column)
+        anchors, _ = _parse(column)
         rows, travelled = owners_of(anchors.offsets), offsets_of(anchors.gaps)
         positions = travelled[1:] - travelled[anchors.offsets[rows]]
         return [struct_lists(rows, len(column), anchor=anchors.hashes, position=positions)]
@@ -94,6 +110,16 @@ def list_anchors(fingerprints: DataFrame, keep: Sequence[str] = ID) -> DataFrame
     return listed.select("*", F.inline("anchors")).drop("anchors")
 
 
+def _with_fine_anchors(column: pa.Array, k: int, s: int) -> list[bytes]:
+    texts = Texts(column)
+    fingerprints = _fingerprints(texts, k, s)
+    short = np.flatnonzero((texts.sizes > 0) & (texts.sizes <= SHORT_KMERS * k))
+    if len(short):
+        for row, fine in zip(short, _fingerprints(Texts(column.take(short)), *FINE_SIZES)):
+            fingerprints[row] += b"." + fine
+    return fingerprints
+
+
 def _fingerprints(texts: Texts, k: int, s: int) -> list[bytes]:
     found = [_syncmers(stride, start, k, s) for start, stride in texts.strides(k - 1)]
     positions, hashes = map(np.concatenate, zip(*found))
@@ -111,10 +137,38 @@ def _fingerprints(texts: Texts, k: int, s: int) -> list[bytes]:
         if start == end and texts.sizes[row]:
             whole = xxhash.xxh32_intdigest(texts.raw[texts.offsets[row] : texts.offsets[row + 1] - 1])
             own = np.array([(whole, 0)], _RECORD)
-        encoded.append(b64encode(own.tobytes()))
+        # Only a text with a quarter more anchors than usual is worth searching for runs.
+        is_dense = len(own) * (k - s + 1) > 2.5 * texts.sizes[row]
+        encoded.append(b64encode((_pack_runs(own) if is_dense else own).tobytes()))
     return encoded
 
 
+def _pack_runs(records: np.ndarray) -> np.ndarray:
+    """Put one record in place of each run of records that last occurred the same number of records earlier."""
+    values = records["hash"].astype(np.int64) << 8 | records["gap"]
+    order, lags = np.argsort(values, kind="stable"), np.zeros(len(values), np.int64)
+    lags[order[1:]] = np.diff(order) * (np.diff(values[order]) == 0)
+    runs = run_offsets(lags)
+    copying = np.flatnonzero((np.diff(runs) > 1) & (lags[runs[:-1]] > 0) & (lags[runs[:-1]] <= _RUN_LIMIT))
+    _, starts, sizes = cut_runs(runs[copying], np.diff(runs)[copying], _RUN_LIMIT)
+    packed = records.copy()
+    packed["hash"][starts], packed["gap"][starts] = sizes << 16 | lags[starts], 0
+    return np.delete(packed, ranges(starts + 1, sizes - 1))
+
+
+def _unpack_runs(records: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records and offsets of several fingerprints with their runs written out. A first record is never a run."""
+    is_run = np.append(records["gap"] == 0, False)
+    is_run[offsets] = False
+    if not is_run.any():
+        return records, offsets
+    sizes = np.where(is_run[:-1], records["hash"] >> 16, 1)
+    sources = np.arange(sizes.sum(dtype=np.int64)) - np.repeat((records["hash"] & _RUN_LIMIT) * is_run[:-1], sizes)
+    while not np.array_equal(earlier := sources[sources], sources):
+        sources = earlier
+    return np.repeat(records, sizes)[sources], offsets_of(sizes)[offsets]
+
+
 def _syncmers(raw: bytes, start: int, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions, counted on from `start`, and the hashes of the closed syncmers of a buffer."""
     loaded = octets(raw).copy()
@@ -152,10 +206,16 @@ class _Anchors:
         return segment_sums(marks, self.offsets)
 
 
-def _parse(column: pa.Array) -> _Anchors:
-    decoded = [b64decode(text or b"") for text in column.cast(pa.large_binary()).to_pylist()]
-    records = np.frombuffer(b"".join(decoded), _RECORD)
+def _parse(column: pa.Array) -> tuple[_Anchors, _Anchors]:
+    """The ordinary and the fine anchors of a block of fingerprints."""
+    ordinary, _, fine = zip(*((text or b"").partition(b".") for text in column.cast(pa.large_binary()).to_pylist()))
+    return _index_anchors(ordinary), _index_anchors(fine)
+
+
+def _index_anchors(encoded: Sequence[bytes]) -> _Anchors:
+    decoded = list(map(b64decode, encoded))
     offsets = offsets_of([len(each) // _RECORD.itemsize for each in decoded])
+    records, offsets = _unpack_runs(np.frombuffer(b"".join(decoded), _RECORD), offsets)
     hashes, gaps, rows = records["hash"].astype(np.uint64), records["gap"].astype(np.uint64), owners_of(offsets)
 
     has_next = np.diff(rows, append=-1) == 0

@@ -1,12 +1,18 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
 from shelfwright.llm.arrays import GOLDEN
-from shelfwright.llm.syncmers import fingerprint, likeness, list_anchors
+from shelfwright.llm.syncmers import FINE_SIZES, fingerprint, likeness, list_anchors
 from tests.llm.support import edited, odd_rows, prose, same_rows, with_clashing_columns
 
+REPETITIVE = [
+    *("abcdefghijklm"[:period] * (4_000 // period) for period in (1, 2, 5, 7, 13)),
+    ("\0" * 20 + "x") * 200,
+    "".join("\0" * (10 + size * size % 37) + "|" for size in range(400)),
+]
+
 
 def closed_syncmers(raw, k, s):
     smers = [int.from_bytes(raw[at : at + s], "little") * GOLDEN % 2**64 >> 32 for at in range(len(raw) - s + 1)]
@@ -39,6 +45,7 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
         ("a" * 500, "a" * 500, 1, 1),
         ("short", "short", 1, 1),
         ("short", "shorter", 0, 0),
+        ("a short line of text", "a short line, edited", 0.3, 0.7),
         (None, "", 1, 1),
         ("", first, 0, 0),
     ]
@@ -50,6 +57,36 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
         assert cases[at][2] <= there == back <= cases[at][3], at
 
 
+def test_likeness_equals_a_plain_matching_of_neighbouring_anchors(spark):
+    def plain(*texts):
+        raws = [text.encode() for text in texts]
+        k, s = FINE_SIZES if max(map(len, raws)) <= 192 else (32, 8)
+        anchors = [closed_syncmers(raw, k, s) for raw in raws]
+        links = [[raw[first : second + k] for first, second in pairwise(own)] for raw, own in zip(raws, anchors)]
+        matched = set()
+        for side, own in enumerate(links):
+            offered = Counter(links[1 - side])
+            for at, link in enumerate(own):
+                offered[link] -= 1
+                matched |= {(side, at), (side, at + 1)} if offered[link] >= 0 else set()
+        return len(matched) / sum(map(len, anchors))
+
+    cases = [(prose(size, size), edited(prose(size, size), 1, 1 + size // 30)) for size in range(4, 200, 5)]
+    cases += [(text[:700], f"{prose(1, 9)} {text[:450]}") for text in REPETITIVE]
+    pairs = spark.createDataFrame([(at, *pair) for at, pair in enumerate(cases)], "doc_id int, a string, b string")
+    found = likeness(fingerprint(pairs.coalesce(2), {"of_a": "a", "of_b": "b"}), {"near": ("of_a", "of_b")})
+    assert all(0 < plain(*pair) < 1 for pair in cases[1:])
+    same_rows(found, [(at, plain(*pair)) for at, pair in enumerate(cases)])
+
+
+def test_repetitive_texts_keep_every_anchor_in_less_than_their_own_size(corpus):
+    printed = fingerprint(corpus([*REPETITIVE, "-" * 140_000]), keep=["text"])
+    assert all(len(own) < len(text) for text, own in printed.collect())
+    listed = list_anchors(fingerprint(corpus([*REPETITIVE, "-" * 140_000]))).toArrow()
+    expected = [at for text in [*REPETITIVE, "-" * 140_000] for at in closed_syncmers(text.encode(), 32, 8)]
+    assert listed["position"].to_pylist() == expected
+
+
 def test_equal_texts_and_only_those_have_equal_fingerprints(corpus):
     found = fingerprint(with_clashing_columns(corpus(odd_rows() * 2)), keep=["text"]).collect()
     assert len(found) == 2 * len(odd_rows())
