@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 import numpy as np
 
 UNASSIGNED = -1
-# Squared distances are exact integers, but their roots are rounded. Every bound is widened by this share to allow for it.
+# Squared distances are exact integers, but their roots are rounded. So every bound is widened by this share.
 SLACK = 1e-12
 # Vectors are compared with all centroids about this many distances at a time.
 _BATCH_DISTANCES = 1 << 18
@@ -71,7 +71,7 @@ class BoundHeaps:
 
 
 def cluster_changes(vectors: np.ndarray, before: np.ndarray, after: np.ndarray) -> list[dict]:
-    """What each cluster gains in members and in their componentwise sums, if the vectors go from `before` to `after`."""
+    """What each cluster gains in members and in componentwise sums, if the vectors go from `before` to `after`."""
     arrives = before != after
     leaves = arrives & (before != UNASSIGNED)
     touched, slot = np.unique(np.append(after[arrives], before[leaves]), return_inverse=True)

@@ -106,8 +106,9 @@ def _meetings(dealt: DataFrame, radius: int, slab_size: int) -> DataFrame:
     )
     # A hash stands in for the rank among equal population counts, so no lot is sorted in one place.
     slab = F.expr(f"(lighter + pmod(xxhash64(fingerprint), equals)) div {slab_size} AS slab")
-    packed = ["collect_list(fingerprint) AS fingerprints", "sequence(min(first_partner), max(last_partner)) AS partners"]
-    slabs = lookup(dealt, ranks, ["lot", "population"], "inner").groupBy("lot", slab).agg(*map(F.expr, packed))
+    packed = F.expr("collect_list(fingerprint) AS fingerprints")
+    partners = F.expr("sequence(min(first_partner), max(last_partner)) AS partners")
+    slabs = lookup(dealt, ranks, ["lot", "population"], "inner").groupBy("lot", slab).agg(packed, partners)
     return slabs.withColumn("partner", F.explode("partners")).selectExpr(
         "concat_ws(' ', lot, least(slab, partner), greatest(slab, partner)) AS meeting",
         "slab = partner AS with_itself",

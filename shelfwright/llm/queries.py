@@ -155,7 +155,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of each document that repeat themselves: their number, the longest, and a digest of what is left."""
+    """The stretches of each document that repeat themselves: their number, the longest, and a digest of the rest."""
     return run_report(read_table(spark, data_dir, "documents"))
 
 

@@ -21,6 +21,7 @@ ID = ("doc_id",)
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 14
 BATCH_BYTES = 8 << 20
+EARLY_BATCHES = 32
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -57,7 +58,7 @@ class Inbox:
 
     Both share one socket with the executor. If that fills up in both directions at once, TCP can discard the very
     packets that would let the output flow again, and the task hangs for good. Taking in some input frees it. That is
-    little, because an executor sends input only while it is also ready for output.
+    little, because an executor sends input only while it is also ready for output, and never over `EARLY_BATCHES`.
     """
 
     def __init__(self, batches: Iterable[pa.RecordBatch], patience: float = 1.0):
@@ -89,7 +90,7 @@ class Inbox:
 
     def _read_until(self, sent: threading.Event) -> None:
         sent.wait(self._patience)
-        while not (sent.is_set() or self._ending):
+        while not (sent.is_set() or self._ending) and len(self._early) < EARLY_BATCHES:
             with self._reading:
                 try:
                     self._early.append(next(self._batches))

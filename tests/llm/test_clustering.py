@@ -44,7 +44,8 @@ def blobs(seed, count, dimensions, spread):
 
 
 def check(spark, rows, dimensions, k, rounds, scale=64, **options):
-    found = cluster_vectors(spark.createDataFrame(rows, EMBEDDINGS).coalesce(3), dimensions, k, rounds, scale, **options)
+    table = spark.createDataFrame(rows, EMBEDDINGS).coalesce(3)
+    found = cluster_vectors(table, dimensions, k, rounds, scale, **options)
     assigned, centroids = plain_lloyd(rows, dimensions, k, rounds, scale)
     same_rows(found.assignments, assigned)
     distances = [[distance for _, cluster, distance in assigned if cluster == at] for at in range(len(centroids))]

@@ -126,7 +126,7 @@ def test_a_long_text_of_almost_one_word_needs_memory_in_proportion():
 
 def test_words_keep_their_case_and_runs_end_with_their_text(corpus):
     docs = corpus(["a b " * 5, "a b " * 5, "a B a b " * 3, "x\t" * 12 + "y\n" + "é é " * 12]).coalesce(1)
-    expected = [(0, 10, [], "a b a b a b a b a b"), (1, 10, [], "a b a b a b a b a b"), (2, 12, [(0, 12, 4)], "a B a b")]
+    expected = [*((key, 10, [], "a b a b a b a b a b") for key in (0, 1)), (2, 12, [(0, 12, 4)], "a B a b")]
     same_rows(collapse_runs(docs), [*expected, (3, 25, [(0, 12, 1), (13, 12, 1)], "x y é é")])
     same_rows(find_runs(docs.limit(1), min_length=10), [(0, 10, [(0, 10, 2)])])
 

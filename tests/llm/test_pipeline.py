@@ -39,6 +39,23 @@ def test_masking_keeps_odd_rows_and_columns_and_corrects_the_length(spark, data_
     same_rows(masked, expected.collect())
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("language_id", [0, 1, 2, 3, 11]), ("near_duplicates", [8]), ("decontamination", [12])],
+)
+def test_each_filter_judges_odd_rows_by_their_text_and_keeps_all_columns(spark, data_dir, stage, dropped):
+    rows = [*odd_rows(), (None, f"{prose(1, 30_000)} {ITEM}")]
+    docs = with_clashing_columns(documents(spark, rows))
+    kept = dict(STAGES)[stage](spark, docs, data_dir)
+    assert kept.dtypes == docs.dtypes
+    same_rows(kept, [row for at, row in enumerate(docs.collect()) if at not in dropped])
+
+
+def test_odd_rows_come_back_from_their_tokens(spark, data_dir, vocabulary):
+    tokens = dict(STAGES)["tokenization"](spark, with_clashing_columns(documents(spark, odd_rows())), data_dir)
+    same_rows(decode(tokens, vocabulary), [(key, text or "") for key, text in odd_rows()])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     same_rows(run(spark, data_dir), [])

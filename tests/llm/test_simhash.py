@@ -96,7 +96,8 @@ def test_odd_rows_and_near_copies(corpus):
 
 def test_one_row_of_each_component_stays(corpus):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(7, text), (5, edited(text, 1, 1)), (None, text), (8, other), (8, other), (None, "alone"), (3, None), (4, " ")]
+    rows = [(7, text), (5, edited(text, 1, 1)), (None, text), (8, other), (8, other)]
+    rows += [(None, "alone"), (3, None), (4, " ")]
     kept = drop_near_duplicates(with_clashing_columns(corpus(rows)))
     same_rows(kept, with_clashing_columns(corpus([rows[1], rows[3], rows[5], rows[6]])).collect())
 
