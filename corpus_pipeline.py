@@ -3,6 +3,9 @@
 A stage takes a session, the documents so far and the folder of input tables. All but the last return the columns
 that they were given. `run` stores the result of each stage as Parquet in the shared checkpoint folder, so a lost
 executor costs at most part of one stage.
+
+Every stage reads texts whole, however long, and gives an empty table for an empty one. A row with a null or repeated id
+is judged by its own text, and further columns pass through untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +42,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it, and correct `n_chars`. Other rows stay exactly as they are."""
+    """Mask personal data, and in all rows the terms that reveal it, and correct `n_chars`.
+
+    No row is dropped. Those with nothing to mask, null texts among them, stay exactly as they are.
+    """
     masked = sanitize(docs.select(F.struct("*").alias("row"), "text"), keep=["row"])
     row = F.col("row").withField("text", F.col("sanitized"))
     if "n_chars" in docs.columns:
