@@ -66,7 +66,7 @@ def fetch_and_import(
 
 
 def last_import(catalog: Catalog) -> DataFrame:
-    """Each record of the last `fetch_and_import` with its `lookups`, its `outcome` and the book that it added, if any."""
+    """Each record of the last `fetch_and_import` with its `lookups`, its `outcome` and any book that it added."""
     books = catalog.books().select("id", "olid", "title", "authors", "location")
     return lookup(catalog.read(IMPORT_OUTCOMES), books, "id")
 

@@ -23,7 +23,7 @@ _ELIGIBLE = "location IS NOT NULL AND NOT key_stored"
 class Holdings:
     """All that admission needs to know of the stored books.
 
-    `keys_among` gives those of their `book_keys` that a frame has as its `probe`. `ids` holds at least the highest `id`.
+    `keys_among` gives those of their `book_keys` that a frame has as its `probe`. `ids` holds their highest `id`.
     """
 
     keys_among: Callable[[DataFrame], DataFrame]
@@ -32,7 +32,8 @@ class Holdings:
     @classmethod
     def of(cls, books: DataFrame) -> Self:
         """Holdings that scan the book table, which suits an import of any real share of its size."""
-        return cls(lambda asked: lookup(book_keys(books), asked.select("probe").distinct(), "probe", "left_semi"), books)
+        keys = book_keys(books)
+        return cls(lambda asked: lookup(keys, asked.select("probe").distinct(), "probe", "left_semi"), books)
 
 
 def book_keys(books: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def mark_deferred(records: DataFrame, searched: DataFrame, needed: DataFrame, an
     """
     answered = lookup(needed, answers.selectExpr(*REQUEST_KEY, "true AS answered"), REQUEST_KEY)
     counts = [F.expr("count(*) AS lookups"), F.expr("count(answered) AS answered")]
-    keyed = lookup(records, searched, "title_key").selectExpr("*", "if(route = 'isbn', isbn, work_olid) AS provider_key")
+    provider_key = F.expr("if(route = 'isbn', isbn, work_olid)")
+    keyed = lookup(records, searched, "title_key").withColumn("provider_key", provider_key)
     return lookup(keyed, answered.groupBy("route", "provider_key").agg(*counts), ["route", "provider_key"]).selectExpr(
         *records.columns,
         "coalesce(lookups, 0) AS lookups",

@@ -49,7 +49,8 @@ def manual_rejects(entries: DataFrame) -> DataFrame:
 
 def export_rejects(rows: DataFrame) -> DataFrame:
     """The broken rows of a checked CSV export, named by file and line."""
-    return rows.where("reason IS NOT NULL").selectExpr("'export' AS stage", "concat(file, ':', line) ref", "reason", "raw")
+    broken = rows.where("reason IS NOT NULL")
+    return broken.selectExpr("'export' AS stage", "concat(file, ':', line) AS ref", "reason", "raw")
 
 
 def dump_rejects(lines: DataFrame) -> DataFrame:

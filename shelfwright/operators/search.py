@@ -29,8 +29,8 @@ class GroupedSearch(NamedTuple):
     """All works that pass a search's threshold, without pairing each title with every volume of a series.
 
     `members` `(group, work_olid)` are overlapping groups of works that agree in all but their rarest parts. `leaders`
-    `(query, group, work_olid)` names each group that may hold results for a title, with its best result. `judge` adds to
-    any pairs `(query, work_olid)` their `score`, which is 0 below the threshold.
+    `(query, group, work_olid)` names each group that may hold results for a title, with its best result. `judge` adds
+    to any pairs `(query, work_olid)` their `score`, which is 0 below the threshold.
     """
 
     leaders: DataFrame
@@ -97,7 +97,8 @@ def search_by_words(asked: DataFrame, offered: DataFrame, min_score: float = MIN
 
     Leaders also have their `score`. Each result lies in a group whose leader scores at least as much as it does.
     """
-    vectors = _stored_vectors(asked.where("title_form <> ''").withColumnRenamed("title_key", "query"), offered, min_score)
+    queries = asked.where("title_form <> ''").withColumnRenamed("title_key", "query")
+    vectors = _stored_vectors(queries, offered, min_score)
 
     def judge(pairs: DataFrame) -> DataFrame:
         return _cosines(pairs, vectors).selectExpr(*pairs.columns, f"if(score >= {min_score}D, score, 0) AS score")

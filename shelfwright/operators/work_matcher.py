@@ -2,8 +2,8 @@
 
 Every volume of a series is a candidate for every title of that series, so the best one is found by branch and bound.
 The searches put works that differ only in their rarest parts into groups, and at first just each group's leader is
-scored. What is known of a group as a whole then bounds the model's score for its other members, and they are scored only
-if that bound reaches the title's best so far. The choices are those of scoring every candidate.
+scored. What is known of a group as a whole then bounds the model's score for its other members, and they are scored
+only if that bound reaches the title's best so far. The choices are those of scoring every candidate.
 """
 
 import math
@@ -153,8 +153,8 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
 def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
-    The model is fitted on the leading `Candidates` of all training titles, and chooses among all candidates. Titles with
-    the same wording are scored once, and of works with the same wording the lowest id stands for all. `asked` and
+    The model is fitted on the leading `Candidates` of all training titles, and chooses among all candidates. Titles
+    with the same wording are scored once, and of works with the same wording the lowest id stands for all. `asked` and
     `offered` are the `title_forms` of the titles and the `work_forms` of the works.
     """
     wording = ["title_form", "author_form"]

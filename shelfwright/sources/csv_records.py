@@ -86,7 +86,7 @@ def _lines_within_splits(text: DataFrame) -> DataFrame:
 
 
 def _split_openings(lines: DataFrame) -> DataFrame:
-    """Per split, whether it begins `inside` a value, its `lines_before`, and the lines of the open record and header."""
+    """Per split, whether it begins `inside` a value, its `lines_before`, and where record and header began."""
     summaries = [
         "count(*) AS lines",
         "min(line) FILTER (WHERE value <> '') AS first_filled",
@@ -115,6 +115,7 @@ def _with_beginnings(stretches: DataFrame, window: str) -> DataFrame:
     """
     earlier = f"OVER ({window} {_EARLIER})"
     flipped = stretches.selectExpr("*", f"count_if(opens AND NOT stays_open) {earlier} % 2 = 1 AS flipped")
-    anchored = flipped.selectExpr("*", f"last(if(opens = stays_open, opens <> flipped, NULL), true) {earlier} AS anchor")
+    state_set = "if(opens = stays_open, opens <> flipped, NULL)"
+    anchored = flipped.selectExpr("*", f"last({state_set}, true) {earlier} AS anchor")
     beginnings = (f"coalesce(anchor, {side == 'inside'}) <> flipped AS inside_if_{side}" for side in _SIDES)
     return anchored.selectExpr("*", *beginnings)

@@ -94,9 +94,8 @@ def _prepared_state(tables: Tables, catalog: Catalog, state_dir: str) -> Version
             answers = imports.stored_answers(tables)
             catalog.commit(append={REJECTS: imports.provider_rejects(tables, answers)})
             known = imports.provider_data(tables, answers)
-            state.commit(
-                replace={TITLES: tables.legacy_titles, WORK_MATCHES: known.work_matches, PROVIDER_RECORDS: known.records}
-            )
+            prepared = {WORK_MATCHES: known.work_matches, PROVIDER_RECORDS: known.records}
+            state.commit(replace={TITLES: tables.legacy_titles, **prepared})
     return state
 
 

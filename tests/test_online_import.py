@@ -41,7 +41,7 @@ def library_service(log, failing):
 
 def test_failed_calls_defer_their_records_and_a_later_run_takes_them_up(spark, tables, folder, tmp_path):
     titles = ["Stored", "Is", "Sne", "Regn", "Hagl", "Dis"]
-    listed = [("Stored", isbn10(1)), ("Is", isbn10(2)), ("Is", isbn10(3)), ("Is", isbn10(3)), ("Sne",), *zip(titles[2:])]
+    listed = [("Stored", isbn10(1)), *(("Is", isbn10(number)) for number in (2, 3, 3)), *zip(["Sne", *titles[2:]])]
     data = tables(
         shelves=SHELVES,
         books=[{"id": 10, "isbn": isbn10(1)}],

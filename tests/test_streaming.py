@@ -270,7 +270,7 @@ def test_a_batch_of_editions_reads_a_small_part_of_titles_and_books(spark, table
     keys = range(20_000)
     data = tables(
         shelves=SHELVES,
-        books=[{"id": key, "isbn": isbn10(key), "title": f"Title {key:05}", "authors": "Ida Berg"} for key in keys[::2]],
+        books=[{"id": n, "isbn": isbn10(n), "title": f"Title {n:05}", "authors": "Ida Berg"} for n in keys[::2]],
         legacy_titles=[title_row(key, f"Title {key:05}") for key in keys],
         provider_responses=[openlibrary_hit(key, isbn10(key), title=f"Title {key:05}") for key in keys],
     )
