@@ -7,11 +7,12 @@
    verified there. That connects a group of near copies of any size with one comparison per member.
 4. Signatures that still span several components are settled block against block, so no link is lost.
 
-Pairs exist only inside a task. The work is quadratic only among texts that pass every filter and yet are not similar.
+Pairs exist only inside a task. Texts that share signatures and yet are not similar, as templated pages do, cost a few
+machine words per pair, in tiles of bounded size that are dealt to as many tasks as they need.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -43,6 +44,7 @@ _TIER_BITS = 6
 _TEXT_WEIGHT = 1 << 10
 # A bucket asks for up to this many of a block's texts by name, and otherwise for the whole block.
 _NAMED_TEXTS = 8
+_BLOCKS_PER_TASK = 16
 
 
 def group_similar(
@@ -96,13 +98,14 @@ def count_links(
         texts, sets = _signed_sets(docs, shingle_words, exact, workspace)
         postings = workspace.store(_shared_postings(sets))
         placed = _deal_blocks(_homes(postings), ["home"], block_tokens).join(texts, "node")
-        blocks = workspace.store(placed.selectExpr("node", "block", "copies", "node component", "node first_block"))
+        unmerged = placed.selectExpr("node", "size", "block", "copies", "node AS component", "node AS first_block")
+        blocks = workspace.store(unmerged)
         members = _meeting_blocks(postings.withColumnRenamed("pivot", "pivot_component"), blocks).distinct()
 
         def count(rows: pa.Table) -> Columns:
             return [rows["node"].to_numpy(), Tile(rows, exact).link_counts(rows["copies"].to_numpy())]
 
-        counted = map_groups(lookup(members, sets, "node", "inner"), "tile", count, "node bigint, links bigint")
+        counted = _map_tiles(workspace.store(members), sets, count, "node bigint, links bigint")
         totals = texts.join(counted.groupBy("node").agg(F.expr("sum(links) AS links")), "node", "left")
         n_links = "coalesce(links, 0) + if(n_shingles = 0, 0, copies - 1) AS n_links"
         return attach_by_text(docs, workspace.publish(totals.selectExpr("digest", n_links)), keep)
@@ -196,7 +199,7 @@ def _shared_tokens(texts: DataFrame, hottest: pa.Table, shingle_words: int, buck
 
     schema = "bucket bigint, tokens array<int>, owners array<bigint>"
     dealt = map_blocks(texts.select("node", "text"), deal, schema, _SCAN_BYTES)
-    counted = map_groups(dealt, "bucket", count, "home bigint, tiered array<bigint>, owners array<bigint>")
+    counted = map_groups(dealt, "bucket", count, "home bigint, tiered array<bigint>, owners array<bigint>", buckets)
     return map_groups(counted, "home", gather, "node bigint, tiered array<bigint>")
 
 
@@ -241,14 +244,14 @@ def _connect(sets: DataFrame, threshold: Fraction, block_tokens: int, workspace:
             return [before, Tile(rows, threshold).merged(before), *(rows[name].combine_chunks() for name in carried)]
 
         schema = ", ".join(f"{name} bigint" for name in ("a", "b", *carried))
-        return map_groups(lookup(members, sets, "node", "inner"), "tile", run, schema)
+        return _map_tiles(workspace.store(members), sets, run, schema)
 
     postings = workspace.store(_shared_postings(sets))
     homes = _homes(postings)
     visiting_homes = _parts(homes, ["home"], block_tokens).selectExpr(
         "home AS node", "explode(transform(sequence(0L, parts - 1), part -> xxhash64(home, part))) AS block"
     )
-    members = union_all([_deal_blocks(homes, ["home"], block_tokens).drop("size"), visiting_homes])
+    members = union_all([_deal_blocks(homes, ["home"], block_tokens), visiting_homes])
     gathered = members.selectExpr("*", "block AS tile", "node AS component")
     first = workspace.store(merge(gathered, "size", "home", "block"))
     links = first.where("a <> b").select("a", "b")
@@ -261,12 +264,21 @@ def _connect(sets: DataFrame, threshold: Fraction, block_tokens: int, workspace:
     placed = first.where("home IS NOT NULL").selectExpr("a AS node", "size", "home", "block AS first_block")
     sided = with_component(with_component(placed, "node", "component"), "home", "main")
     blocks = _deal_blocks(sided.selectExpr("*", "component = main AS joined"), ["home", "joined"], block_tokens)
-    blocks = workspace.store(blocks.select("node", "block", "component", "first_block"))
+    blocks = workspace.store(blocks.select("node", "size", "block", "component", "first_block"))
     meetings = _meeting_blocks(with_component(postings, "pivot", "pivot_component"), blocks)
     further = workspace.store(merge(meetings).where("a <> b"))
     return components if further.isEmpty() else connected_components(links.union(further))
 
 
+def _map_tiles(members: DataFrame, sets: DataFrame, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Call `compute` with the stored `members` of each tile and their sets, in tasks of about equal work."""
+    weight = members.selectExpr(f"coalesce(sum(size + {_TEXT_WEIGHT}), 0)").first()[0]
+    tasks = max(weight // (_BLOCKS_PER_TASK * BLOCK_TOKENS), members.sparkSession.sparkContext.defaultParallelism)
+    # A set is copied into each of its tiles, so the join too needs more tasks than the size of its input suggests.
+    described = sets.selectExpr("node", "tokens", "array_max(reach) / size AS room").repartition(tasks, "node")
+    return map_groups(members.repartition(tasks, "node").join(described, "node"), "tile", compute, schema, tasks)
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """`(bucket, members, pivot, node, size, reach)` for the signatures of several texts.
 
@@ -310,7 +322,7 @@ def _meeting_blocks(postings: DataFrame, blocks: DataFrame) -> DataFrame:
         "min(size) AS smallest",
         "max(reach) AS furthest",
     ]
-    cells = postings.join(blocks, "node").groupBy("bucket", "block").agg(*map(F.expr, summaries))
+    cells = postings.join(blocks.drop("size"), "node").groupBy("bucket", "block").agg(*map(F.expr, summaries))
     may_link = F.expr(
         "x.bucket = y.bucket AND (y.with_pivot OR x.block <= y.block)"
         " AND (x.sole_component = y.sole_component OR x.sole_first_block = y.sole_first_block) IS NOT TRUE"

@@ -9,12 +9,23 @@ of a set has a number of tokens `missed`: those that a partner must lack if this
 The prefix extends over all signatures for which that number is still tolerable, so no similar pair is lost.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
-from shelfwright.llm.arrays import GOLDEN, flat, gram_hashes, mix, offsets_of, owners_of, ranges, run_offsets
+from shelfwright.llm.arrays import (
+    GOLDEN,
+    flat,
+    gram_hashes,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    segment_sums,
+)
 from shelfwright.llm.texts import NON_SPACE, Texts, Words
 
 # A token's tier is the binary logarithm of the number of texts that have it. From these tiers on, tokens are indexed
@@ -22,6 +33,11 @@ from shelfwright.llm.texts import NON_SPACE, Texts, Words
 COMBINED_FROM_TIERS = (5, 10)
 # A tier is split by hash into cells of at most about this many of a set's tokens, which keeps combinations few.
 CELL_TOKENS = 6
+# The width of a tile's bitmaps, for each token of its average set.
+BITS_PER_TOKEN = 2
+
+# The bound is taken for this many pairs at a time, which fit in the processor's cache.
+_BOUND_PAIRS = 1 << 15
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,54 +101,79 @@ def _sign_cells(
 
 
 class Tile:
-    """The sets of one `block`, or of two, of which only pairs across are examined, indexed by their signatures."""
+    """The sets of one `block`, or of two, of which only pairs across are examined.
 
-    def __init__(self, rows: pa.Table, threshold: Fraction):
-        self._threshold, self._blocks = threshold, rows["block"].to_numpy()
-        (tokens, self._offsets), (signatures, self._signed) = flat(rows["tokens"]), flat(rows["signatures"])
-        self._reach, self._sizes, self._owners = flat(rows["reach"])[0], np.diff(self._offsets), owners_of(self._signed)
-        vocabulary, self._tokens = np.unique(tokens, return_inverse=True)
-        self._present = np.zeros(len(vocabulary), np.int32)
+    Pages made from one template share signatures with nearly all others, so a pair is first held against a bound. Each
+    set has a bitmap with the parity of its tokens, and two sets differ in at least as many tokens as bits (Sandes,
+    Teodoro and Melo, 2017). The bound is taken for all pairs as one matrix, and only those that pass are verified.
+    """
 
-        self._index = np.argsort(signatures)
-        self._firsts = np.searchsorted(signatures[self._index], signatures)
-        self._sharers = np.searchsorted(signatures[self._index], signatures, "right") - self._firsts
+    def __init__(self, rows: pa.Table, threshold: Fraction):
+        self._threshold, self._blocks, self._room = threshold, rows["block"].to_numpy(), rows["room"].to_numpy()
+        tokens, self._offsets = flat(rows["tokens"])
+        self._sizes, owners = np.diff(self._offsets), owners_of(self._offsets)
+        self._tokens = pa.array(tokens).dictionary_encode().indices.to_numpy()
+        holders = np.bincount(self._tokens)
+        self._present = np.zeros(len(holders), np.int32)
+
+        # A token of one set is a sure difference and one of all sets is none, so neither needs a bit.
+        self._unshared = segment_sums((holders == 1)[self._tokens].astype(np.int64), self._offsets)
+        tells = (holders > 1) & (holders < len(self._sizes))
+        telling = np.flatnonzero(tells[self._tokens])
+        words = min(np.count_nonzero(tells), BITS_PER_TOKEN * len(tokens) // len(self._sizes)) // 64 + 1
+        bits = (np.cumsum(tells) % (64 * words))[self._tokens[telling]]
+        self._bitmaps = np.zeros((words, len(self._sizes)), np.uint64)
+        cells = (bits >> 6) * len(self._sizes) + owners[telling]
+        np.bitwise_xor.at(self._bitmaps.ravel(), cells, np.uint64(1) << (bits & 63).astype(np.uint64))
 
     def merged(self, components: np.ndarray) -> np.ndarray:
         """Each set's component after merging those of similar sets.
 
-        The set with the most room for differences goes first. Only those that stay outside its component follow, as
+        The set with the most `room` for differences goes first. Only those that stay outside its component follow, as
         every missing link involves one of them. So near copies cost one comparison each.
         """
-        components, waiting = components.copy(), np.ones(len(components), bool)
-        hub = self._owners[np.argmax(self._reach / self._sizes[self._owners])]
-        for probe in (hub, *range(len(components))):
-            if waiting[probe] and (probe == hub or components[probe] != components[hub]):
-                waiting[probe] = False
-                partners = self._partners(probe, waiting & (components != components[probe]))
-                components[np.isin(components, components[partners])] = components[probe]
+        components, waiting, hub = components.copy(), np.ones(len(components), bool), np.argmax(self._room)
+
+        def probe_from(probes: np.ndarray) -> None:
+            for probe, plausible in self._plausible(probes):
+                if probe == hub or components[probe] != components[hub]:
+                    waiting[probe] = False
+                    partners = self._similar(probe, plausible & waiting & (components != components[probe]))
+                    components[np.isin(components, components[partners])] = components[probe]
+
+        probe_from(np.array([hub]))
+        probe_from(np.flatnonzero(components != components[hub]))
         return components
 
     def link_counts(self, weights: np.ndarray) -> np.ndarray:
         """For each set, the total weight of those that are similar to it."""
-        counts, waiting = np.zeros(len(weights), np.int64), np.ones(len(weights), bool)
-        for probe in range(len(weights)):
-            waiting[probe] = False
-            partners = self._partners(probe, waiting)
+        counts, numbers = np.zeros(len(weights), np.int64), np.arange(len(weights))
+        for probe, plausible in self._plausible(numbers):
+            partners = self._similar(probe, plausible & (numbers > probe))
             counts[partners] += weights[probe]
             counts[probe] += weights[partners].sum()
         return counts
 
-    def _partners(self, probe: int, wanted: np.ndarray) -> np.ndarray:
-        """The wanted sets that share a signature within reach with the probe and prove similar to it."""
-        across = self._blocks != self._blocks[probe]
-        wanted = wanted & across if across.any() else wanted
-        own, sizes = slice(self._signed[probe], self._signed[probe + 1]), self._sizes
-        postings = self._index[ranges(self._firsts[own], self._sharers[own])]
-        others, own_reach = self._owners[postings], np.repeat(self._reach[own], self._sharers[own])
-        in_reach = (sizes[probe] <= self._reach[postings]) & (sizes[others] <= own_reach)
-        candidates = np.flatnonzero(wanted & (np.bincount(others[in_reach], minlength=len(sizes)) > 0))
-
+    def _plausible(self, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the probes for which any set passes the bound, with a mask of those that do."""
+        above, below = self._threshold.denominator + np.array([1, -1]) * self._threshold.numerator
+        for block in np.unique(self._blocks[probes]):
+            rows, across = probes[self._blocks[probes] == block], self._blocks != block
+            others = np.flatnonzero(across) if across.any() else np.arange(len(across))
+            at_once = max(_BOUND_PAIRS // len(others), 1)
+            for some in (rows[first : first + at_once, None] for first in range(0, len(rows), at_once)):
+                differing = self._unshared[some] + self._unshared[others]
+                for word in self._bitmaps:
+                    differing += np.bitwise_count(word[some] ^ word[others])
+                differing = np.maximum(differing, abs(self._sizes[some] - self._sizes[others]))
+                passes = np.zeros((len(some), len(across)), bool)
+                passes[:, others] = differing * above <= (self._sizes[some] + self._sizes[others]) * below
+                passes[np.arange(len(some)), some[:, 0]] = False
+                yield from ((some[at, 0], passes[at]) for at in np.flatnonzero(passes.any(1)))
+
+    def _similar(self, probe: int, wanted: np.ndarray) -> np.ndarray:
+        """The wanted sets that prove similar to the probe."""
+        candidates, sizes = np.flatnonzero(wanted), self._sizes
         tokens = self._tokens[self._offsets[probe] : self._offsets[probe + 1]]
         self._present[tokens] = 1
         theirs = self._present[self._tokens[ranges(self._offsets[candidates], sizes[candidates])]]

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfwright.llm import prefixes
 from shelfwright.llm.jaccard import count_links, drop_similar, group_similar
-from shelfwright.llm.prefixes import Tile, prefix_signatures
+from shelfwright.llm.prefixes import Tile, prefix_signatures, shingle_sets
 from shelfwright.llm.queries import similar_documents
 from tests.llm.support import (
     blank_separated,
@@ -87,13 +88,13 @@ def test_rare_tokens_sign_alone_and_frequent_ones_in_few_combinations():
 
 @pytest.mark.parametrize("blocks", [1, 2])
 @pytest.mark.parametrize("seed", range(10))
-def test_a_tile_merges_and_counts_like_comparing_all_its_pairs(blocks, seed):
+def test_a_tile_merges_and_counts_like_comparing_all_its_pairs(blocks, seed, monkeypatch):
+    monkeypatch.setattr(prefixes, "BITS_PER_TOKEN", seed % 3)
     rng, threshold = np.random.default_rng(seed), Fraction(4, 5)
-    tokens, tiers = np.sort(rng.integers(0, 2**64, 40, np.uint64)), rng.choice([1, 6, 11], 40)
-    sets, rows = rng.random((40, 40)) < 0.8, []
-    for at, own in enumerate(sets):
-        signatures, reach = prefix_signatures(tokens[own], tiers[own], threshold)
-        rows.append({"block": at % blocks, "tokens": tokens[own], "signatures": signatures, "reach": reach})
+    # With many rare tokens, several share each bit of the bitmaps.
+    chances = np.repeat([0.99, 0.02], [60, 300]) if seed % 2 else np.full(40, 0.8)
+    tokens, sets = rng.integers(0, 2**63, len(chances)), rng.random((40, len(chances))) < chances
+    rows = [{"block": at % blocks, "tokens": tokens[own], "room": rng.random()} for at, own in enumerate(sets)]
     sides = np.arange(40) % (2 if blocks == 2 else 40)
     linked = (5 * (sets & sets[:, None]).sum(2) >= 4 * (sets | sets[:, None]).sum(2)) & (sides != sides[:, None])
 
@@ -111,6 +112,26 @@ def test_groups_around_the_threshold_equal_all_pairs(corpus, block_tokens):
     same_rows(group_similar(with_clashing_columns(corpus(rows)), block_tokens=block_tokens), expected)
 
 
+def templated_pages(count, words):
+    """Pages that differ only in every twelfth word, which takes one of three values."""
+    rng = random.Random(1)
+    return [" ".join(f"w{at}-{rng.randrange(3) * (at % 12 == 5)}" for at in range(words)) for _ in range(count)]
+
+
+def test_templated_pages_equal_all_pairs(corpus):
+    rows = list(enumerate(templated_pages(500, 144)))
+    expected = by_all_pairs(rows, 4, 0.85)
+    assert 250 < len({group for *_, group in expected}) < 490
+    same_rows(group_similar(corpus(rows), 4, 0.85, block_tokens=80_000), expected)
+
+
+def test_the_bound_leaves_hardly_any_pair_of_templated_pages_to_verify():
+    tokens, offsets = shingle_sets(pa.array(templated_pages(800, 240)), 4)
+    rows = [{"block": 0, "tokens": own, "room": 1.0} for own in np.split(tokens, offsets[1:-1])]
+    plausible = Tile(pa.Table.from_pylist(rows), Fraction(17, 20))._plausible(np.arange(800))
+    assert 0 < sum(mask.sum() for _, mask in plausible) < 100
+
+
 def test_every_link_is_counted_once_across_blocks(corpus):
     rows = rows_around_the_threshold()
     links = Counter(row for pair in similar_pairs(rows, 5, 0.8)[1] for row in pair)
