@@ -16,6 +16,7 @@ text or piece has the cryptographic digest of another.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ SHARD_BYTES = 1 << 19
 _SPAN = "node bigint, start bigint, end bigint"
 # Merging needs far less memory per byte than suffix sorting, so one merge takes as many bytes as this many shards.
 _MERGE_SHARDS = 16
+# Sorting suffixes costs far more per byte than Spark expects of a shuffle, so a task gets shards with only this many.
+_TASK_BYTES = 8 * SHARD_BYTES
 
 
 def find_repeats(
@@ -166,9 +169,10 @@ def _compare_pieces(pieces: DataFrame, length: int, shard_bytes: int, workspace:
     shard = F.expr(f"pmod(xxhash64(anchor, pmod(xxhash64(content), spread)), {shards}) AS shard")
     dealt = lookup(pieces, loads, "anchor", "inner").select(shard, "node", "start", "bytes", "spread")
     schema = "merge bigint, nodes array<bigint>, starts array<bigint>, ends array<bigint>, windows binary"
-    found = workspace.store(map_groups(dealt, "shard", lambda group: _search_shard(group, length, merges), schema))
+    search = partial(_search_shard, length=length, merges=merges)
+    found = workspace.store(map_groups(dealt, "shard", search, schema, tasks=(total or 0) // _TASK_BYTES))
     within = found.where("merge IS NULL").selectExpr("inline(arrays_zip(nodes, starts, ends)) AS (node, start, end)")
-    across = map_groups(found.where("merge IS NOT NULL"), "merge", lambda group: _merge_shards(group, length), _SPAN)
+    across = map_groups(found.where("merge IS NOT NULL"), "merge", partial(_merge_shards, length=length), _SPAN)
     return within.union(workspace.store(across))
 
 
