@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts
-from shelfwright.llm.tasks import ID, kept_columns, whole_text
-from shelfwright.primitives.frames import evaluate_once, lookup
+from shelfwright.llm.tasks import ID, kept_columns, text_digest, whole_text
+from shelfwright.primitives.frames import lookup
 
 MAX_DISCLOSURE = 0.9
 MIN_SUPPORT = 3
@@ -34,6 +34,7 @@ _CHUNK = 256
 # Names the set of texts that a group of rows comes from.
 _TEXT_SET = "bit_xor(xxhash64(node))"
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
+_PHRASE_PATTERN = f"(?s).{{1,128}}+(?:{_TERM_PATTERN})?"
 _BYTE_PATTERN = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -125,17 +126,17 @@ def sanitize(
         holders = workspace.store(_entity_holders(entities, rule))
         suspects = _suspect_terms(docs, texts.join(holders, "node", "left_semi"), rule, workspace)
         revealing = workspace.store(_revealing_terms(workspace.store(suspects), holders, rule, few_entities, workspace))
-        spans = entities.drop("value", "copies")
+        spans = entities.select("digest", "kind", "start", "end", "mask")
         if not revealing.isEmpty():
-            texts, telling = _add_telling_texts(texts, docs, revealing, workspace)
-            spans = spans.unionByName(_term_spans(telling, revealing))
-        masked = workspace.publish(_mask(texts, spans))
+            spans = spans.unionByName(_term_spans(docs, revealing))
+        # There is a row for each affected text, so this grows with the corpus and is never broadcast.
+        edits = workspace.publish(_edits(spans)).hint("merge")
 
     row = F.struct(F.col("text").cast("string").alias("sanitized"), *kept_columns(keep, ["spans", "sanitized"]))
-    rows = attach_by_text(docs.select(row.alias("row"), "text"), masked, ["row"])
+    rows, text = attach_by_text(docs.select(row.alias("row"), "text"), edits, ["row"]), F.col("row.sanitized")
     kept = (F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names[1:])
-    results = ["coalesce(spans, array()) AS spans", "coalesce(sanitized, row.sanitized) AS sanitized"]
-    return rows.select(*kept, *map(F.expr, results))
+    sanitized = F.when(F.isnull("edits"), text).otherwise(_rewritten(whole_text(text)))
+    return rows.select(*kept, F.expr("coalesce(spans, array()) AS spans"), sanitized.alias("sanitized"))
 
 
 def _has_entity() -> Column:
@@ -156,33 +157,46 @@ def _terms(text: Column) -> Column:
     return F.explode(F.array_distinct(F.transform(_matches(text, _TERM_PATTERN), lambda term: F.lower(term))))
 
 
-def _locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """`(node, copies, kind, value, start, end)` for each match. It ends where the matches and gaps so far add up to."""
-    text = F.col("text")
-    by_kind = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.arrays_zip(
-                _matches(text, pattern).alias("value"),
-                F.transform(F.split(text, pattern), lambda gap: F.length(gap)).alias("gap"),
-            ).alias("parts"),
-        )
-        for kind, pattern in patterns.items()
-    ]
-    so_far = Window.partitionBy("node", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        texts.select("node", "copies", F.inline(F.array(*by_kind)))
-        .selectExpr("node", "copies", "kind", "posexplode(parts) AS (place, part)")
-        .where("part.value IS NOT NULL")
-        .withColumn("end", F.sum(F.expr("part.gap + length(part.value)")).over(so_far))
-        .selectExpr("node", "copies", "kind", "part.value", "end - length(part.value) AS start", "end")
-    )
+def _locate(pattern: str, has_gaps: bool = True) -> Column:
+    """The list of each match's `value` and `end`. It ends where the matches and gaps so far add up to."""
+    text = whole_text()
+
+    def with_ends(values: Column) -> Column:
+        count = F.size(values)
+        gaps = F.slice(F.split(text, pattern), 1, count) if has_gaps else F.array_repeat(F.lit(""), count)
+        ends = _running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
+        return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+
+    return _with_value(_matches(text, pattern), with_ends)
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The running sums of a list, by adding it to itself at doubling distances. A window would need a shuffle."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2, step).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, 1, F.size(sums)), lambda own, earlier: own + earlier)
+
+    def add_up(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), values, add_earlier)
+
+    return _with_value(numbers, add_up)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once even if it is used inside a function over a list."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _entity_spans(texts: DataFrame) -> DataFrame:
+    by_kind = (F.struct(F.lit(kind.name).alias("kind"), _locate(kind.pattern).alias("found")) for kind in ENTITY_KINDS)
+    found = texts.select("*", F.inline(F.array(*by_kind))).select("digest", "node", "copies", "kind", F.inline("found"))
     valid = F.coalesce(*(F.when(F.col("kind") == kind.name, kind.valid(F.col("value"))) for kind in ENTITY_KINDS))
-    found = _locate(texts, {kind.name: kind.pattern for kind in ENTITY_KINDS})
-    return found.where(valid).withColumn("mask", F.expr("concat('[', upper(kind), ']')"))
+    return _with_starts(found.where(valid)).withColumn("mask", F.expr("concat('[', upper(kind), ']')"))
+
+
+def _with_starts(found: DataFrame) -> DataFrame:
+    return found.withColumns({"start": F.expr("bigint(end - length(value))"), "end": F.expr("bigint(end)")})
 
 
 def _term_frequencies(docs: DataFrame) -> DataFrame:
@@ -269,47 +283,50 @@ def _entity_holders(entities: DataFrame, rule: _Disclosure) -> DataFrame:
     return lookup(mentions, known, "name", "inner").select("node", "entity", "with_entity").distinct()
 
 
-def _add_telling_texts(
-    texts: DataFrame, docs: DataFrame, revealing: DataFrame, workspace: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """`texts` together with all other texts of `docs` that have a revealing term, and just those that have one.
+def _term_spans(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The spans of the revealing terms, once for each distinct text of the corpus.
 
-    Terms travel with a short hash of their text. A collision only makes a text be searched in vain.
+    Locating every term would cost more than all else together. So only short phrases are located, and a term's end
+    follows from what is left of its phrase after it.
     """
-    keyed = docs.select(F.xxhash64(whole_text()).alias("key"), "text")
-    keys = lookup(keyed.select("key", _terms(whole_text()).alias("term")), revealing, "term", "inner")
-    found = lookup(keyed, workspace.store(keys.select("key").distinct()), "key", "left_semi")
-    known = texts.selectExpr("digest", "node AS known_as")
-    node = F.coalesce("known_as", -1 - F.monotonically_increasing_id())
-    numbered = distinct_texts(found).join(known, "digest", "left").withColumn("node", node)
-    telling = workspace.store(numbered.select(*texts.columns))
-    return texts.union(telling.where("node < 0")), telling
-
-
-def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    located = _locate(texts, {TERM: _TERM_PATTERN}).withColumn("term", F.lower("value"))
+    texts = docs.select(text_digest().alias("digest"), "text")
+    phrases = texts.select("digest", F.inline(_locate(_PHRASE_PATTERN, has_gaps=False)).alias("phrase", "phrase_end"))
+    terms = phrases.select("*", F.posexplode(_matches(F.col("phrase"), _TERM_PATTERN)).alias("place", "value"))
+    rest = F.element_at(F.split("phrase", _TERM_PATTERN, F.col("place") + 2), -1)
+    end = (F.col("phrase_end") - F.length(rest)).alias("end")
+    located = terms.select("digest", "value", F.lower("value").alias("term"), end)
+    found = _with_starts(lookup(located, revealing, "term", "inner"))
     mask = f"if(stem_is_safe, concat(left(value, {STEM_LETTERS}), '*'), '[REDACTED]') AS mask"
-    return lookup(located, revealing, "term", "inner").selectExpr("node", "kind", "start", "end", mask)
+    return found.selectExpr("digest", f"'{TERM}' AS kind", "start", "end", mask).distinct()
 
 
-def _mask(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """`(digest, spans, sanitized)`. A term inside an entity is dropped, and a span inside another gets no mask."""
-    in_order = Window.partitionBy("node").orderBy("start", F.desc("end"), "kind")
+def _edits(spans: DataFrame) -> DataFrame:
+    """`(digest, spans, edits, last_end)`. A term inside an entity is dropped, and a span inside another is no edit."""
+    in_order = Window.partitionBy("digest").orderBy("start", F.desc("end"), "kind")
     covered = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    edits = (
+    return (
         spans.withColumn("covered", covered)
         .where(f"kind <> '{TERM}' OR end > covered")
-        .groupBy("node")
+        .groupBy("digest")
         .agg(
             F.expr("sort_array(collect_list(struct(start, end, kind))) AS spans"),
             F.expr("sort_array(collect_list(struct(start, covered, mask)) FILTER (WHERE end > covered)) AS edits"),
             F.expr("int(max(end)) AS last_end"),
         )
     )
-    # `substring` scans from the start of its text, so each gap is cut from just the chunks that it lies in.
-    size = "int(greatest(edit.start - edit.covered, 0))"
-    nearby = f"array_join(slice(chunks, int(edit.covered div {_CHUNK}) + 1, int({size} div {_CHUNK}) + 2), '')"
-    gap = f"substring({nearby}, int(edit.covered % {_CHUNK}) + 1, {size})"
-    rewritten = f"array_join(transform(edits, edit -> concat({gap}, edit.mask)), '')"
-    chunked = evaluate_once(texts.join(edits, "node"), chunks=_matches(F.col("text"), f"(?s).{{1,{_CHUNK}}}+"))
-    return chunked.selectExpr("digest", "spans", f"concat({rewritten}, substring(text, last_end + 1)) AS sanitized")
+
+
+def _rewritten(text: Column) -> Column:
+    """The text with the row's `edits` made."""
+
+    def up_to_last_edit(chunks: Column) -> Column:
+        def with_gap(edit: Column) -> Column:
+            # `substring` scans from the start of its text, so each gap is cut from just the chunks that it lies in.
+            skipped, size = edit.covered.cast("int"), F.greatest(edit.start - edit.covered, F.lit(0)).cast("int")
+            nearby = F.slice(chunks, (skipped / _CHUNK).cast("int") + 1, (size / _CHUNK).cast("int") + 2)
+            return F.concat(F.substring(F.array_join(nearby, ""), skipped % _CHUNK + 1, size), edit.mask)
+
+        return F.array_join(F.transform("edits", with_gap), "")
+
+    edited = _with_value(_matches(text, f"(?s).{{1,{_CHUNK}}}+"), up_to_last_edit)
+    return F.concat(edited, F.substr(text, F.col("last_end") + 1))

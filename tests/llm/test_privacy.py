@@ -93,10 +93,11 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(corpus):
 
 def test_a_revealing_term_is_hidden_where_its_entity_is_absent_too(corpus):
     letters = [f"Quillfeather at q@example.org, letter {number}" for number in range(9)]
-    texts = ["É QUILLFEATHER was treated for cancer."] * 2 + ["Quillfeathers at 10.0.0.1", None, *letters]
+    lead = f"{'😀 é' * 99}{'x' * 300}, {'-' * 121}"
+    texts = [f"{lead}QUILLFEATHER was treated for cancer."] * 2 + ["Quillfeathers at 10.0.0.1", None, *letters]
     docs = with_clashing_columns(corpus([*texts, *(f"quite a letter at {number}" for number in range(150))]))
     found = sanitize(docs, keep=["doc_id", "a.b", "row"]).where("doc_id < 5").drop("a.b", "row")
-    expected = [(key, [(2, 14, "term")], "É QU* was treated for cancer.") for key in (0, 1)]
+    expected = [(key, [(720, 732, "term")], f"{lead}QU* was treated for cancer.") for key in (0, 1)]
     expected += [(2, [(17, 25, "ip")], "Quillfeathers at [IP]"), (3, [], None)]
     same_rows(found, [*expected, (4, [(0, 12, "term"), (16, 29, "email")], "Qu* at [EMAIL], letter 0")])
 
