@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 An operator takes a DataFrame with a `text` column and returns one row per input row: the columns named in `keep`
-(`doc_id` by default), then its results. These rules hold for all of them:
+(`doc_id` by default), then its results. Clustering does the same for vectors. These rules hold for all of them:
 
 - A null text counts as empty, and bytes that are not UTF-8 count as U+FFFD. Texts are always read whole.
 - Ids are only carried along. A row with a null or repeated id is judged by its own text like any other.
