@@ -69,7 +69,7 @@ def grouped_between(left: DataFrame, right: DataFrame, threshold: float) -> Grou
     """For each `left` row, `id_a`, the groups in which the `right` rows, `id_b`, that are similar to it lie."""
     sketches = _stored_sketches(_two_sides(left, right), threshold)
     verify = partial(_verify, sketches=sketches, threshold=threshold)
-    led = _candidates(sketches, threshold, stand_ins=True).groupBy("id_a", "id_b")
+    led = _meetings(sketches, threshold, stand_ins=True).groupBy("id_a", "id_b")
     leaders = verify(led.agg(F.expr("collect_set(rest_b) AS rests")))
     members = sketches.where("id_b IS NOT NULL").selectExpr("id_b", "explode(rests) AS rest_b")
     return GroupedPairs(leaders.selectExpr("id_a", "id_b", "explode(rests) AS rest_b"), members, verify)
@@ -89,7 +89,7 @@ def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _similar_pairs(texts: DataFrame, threshold: float, wanted: str, stand_ins: bool = False) -> DataFrame:
     sketches = _stored_sketches(texts, threshold)
-    pairs = _candidates(sketches, threshold, stand_ins).select("id_a", "id_b").where(wanted).distinct()
+    pairs = _candidates(sketches, threshold, stand_ins).where(wanted).distinct()
     return _verify(pairs, sketches, threshold)
 
 
@@ -113,6 +113,11 @@ def _verify(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
 
 def _candidates(sketches: DataFrame, threshold: float, stand_ins: bool) -> DataFrame:
     """The pairs that share a bucket, or a `cell` of a crowded one, and pass the test on sizes and bitmaps."""
+    return _meetings(sketches, threshold, stand_ins).select("id_a", "id_b")
+
+
+def _meetings(sketches: DataFrame, threshold: float, stand_ins: bool) -> DataFrame:
+    """Each candidate pair for every cell in which it meets, with `rest_b`, the second text's rest from that cell on."""
     postings = sketches.selectExpr("id_a", "id_b", "explode(buckets) AS bucket")
     shared_buckets = (
         postings.groupBy("bucket")
