@@ -13,6 +13,9 @@ every other, so shards are formed by content instead:
 
 Hashes only route the work. A window is removed because its bytes were found equal to another's, or because its whole
 text or piece has the cryptographic digest of another.
+
+Whole texts are shuffled once, to bring copies together. They are stored in the buckets of that shuffle, and the pieces
+and spans that are found later travel to them.
 """
 
 from collections.abc import Sequence
@@ -21,13 +24,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import GOLDEN, cut_runs, flat, mix, owners_of, ranges, run_offsets, sliding_min, tally
-from shelfwright.llm.steps import Workspace, attach_by_text, distinct_texts, merge_spans
+from shelfwright.llm.steps import Workspace, merge_spans
 from shelfwright.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from shelfwright.llm.tasks import ID, Columns, annotate, map_blocks, map_groups, packets, whole_text
+from shelfwright.llm.tasks import (
+    ID,
+    Columns,
+    annotate,
+    kept_columns,
+    map_blocks,
+    map_groups,
+    packets,
+    text_digest,
+    whole_text,
+)
 from shelfwright.llm.texts import STRIDE_BYTES, Texts, octets
 from shelfwright.primitives.frames import lookup
 
@@ -50,26 +63,7 @@ def find_repeats(
     first too. A window never crosses the end of a text, so a shorter text has no spans. `shard_bytes` affects only
     the cost.
     """
-    if length < 8:
-        raise ValueError("A repeat must be at least 8 bytes long.")
-    with Workspace(docs.sparkSession) as workspace:
-        texts = workspace.store(distinct_texts(docs.where(F.octet_length(whole_text()) >= length)))
-        anchors = workspace.store(_anchors(texts, length))
-        pieces = workspace.store(_cut_pieces(texts, workspace.store(_shared_anchors(anchors)), length))
-        by_content = pieces.groupBy("anchor", "content").agg(
-            F.expr("count(*) AS copies"), F.expr("first(struct(node, start, bytes)) AS one")
-        )
-        distinct = workspace.store(by_content.select("anchor", "content", "copies", "one.*"))
-
-        copied_texts = texts.where("copies > 1").selectExpr("node", "0L", "bigint(octet_length(text))")
-        copied_pieces = lookup(pieces, distinct.where("copies > 1").select("content"), "content", "left_semi")
-        spans = (
-            _compare_pieces(distinct, length, shard_bytes, workspace)
-            .union(copied_pieces.select("node", "start", "end"))
-            .union(copied_texts)
-        )
-        merged = workspace.publish(merge_spans(spans, "node").join(texts, "node").select("digest", "spans"))
-    return attach_by_text(docs, merged, keep).withColumn("spans", F.expr("coalesce(spans, array())"))
+    return _unpacked(_rows_with_spans(docs, length, shard_bytes, _packed(keep, "spans")), "spans")
 
 
 def remove_repeats(
@@ -84,9 +78,54 @@ def remove_repeats(
             kept[row] = b"".join(kept[row][start:end] for start, end in zip(edges[0::2], edges[1::2]))
         return [spans, kept]
 
-    found = find_repeats(docs, length, shard_bytes, list(dict.fromkeys([*keep, "text"])))
+    found = _rows_with_spans(docs, length, shard_bytes, _packed(keep, "spans", "kept"))
     schema = "spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return annotate(found, describe, schema, keep, [F.col("spans"), whole_text()])
+    return _unpacked(annotate(found, describe, schema, ["row"], [F.col("spans"), F.col("text")]), "spans", "kept")
+
+
+def _packed(keep: Sequence[str], *results: str) -> Column:
+    """The kept columns as one `row`. It gets a field of its own, because Parquet cannot store an empty struct."""
+    return F.struct(F.lit(True).alias("_row"), *kept_columns(keep, ["_row", *results])).alias("row")
+
+
+def _unpacked(rows: DataFrame, *results: str) -> DataFrame:
+    return rows.select("row.*", *results).drop("_row")
+
+
+def _rows_with_spans(docs: DataFrame, length: int, shard_bytes: int, row: Column) -> DataFrame:
+    """`(row, spans, text)` for each document. A copy that goes as a whole comes without its text."""
+    if length < 8:
+        raise ValueError("A repeat must be at least 8 bytes long.")
+    rows = docs.select(row, text_digest().alias("digest"), whole_text().alias("text"))
+    summaries = ["count(*) AS copies", "first(row) AS row", "first(text) AS text"]
+    distinct = rows.groupBy("digest").agg(*map(F.expr, summaries)).withColumn("node", F.monotonically_increasing_id())
+    with Workspace(docs.sparkSession) as workspace:
+        texts = workspace.publish_bucketed(distinct, "digest")
+        found = workspace.publish(_repeated_spans(texts, length, shard_bytes, workspace))
+
+    # Only a text without copies is finished in its bucket. A large group of copies would overload one.
+    unique = texts.where("copies = 1").join(found.hint("merge"), "digest", "left").select("row", "spans", "text")
+    is_short = f"octet_length(text) < {length}"
+    copied = texts.where("copies > 1").selectExpr(
+        "digest",
+        f"if({is_short}, NULL, array(struct(0L AS start, bigint(octet_length(text)) AS end))) AS spans",
+        f"if({is_short}, text, '') AS rest",
+    )
+    copies = lookup(rows.drop("text"), copied, "digest", "inner").selectExpr("row", "spans", "rest AS text")
+    return unique.unionByName(copies).withColumn("spans", F.expr("coalesce(spans, array())"))
+
+
+def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int, workspace: Workspace) -> DataFrame:
+    """`(digest, spans)` for the distinct texts that share a window with another or with themselves."""
+    anchors = workspace.store(_anchors(texts.where(F.octet_length("text") >= length), length))
+    pieces = workspace.store(_cut_pieces(texts, workspace.store(_shared_anchors(anchors)), length))
+    by_content = pieces.groupBy("anchor", "content").agg(
+        F.expr("count(*) AS copies"), F.expr("first(struct(node, start, bytes)) AS one")
+    )
+    distinct = workspace.store(by_content.select("anchor", "content", "copies", "one.*"))
+    copied = lookup(pieces, distinct.where("copies > 1").select("content"), "content", "left_semi")
+    spans = _compare_pieces(distinct, length, shard_bytes, workspace).union(copied.select("node", "start", "end"))
+    return merge_spans(spans, "node").join(texts, "node").select("digest", "spans")
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -148,7 +187,8 @@ def _cut_pieces(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         cuts = [raws[row][first:last] for row, first, last in zip(rows.tolist(), start.to_pylist(), end.tolist())]
         return [nodes.take(rows), start, end, anchor, cuts]
 
-    with_text = wanted.join(texts, "node").select("node", "pieces", "text")
+    addressed = wanted.join(texts.select("node", "digest"), "node").hint("merge")
+    with_text = addressed.join(texts.select("digest", "text"), "digest").select("node", "pieces", "text")
     pieces = map_blocks(with_text, cut, f"{_SPAN}, anchor bigint, bytes binary")
     return pieces.withColumn("content", F.expr("unhex(left(sha2(bytes, 256), 32))"))
 

@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share, and the storage of their intermediate tables."""
 
 import threading
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
@@ -15,6 +16,7 @@ from shelfwright.primitives.frames import lookup
 from shelfwright.primitives.scratch import scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Per session, its own value of that setting, once for each step that is being written.
 _WRITERS: dict[SparkSession, list[str]] = {}
 _WRITERS_LOCK = threading.Lock()
@@ -56,6 +58,23 @@ class Workspace:
         """Compute `df` now, for use after the block too."""
         return self._write(df, scratch_path(self._spark, "result"))
 
+    def publish_bucketed(self, grouped: DataFrame, key: str) -> DataFrame:
+        """`publish` a frame that was just grouped by `key`, so that a join on that key shuffles only its other side.
+
+        The buckets are the partitions of the grouping, so each becomes one file. Spark reads buckets only through its
+        catalogue, where the table is listed just until it is resolved.
+        """
+        settings, name = self._spark.conf, f"bucketed_{uuid.uuid4().hex}"
+        partitions = settings.get(_FIRST_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions")
+        buckets = min(int(partitions), int(settings.get("spark.sql.sources.bucketing.maxBuckets")))
+        path = files.qualify(self._spark, scratch_path(self._spark, "result"))
+        try:
+            with _releasing_shuffles(self._spark):
+                grouped.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+            return self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def _write(self, df: DataFrame, path: str, group_rows: int | None = None) -> DataFrame:
         writer = df.write.option("parquet.block.row.count.limit", group_rows) if group_rows else df.write
         with _releasing_shuffles(self._spark):

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,9 +10,11 @@ from hypothesis import strategies as st
 
 from shelfwright.llm.arrays import offsets_of
 from shelfwright.llm.queries import repeated_passages
-from shelfwright.llm.repeats import remove_repeats
+from shelfwright.llm.repeats import find_repeats, remove_repeats
+from shelfwright.llm.steps import Workspace
 from shelfwright.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from tests.llm.support import edited, odd_rows, prose, read_rows, same_rows, sha256, with_clashing_columns
+from tests.llm.support import edited, odd_rows, plan_of, prose, read_rows, same_rows, sha256, with_clashing_columns
+from tests.support import settings as session_settings
 
 
 def by_counting_windows(rows, length):
@@ -78,6 +81,29 @@ def test_an_empty_table(corpus):
     same_rows(remove_repeats(corpus([])), [])
 
 
+def test_any_columns_can_be_kept_for_copies_and_for_unique_texts(corpus):
+    texts = ["short", "short", "a copied text", "a copied text", "1 shared words 1", "2 shared words 2", None]
+    spans = [[], [], [(0, 13)], [(0, 13)], [(1, 15)], [(1, 15)], []]
+    docs = corpus(texts).selectExpr("doc_id AS row", "-doc_id AS digest", "text", "'old' AS spans")
+    expected = [(key, -key, text, found) for key, (text, found) in enumerate(zip(texts, spans))]
+    same_rows(find_repeats(docs, 8, keep=docs.columns), expected)
+
+
+def test_stored_texts_are_never_shuffled_again(spark, corpus, monkeypatch):
+    write, plans, listed = Workspace._write, [], spark.catalog.listTables()
+
+    def record(workspace, df, *where):
+        plans.append(plan_of(df))
+        return write(workspace, df, *where)
+
+    monkeypatch.setattr(Workspace, "_write", record)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans.append(plan_of(remove_repeats(corpus([f"{seed} {prose(1, 60)}" for seed in range(3)]), keep=[])))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not [columns for columns in shuffled if "text#" in columns]
+    assert spark.catalog.listTables() == listed
+
+
 def test_the_query_equals_a_count_of_all_windows(spark, sample_dirs):
     rows = read_rows(sample_dirs["small"], "documents", "doc_id", "text")
     expected = [
