@@ -9,6 +9,8 @@ import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ ROWS_PER_FILE_SETTING = "spark.shelfwright.rowsPerIndexedFile"
 ROWS_PER_FILE = 1 << 15
 
 _RANGES = "_key_ranges.json"
+# Asking the file system about more than this share of a folder's files, one by one, costs more than reading the others.
+_MOST_FILES = 0.75
 
 
 def write_in_order(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
@@ -45,7 +49,10 @@ def wanted_keys(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def paths_holding(folders: Sequence[str], wanted: DataFrame) -> list[str]:
-    """The files of the folders that can hold the `wanted_keys`. A folder without a list of ranges is named whole."""
+    """The files of the folders that can hold the `wanted_keys`.
+
+    A folder is named whole if it has no list of ranges, or if most of its files are needed.
+    """
     ranges = {folder: _read_ranges(wanted.sparkSession, folder) for folder in folders}
     whole = [folder for folder in folders if ranges[folder] is None]
     listed = [folder for folder in folders if ranges[folder]]
@@ -65,7 +72,15 @@ def paths_holding(folders: Sequence[str], wanted: DataFrame) -> list[str]:
                 yield pa.record_batch({"folder": [folder] * len(numbers), "file": list(numbers)})
 
     found = sorted(wanted.mapInArrow(place, "folder bigint, file bigint").distinct().collect())
-    return whole + [files.join(listed[folder], ranges[listed[folder]][file][-1]) for folder, file in found]
+    single = []
+    for number, places in groupby(found, itemgetter(0)):
+        folder = listed[number]
+        needed = [files.join(folder, ranges[folder][file][-1]) for _, file in places]
+        if len(needed) > _MOST_FILES * len(ranges[folder]):
+            whole.append(folder)
+        else:
+            single += needed
+    return whole + single
 
 
 def only_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:

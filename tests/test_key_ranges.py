@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from shelfwright.primitives.key_ranges import ROWS_PER_FILE_SETTING
+from shelfwright.primitives.key_ranges import ROWS_PER_FILE_SETTING, paths_holding
 from shelfwright.sources import versions
 from shelfwright.sources.versions import Table, VersionedFolder
 from tests.support import rows, settings
@@ -40,6 +40,17 @@ def test_a_few_keys_read_a_small_part_of_a_large_table(spark, folder):
     assert rows_opened(found) < 100_000
 
 
+def test_scattered_keys_read_a_small_table_whole_and_no_more_of_one_that_has_grown(spark, store):
+    def find_among(size):
+        keys = spark.range(7, size, size // 20)
+        found = store.commit(replace={NUMBERS: spark.range(size)}).find(NUMBERS, keys)
+        assert rows(found) == rows(keys)
+        return rows_opened(found), paths_holding(store.paths(NUMBERS), keys) == store.paths(NUMBERS)
+
+    assert find_among(1_000) == (1_000, True)
+    assert find_among(10_000) == (1_000, False)
+
+
 def test_text_keys_and_upserts_over_merged_parts(spark, store, monkeypatch):
     monkeypatch.setattr(versions, "MAX_PARTS", 3)
     table, draw, latest = Table("names", key=("name",), order=("name",)), random.Random(3), {}
