@@ -6,16 +6,19 @@ distance of two fingerprints is at least that difference.
 
 That spares only about half of all pairs, so how fingerprints are dealt to tasks decides whether the work scales:
 
-- Linked fingerprints agree in at least one of `radius + 1` fields of their bits. Each goes to the lots that the values
-  of its fields hash to, and so meets all its partners. There are as many lots as keep them at about `lot_size`.
-- A lot that is still large, because very many fingerprints agree in a field, is cut into slabs by population count.
+- The bits are cut into fields, and linked fingerprints agree in all but at most `radius` of them. Each choice of that
+  many agreeing fields is a key. A fingerprint goes to the lots that its keys hash to, and so meets all its partners.
+  There are as many lots as keep them at about `lot_size`, and billions of fingerprints get longer keys to fill them
+  evenly (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
+- A lot that is still large, because very many fingerprints agree in a key, is cut into slabs by population count.
   Slabs meet two at a time, in different tasks, and are skipped by the same rule as tiles.
 
 Pairs exist only inside a task, which returns at most one link per fingerprint.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +44,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, lot_size: int = LOT_SIZ
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must be at least 0 and below {BITS}.")
-    lots = max(math.ceil(fingerprints.count() * (radius + 1) / lot_size), 1)
+    count = fingerprints.count()
+    masks = key_masks(count, radius, lot_size)
+    lots = max(math.ceil(count * len(masks) / lot_size), 1)
 
     def compare(meeting: pa.Table) -> Columns:
         values, offsets = flat(meeting["fingerprints"])
@@ -53,10 +58,26 @@ def spanning_links(fingerprints: DataFrame, radius: int, lot_size: int = LOT_SIZ
         linked = np.flatnonzero(roots != np.arange(len(values)))
         return [values[roots[linked]], values[linked]]
 
-    meetings = _meetings(_deal(fingerprints, radius, lots), radius, 2 * lot_size)
+    meetings = _meetings(_deal(fingerprints, masks, lots), radius, 2 * lot_size)
     return map_groups(meetings, "meeting", compare, "a bigint, b bigint", tasks=lots // _LOTS_PER_TASK).distinct()
 
 
+def key_masks(count: int, radius: int, lot_size: int = LOT_SIZE) -> list[int]:
+    """Unsigned masks, under at least one of which any two fingerprints within the radius are equal.
+
+    More fields give more keys, but longer ones that fewer fingerprints share by chance. Their number is the one that
+    needs the fewest comparisons among `count` fingerprints. It never changes which pairs are found.
+    """
+
+    def comparisons(fields: int) -> float:
+        key_bits = BITS * (fields - radius) / fields
+        return math.comb(fields, radius) * max(count / 2**key_bits, lot_size)
+
+    fields = min(range(radius + 1, BITS + 1), key=comparisons)
+    interleaved = (sum(1 << bit for bit in range(field, BITS, fields)) for field in range(fields))
+    return [sum(agreeing) for agreeing in combinations(interleaved, fields - radius)]
+
+
 def by_population(fingerprints: np.ndarray) -> np.ndarray:
     """Unsigned fingerprints in the order of their population counts."""
     return fingerprints[np.argsort(np.bitwise_count(fingerprints), kind="stable")]
@@ -85,9 +106,8 @@ def near_pairs(
             yield rows + row, columns + column
 
 
-def _deal(fingerprints: DataFrame, radius: int, lots: int) -> DataFrame:
-    """`(lot, population, fingerprint)`. A field is every `radius + 1`th bit."""
-    masks = (sum(1 << bit for bit in range(field, BITS, radius + 1)) for field in range(radius + 1))
+def _deal(fingerprints: DataFrame, masks: Sequence[int], lots: int) -> DataFrame:
+    """`(lot, population, fingerprint)` for each lot that a key of the fingerprint hashes to."""
     signed = [F.lit(mask - (mask >> BITS - 1 << BITS)).cast("bigint") for mask in masks]
     hashed = (F.pmod(F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)), F.lit(lots)) for mask in signed)
     lot = F.explode(F.array_distinct(F.array(*hashed)))

@@ -74,7 +74,7 @@ def test_links_connect_what_all_pairs_connect(spark, radius, lot_size):
 
 def test_fingerprints_that_agree_in_a_field_are_spread_over_slabs(spark):
     crowd = as_frame(spark, {random.Random(seed).getrandbits(64) & 0xEEEEEEEEEEEEEEEE for seed in range(3000)})
-    meetings = hamming._meetings(hamming._deal(crowd, radius=3, lots=240), radius=3, slab_size=100)
+    meetings = hamming._meetings(hamming._deal(crowd, hamming.key_masks(3000, 3), lots=240), radius=3, slab_size=100)
     assert meetings.select(F.max(F.size("fingerprints"))).first()[0] < 150
 
 
