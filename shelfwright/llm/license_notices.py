@@ -12,6 +12,8 @@ from pathlib import Path
 RESERVED = "Proprietary"
 # Stands for a grant under some licence that no template names. It is never reported.
 UNNAMED_GRANT = "NOASSERTION"
+# Stands for a tag that is followed by an expression of licences. Those are reported in its place.
+TAG = "SPDX"
 
 # The words before a licence's name that make it a declaration and not just a mention.
 _LEADS = ("under", "under the", "terms of the", "License:")
@@ -118,8 +120,8 @@ _PHRASES = {
         "is licensed under",
         "licensed under the",
         "released under the",
-        "SPDX-License-Identifier",
     ],
+    TAG: ["SPDX-License-Identifier"],
 }
 
 
@@ -151,11 +153,9 @@ def _worded_notices() -> Iterator[tuple[str, str]]:
 
 def _standard_notices() -> tuple[tuple[str, str], ...]:
     worded = list(_worded_notices())
-    named = sorted({licence for licence, _ in worded} - {RESERVED, UNNAMED_GRANT})
-    tags = [(licence, licence) for licence in named]
-    for choice in (("MIT", "Apache-2.0"), ("Apache-2.0", "MIT")):
-        tags += [(licence, " OR ".join(choice)) for licence in choice]
-    return (*worded, *((licence, f"[[SPDX-License-Identifier: {tag}]]") for licence, tag in tags))
+    named = sorted({licence for licence, _ in worded} - {RESERVED, UNNAMED_GRANT, TAG})
+    # These also find the tags whose identifier is spelt loosely, as in 'Apache 2.0'.
+    return (*worded, *((licence, f"[[SPDX-License-Identifier: {licence}]]") for licence in named))
 
 
 STANDARD_NOTICES = _standard_notices()

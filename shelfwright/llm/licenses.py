@@ -15,14 +15,15 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwright.llm.arrays import GOLDEN, KeyTable, gram_hashes, mix, run_offsets, tally
-from shelfwright.llm.license_notices import RESERVED, STANDARD_NOTICES, UNNAMED_GRANT
+from shelfwright.llm.license_notices import RESERVED, STANDARD_NOTICES, TAG, UNNAMED_GRANT
+from shelfwright.llm.license_tags import tagged_licenses
 from shelfwright.llm.tasks import ID, Columns, annotate
 from shelfwright.llm.texts import ALPHANUMERIC, Texts, Words
 
@@ -56,6 +57,9 @@ def scan_licenses(
 
     Where matches overlap, the one that explains most stays; licences that fit equally well all stay. 'All rights
     reserved' counts only in a text without any grant. A text without a notice gets an empty list.
+
+    A matched SPDX tag gives every licence of its expression, also those without a template. Each span goes on from the
+    one before, so it holds the AND or OR that joins them.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
@@ -64,6 +68,7 @@ def scan_licenses(
         by_stride[1 << (template.reach - 1).bit_length()].append(template)
     indexes = [_BandIndex(templates, stride, threshold, miss_rate) for stride, templates in by_stride.items()]
     known = KeyTable(np.unique([shingle for index in indexes for each in index.templates for shingle in each.hashes]))
+    spellings = {name.lower(): name for name, _ in notices if name != TAG}
 
     def describe(column: pa.Array) -> Columns:
         texts = Texts(column)
@@ -79,6 +84,11 @@ def scan_licenses(
                 shingles = dict(enumerate(_shingles(around)[start - first : end - first], start - first))
                 for template in templates:
                     matches[row].update(template.matches(around, shingles, int(first), threshold))
+        for row, found in matches.items():
+            for tag in [match for match in found if match.license == TAG]:
+                found.remove(tag)
+                named = tagged_licenses(texts.raw, words.ends[tag.end - 1], texts.offsets[row + 1], spellings)
+                found.update(_tagged(tag, list(named), words))
 
         best = [_best(_declared(matches.get(row, ()))) for row in range(len(column))]
         firsts, ends = np.array([(match.first, match.end) for row in best for match in row], int).reshape(-1, 2).T
@@ -211,6 +221,17 @@ def _parse(notices: Sequence[tuple[str, str]], threshold: float) -> list[_Templa
     return templates
 
 
+def _tagged(tag: _Match, named: list[tuple[str, int]], words: Words) -> list[_Match]:
+    """A match for each licence `named` after a tag, which fits as well as a template of the whole expression would."""
+    if not named:
+        return [replace(tag, license=UNNAMED_GRANT)]
+    names, last_bytes = zip(*named)
+    ends = np.searchsorted(words.starts, np.array(last_bytes, words.starts.dtype)).tolist()
+    fit = ends[-1] - tag.first - SHINGLE_WORDS + 1
+    spans = zip(names, [tag.first, *ends], ends)
+    return [_Match(name, tag.containment, fit, first, end) for name, first, end in spans if first < end]
+
+
 def _declared(matches: Collection[_Match]) -> list[_Match]:
     """The matches that name a licence, or the reservations of rights if nothing at all is granted."""
     grants = [match for match in matches if match.license != RESERVED]

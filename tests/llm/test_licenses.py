@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfwright.llm.license_notices import STANDARD_NOTICES, UNNAMED_GRANT, load_notices
+from shelfwright.llm.license_notices import STANDARD_NOTICES, TAG, UNNAMED_GRANT, load_notices
 from shelfwright.llm.licenses import BAND_ROWS, bands_needed, scan_licenses
 from shelfwright.llm.queries import license_findings
 from tests.llm.support import edited, odd_rows, prose, read_rows, same_rows, with_clashing_columns
@@ -34,7 +34,7 @@ def test_the_bands_are_the_fewest_that_keep_the_miss_rate(similarity):
 def test_every_standard_notice_is_found_as_itself_alone(corpus):
     names = defaultdict(set)
     for name, notice in STANDARD_NOTICES:
-        names[notice] |= {name} - {UNNAMED_GRANT}
+        names[notice] |= {name} - {UNNAMED_GRANT, TAG}
     texts = [f"{prose(at, at % 70)}\n{notice.upper()}\n{prose(at, 9)}" for at, notice in enumerate(names)]
     found = scan_licenses(corpus(texts)).selectExpr("doc_id", "licenses.license", "licenses.containment")
     same_rows(found, [(at, sorted(own), [1.0] * len(own)) for at, own in enumerate(names.values())])
@@ -67,6 +67,37 @@ def test_notices_as_people_write_them_get_their_own_licence_or_none(corpus):
     same_rows(licences_in(corpus(cases)), enumerate(cases.values()))
 
 
+def test_a_tag_gives_every_licence_of_its_expression_and_never_a_relative(corpus):
+    # The licence reference is made up for the test.
+    cases = {
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+        "mit AND gpl-3.0-only */": ["GPL-3.0", "MIT"],
+        "((GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0"],
+        "Apache-2.0 WITH LLVM-exception": ["Apache-2.0"],
+        "Zlib AND (SSPL-1.0 OR LicenseRef-Fjeld)-->": ["LicenseRef-Fjeld", "SSPL-1.0", "Zlib"],
+        "MIT-CMU": ["MIT-CMU"],
+        "BSD-3-Clause-Clear": ["BSD-3-Clause-Clear"],
+        "Apache 2.0": ["Apache-2.0"],
+        "GPL-3": ["GPL-3.0"],
+        "MIT and third-party terms": ["MIT"],
+        "MIT\nOR ISC": ["MIT"],
+        "NOASSERTION. All rights reserved.": [],
+        "tags belong in the first line": [],
+        "": [],
+    }
+    texts = [*(f"# SPDX-License-Identifier: {expression}" for expression in cases), "ISC"]
+    same_rows(licences_in(corpus(texts).coalesce(1)), enumerate([*cases.values(), []]))
+
+
+def test_the_licences_of_an_expression_of_any_length_have_adjoining_spans(corpus):
+    parts = ["SPDX-License-Identifier: CC-BY-4.0", *["AND CC-BY-NC-4.0", "OR LGPL-2.1-or-later"] * 5_000]
+    text = f"é😀 {' '.join(parts)}\n"
+    [(_, found)] = scan_licenses(corpus([text])).collect()
+    assert [text[match.start : match.end] for match in found] == parts
+    assert [match.license for match in found] == ["CC-BY-4.0", *["CC-BY-NC-4.0", "LGPL-2.1"] * 5_000]
+
+
 @pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="This system keeps no licence texts.")
 def test_full_texts_are_known_by_their_notices_and_as_templates(corpus):
     names, texts = zip(*load_notices(SYSTEM_TEXTS))
