@@ -21,20 +21,24 @@ def load_legacy_exports(
     input_dir: str,
     *,
     crlf: bool = False,
+    separator: str = ",",
+    encoding: str = "utf-8",
     quarantine: bool = False,
 ) -> VersionedFolder:
     """Load the CSV exports of the legacy database, whose lines end in LF or else in CR LF.
 
-    A broken row stops the load, and nothing is stored. With `quarantine` it goes to `rejects` instead.
+    The `encoding` is UTF-8 or a code page such as windows-1252. A broken row stops the load, and nothing is stored.
+    With `quarantine` it goes to `rejects` instead.
     """
-    exports, line_end = {"legacy_editions": editions_csv, "legacy_titles": titles_csv}, "\r\n" if crlf else "\n"
+    exports = {"legacy_editions": editions_csv, "legacy_titles": titles_csv}
+    dialect = "\r\n" if crlf else "\n", separator, encoding
     with scratch_scope(spark):
         if quarantine:
-            checked = {name: materialize(check_export(spark, name, path, line_end)) for name, path in exports.items()}
+            checked = {name: materialize(check_export(spark, name, path, *dialect)) for name, path in exports.items()}
             sound = {name: rows.where("reason IS NULL").to(INPUT_TABLES[name]) for name, rows in checked.items()}
             rejects = {REJECTS: union_all(map(export_rejects, checked.values()))}
         else:
-            sound, rejects = {name: read_export(spark, name, path, line_end) for name, path in exports.items()}, {}
+            sound, rejects = {name: read_export(spark, name, path, *dialect) for name, path in exports.items()}, {}
         loaded = {input_table(name): rows for name, rows in sound.items()}
         return VersionedFolder(spark, input_dir).commit(replace=loaded, append=rejects)
 

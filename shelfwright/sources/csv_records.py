@@ -7,6 +7,8 @@ statements compose: within a split by a window, and across a file by a window ov
 records therefore depend neither on the size of a file nor on where it is split.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelfwright.primitives.scratch import materialize
 # A quote that is still open after this many lines stops the load, before it gathers the rest of its file in one task.
 MAX_RECORD_LINES = 100_000
 
+# In these patterns a comma stands for whichever separator a file uses.
 _OPEN = '"(?:[^"]++|"")*+'
 _FIELD = f'(?:{_OPEN}"|(?!"))[^,]*+'
 _ENDS_INSIDE = rf"\A(?:{_FIELD},)*+{_OPEN}\z"
@@ -24,9 +27,9 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SIDES = ("outside", "inside")
 
 
-def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_records(spark: SparkSession, path: str, line_end: str = "\n", separator: str = ",") -> DataFrame:
     """`(file, line, is_header, record)` for each record that is not blank. `line` is its first, counted from 1."""
-    lines = materialize(_lines_within_splits(spark.read.text(path, lineSep=line_end)))
+    lines = materialize(_lines_within_splits(spark.read.text(path, lineSep=line_end), separator))
     placed = lines.join(_split_openings(lines), ["file", "split"]).selectExpr(
         "file",
         "value",
@@ -43,19 +46,34 @@ def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFr
     return joined.union(placed.where(is_whole).where("value <> ''").select(*facts, "value"))
 
 
-def fields(record: Column) -> Column:
+def decode(record: Column, encoding: str) -> tuple[Column, Column]:
+    """A record's text, and whether all its bytes are characters of the encoding. Those that are not become U+FFFD.
+
+    The encoding is UTF-8 or a code page that extends ASCII, so that a line end or a quote is one byte in any split.
+    """
+    if codecs.lookup(encoding).name.startswith("utf-8"):
+        return F.make_valid_utf8(record), F.is_valid_utf8(record)
+    latin, page = (bytes(range(256)).decode(name, "replace") for name in ("latin-1", encoding))
+    if len(page) != len(latin) or page[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor an extension of ASCII with one byte per character.")
+    text = F.translate(F.decode(record.cast("binary"), "ISO-8859-1"), latin[128:], page[128:])
+    return text, ~text.contains("\ufffd")
+
+
+def fields(record: Column, separator: str = ",") -> Column:
     """A record's values. An empty field is null, and one that is not wholly in quotes is taken as it stands."""
 
     def value(field: Column) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & field.rlike(rf'\A{_OPEN}"\z'), inside).when(field != "", field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), value)
+    next_field = F.lit(_separated_by(separator, rf"\G({_FIELD}),"))
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), next_field, 1), value)
 
 
-def is_soundly_quoted(record: Column) -> Column:
+def is_soundly_quoted(record: Column, separator: str = ",") -> Column:
     """Whether every quote that opens a field is closed, at the very end of the field if that has several lines."""
-    return ~record.contains('"') | record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+    return ~record.contains('"') | record.rlike(_separated_by(separator, rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"))
 
 
 def or_error(result: Column, is_sound: Column, problem: Column) -> Column:
@@ -64,19 +82,26 @@ def or_error(result: Column, is_sound: Column, problem: Column) -> Column:
     return F.when(is_sound, result).otherwise(F.raise_error(message))
 
 
-def _lines_within_splits(text: DataFrame) -> DataFrame:
+def _separated_by(separator: str, pattern: str) -> str:
+    if len(separator) != 1 or not separator.isascii() or separator in '"\r\n':
+        raise ValueError("The separator must be one ASCII character other than a quote or a line end.")
+    return pattern.replace(",", rf"\x{ord(separator):02x}")
+
+
+def _lines_within_splits(text: DataFrame, separator: str) -> DataFrame:
     """Each line, numbered in its split, with what holds if the split begins outside a value and if inside.
 
     That is whether the line ends inside a value, and on which line of the split its record has `begun`, if on any.
     """
     value, has_quote = F.col("value"), F.col("value").contains('"')
+    ends_inside = _separated_by(separator, _ENDS_INSIDE)
     lines = text.select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("turn"),
-        (has_quote & value.rlike(_ENDS_INSIDE)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), value).rlike(_ENDS_INSIDE)).alias("stays_open"),
+        (has_quote & value.rlike(ends_inside)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), value).rlike(ends_inside)).alias("stays_open"),
     )
     in_split = "PARTITION BY file, split ORDER BY turn"
     lines = _with_beginnings(lines.selectExpr("*", f"row_number() OVER ({in_split}) AS line"), in_split)

@@ -3,6 +3,9 @@
 The dialect is RFC 4180 in UTF-8: quotes are doubled, a backslash is an ordinary character, no text is trimmed, an empty
 field is null and a quoted empty field is ''. Reading also accepts blank lines, spaces around a key, and quotes in a
 field that is not wholly quoted, as in `The 12" rope`. One grammar holds for files of every size.
+
+A desktop database exports by its regional settings, which in Denmark means semicolons, CR LF and Windows-1252. So the
+readers take another `line_end`, `separator` and `encoding`, and no file has to be converted on one machine first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,27 +37,35 @@ def write_export(rows: DataFrame, table: str, path: str) -> None:
     rows.select(*INPUT_TABLES[table].fieldNames()).toDF(*HEADERS[table]).write.options(**_DIALECT).csv(path)
 
 
-def read_export(spark: SparkSession, table: str, path: str, line_end: str = "\n") -> DataFrame:
+def read_export(
+    spark: SparkSession, table: str, path: str, line_end: str = "\n", separator: str = ",", encoding: str = "utf-8"
+) -> DataFrame:
     """Load an export under the table's own column names. A wrong header or a broken row stops the load."""
     problem = F.format_string("Broken row (%s)", "reason")
     is_sound = csv_records.or_error(F.lit(True), F.isnull("reason"), problem)
-    return check_export(spark, table, path, line_end).where(is_sound).select(*INPUT_TABLES[table].fieldNames())
+    checked = check_export(spark, table, path, line_end, separator, encoding)
+    return checked.where(is_sound).select(*INPUT_TABLES[table].fieldNames())
 
 
-def check_export(spark: SparkSession, table: str, path: str, line_end: str = "\n") -> DataFrame:
+def check_export(
+    spark: SparkSession, table: str, path: str, line_end: str = "\n", separator: str = ",", encoding: str = "utf-8"
+) -> DataFrame:
     """Every row of an export with its `file` and `line`. Only a wrong header or a quote without end stops the load.
 
     A broken row has its `raw` text and a `reason`: 'bad_encoding', 'bad_quoting', 'wrong_field_count' or 'bad_key'.
     """
     key, *texts = INPUT_TABLES[table].fieldNames()
-    record, values = F.col("record"), F.col("values")
-    parsed = evaluate_once(csv_records.read_records(spark, path, line_end), values=csv_records.fields(record))
+    text, is_decodable = csv_records.decode(F.col("record"), encoding)
+    records = csv_records.read_records(spark, path, line_end, separator)
+    record, values = F.col("text"), F.col("values")
+    decoded = evaluate_once(records, text=text, is_decodable=is_decodable)
+    parsed = evaluate_once(decoded, values=csv_records.fields(record, separator))
     names_columns = F.transform(values, F.lower) == F.lit([header.lower() for header in HEADERS[table]])
     is_row = ~F.col("is_header")
     number = F.get(values, 0).try_cast("bigint")
     reason = (
-        F.when(~F.is_valid_utf8(record), "bad_encoding")
-        .when(~csv_records.is_soundly_quoted(record), "bad_quoting")
+        F.when(~F.col("is_decodable"), "bad_encoding")
+        .when(~csv_records.is_soundly_quoted(record, separator), "bad_quoting")
         .when(F.size(values) != len(HEADERS[table]), "wrong_field_count")
         .when(F.get(values, 0).isNotNull() & number.isNull(), "bad_key")
     )
@@ -65,5 +76,5 @@ def check_export(spark: SparkSession, table: str, path: str, line_end: str = "\n
         "file",
         "line",
         "reason",
-        F.when(F.isnotnull("reason"), F.make_valid_utf8(record)).alias("raw"),
+        F.when(F.isnotnull("reason"), record).alias("raw"),
     )

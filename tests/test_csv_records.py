@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfwright import cli
 from shelfwright.jobs import loading
 from shelfwright.sources import csv_records, legacy_csv
 from shelfwright.sources.catalog import REJECTS
@@ -20,15 +21,15 @@ def split_every(spark, size):
     return settings(spark, {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "16"})
 
 
-def character_by_character(text):
+def character_by_character(text, separator):
     """`(line, values, is_sound)` per record, by a plain state machine."""
     line, first, fields, raw, state, sound = 1, 1, [], "", "start", True
     for character in [*text, None]:
-        if character is None or (character in ",\n" and state != "quoted"):
+        if character is None or (character in (separator, "\n") and state != "quoted"):
             sound &= state == "closed" or (state != "quoted" and "\n" not in raw)
             fields.append(raw[1:-1].replace('""', '"') if state == "closed" else raw or None)
             raw, state = "", "start"
-            if character != ",":
+            if character != separator:
                 if fields != [None]:
                     yield first, fields, sound
                 first, fields, sound = line + 1, [], True
@@ -39,8 +40,8 @@ def character_by_character(text):
         line += character == "\n"
 
 
-def expected_rows(name, text):
-    for line, values, sound in list(character_by_character(text))[1:]:
+def expected_rows(name, text, separator=","):
+    for line, values, sound in list(character_by_character(text, separator))[1:]:
         key = (values[0] or "0").strip()
         faults = {"bad_quoting": not sound, "wrong_field_count": len(values) != 6, "bad_key": not key.isdigit()}
         reason = next((reason for reason, applies in faults.items() if applies), None)
@@ -72,6 +73,44 @@ def test_rows_and_faults_equal_those_of_a_sequential_reader(spark, tmp_path, siz
     assert {row.reason for row in checked} >= {None, "bad_quoting", "wrong_field_count"}
 
 
+@pytest.mark.parametrize(
+    ("separator", "encoding", "letters", "size"),
+    [(";", "windows-1252", "€,Ã¥–å", 23), ("|", "cp865", ",Øæ", 200), ("\t", "utf-8-sig", "😀,\ufffd", 1 << 27)],
+)
+def test_other_dialects_equal_a_sequential_reader_too(spark, tmp_path, separator, encoding, letters, size):
+    expected = []
+    for seed in range(8):
+        header, _, body = made_up_export(seed).replace(",", separator).partition("Land")
+        text = f"{header}Land{body.replace('å', letters)}"
+        (tmp_path / f"{seed}.csv").write_bytes(text.encode(encoding))
+        expected += expected_rows(f"{seed}.csv", text, separator)
+    with split_every(spark, size):
+        checked = legacy_csv.check_export(spark, "legacy_titles", str(tmp_path), "\n", separator, encoding).collect()
+    assert sorted((Path(row.file).name, row.line, row.reason or row[:6]) for row in checked) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    "dialect",
+    [{"separator": '"'}, {"separator": ";;"}, {"separator": "§"}, {"encoding": "utf-16"}, {"encoding": "shift_jis"}],
+)
+def test_a_dialect_that_cannot_be_read_in_splits_is_refused(spark, tmp_path, dialect):
+    with pytest.raises(ValueError, match="ASCII"):
+        legacy_csv.check_export(spark, "legacy_titles", str(tmp_path), **dialect)
+
+
+def test_a_danish_desktop_export_loads_from_the_command_line(spark, tmp_path, folder):
+    editions, titles = (";".join(names) for names in legacy_csv.HEADERS.values())
+    (tmp_path / "e.csv").write_bytes(f'{editions}\r\n1;"Is; sne – og fjeld";;Høst, Søn;1998;\r\n'.encode("cp1252"))
+    # The last title deliberately holds a byte that the code page leaves undefined.
+    (tmp_path / "t.csv").write_bytes(f'{titles}\r\n1;"På\r\nski";Berg, Åse;;;\r\n'.encode("cp1252") + b"2;\xe5\x81;;;;")
+    dialect = ["--crlf", "--separator", ";", "--encoding", "windows-1252", "--quarantine"]
+    cli.main(["load-legacy", folder("e.csv"), folder("t.csv"), folder("input"), *dialect], spark)
+    tables, rejects = Tables(spark, folder("input")), VersionedFolder(spark, folder("input")).read(REJECTS)
+    assert rows(tables.legacy_editions) == [(1, "Is; sne – og fjeld", None, "Høst, Søn", "1998", None)]
+    assert rows(tables.legacy_titles, "titel", "forfatter") == [("På\r\nski", "Berg, Åse")]
+    assert rows(rejects, "reason", "raw") == [("bad_encoding", "2;å\ufffd;;;;")]
+
+
 @pytest.mark.parametrize("size", SPLIT_SIZES[::2])
 def test_stray_quotes_blank_lines_and_padded_keys_load(spark, tmp_path, size):
     titles = ['The 12" rope', 'K2 "the" peak', '"Ice" and snow', 'ends in a quote"']
