@@ -28,17 +28,21 @@ _MOST_FILES = 0.75
 
 
 def write_in_order(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write the rows into a new folder, sorted by a key of integers or text and optionally by a second such column."""
+    """Write the rows into a new folder, sorted by a key of integers or text and optionally by a second such column.
+
+    A folder whose rows would fit in one file gets no list, because reading it whole is cheaper than placing keys in it.
+    """
     spark = rows.sparkSession
-    per_file = spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE))
+    per_file = int(spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE)))
     rows.orderBy(*order).write.option("maxRecordsPerFile", per_file).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     if len(stored.inputFiles()) > 1:
-        by_file = stored.where(F.isnotnull(order[0])).groupBy(F.col("_metadata.file_name").alias("name"))
-        ranges = by_file.agg(F.min(F.struct(*order)).alias("low"), F.max(F.struct(*order)).alias("high"))
+        key = F.when(F.isnotnull(order[0]), F.struct(*order))
         # One row per file, like the listing that Spark itself holds of a folder that it reads.
-        listed = sorted(ranges.select("low", "high", "name").collect())
-        files.publish_text(spark, files.join(folder, _RANGES), json.dumps(listed))
+        ranges = stored.groupBy("_metadata.file_name").agg(F.min(key), F.max(key), F.count("*")).collect()
+        if sum(count for *_, count in ranges) > per_file:
+            listed = sorted((low, high, name) for name, low, high, _ in ranges if low is not None)
+            files.publish_text(spark, files.join(folder, _RANGES), json.dumps(listed))
 
 
 def wanted_keys(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -14,11 +14,11 @@ from shelfwright.operators import admission, legacy, quarantine
 from shelfwright.operators.edits import EDIT_IDS, latest_edits, newer_edits
 from shelfwright.operators.merging import ProviderData
 from shelfwright.primitives.frames import lookup
-from shelfwright.primitives.scratch import materialize, scratch_scope
+from shelfwright.primitives.scratch import materialize, scratch_scope, side_by_side
 from shelfwright.schemas import BOOK_EDITS, LEGACY_EDITIONS, LONG, struct_of
 from shelfwright.sources.catalog import BOOK_CHANGES, BOOK_IDS, BOOK_KEYS, BOOKS, HIGHEST_ID, REJECTS, Catalog
 from shelfwright.sources.tables import Tables
-from shelfwright.sources.versions import Step, Table, VersionedFolder
+from shelfwright.sources.versions import Manifest, Step, Table, VersionedFolder
 from shelfwright.streaming.runner import DRAIN, Feeds, Pace, commit_batches, read_feeds
 
 LAST_EDITS = Table("last_edits", struct_of(id=LONG, **dict.fromkeys(EDIT_IDS, LONG)), key=("id",), order=("id",))
@@ -65,8 +65,7 @@ def follow_editions(
     """
     tables, catalog = Tables(spark, input_dir), Catalog.existing(spark, catalog_dir)
     state = _prepared_state(tables, catalog, state_dir)
-    if not catalog.has(BOOK_KEYS):
-        catalog.commit(replace={BOOK_KEYS: _keys(catalog.read(BOOKS)), HIGHEST_ID: _highest(catalog.read(BOOKS))})
+    _index_books(catalog)
 
     def commit(batch: DataFrame, step: Step) -> None:
         editions = materialize(batch.distinct(), reader=spark)
@@ -87,16 +86,31 @@ def follow_editions(
 
 
 def _prepared_state(tables: Tables, catalog: Catalog, state_dir: str) -> VersionedFolder:
-    """The state folder with the titles and what the providers know. Unusable answers are quarantined on the way."""
+    """The state folder with the titles and what the providers know. Unusable answers are quarantined on the way.
+
+    Both folders are written at the same time. The state is published last, so a stop cannot lose the quarantine.
+    """
     state = VersionedFolder(tables.spark, state_dir)
-    if not state.has(TITLES):
-        with scratch_scope(tables.spark):
-            answers = imports.stored_answers(tables)
-            catalog.commit(append={REJECTS: imports.provider_rejects(tables, answers)})
+    if state.has(TITLES):
+        return state
+    with scratch_scope(tables.spark):
+        answers = imports.stored_answers(tables)
+
+        def stage_state() -> Manifest:
             known = imports.provider_data(tables, answers)
             prepared = {WORK_MATCHES: known.work_matches, PROVIDER_RECORDS: known.records}
-            state.commit(replace={TITLES: tables.legacy_titles, **prepared})
-    return state
+            return state.stage(replace={TITLES: tables.legacy_titles, **prepared})
+
+        def prepare_catalog() -> None:
+            _index_books(catalog.commit(append={REJECTS: imports.provider_rejects(tables, answers)}))
+
+        staged, _ = side_by_side(tables.spark, stage_state, prepare_catalog)
+        return state.publish(staged)
+
+
+def _index_books(catalog: Catalog) -> None:
+    if not catalog.has(BOOK_KEYS):
+        catalog.commit(replace={BOOK_KEYS: _keys(catalog.read(BOOKS)), HIGHEST_ID: _highest(catalog.read(BOOKS))})
 
 
 def _provider_data(state: VersionedFolder, records: DataFrame) -> ProviderData:

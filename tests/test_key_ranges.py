@@ -51,6 +51,19 @@ def test_scattered_keys_read_a_small_table_whole_and_no_more_of_one_that_has_gro
     assert find_among(10_000) == (1_000, False)
 
 
+def test_a_part_that_would_fit_in_one_file_is_read_whole_and_files_of_null_keys_never(spark, store):
+    def opened_among(nulls):
+        numbers = spark.range(-nulls, 40).selectExpr("if(id < 0, NULL, id) AS id")
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            store.commit(replace={NUMBERS: numbers})
+        found = store.find(NUMBERS, spark.range(39, 41))
+        assert rows(found) == [(39,)] and len(store.read(NUMBERS).inputFiles()) > 1
+        return rows_opened(found)
+
+    assert opened_among(nulls=0) == 40
+    assert opened_among(nulls=500) <= 50
+
+
 def test_text_keys_and_upserts_over_merged_parts(spark, store, monkeypatch):
     monkeypatch.setattr(versions, "MAX_PARTS", 3)
     table, draw, latest = Table("names", key=("name",), order=("name",)), random.Random(3), {}
