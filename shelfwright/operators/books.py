@@ -88,8 +88,9 @@ def count_matches(
 
     counts = books.selectExpr(per_test).where("compared IS NOT NULL").groupBy("test", "compared").count()
     asked = probes.selectExpr(*probe_key, per_test).where("compared IS NOT NULL")
+    # Spark sizes `counts` as one row per book, not one per book and test, and would broadcast it when far too large.
     return (
-        lookup(asked, counts, ["test", "compared"])
+        lookup(asked, counts.hint("merge"), ["test", "compared"])
         .groupBy(*probe_key)
         .agg(*(F.expr(f"coalesce(sum({mode}_weight * count), 0) AS {mode}_matches") for mode in ("all", "any")))
     )

@@ -6,7 +6,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from shelfwright.operators.books import count_matches
 from shelfwright.plans.directory import named_queries
+from shelfwright.sources.tables import Tables
 from tests.support import settings
 
 
@@ -30,6 +32,16 @@ def test_matching_needs_only_equi_joins_and_aggregates(plan_of, name):
     assert not re.search("NestedLoop|Cartesian|Broadcast|Window|Python|Arrow|SinglePartition", plan_of(name))
 
 
+def test_match_counts_are_not_broadcast_however_small_the_books_look(spark, tables):
+    stored = [{"id": key, "isbn": str(key), "title": "Is", "authors": name} for key, name in enumerate("AAB")]
+    books = Tables(spark, tables(books=stored)).books
+    counts = count_matches(books, ["id"], books, all_of=["title", "authors"], any_of=["isbn", "title", "authors"])
+    assert sorted(map(tuple, counts.collect())) == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
+    with redirect_stdout(io.StringIO()) as plan:
+        counts.explain()
+    assert "isFinalPlan=true" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
 @pytest.mark.parametrize("name", ["classify_isbns", "classify_shelves", "normalize_authors", "audit_book_isbns"])
 def test_cleaning_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
