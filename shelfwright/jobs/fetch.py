@@ -16,7 +16,7 @@ from shelfwright.operators import requests, work_searches
 from shelfwright.operators.admission import skip_known_books
 from shelfwright.operators.works import expand_work_editions, match_works
 from shelfwright.primitives import files
-from shelfwright.primitives.frames import highest_id, narrow
+from shelfwright.primitives.frames import highest_id, narrow, union_all
 from shelfwright.primitives.ordering import number_rows
 from shelfwright.primitives.scratch import materialize, scratch_scope
 from shelfwright.schemas import PROVIDER_RESPONSES, WORK_EDITIONS, WORKS
@@ -151,24 +151,45 @@ class Finds(NamedTuple):
 
 def search_works(caller: Caller, searches: DataFrame) -> Finds:
     """Search for each `title` and `primary_author` and page through the editions found, unless that is logged."""
-
-    def ask(paths: DataFrame, key_type: str) -> DataFrame:
-        answered = work_searches.sound_responses(caller.store.read(SEARCH_RESPONSES), key_type)
-        wanted = work_searches.as_requests(paths, key_type)
-        caller.fetch(requests.unanswered_requests(wanted, answered), SEARCH_RESPONSES)
-        return caller.store.read(SEARCH_RESPONSES)
-
     searches = materialize(work_searches.with_search_paths(searches.select("title", "primary_author")))
-    results = materialize(narrow(work_searches.search_results(ask(searches, "SEARCH")), searches, "path"))
-    pages = work_searches.first_pages(results)
-    read = materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS")))
-    while not (pages := work_searches.next_pages(read)).isEmpty():
-        read = read.unionByName(materialize(work_searches.read_pages(pages, ask(pages, "EDITIONS"))))
+    results = materialize(work_searches.search_results(_ask(caller, searches, "SEARCH")))
+    pages = _follow_links(caller, work_searches.first_pages(results))
+    read = materialize(work_searches.read_pages(pages, caller.store.read(SEARCH_RESPONSES)))
     editions = work_searches.found_editions(read)
     outcomes = work_searches.search_outcomes(searches, results, read, editions)
     return Finds(work_searches.found_works(results), editions, outcomes)
 
 
+def _ask(caller: Caller, paths: DataFrame, key_type: str) -> DataFrame:
+    """Call each `path` that has no sound answer yet, and return the logged responses to just these paths."""
+    wanted = work_searches.as_requests(paths, key_type)
+
+    def logged() -> DataFrame:
+        return narrow(caller.store.read(SEARCH_RESPONSES), wanted, "lookup_key")
+
+    answered = work_searches.sound_responses(logged(), key_type)
+    caller.fetch(requests.unanswered_requests(wanted, answered), SEARCH_RESPONSES)
+    return logged()
+
+
+def _follow_links(caller: Caller, pages: DataFrame) -> DataFrame:
+    """Fetch the edition lists that start at `pages`, and return `(work_olid, page, path)` for all their pages.
+
+    A step parses only its own pages and carries on only the lists that are still open. A bulk service takes any number
+    of requests in one call, so it is asked ahead: a list of n pages then takes about log2(n) steps and under 2n
+    requests. Any other service is never asked for a page that no link names.
+    """
+    read_ahead = isinstance(caller.service, BulkService)
+    pages, steps, still_open = materialize(pages), [], []
+    while not steps or not pages.isEmpty():
+        read = work_searches.read_pages(pages, _ask(caller, pages, "EDITIONS"))
+        steps.append(materialize(work_searches.linked_pages(read)))
+        trail = materialize(union_all([*still_open, steps[-1]])) if still_open else steps[-1]
+        pages = materialize(work_searches.next_pages(trail, read_ahead))
+        still_open = [narrow(trail, pages, "work_olid")]
+    return union_all(steps).select("work_olid", "page", "path")
+
+
 def _working_copy(spark: SparkSession, input_dir: str, output_dir: str) -> VersionedFolder:
     """The output folder with the input's current tables, keeping the responses and the finds that it already has."""
     tables, store = Tables(spark, input_dir), VersionedFolder(spark, output_dir)

@@ -12,6 +12,7 @@ from shelfwright.primitives.frames import evaluate_once, first_per_group, lookup
 from shelfwright.primitives.ordering import number_rows_within
 
 _LIST_MEMBERS = {"SEARCH": "docs", "EDITIONS": "entries"}
+_OFFSET = "'(?<=[?&]offset=)[0-9]{1,9}(?=&|$)'"
 
 
 def as_requests(asked: DataFrame, key_type: str) -> DataFrame:
@@ -26,7 +27,9 @@ def sound_responses(log: DataFrame, key_type: str) -> DataFrame:
     A garbled answer proves no miss. It counts as a failed call, which the next run makes again.
     """
     has_list = F.get_json_object("body", f"$.{_LIST_MEMBERS[key_type]}").startswith("[")
-    return log.where((F.col("key_type") == key_type) & has_list & strict_json.parse("body").isNotNull())
+    is_sound = has_list & strict_json.parse("body").isNotNull()
+    # A plain filter would be pushed below any join that narrows the log, and parse every body in it.
+    return evaluate_once(log.where(F.col("key_type") == key_type), is_sound=is_sound).where("is_sound").drop("is_sound")
 
 
 def with_search_paths(searches: DataFrame) -> DataFrame:
@@ -59,10 +62,30 @@ def read_pages(pages: DataFrame, log: DataFrame) -> DataFrame:
     return pages.join(answers.select("path", "answer.entries", "answer.links.next"), "path", "left")
 
 
-def next_pages(read: DataFrame) -> DataFrame:
-    """The pages that those already `read` lead to and that are not among them."""
-    following = read.where("next IS NOT NULL").selectExpr("work_olid", "page + 1 AS page", "next AS path")
-    return following.join(read, ["work_olid", "path"], "left_anti")
+def linked_pages(read: DataFrame) -> DataFrame:
+    """`(work_olid, page, path, next, streak)` for those of the pages just `read` that the provider's links lead to.
+
+    These are each work's first one and all that follow it by an unbroken `streak` of links, counted from 1.
+    """
+    in_list = "OVER (PARTITION BY work_olid ORDER BY page)"
+    marks = [f"row_number() {in_list} AS streak", f"lag(next) {in_list} <=> path AS follows"]
+    marked = read.selectExpr("work_olid", "page", "path", "next", *marks)
+    linked = marked.selectExpr("*", f"min(streak = 1 OR follows) {in_list} AS is_linked").where("is_linked")
+    return linked.drop("follows", "is_linked")
+
+
+def next_pages(linked: DataFrame, read_ahead: bool = False) -> DataFrame:
+    """The pages that some `linked_pages` lead to and that are not among them.
+
+    With `read_ahead`, a link that names an offset is continued at its stride, to twice the pages of the last streak.
+    """
+    page_key = ["work_olid", "path"]
+    stride = f"{_offset('next')} - coalesce({_offset('path')}, 0) AS stride"
+    links = linked.where("next IS NOT NULL").selectExpr("work_olid", "page", "next AS path", "streak", stride)
+    steps = f"explode(sequence(0, if({read_ahead} AND stride > 0, 2 * streak - 1, 0))) AS step"
+    path = f"if(step = 0, path, regexp_replace(path, {_OFFSET}, string({_offset('path')} + step * stride))) AS path"
+    following = links.join(linked, page_key, "left_anti").selectExpr("*", steps)
+    return following.selectExpr("work_olid", "page + 1 + step AS page", path).join(linked, page_key, "left_anti")
 
 
 def found_editions(read: DataFrame) -> DataFrame:
@@ -103,5 +126,10 @@ def _olid(record: str) -> str:
     return f"regexp_replace({record}.key, '^/[a-z]+/', '')"
 
 
+def _offset(path: str) -> str:
+    """The number of editions that a page's path skips, or null if it names none."""
+    return f"bigint(regexp_substr({path}, {_OFFSET}))"
+
+
 def _escaped(value: text.ColumnOrName) -> Column:
     return F.replace(F.url_encode(value), F.lit("+"), F.lit("%20"))

@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from shelfwright.jobs import fetch, imports
 from shelfwright.sources.providers import http_service, paced
 from shelfwright.sources.tables import Tables
+from shelfwright.sources.versions import VersionedFolder
 from tests.support import SHELVES, edition, isbn10, response, rows, title_row
 
 UNPACED = {"calls_per_second": math.inf}
@@ -161,6 +162,44 @@ def test_searches_follow_pages_retry_only_failures_and_lead_to_an_import(spark,
     assert rows(catalog.books(), "title") == [("Intet",), ("OLID:OL2M",), ("OLID:OL7M",)]
 
 
+class LongEditionList:
+    """A bulk service with one work. Any offset has one edition, and `link` is SQL for the offset that it leads to."""
+
+    def __init__(self, link, failing=-1):
+        self.link, self.failing, self.calls = link, failing, []
+
+    def reply(self, requests):
+        self.calls.append([path for (path,) in rows(requests, "path")])
+        following = f"concat('/works/OL1W/editions.json?offset=', {self.link})"
+        page = f"struct(array(struct(concat('/books/OL', at, 'M') key)) entries, struct({following} next) links)"
+        return requests.selectExpr("*", "int(concat(0, regexp_extract(path, 'offset=([0-9]+)'))) AS at").selectExpr(
+            *requests.columns,
+            f"if(at = {self.failing}, 503, 200) AS status",
+            f"""if(key_type = 'SEARCH', '{{"docs": [{{"key": "/works/OL1W"}}]}}', to_json({page})) AS body""",
+            "string(NULL) AS error",
+        )
+
+    def search(self, spark, root):
+        searches = spark.range(1).selectExpr("'Is' AS title", "'Ida Berg' AS primary_author")
+        found = fetch.search_works(fetch.Caller(VersionedFolder(spark, root), self, 1, math.inf, 1_000), searches)
+        return rows(found.outcomes, "outcome", "edition_olids")
+
+
+def test_a_long_edition_list_takes_few_bulk_calls_and_only_its_failed_page_is_repeated(spark, folder):
+    link = "if(at < 27, at + 1, NULL)"
+    first, second = LongEditionList(link, failing=20), LongEditionList(link)
+    assert first.search(spark, folder("out")) == [("failed", [])]
+    assert list(map(len, first.calls)) == [1, 1, 2, 4, 8, 16]
+    assert set(Counter(path for call in first.calls for path in call).values()) == {1}
+    assert second.search(spark, folder("out")) == [("hit", [f"OL{at}M" for at in range(28)])]
+    assert second.calls == [["/works/OL1W/editions.json?offset=20"]]
+
+
+def test_pages_asked_ahead_count_only_if_a_link_leads_to_them(spark, folder):
+    service = LongEditionList("CASE at WHEN 1 THEN 5 WHEN 6 THEN 5 ELSE at + 1 END", failing=9)
+    assert service.search(spark, folder("out")) == [("hit", ["OL0M", "OL1M", "OL5M", "OL6M"])]
+
+
 def test_the_web_service_escapes_keys_and_turns_refusals_into_rows():
     class Reply(io.BytesIO):
         status = 200
