@@ -48,8 +48,9 @@ def learn_work_matching(spark: SparkSession, input_dir: str, output_dir: str) ->
             works.work_forms(tables.works),
             work_matcher.confirmed_links(tables.legacy_editions, answers, editions),
         )
-        choices = materialize(work_matcher.learn_work_matching(tables.legacy_titles, asked, offered, links))
-        report = work_matcher.matching_report(choices, works.match_forms(asked, offered), links)
+        exact = materialize(works.match_forms(asked, offered))
+        choices = materialize(work_matcher.learn_work_matching(tables.legacy_titles, asked, offered, links, exact))
+        report = work_matcher.matching_report(choices, exact, links)
         return _publish(output_dir, choices.drop("titel"), report)
 
 

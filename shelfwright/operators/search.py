@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import text
 from shelfwright.operators.works import match_forms
-from shelfwright.primitives.frames import evaluate_once, lookup, union_all
-from shelfwright.primitives.scratch import materialize
+from shelfwright.primitives.frames import evaluate_once, lookup, narrow, union_all
+from shelfwright.primitives.scratch import materialize, materialize_all
 from shelfwright.primitives.similarity import closest_between, grouped_between
 
 # What a word of an author's name counts for, beside an equally rare word of the title.
@@ -30,12 +30,15 @@ class GroupedSearch(NamedTuple):
 
     `members` `(group, work_olid)` are overlapping groups of works that agree in all but their rarest parts. `leaders`
     `(query, group, work_olid)` names each group that may hold results for a title, with its best result. `judge` adds
-    to any pairs `(query, work_olid)` their `score`, which is 0 below the threshold.
+    to any pairs `(query, work_olid)` their `score`, which is 0 below the threshold. For stored pairs that involve few
+    of the titles and works, pass it `few=True`. `nominees` are the leaders among other rows whose score will be 0, for
+    a caller that judges them together with pairs of its own.
     """
 
     leaders: DataFrame
     members: DataFrame
-    judge: Callable[[DataFrame], DataFrame]
+    judge: Callable[..., DataFrame]
+    nominees: DataFrame
 
 
 def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
@@ -43,31 +46,40 @@ def fuzzy_match_works(asked: DataFrame, offered: DataFrame, threshold: float = M
 
     Each distinct title is searched for once, and ties go to the lowest id.
     """
-    unmatched, titles, works = _spellings(asked, offered)
+    unmatched, titles, works = _spellings(match_forms(asked, offered), offered)
     closest = closest_between(titles, works, threshold).toDF("id", "work_olid", "similarity")
     per_form = titles.join(closest, "id").withColumnRenamed("text", "title_form")
     return lookup(unmatched, per_form, "title_form", "inner").select("title_key", "work_olid", "similarity")
 
 
-def search_by_spelling(asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY) -> GroupedSearch:
-    """The works that `fuzzy_match_works` chooses among. Pass each wording once; its `title_key` is the `query`."""
-    unmatched, titles, works = _spellings(asked, offered)
+def search_by_spelling(
+    asked: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY, exact: DataFrame | None = None
+) -> GroupedSearch:
+    """The works that `fuzzy_match_works` chooses among. Pass each wording once; its `title_key` is the `query`.
+
+    `exact` is the result of `match_forms`, for a caller that has it already.
+    """
+    unmatched, titles, works = _spellings(match_forms(asked, offered) if exact is None else exact, offered)
     grouped = grouped_between(titles, works, threshold)
-    queries = lookup(unmatched, titles.toDF("title_form", "id_a"), "title_form").selectExpr("title_key query", "id_a")
-    spelt = lookup(offered, works.toDF("title_form", "id_b"), "title_form").select("work_olid", "id_b")
+    queries, spelt = materialize_all(
+        lookup(unmatched, titles.toDF("title_form", "id_a"), "title_form").selectExpr("title_key query", "id_a"),
+        lookup(offered, works.toDF("title_form", "id_b"), "title_form").select("work_olid", "id_b"),
+    )
 
-    def judge(pairs: DataFrame) -> DataFrame:
+    def judge(pairs: DataFrame, few: bool = False) -> DataFrame:
         texts = lookup(lookup(pairs, queries, "query"), spelt, "work_olid")
-        judged = lookup(texts, grouped.verify(texts.select("id_a", "id_b").distinct()), ["id_a", "id_b"])
+        texts = materialize(texts) if few else texts
+        judged = lookup(texts, grouped.verify(texts.select("id_a", "id_b").distinct(), few=few), ["id_a", "id_b"])
         return judged.selectExpr(*pairs.columns, "coalesce(similarity, 0) AS score")
 
     leaders = grouped.leaders.join(queries, "id_a").selectExpr("query", "rest_b AS group", "id_b AS work_olid")
-    return GroupedSearch(leaders, grouped.members.join(spelt, "id_b").selectExpr("rest_b AS group", "work_olid"), judge)
+    members = grouped.members.join(spelt, "id_b").selectExpr("rest_b AS group", "work_olid")
+    return GroupedSearch(leaders, members, judge, nominees=leaders)
 
 
-def _spellings(asked: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _spellings(exact: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The titles without an exact match, and `(text, id)` for each distinct title among them and among the works."""
-    unmatched = materialize(match_forms(asked, offered).where("work_olid IS NULL").select("title_key", "title_form"))
+    unmatched = materialize(exact.where("work_olid IS NULL").select("title_key", "title_form"))
     titles = unmatched.groupBy(F.expr("title_form AS text")).agg(F.expr("min(title_key) AS id"))
     works = offered.groupBy(F.expr("title_form AS text")).agg(F.expr("min(work_olid) AS id"))
     return unmatched, titles, works
@@ -100,12 +112,13 @@ def search_by_words(asked: DataFrame, offered: DataFrame, min_score: float = MIN
     queries = asked.where("title_form <> ''").withColumnRenamed("title_key", "query")
     vectors = _stored_vectors(queries, offered, min_score)
 
-    def judge(pairs: DataFrame) -> DataFrame:
-        return _cosines(pairs, vectors).selectExpr(*pairs.columns, f"if(score >= {min_score}D, score, 0) AS score")
+    def judge(pairs: DataFrame, few: bool = False) -> DataFrame:
+        needed = union_all(narrow(vectors, pairs, key) for key in ("query", "work_olid")) if few else vectors
+        return _cosines(pairs, needed).selectExpr(*pairs.columns, f"if(score >= {min_score}D, score, 0) AS score")
 
-    leaders = judge(_promising_pairs(vectors, min_score, top=1).withColumnRenamed("rest", "group"))
+    nominees = _promising_pairs(vectors, min_score, top=1).withColumnRenamed("rest", "group")
     members = vectors.where("work_olid IS NOT NULL").selectExpr("explode(leads.rest) AS group", "work_olid")
-    return GroupedSearch(leaders.where("score > 0"), members, judge)
+    return GroupedSearch(judge(nominees).where("score > 0"), members, judge, nominees)
 
 
 def _stored_vectors(queries: DataFrame, offered: DataFrame, min_score: float) -> DataFrame:

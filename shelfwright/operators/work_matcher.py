@@ -87,24 +87,31 @@ class Candidates:
 
     `asked` and `offered` are stored forms with each wording once. `leading` has the exact matches and the leaders as
     `(query, work_olid, evidence)`. `groups` has `(query, group, evidence)` for the groups with further members, where
-    the evidence holds the ceilings of the features.
+    the evidence holds the ceilings of the features. `exact` is the stored `match_forms` of both, if the caller has it.
     """
 
-    def __init__(self, asked: DataFrame, offered: DataFrame):
+    def __init__(self, asked: DataFrame, offered: DataFrame, exact: DataFrame | None = None):
+        exact = materialize(match_forms(asked, offered)) if exact is None else exact
         self._titles = asked.withColumnRenamed("title_key", "query")
         self._works = offered.withColumnRenamed("title_form", "work_title")
         self._by_words, self._by_spelling = searches = side_by_side(
-            asked.sparkSession, lambda: search_by_words(asked, offered), lambda: search_by_spelling(asked, offered)
+            asked.sparkSession,
+            lambda: search_by_words(asked, offered),
+            lambda: search_by_spelling(asked, offered, exact=exact),
         )
         names = [F.xxhash64("group", F.lit(at)) for at in range(len(searches))]
-        leaders, members = materialize_all(
-            union_all(search.leaders.withColumn("group", name) for search, name in zip(searches, names)),
-            union_all(search.members.withColumn("group", name) for search, name in zip(searches, names)),
+        nominees = [search.nominees.withColumn("group", name) for search, name in zip(searches, names)]
+        pairs = materialize(self._judge_once(exact.withColumnRenamed("title_key", "query"), *nominees))
+        leaders = pairs.selectExpr("query", "score", "inline(led)").where("group IS NOT NULL")
+        members = union_all(search.members.withColumn("group", name) for search, name in zip(searches, names))
+        members = materialize(narrow(members, leaders, "group"))
+        # Most groups are just their leader, and need neither a bound nor their work's wording.
+        several = materialize(members.groupBy("group").count().where("count > 1").select("group"))
+        leaders, self._members = materialize_all(
+            narrow(leaders, several, "group").selectExpr("query", "group", "if(by_words, score, NULL) AS score"),
+            lookup(narrow(members, several, "group"), self._works, "work_olid"),
         )
-        exact = match_forms(self._titles, offered).where("work_olid IS NOT NULL")
-        pairs = union_all([exact, leaders]).select("query", "work_olid").distinct()
-        self._members = lookup(narrow(members, leaders, "group"), self._works, "work_olid")
-        self.leading, self.groups = materialize_all(self._describe(self._by_words.judge(pairs)), self._bound(leaders))
+        self.leading, self.groups = materialize_all(self._describe(pairs), self._bound(leaders))
 
     def within(self, groups: DataFrame) -> DataFrame:
         """`(query, work_olid, evidence)` for the candidates in some of the `groups` that are not `leading`."""
@@ -113,11 +120,25 @@ class Candidates:
         dealt = members.selectExpr("group", "pmod(xxhash64(work_olid), tiles) AS tile", "work_olid")
         pair = ["query", "work_olid"]
         pairs = materialize(tiles.join(dealt, ["group", "tile"]).select(*pair).subtract(self.leading.select(*pair)))
-        judged = self._by_words.judge(self._by_spelling.judge(pairs).withColumnRenamed("score", "similarity"))
-        return self._describe(judged.where("score > 0 OR similarity > 0"))
-
-    def _describe(self, pairs: DataFrame) -> DataFrame:
-        described = lookup(lookup(pairs, self._titles, "query"), self._works, "work_olid")
+        spelt = self._by_spelling.judge(pairs, few=True).selectExpr(*pair, "score AS similarity")
+        judged = self._by_words.judge(pairs, few=True).join(spelt, pair)
+        return self._describe(materialize(judged.where("score > 0 OR similarity > 0")), few=True)
+
+    def _judge_once(self, exact: DataFrame, by_words: DataFrame, by_spelling: DataFrame) -> DataFrame:
+        """Each leading pair with its word `score` and the groups `led` by it, so that word vectors are joined once."""
+        nominees = [
+            exact.where("work_olid IS NOT NULL").selectExpr("query", "work_olid", "false AS by_words"),
+            by_words.selectExpr("*", "true AS by_words"),
+            by_spelling.selectExpr("*", "false AS by_words"),
+        ]
+        pairs = union_all(nominees).groupBy("query", "work_olid").agg(F.expr("collect_list((group, by_words)) AS led"))
+        passing = F.expr("filter(led, one -> score > 0 OR NOT one.by_words)")
+        return self._by_words.judge(pairs).withColumn("led", passing).where("size(led) > 0")
+
+    def _describe(self, pairs: DataFrame, few: bool = False) -> DataFrame:
+        described = pairs
+        for key, forms in (("query", self._titles), ("work_olid", self._works)):
+            described = lookup(described, narrow(forms, pairs, key) if few else forms, key)
         return described.select("query", "work_olid", _evidence([feature.value for feature in FEATURES.values()]))
 
     def _bound(self, leaders: DataFrame) -> DataFrame:
@@ -131,7 +152,7 @@ class Candidates:
             "if(min(author_forms) = max(author_forms), min(author_forms), NULL) AS author_forms",
             "any(size(author_forms) = 0) AS any_anonymous",
         ]
-        shared = self._members.groupBy("group").agg(*map(F.expr, summaries)).where("works > 1")
+        shared = self._members.groupBy("group").agg(*map(F.expr, summaries))
         groups = lookup(lookup(leaders, shared, "group", "inner"), self._titles, "query")
         present = _traits(self._members, "work_title", "author_forms").select("group", "trait", "form").distinct()
         common = lookup(_traits(groups, "title_form", "array(author_form)"), present, present.columns, "left_semi")
@@ -150,18 +171,23 @@ def confirmed_links(editions: DataFrame, answers: DataFrame, work_editions: Data
     return proven.join(listed, "edition_olid").select("titel", "work_olid").distinct()
 
 
-def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame) -> DataFrame:
+def learn_work_matching(
+    titles: DataFrame, asked: DataFrame, offered: DataFrame, links: DataFrame, exact: DataFrame | None = None
+) -> DataFrame:
     """Every title with its `split` and the likeliest `work_olid` and its `score`, both null when in doubt.
 
     The model is fitted on the leading `Candidates` of all training titles, and chooses among all candidates. Titles
     with the same wording are scored once, and of works with the same wording the lowest id stands for all. `asked` and
-    `offered` are the `title_forms` of the titles and the `work_forms` of the works.
+    `offered` are the `title_forms` of the titles and the `work_forms` of the works, and `exact` is their `match_forms`,
+    for a caller that has it already.
     """
+    exact = match_forms(asked, offered) if exact is None else exact
     wording = ["title_form", "author_form"]
-    queries, contenders = materialize_all(
-        asked.groupBy(*wording).agg(F.expr("min(title_key) AS title_key")),
+    matched, contenders = materialize_all(
+        exact.groupBy(*wording, "work_olid").agg(F.expr("min(title_key) AS title_key")),
         offered.groupBy("title_form", "author_forms").agg(F.expr("min(work_olid) AS work_olid")),
     )
+    queries = matched.drop("work_olid")
     linked_titles = links.selectExpr("titel", "true AS is_linked").distinct()
     splits = (
         lookup(titles, linked_titles, "titel")
@@ -169,7 +195,7 @@ def learn_work_matching(titles: DataFrame, asked: DataFrame, offered: DataFrame,
         .select("title_key", "titel", split_by("title_key", F.col("is_linked")).alias("split"), "query")
     )
     taught = splits.where("split = 'train'").select("query", "titel").distinct()
-    candidates = Candidates(queries, contenders)
+    candidates = Candidates(queries, contenders, matched)
     matcher = fit_matcher(candidates.leading, taught.join(links, "titel").select("query", "work_olid").distinct())
     return lookup(splits, choose_works(worth_scoring(candidates, matcher), matcher), "query").drop("query")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.primitives import trigrams
-from shelfwright.primitives.frames import evaluate_once, first_per_group, lookup, union_all
+from shelfwright.primitives.frames import evaluate_once, first_per_group, lookup, narrow, union_all
 from shelfwright.primitives.scratch import materialize
 
 # The helpers travel with the tasks, so executors do not need this package installed.
@@ -33,6 +33,10 @@ cloudpickle.register_pickle_by_value(trigrams)
 MISS_RATE = 0.002
 # A bucket with more texts than this on both sides is split.
 CROWDED_BUCKET = 32
+# A bucket of up to about this many texts is worked on inside one task. Larger ones are spread over the cluster.
+TASK_TEXTS = 50_000
+# The rows that one task sorts, few enough to stay in memory.
+TASK_ROWS = 500_000
 # How many of the most frequent trigrams are ranked. The others all count as rare.
 RANKED_TRIGRAMS = 32_768
 
@@ -57,12 +61,13 @@ class GroupedPairs(NamedTuple):
     """Similar pairs in a form that stays linear on a series, for a caller that can rule out whole groups.
 
     `members` `(id_b, rest_b)` are the groups of texts with one rest. `leaders` `(id_a, id_b, rest_b)` are the similar
-    pairs of the texts that stand in for a group. `verify` keeps the similar ones of any pairs `(id_a, id_b)`.
+    pairs of the texts that stand in for a group. `verify` keeps the similar ones of any pairs `(id_a, id_b)`. For
+    stored pairs that involve few of the texts, pass it `few=True`.
     """
 
     leaders: DataFrame
     members: DataFrame
-    verify: Callable[[DataFrame], DataFrame]
+    verify: Callable[..., DataFrame]
 
 
 def grouped_between(left: DataFrame, right: DataFrame, threshold: float) -> GroupedPairs:
@@ -99,11 +104,12 @@ def _stored_sketches(texts: DataFrame, threshold: float) -> DataFrame:
     return materialize(_sketch(materialize(texts.where("length(text) >= 3")), threshold))
 
 
-def _verify(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+def _verify(pairs: DataFrame, sketches: DataFrame, threshold: float, few: bool = False) -> DataFrame:
     """The pairs that are similar enough, with their exact `similarity`."""
     described = pairs
     for side in ("a", "b"):
-        described = lookup(described, sketches.selectExpr(f"id_{side}", f"grams AS grams_{side}"), f"id_{side}")
+        grams = sketches.selectExpr(f"id_{side}", f"grams AS grams_{side}")
+        described = lookup(described, narrow(grams, pairs, f"id_{side}") if few else grams, f"id_{side}")
     return (
         evaluate_once(described, shared=F.expr("size(array_intersect(grams_a, grams_b))"))
         .selectExpr(*pairs.columns, "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
@@ -118,45 +124,113 @@ def _candidates(sketches: DataFrame, threshold: float, stand_ins: bool) -> DataF
 
 def _meetings(sketches: DataFrame, threshold: float, stand_ins: bool) -> DataFrame:
     """Each candidate pair for every cell in which it meets, with `rest_b`, the second text's rest from that cell on."""
-    postings = sketches.selectExpr("id_a", "id_b", "explode(buckets) AS bucket")
-    shared_buckets = (
-        postings.groupBy("bucket")
-        .agg(F.expr("least(count(id_a), count(id_b)) AS smaller_side"), F.expr("count(*) AS texts"))
-        .where("smaller_side > 0 AND texts > 1")
+    postings, all_postings = _postings(sketches, threshold), sketches.count() * _banding(threshold)[0]
+    # The sample decides only where a bucket is worked on. Both ways give the same pairs.
+    share = min(1.0, 100 / TASK_TEXTS)
+    sampled = _postings(sketches.sample(share, seed=0), threshold).groupBy("bucket").count()
+    large = materialize(sampled.where(F.col("count") > share * TASK_TEXTS).select("bucket"))
+    small = _whole_buckets(postings.join(large, "bucket", "left_anti"), all_postings)
+    meetings = _meet_in_tasks(small, sketches, stand_ins)
+    if not large.isEmpty():
+        meetings = meetings.unionByName(_meet_by_join(narrow(postings, large, "bucket"), sketches, stand_ins))
+    differing_bits = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITS)
+    allowed = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold) + 1e-9)
+    may_be_similar = F.expr(f"greatest(abs(a.size - b.size), {differing_bits})") <= allowed
+    return meetings.where(may_be_similar).selectExpr("a.id AS id_a", "b.id AS id_b", "rest AS rest_b")
+
+
+def _meet_in_tasks(postings: DataFrame, sketches: DataFrame, stand_ins: bool) -> DataFrame:
+    """`(a, b, rest)` for the texts in each cell. A text travels once per bucket, and is dealt to cells on arrival."""
+    in_bucket = "OVER (PARTITION BY bucket)"
+    smaller_side = f"least(count(id_a) {in_bucket}, count(id_b) {in_bucket}) AS smaller_side"
+    shared = _shared_postings(postings.selectExpr("*", smaller_side, f"count(*) {in_bucket} AS texts"))
+    # A title has about ten cells in a crowded bucket.
+    all_cells = shared.selectExpr(f"sum(if(smaller_side > {CROWDED_BUCKET}, 10, 1))").first()[0]
+    cells = _cells(_whole_buckets(union_all(_both_sides(shared, sketches)), all_cells))
+    in_cell = "PARTITION BY bucket, cell ORDER BY rest, b.size, b.id"
+    listed = f"NOT (rest <=> lag(rest) OVER ({in_cell}))" if stand_ins else "true"
+    whole_cell = f"OVER ({in_cell} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return (
+        cells.selectExpr("*", f"b IS NOT NULL AND {listed} AS listed")
+        .selectExpr("a", f"collect_list(if(listed, struct(b, rest), NULL)) {whole_cell} AS partners")
+        .where("a IS NOT NULL")
+        .selectExpr("a", "inline(partners)")
+    )
+
+
+def _meet_by_join(postings: DataFrame, sketches: DataFrame, stand_ins: bool) -> DataFrame:
+    """The same for buckets of any size, at the cost of shuffling a text once per cell."""
+    sizes = postings.groupBy("bucket").agg(
+        F.expr("least(count(id_a), count(id_b)) AS smaller_side"), F.expr("count(*) AS texts")
     )
-    # Most buckets hold a single text, so the sketches are attached only to the postings that remain.
-    shared = materialize(lookup(postings, shared_buckets, "bucket", "inner"))
-    cells = f"if(smaller_side > {CROWDED_BUCKET}, arrays_zip(rare, rests), array((0 AS rare, rests[0] AS rests)))"
-    left, right = (
+    left, right = map(_cells, _both_sides(_shared_postings(lookup(postings, materialize(sizes), "bucket")), sketches))
+    if stand_ins:
+        right = first_per_group(right, ["bucket", "cell", "rest"], ["b.size", "b.id"])
+    return left.drop("rest").join(right, ["bucket", "cell"]).select("a", "b", "rest")
+
+
+def _shared_postings(counted: DataFrame) -> DataFrame:
+    """Most buckets hold a single text, so the sketches are attached only to the postings that remain."""
+    return materialize(counted.where("smaller_side > 0 AND texts > 1").drop("texts"))
+
+
+def _both_sides(shared: DataFrame, sketches: DataFrame) -> list[DataFrame]:
+    """Each side's postings with their text's sketch, `a` or `b`, its `cells` and, on the second side, their `rests`."""
+    crowded = f"smaller_side > {CROWDED_BUCKET}"
+    rests = {"a": "CAST(array() AS array<bigint>)", "b": f"if({crowded}, rests, slice(rests, 1, 1))"}
+    return [
         shared.join(sketches, f"id_{side}").selectExpr(
             "bucket",
-            f"inline({cells}) AS (cell, rest_{side})",
-            f"id_{side}",
-            *(f"{name} AS {name}_{side}" for name in ("size", *_BITS)),
+            f"struct(id_{side} AS id, size, {', '.join(_BITS)}) AS {side}",
+            f"if({crowded}, rare, array(0)) AS cells",
+            f"{rests[side]} AS rests",
         )
         for side in ("a", "b")
-    )
-    if stand_ins:
-        right = first_per_group(right, ["bucket", "cell", "rest_b"], ["size_b", "id_b"])
-    differing_bits = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _BITS)
-    allowed = F.expr("size_a + size_b") * ((1 - threshold) / (1 + threshold) + 1e-9)
-    may_be_similar = F.expr(f"greatest(abs(size_a - size_b), {differing_bits})") <= allowed
-    return left.join(right, ["bucket", "cell"]).where(may_be_similar).select("id_a", "id_b", "rest_b")
+    ]
 
 
-def _sketch(texts: DataFrame, threshold: float) -> DataFrame:
+def _cells(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("*", "inline(arrays_zip(cells, rests)) AS (cell, rest)").drop("cells", "rests")
+
+
+def _whole_buckets(rows: DataFrame, sorted_rows: int | None) -> DataFrame:
+    """The rows dealt out by `bucket`, to enough tasks for the `sorted_rows` that they will make."""
+    tasks = math.ceil((sorted_rows or 0) / TASK_ROWS)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "bucket")
+
+
+def _banding(threshold: float) -> tuple[int, int]:
+    """The number of MinHash bands and the hashes in each."""
     band_size = max(1, math.floor(math.log(0.16, threshold)))
     bands = math.ceil(math.log(MISS_RATE, 1 - threshold**band_size))
+    return bands, band_size
+
+
+def _postings(sketches: DataFrame, threshold: float) -> DataFrame:
+    """`(id_a, id_b, bucket)` for each text and band. The keys outweigh the sketches, so they are never stored whole."""
+    bands, band_size = _banding(threshold)
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = trigrams.band_keys(batch["grams"], bands, band_size)
+            yield pa.record_batch({"id_a": batch["id_a"], "id_b": batch["id_b"], "buckets": buckets})
+
+    ids = sketches.select("id_a", "id_b").schema.toDDL()
+    keyed = sketches.select("id_a", "id_b", "grams").mapInArrow(add_keys, f"{ids}, buckets array<bigint>")
+    return keyed.selectExpr("id_a", "id_b", "explode(buckets) AS bucket")
+
+
+def _sketch(texts: DataFrame, threshold: float) -> DataFrame:
     common, counts = _frequent_trigrams(texts)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = trigrams.sketch(batch["text"].to_pylist(), common, counts, threshold, bands, band_size)
+            columns = trigrams.sketch(batch["text"].to_pylist(), common, counts, threshold)
             yield pa.record_batch({"id_a": batch["id_a"], "id_b": batch["id_b"], **columns})
 
     ids = texts.select("id_a", "id_b").schema.toDDL()
     bits = ", ".join(f"{name} bigint" for name in _BITS)
-    lists = "grams array<bigint>, buckets array<bigint>, rare array<int>, rests array<bigint>"
+    lists = "grams array<bigint>, rare array<int>, rests array<bigint>"
     return texts.mapInArrow(summarize, f"{ids}, size bigint, {lists}, {bits}")
 
 

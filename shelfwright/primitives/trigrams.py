@@ -19,12 +19,10 @@ def trigram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return entries >> 32, vocabulary[entries & 0xFFFFFFFF]
 
 
-def sketch(
-    texts: list[str], common: np.ndarray, counts: np.ndarray, threshold: float, bands: int, band_size: int
-) -> dict[str, pa.Array]:
+def sketch(texts: list[str], common: np.ndarray, counts: np.ndarray, threshold: float) -> dict[str, pa.Array]:
     """The columns that a similarity join needs, for texts of at least three code points.
 
-    `grams` is the exact set. `buckets` has one MinHash key per band. `rare` stands for a text's rarest
+    `grams` is the exact set. `rare` stands for a text's rarest
     trigrams, judged by the `counts` of the sorted `common` ones, and has so many that texts at least
     `threshold` similar must share one. For each of them, `rests` hashes the set of it and all commoner ones.
     The `bits` words hold the parity of the set's hashes, so two texts differ in at least as many trigrams as bits.
@@ -34,13 +32,6 @@ def sketch(
     starts = np.cumsum(sizes) - sizes
     hashes = _mix(grams.view(np.uint64))
 
-    buckets = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
-    short_hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-    multipliers = _mix(np.arange(1, bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-    for number, multiplier in enumerate(multipliers):
-        band = number // band_size
-        buckets[:, band] = _mix(buckets[:, band] ^ np.minimum.reduceat(short_hashes * multiplier, starts))
-
     nearest = np.minimum(np.searchsorted(common, grams), len(common) - 1)
     by_rarity = np.lexsort((np.where(common[nearest] == grams, counts[nearest], 0), rows))
     rare_sizes = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
@@ -54,13 +45,27 @@ def sketch(
     return {
         "size": pa.array(sizes),
         "grams": _lists(grams, sizes),
-        "buckets": _lists(buckets.ravel().view(np.int64), np.full(len(texts), bands)),
         "rare": _lists(rare.astype(np.int32), rare_sizes),
         "rests": _lists(rests.view(np.int64), rare_sizes),
         **{f"bits{at}": pa.array(bits.view(np.int64)) for at, bits in enumerate(bitmap)},
     }
 
 
+def band_keys(sets: pa.Array, bands: int, band_size: int) -> pa.Array:
+    """One MinHash key per band for each of the `grams` of some sketches."""
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    hashes = _mix(sets.flatten().to_numpy().view(np.uint64))
+
+    buckets = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
+    short_hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    multipliers = _mix(np.arange(1, bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    for number, multiplier in enumerate(multipliers):
+        band = number // band_size
+        buckets[:, band] = _mix(buckets[:, band] ^ np.minimum.reduceat(short_hashes * multiplier, starts))
+    return _lists(buckets.ravel().view(np.int64), np.full(len(sets), bands))
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 

@@ -111,6 +111,34 @@ def test_similarity_join_equals_comparing_all_pairs(spark, monkeypatch, crowded_
     assert rows(similarity.similar_within(frame, 0.8)) == expected
 
 
+def guide_titles(spark, count):
+    """Made-up titles whose stock phrase crowds the buckets."""
+    draw = random.Random(5)
+    names = {"".join(draw.choices("abcdefgø", k=draw.randint(2, 8))) for _ in range(count)}
+    titles = [f"a guide to the mountain huts of {name}" for name in sorted(names)]
+    return spark.createDataFrame(list(enumerate(titles)), "id long, text string")
+
+
+@pytest.mark.parametrize("stand_ins", [False, True])
+def test_buckets_give_the_same_pairs_inside_a_task_and_spread_out(spark, monkeypatch, stand_ins):
+    texts = guide_titles(spark, 200).selectExpr("nullif(id, 3) AS id_a", "if(id % 3 > 0, id, NULL) AS id_b", "text")
+    sketches = similarity._stored_sketches(texts, 0.7)
+
+    def meetings(task_texts):
+        monkeypatch.setattr(similarity, "TASK_TEXTS", task_texts)
+        return rows(similarity._meetings(sketches, 0.7, stand_ins).groupBy("id_a", "id_b", "rest_b").count())
+
+    assert meetings(1) == meetings(60) == meetings(50_000) != []
+
+
+def test_a_text_is_not_shuffled_once_per_cell_of_a_crowded_bucket(spark, capsys):
+    sketches = similarity._stored_sketches(guide_titles(spark, 200).selectExpr("id id_a", "id id_b", "text"), 0.7)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        similarity._meetings(sketches, 0.7, True).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("cell#" in line for line in shuffles)
+
+
 def test_a_scope_removes_only_its_own_intermediates(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
